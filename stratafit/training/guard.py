@@ -1,0 +1,129 @@
+"""The loss guard inside a task: a block's updates for as long as each one lowers its loss.
+
+An update changes the error of every cell of its user and its item, yet a task must not hold the
+block. So a call tries a bounded window of the next cells. While the block streams past once, the
+cells with one id in the window are folded into that id's loss as a quadratic form, and only the
+cells with both ids in it are kept. That is enough to tell each update's exact effect.
+"""
+
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from stratafit.params import TrainingParams
+from stratafit.training.descent import Cells, update_weights, updated
+from stratafit.training.slabs import PACKED, Slab
+
+REPORT = pa.struct(
+    [
+        ("n_cells", pa.int64()),
+        ("n_accepted", pa.int64()),
+        ("loss_before", pa.float64()),
+        ("loss_after", pa.float64()),
+    ]
+)
+PACKED_WITH_REPORT = PACKED.append(pa.field("report", REPORT))
+
+
+class WindowLoss:
+    """A block's squared error, and how it responds when the vectors of a window move."""
+
+    def __init__(self, vectors: np.ndarray, window: Cells, block: Iterator[Cells]):
+        movable = np.unique(window.rows)
+        width = vectors.shape[1] + 1
+        self._vectors = vectors
+        self._form_of = np.full(len(vectors), -1)
+        self._form_of[movable] = np.arange(len(movable))
+        self._forms = np.zeros((len(movable), width, width))
+        self.n_cells, self.sse = 0, 0.0
+
+        rows, ratings = [window.rows[:0]], [window.ratings[:0]]
+        for cells in block:
+            self.n_cells += len(cells.ratings)
+            self.sse += float(np.sum(_errors(vectors[cells.rows], cells.ratings) ** 2))
+            moves = self._form_of[cells.rows] >= 0
+            both = moves.all(axis=1)
+            rows.append(cells.rows[both])
+            ratings.append(cells.ratings[both])
+            self._fold(cells, *np.nonzero(moves & ~both[:, None]))
+        self._rows, self._ratings = np.concatenate(rows), np.concatenate(ratings)
+
+    def change(self, pair: np.ndarray, new: np.ndarray) -> float:
+        """By how much the error would rise if the user's and the item's vector became ``new``."""
+        old = self._vectors[pair]
+        forms = self._forms[self._form_of[pair]]
+        slopes = np.vecdot(forms[:, :-1, :-1], (new + old)[:, None]) - 2 * forms[:, :-1, -1]
+
+        linked = np.flatnonzero((self._rows[:, 0] == pair[0]) | (self._rows[:, 1] == pair[1]))
+        rows, ratings = self._rows[linked], self._ratings[linked]
+        before = _errors(self._vectors[rows], ratings)
+        after = _errors(np.where((rows == pair)[:, :, None], new, self._vectors[rows]), ratings)
+        return float(np.sum((new - old) * slopes) + np.sum((after - before) * (after + before)))
+
+    def _fold(self, cells: Cells, index: np.ndarray, side: np.ndarray) -> None:
+        """Add the outer product of (fixed vector, rating) to the form of each movable vector."""
+        forms = self._form_of[cells.rows[index, side]]
+        terms = np.vstack([self._vectors[cells.rows[index, 1 - side]].T, cells.ratings[index]])
+        for a, b in itertools.product(range(len(terms)), repeat=2):
+            self._forms[:, a, b] += np.bincount(forms, terms[a] * terms[b], len(self._forms))
+
+
+def guard_block(
+    batches: Iterator[pa.RecordBatch], params: TrainingParams, window_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Try the first ``window_size`` pending cells, and return all vectors and one report row."""
+    first = next(batches, None)
+    if first is None:
+        return
+    slab, cell_batches = Slab.read(itertools.chain([first], batches), params.rank)
+    head = _leading_batches(cell_batches, window_size)
+    pending = pa.Table.from_batches(head, first.schema).slice(0, window_size)
+    pending = pending.filter(pending["is_pending"])
+    window = Cells.from_batch(pending, slab)
+    t = pending["first_update"].to_numpy() + np.arange(len(pending))
+    block = (Cells.from_batch(batch, slab) for batch in itertools.chain(head, cell_batches))
+    with np.errstate(over="ignore", invalid="ignore"):
+        report = guarded_descent(slab.vectors, window, t, block, params)
+
+    for row in slab.packed():
+        yield row.append_column("report", pa.nulls(len(row), REPORT))
+    summary = {"lane": first["task"][0].as_py(), "report": report}
+    yield pa.RecordBatch.from_pylist([summary], PACKED_WITH_REPORT)
+
+
+def guarded_descent(
+    vectors: np.ndarray,
+    window: Cells,
+    t: np.ndarray,
+    block: Iterator[Cells],
+    params: TrainingParams,
+) -> dict[str, float]:
+    """Update ``vectors`` in place up to the first update that fails, and fill in a ``REPORT``."""
+    errors = WindowLoss(vectors, window, block)
+    reg = 0.0 if params.guard == "sse" else params.reg
+    before = loss = errors.sse + reg * float(np.sum(vectors**2))
+    rates, shrinks = update_weights(t, window.degrees, params)
+    n_accepted = 0
+    for pair, rating, rate, shrink in zip(window.rows, window.ratings, rates, shrinks, strict=True):
+        old = vectors[pair]
+        new = updated(old[None], rating, rate, shrink, params.constraint)[0]
+        change = errors.change(pair, new) + reg * float(np.sum((new - old) * (new + old)))
+        if not (change < 0 and np.isfinite(loss + change)):
+            break
+        vectors[pair] = new
+        loss += change
+        n_accepted += 1
+    return dict(n_cells=errors.n_cells, n_accepted=n_accepted, loss_before=before, loss_after=loss)
+
+
+def _errors(pairs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    return ratings - np.vecdot(pairs[:, 0], pairs[:, 1])
+
+
+def _leading_batches(batches: Iterator[pa.RecordBatch], n_rows: int) -> list[pa.RecordBatch]:
+    head = []
+    while sum(map(len, head)) < n_rows and (batch := next(batches, None)) is not None:
+        head.append(batch)
+    return head

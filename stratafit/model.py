@@ -12,6 +12,7 @@ from stratafit.functions.vectors import is_finite_vector
 USERS = "W"
 ITEMS = "H"
 ID_COLUMN = {USERS: "user_id", ITEMS: "item_id"}
+FACTORS_SCHEMA = "side string, id bigint, features array<double>"
 
 
 @dataclass(frozen=True)

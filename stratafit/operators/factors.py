@@ -1,21 +1,25 @@
 """Create factor vectors, and lay them out as the rows of the matrices W and H."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.functions.randomness import uniform_vector
 from stratafit.functions.vectors import zero_vector
 from stratafit.model import ITEMS, USERS, Model, stack_sides
+from stratafit.session import shuffle_partitions
 
 # A row of H has one value per item, so it is handled in pieces of at most this many values.
 PIECE_WIDTH = 250_000
+IDS_PER_TASK = 250_000
 
 
 def init_factors(
     spark: SparkSession, max_user_id: int, max_item_id: int, rank: int, seed: int
 ) -> Model:
     """Starting vectors, uniform in [0, 1), for every position up to the largest ids."""
-    ids = stack_sides(spark.range(1, max_user_id + 1), spark.range(1, max_item_id + 1))
+    ids = stack_sides(_positions(spark, max_user_id), _positions(spark, max_item_id))
     return random_model(ids, rank, seed)
 
 
@@ -61,7 +65,12 @@ def _start(rank: int, seed: int) -> Column:
     return uniform_vector(rank, seed, "start", "side", "id")
 
 
+def _positions(spark: SparkSession, size: int) -> DataFrame:
+    n_tasks = min(math.ceil(size / IDS_PER_TASK), shuffle_partitions(spark))
+    return spark.range(1, size + 1, numPartitions=max(n_tasks, 1))
+
+
 def _every_position(model: Model, side: str, size: int) -> DataFrame:
-    positions = model.factors.sparkSession.range(1, size + 1)
+    positions = _positions(model.factors.sparkSession, size)
     features = F.coalesce("features", zero_vector(model.rank)).alias("features")
     return positions.join(model.side(side), "id", "left").select("id", features)

@@ -1,61 +1,99 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
+# Hot keys are found in this share of the rows. The join itself always takes every row.
+PROBE_FRACTION = 0.01
 # At most this many keys are salted. Every other key then holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+# A key is hot if it fills this share of an average task, and is spread until it no longer does.
+HOT_SHARE = 0.25
 
 Key = str | tuple[str, ...]
 
 
 def lookup(rows: DataFrame, tables: dict[Key, DataFrame], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with tables that are unique on the column, or columns, they are filed under.
+    """Join ``rows`` with tables that are unique on the integer columns they are filed under.
 
-    Spark broadcasts a table that is under its size threshold, and then no key is a problem. A
-    larger table needs a shuffle, which would send all ratings of a popular item to one task. So
-    one pass finds the frequent values of each key's first column; their rows are spread over all
-    shuffle partitions and their table rows are copied to each.
+    A table under the session's broadcast threshold is broadcast, and then no key is a problem. A
+    larger table needs a shuffle, which would send all ratings of a popular item to one task. So a
+    first pass finds the hot values of each key's leading column. Their rows are dealt out to as
+    many tasks as their share calls for, and their table rows are copied to those tasks.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    spark = rows.sparkSession
-    limit = broadcast_threshold(spark)
+    limit = broadcast_threshold(rows.sparkSession)
     joins = [
         ([key] if isinstance(key, str) else list(key), table, estimated_bytes(table) > limit)
         for key, table in tables.items()
     ]
-    hot = _frequent_values(rows, sorted({on[0] for on, _, shuffled in joins if shuffled}))
+    salts = _salt_counts(rows, sorted({on[0] for on, _, is_shuffled in joins if is_shuffled}))
     columns = rows.columns
-    for on, table, shuffled in joins:
-        if shuffled:
-            rows = _salted_join(rows, table, on, hot[on[0]], how)
+    for on, table, is_shuffled in joins:
+        if not is_shuffled:
+            rows = rows.join(F.broadcast(table), on, how)
+        elif on[0] in salts:
+            rows = _salted_join(rows, table, on, salts[on[0]], how)
         else:
             rows = rows.join(table, on, how)
     return rows.select(*columns, *(name for name in rows.columns if name not in columns))
 
 
-def _frequent_values(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """For each integer column, a test that holds for every value that would overfill a task."""
+def _salt_counts(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """For each column that has hot values, null among them, the number of salts of a row."""
     if not columns:
         return {}
-    n_keys = min(MAX_HOT_KEYS, 4 * shuffle_partitions(rows.sparkSession))
-    found = rows.freqItems(columns, support=1 / n_keys).first()
-    listed = [", ".join(str(value) for value in values if value is not None) for values in found]
-    return {
-        column: F.expr(f"{column} IS NULL OR {column} IN ({values or 'NULL'})")
-        for column, values in zip(columns, listed, strict=True)
-    }
+    # The extra key with an empty column name counts the whole probe.
+    keys = "".join(f", '{column}', bigint({column})" for column in columns)
+    counts = (
+        rows.sample(PROBE_FRACTION, seed=0)
+        .selectExpr(f"stack({len(columns) + 1}, '', 0L{keys}) AS (name, value)")
+        .groupBy("name", "value")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(1 + MAX_HOT_KEYS * len(columns))
+    )
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    hot: dict[str, dict[int | None, int]] = {}
+    for column, value, count in counts:
+        n_salts = math.ceil(n_tasks * count / counts[0]["count"] / HOT_SHARE)
+        if column and count > 1 and n_salts > 1:
+            hot.setdefault(column, {})[value] = n_salts
+    return {column: _salt_count(column, values) for column, values in hot.items()}
+
+
+def _salt_count(column: str, hot: dict[int | None, int]) -> Column:
+    """One branch per number of salts, rounded up to a power of two to keep the branches few."""
+    values_by_count: dict[int, list[str]] = {}
+    for value, n_salts in hot.items():
+        if value is not None:
+            values_by_count.setdefault(2 ** math.ceil(math.log2(n_salts)), []).append(f"{value}L")
+    branches = " ".join(
+        f"WHEN {column} IN ({', '.join(values)}) THEN {n_salts}"
+        for n_salts, values in values_by_count.items()
+    )
+    return F.expr(f"CASE WHEN {column} IS NULL THEN {hot.get(None, 1)} {branches} ELSE 1 END")
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], is_hot: Column, how: str
+    rows: DataFrame, table: DataFrame, on: list[str], n_salts: Column, how: str
 ) -> DataFrame:
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_salts = F.least(n_salts, F.lit(n_tasks))
+    home = F.hash(*(F.col(column).cast("bigint") for column in on)).cast("bigint")
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        """Salts count on from the key's own task. Hashing them would let several collide."""
+        task = F.pmod(home + F.col("_task"), n_tasks).cast("int")
+        placed = side.withColumn("_task", salt).withColumn("_task", task)
+        return placed.repartitionById(n_tasks, "_task")
+
     # Salting by the source partition also spreads exact copies, and a retried task repeats it.
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")
+    salted = dealt(rows, F.spark_partition_id() % n_salts)
+    copied = dealt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*on, "_task"], how).drop("_task")

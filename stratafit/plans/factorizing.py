@@ -16,8 +16,9 @@ from stratafit.training import guarded, strata
 def train_stratum(spark: SparkSession, data_dir: str, stratum: int = 3) -> DataFrame:
     """Train the stored model on one stratum, visiting each block's cells in order of date."""
     inputs = Inputs(spark, data_dir)
-    cells, turn = strata.dated_cells(inputs.ratings()), strata.Turn(stratum, strata.chronological())
-    return strata.train_stratum(cells, inputs.model(), inputs.grid(), turn, STORED).entries()
+    cells, order = strata.dated_cells(inputs.ratings()), strata.chronological()
+    model = strata.train_stratum(cells, inputs.model(), inputs.grid(), stratum, order, STORED)
+    return model.entries()
 
 
 def train_stratum_guarded(
@@ -32,9 +33,9 @@ def train_stratum_guarded(
     Writes the whole ``model`` and reports on each block. The guard may also be ``sse``.
     """
     inputs = Inputs(spark, data_dir)
-    cells, turn = strata.dated_cells(inputs.ratings()), strata.Turn(stratum, strata.chronological())
+    cells, order = strata.dated_cells(inputs.ratings()), strata.chronological()
     model, report = guarded.train_stratum_guarded(
-        cells, inputs.model(), inputs.grid(), turn, replace(STORED, guard=guard)
+        cells, inputs.model(), inputs.grid(), stratum, order, replace(STORED, guard=guard)
     )
     write_model(model, f"{output_folder(spark, output_dir)}/model")
     return report.selectExpr(*BLOCK, "n_cells", "n_accepted", "loss_after AS loss")

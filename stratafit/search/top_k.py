@@ -172,7 +172,10 @@ class _Regions:
             "copy", F.expr("explode(sequence(0, n_copies - 1))")
         )
         n_tasks, task = shuffle_partitions(visits.sparkSession), [*shard_key, "copy"]
-        left, right = (side.repartition(n_tasks, *task).groupBy(*task) for side in (asking, offered))
+        left, right = (
+            side.drop("n_copies").repartition(n_tasks, *task).groupBy(*task)
+            for side in (asking, offered)
+        )
         return left.cogroup(right).applyInArrow(search_part, MATCHES)
 
 

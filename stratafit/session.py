@@ -1,11 +1,13 @@
 """Helpers around the Spark session."""
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +38,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def task_function(function: Callable, **arguments: object) -> Callable:
+    """Like ``partial``, for a function that many stages ship: its code is serialized only once."""
+    code = _serialized(function)
+    return lambda batches: pickle.loads(code)(batches, **arguments)
+
+
+@cache
+def _serialized(function: Callable) -> bytes:
+    return cloudpickle.dumps(function)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task], at_once: int = 4
 ) -> list[Result]:

@@ -8,23 +8,24 @@ cells with both ids in it are kept. That is enough to tell each update's exact e
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, TaskContext
 
 from stratafit.params import TrainingParams
 from stratafit.training.descent import Cells, update_weights, updated
-from stratafit.training.slabs import PACKED, Slab
+from stratafit.training.slabs import Slab
 
-REPORT = pa.struct(
-    [
-        ("n_cells", pa.int64()),
-        ("n_accepted", pa.int64()),
-        ("loss_before", pa.float64()),
-        ("loss_after", pa.float64()),
-    ]
-)
-PACKED_WITH_REPORT = PACKED.append(pa.field("report", REPORT))
+
+class Outcome(NamedTuple):
+    """A block's number of cells, the updates that it accepted, and its loss before and after."""
+
+    n_cells: int = 0
+    n_accepted: int = 0
+    loss_before: float = 0.0
+    loss_after: float = 0.0
 
 
 class WindowLoss:
@@ -71,26 +72,21 @@ class WindowLoss:
 
 
 def guard_block(
-    batches: Iterator[pa.RecordBatch], params: TrainingParams, window_size: int
+    batches: Iterator[pa.RecordBatch],
+    params: TrainingParams,
+    first_update: int,
+    window_sizes: list[int],
+    outcomes: Accumulator,
 ) -> Iterator[pa.RecordBatch]:
-    """Try the first ``window_size`` pending cells, and return all vectors and one report row."""
-    first = next(batches, None)
-    if first is None:
-        return
-    slab, cell_batches = Slab.read(itertools.chain([first], batches), params.rank)
-    head = _leading_batches(cell_batches, window_size)
-    pending = pa.Table.from_batches(head, first.schema).slice(0, window_size)
-    pending = pending.filter(pending["is_pending"])
-    window = Cells.from_batch(pending, slab)
-    t = pending["first_update"].to_numpy() + np.arange(len(pending))
-    block = (Cells.from_batch(batch, slab) for batch in itertools.chain(head, cell_batches))
+    """Try the block's leading cells, note the outcome, and return all vectors."""
+    block = TaskContext.get().partitionId()
+    slab, cell_batches = Slab.read(batches, params.rank)
+    cells = (Cells.from_batch(batch, slab) for batch in cell_batches)
+    window, cells = _peek(cells, window_sizes[block])
+    t = first_update + np.arange(len(window.ratings))
     with np.errstate(over="ignore", invalid="ignore"):
-        report = guarded_descent(slab.vectors, window, t, block, params)
-
-    for row in slab.packed():
-        yield row.append_column("report", pa.nulls(len(row), REPORT))
-    summary = {"lane": first["task"][0].as_py(), "report": report}
-    yield pa.RecordBatch.from_pylist([summary], PACKED_WITH_REPORT)
+        outcomes.add([(block, tuple(guarded_descent(slab.vectors, window, t, cells, params)))])
+    yield from slab.packed()
 
 
 def guarded_descent(
@@ -99,8 +95,8 @@ def guarded_descent(
     t: np.ndarray,
     block: Iterator[Cells],
     params: TrainingParams,
-) -> dict[str, float]:
-    """Update ``vectors`` in place up to the first update that fails, and fill in a ``REPORT``."""
+) -> Outcome:
+    """Update ``vectors`` in place up to the first update of the window that fails."""
     errors = WindowLoss(vectors, window, block)
     reg = 0.0 if params.guard == "sse" else params.reg
     before = loss = errors.sse + reg * float(np.sum(vectors**2))
@@ -115,15 +111,17 @@ def guarded_descent(
         vectors[pair] = new
         loss += change
         n_accepted += 1
-    return dict(n_cells=errors.n_cells, n_accepted=n_accepted, loss_before=before, loss_after=loss)
+    return Outcome(errors.n_cells, n_accepted, before, loss)
 
 
 def _errors(pairs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
     return ratings - np.vecdot(pairs[:, 0], pairs[:, 1])
 
 
-def _leading_batches(batches: Iterator[pa.RecordBatch], n_rows: int) -> list[pa.RecordBatch]:
-    head = []
-    while sum(map(len, head)) < n_rows and (batch := next(batches, None)) is not None:
-        head.append(batch)
-    return head
+def _peek(stream: Iterator[Cells], count: int) -> tuple[Cells, Iterator[Cells]]:
+    """The first ``count`` cells, and the whole stream again."""
+    head = [Cells(np.empty((0, 2), int), np.empty((0, 2), int), np.empty(0))]
+    while sum(len(cells.ratings) for cells in head) < count and (more := next(stream, None)):
+        head.append(more)
+    window = Cells(*(np.concatenate(column)[:count] for column in zip(*head, strict=True)))
+    return window, itertools.chain(head[1:], stream)

@@ -4,23 +4,19 @@ The guard judges a block as a whole and one update at a time, so blocks are neve
 lanes here. Large inputs need a large ``num_blocks``.
 """
 
-from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Window
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stratafit.functions.blocks import Grid
 from stratafit.model import Model
 from stratafit.operators.matrix import PAIR
 from stratafit.params import TrainingParams
-from stratafit.session import small_table
+from stratafit.session import small_table, task_function
 from stratafit.sources.scratch import Scratch, materialize
-from stratafit.training.guard import PACKED_WITH_REPORT, guard_block
-from stratafit.training.layout import TrainingSet
-from stratafit.training.strata import Turn, single_stratum
+from stratafit.training.guard import Outcome, guard_block
+from stratafit.training.layout import PACKED_SCHEMA, TrainingSet
+from stratafit.training.strata import single_stratum
 
 # Updates tried per pass over a block. A task keeps at most the square of this many cells.
 WINDOW_SIZE = 2048
@@ -31,110 +27,104 @@ BLOCK_REPORT_SCHEMA = (
 )
 
 
-class BlockReport(NamedTuple):
-    """What one block did with its turn."""
+class GuardedRun:
+    """A model under guarded training. Its vectors are saved in ``scratch`` after every stratum."""
+
+    def __init__(
+        self,
+        data: TrainingSet,
+        start: Model,
+        params: TrainingParams,
+        scratch: Scratch,
+        window_size: int = WINDOW_SIZE,
+    ):
+        self._data, self._start, self._params, self._scratch = data, start, params, scratch
+        self._window_size = window_size
+        self._packed = data.pack(start)
+
+    def model(self) -> Model:
+        """The model so far, which can be read until the next stratum runs."""
+        return self._data.unpack(self._packed, self._start)
+
+    def run_stratum(self, cells: DataFrame, stratum: int, first_update: int) -> list[Outcome]:
+        """Give the blocks window after window until each has stopped or run out of cells.
+
+        ``cells`` comes from ``TrainingSet.visiting``. The outcomes are in order of user block.
+        """
+        blocks = self._data.gather(self._packed, cells, stratum, 0)
+        n_done = self._window_size
+        totals = self._try_windows(blocks, first_update, [n_done] * self._data.grid.num_blocks)
+        while any(sizes := [self._next_window(total, n_done) for total in totals]):
+            blocks = self._pending_first(cells, stratum, n_done, sizes)
+            windows = self._try_windows(blocks, first_update + n_done, sizes)
+            totals = [
+                window._replace(n_accepted=n_done + window.n_accepted, loss_before=total.loss_before)
+                if size
+                else total
+                for total, window, size in zip(totals, windows, sizes, strict=True)
+            ]
+            n_done += self._window_size
+        return totals
+
+    def _next_window(self, total: Outcome, n_done: int) -> int:
+        return min(self._window_size, total.n_cells - n_done) if total.n_accepted == n_done else 0
+
+    def _try_windows(self, blocks: DataFrame, first_update: int, sizes: list[int]) -> list[Outcome]:
+        # A retried task notes the same outcome again, which does no harm in a dictionary.
+        noted = blocks.sparkSession.sparkContext.accumulator([], AddingAccumulatorParam([]))
+        kernel = task_function(
+            guard_block,
+            params=self._params,
+            first_update=first_update,
+            window_sizes=sizes,
+            outcomes=noted,
+        )
+        self._packed = self._scratch.advance("vectors", blocks.mapInArrow(kernel, PACKED_SCHEMA))
+        outcomes = dict(noted.value)
+        return [Outcome(*outcomes[block]) for block in range(len(sizes))]
+
+    def _pending_first(
+        self, cells: DataFrame, stratum: int, n_done: int, sizes: list[int]
+    ) -> DataFrame:
+        """Like ``gather`` for the blocks that go on, but with their first ``n_done`` cells last."""
+        running = [block for block, size in enumerate(sizes) if size]
+        own = cells.where((F.col("stratum") == stratum) & F.col("lane").isin(running))
+        position = F.row_number().over(Window.partitionBy("task", "side").orderBy("turn", *PAIR))
+        return (
+            self._packed.unionByName(own, allowMissingColumns=True)
+            .withColumn("task", self._data.task_of(stratum, 0))
+            .repartitionById(len(sizes), "task")
+            .withColumn("is_done", F.isnull("side") & (position <= n_done))
+            .sortWithinPartitions("is_done", "turn", *PAIR)
+        )
+
 
-    user_block: int
-    item_block: int
-    stratum: int
-    n_cells: int = 0
-    n_accepted: int = 0
-    loss_before: float = 0.0
-    loss_after: float = 0.0
+def block_reports(stratum: int, outcomes: list[Outcome]) -> list[tuple]:
+    """A stratum's outcomes as rows of ``BLOCK_REPORT_SCHEMA``."""
+    return [
+        (block, (block - stratum) % len(outcomes), stratum, *outcome)
+        for block, outcome in enumerate(outcomes)
+    ]
 
 
 def train_stratum_guarded(
     cells: DataFrame,
     model: Model,
     grid: Grid,
-    turn: Turn,
+    stratum: int,
+    order: Column,
     params: TrainingParams,
+    first_update: int = 0,
     window_size: int = WINDOW_SIZE,
 ) -> tuple[Model, DataFrame]:
-    """The whole model after one guarded stratum, and a report row for each of its blocks.
+    """``train_stratum`` under the guard, together with a report row for each of its blocks.
 
     The guard watches the objective, or the squared error alone if ``params.guard`` is ``sse``.
     """
     spark = cells.sparkSession
-    data = single_stratum(cells, model, grid, turn.stratum, params)
+    data = single_stratum(cells, model, grid, stratum, params)
     with Scratch(spark) as scratch:
-        trained, reports = run_guarded_turns(
-            data, model, [turn], params, scratch, window_size=window_size
-        )
-        kept = Model(materialize(trained.factors), model.rank)
-    return kept, small_table(spark, reports, BLOCK_REPORT_SCHEMA)
-
-
-def run_guarded_turns(
-    data: TrainingSet,
-    model: Model,
-    turns: Sequence[Turn],
-    params: TrainingParams,
-    scratch: Scratch,
-    *,
-    count_accepted: bool = False,
-    window_size: int = WINDOW_SIZE,
-) -> tuple[Model, list[BlockReport]]:
-    """Train through the turns. The result depends on ``scratch``; save it before the next call.
-
-    With ``count_accepted``, a turn's ``t`` also counts the updates accepted in the turns before.
-    """
-    packed = data.pack(model)
-    reports: list[BlockReport] = []
-    n_accepted = 0
-    for turn in turns:
-        if count_accepted:
-            turn = turn._replace(first_update=turn.first_update + n_accepted)
-        packed, blocks = _run_turn(data, packed, turn, params, scratch, window_size)
-        n_accepted += sum(block.n_accepted for block in blocks)
-        reports += blocks
-    return data.unpack(packed, model), reports
-
-
-def _run_turn(
-    data: TrainingSet,
-    packed: DataFrame,
-    turn: Turn,
-    params: TrainingParams,
-    scratch: Scratch,
-    window_size: int,
-) -> tuple[DataFrame, list[BlockReport]]:
-    """Give the blocks window after window until each has stopped or run out of cells."""
-    d = data.grid.num_blocks
-    reports = [BlockReport(block, (block - turn.stratum) % d, turn.stratum) for block in range(d)]
-    kernel = partial(guard_block, params=params, window_size=window_size)
-    running, n_done = set(range(d)), 0
-    while running:
-        blocks = _pending_first(data, packed, turn, running, n_done)
-        result = scratch.advance(
-            "vectors", blocks.mapInArrow(kernel, from_arrow_schema(PACKED_WITH_REPORT))
-        )
-        packed = result.where("side IS NOT NULL").drop("report")
-        for block, window in result.where("side IS NULL").select("lane", "report").collect():
-            if block in running:
-                reports[block] = reports[block]._replace(
-                    n_cells=window.n_cells,
-                    n_accepted=n_done + window.n_accepted,
-                    loss_before=reports[block].loss_before if n_done else window.loss_before,
-                    loss_after=window.loss_after,
-                )
-        n_done += window_size
-        running = {r.user_block for r in reports if n_done == r.n_accepted < r.n_cells}
-    return packed, reports
-
-
-def _pending_first(
-    data: TrainingSet, packed: DataFrame, turn: Turn, running: set[int], n_done: int
-) -> DataFrame:
-    """Each block's vectors, then its cells in order, except that the first ``n_done`` go last."""
-    cells = data.step_cells(turn.stratum, 0, turn.order, turn.first_update + n_done)
-    if not n_done:
-        blocks = data.gather(packed, cells, turn.stratum).sortWithinPartitions("turn", *PAIR)
-        return blocks.withColumn("is_pending", F.lit(True))
-    in_order = Window.partitionBy("task", "side").orderBy("turn", *PAIR)
-    is_pending = F.isnotnull("side") | (F.row_number().over(in_order) > n_done)
-    return (
-        data.gather(packed, cells.where(F.col("lane").isin(running)), turn.stratum)
-        .withColumn("is_pending", is_pending)
-        .sortWithinPartitions(F.desc("is_pending"), "turn", *PAIR)
-    )
+        run = GuardedRun(data, model, params, scratch, window_size)
+        outcomes = run.run_stratum(data.visiting(order), stratum, first_update)
+        kept = Model(materialize(run.model().factors), model.rank)
+    return kept, small_table(spark, block_reports(stratum, outcomes), BLOCK_REPORT_SCHEMA)

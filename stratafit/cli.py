@@ -16,7 +16,7 @@ from stratafit.jobs import factorize
 from stratafit.jobs.exported_model import score_with_exported_model
 from stratafit.jobs.ingest import load_ratings
 from stratafit.params import DEGREE_SCOPES, GUARDS, TrainingParams
-from stratafit.sources.filesystem import require_separate
+from stratafit.sources.filesystem import SharedPath, check_outputs
 from stratafit.sources.rating_text import LAYOUTS
 from stratafit.sources.tables import write_table
 
@@ -69,7 +69,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _score(args: argparse.Namespace) -> None:
     spark = _session()
-    require_separate(spark, [args.pairs], [args.predictions, args.report])
+    check_outputs(spark, [args.pairs], [args.predictions, args.report])
     pairs = spark.read.parquet(args.pairs)
     score_with_exported_model(pairs, args.w, args.h, args.rank, args.predictions, args.report)
 
@@ -79,7 +79,8 @@ def _plan(args: argparse.Namespace) -> None:
     if plan is None:
         raise ValueError(f"there is no plan {args.name!r}; 'stratafit plans' lists them")
     spark = _session()
-    require_separate(spark, [args.data_dir], [args.output_dir])
+    if SharedPath(spark, args.output_dir).overlaps(args.data_dir):
+        raise ValueError("the output folder must lie apart from the folder of tables")
     writes = "output_dir" in inspect.signature(plan).parameters
     result = plan(spark, args.data_dir, **({"output_dir": args.output_dir} if writes else {}))
     write_table(result, f"{args.output_dir}/result").show()

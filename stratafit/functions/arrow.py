@@ -1,4 +1,6 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Helpers for Arrow batches and list columns, for use inside tasks."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +16,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """Turn a matrix into a column with one list per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they reach ``n_bytes``, for work that gains from bulk."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.concat_batches(chunk)

@@ -10,9 +10,9 @@ from stratafit.operators.matrix import invalid_ratings, valid_ratings
 from stratafit.params import TrainingParams
 from stratafit.session import run_concurrently
 from stratafit.sources.factor_csv import write_item_factors, write_user_factors
-from stratafit.sources.filesystem import require_separate
+from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.rating_text import read_ratings
-from stratafit.sources.tables import read_ratings_table, write_model, write_table
+from stratafit.sources.tables import factor_paths, read_ratings_table, write_model, write_table
 from stratafit.training.fit import ConvergedFit, fit, fit_guarded, fit_until_converged
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def factorize(
 
     Invalid lines go to ``quarantine``. Without one, they fail the job.
     """
-    require_separate(spark, [input_path], [w_path, h_path, quarantine])
+    check_outputs(spark, [input_path], [w_path, h_path, quarantine])
     model = fit(read_ratings(spark, input_path, layout, quarantine=quarantine), params)
     export_model(model, w_path, h_path)
     return model
@@ -53,7 +53,7 @@ def factorize_until_converged(
     Passes are guarded by the squared error, each id is regularized once per pass, and
     ``params.epochs`` is the most passes to make.
     """
-    require_separate(spark, [input_path], [w_path, h_path, quarantine])
+    check_outputs(spark, [input_path], [w_path, h_path, quarantine])
     ratings = read_ratings(spark, input_path, layout, quarantine=quarantine)
     result = fit_until_converged(ratings, replace(params, guard="sse", degree_scope="global"))
     log.info("passes before the last: %d", result.passes_before_last)
@@ -65,7 +65,7 @@ def factorize_guarded(
     spark: SparkSession, ratings_path: str, w_path: str, h_path: str, params: TrainingParams
 ) -> DataFrame:
     """Train on a ratings table under the loss guard, write W and H, and report on every block."""
-    require_separate(spark, [ratings_path], [w_path, h_path])
+    check_outputs(spark, [ratings_path], [w_path, h_path])
     model, report = fit_guarded(valid_ratings(read_ratings_table(spark, ratings_path)), params)
     export_model(model, w_path, h_path)
     return report
@@ -75,7 +75,7 @@ def factorize_table(
     spark: SparkSession, ratings_path: str, model_dir: str, quarantine: str, params: TrainingParams
 ) -> Model:
     """Train on a ratings table and store the model as tables. Invalid rows go to ``quarantine``."""
-    require_separate(spark, [ratings_path], [model_dir, quarantine])
+    check_outputs(spark, [ratings_path], [*factor_paths(model_dir).values(), quarantine])
     rows = read_ratings_table(spark, ratings_path)
     write_table(invalid_ratings(rows), quarantine)
     return write_model(fit(valid_ratings(rows), params), model_dir)

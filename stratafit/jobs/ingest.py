@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.sources.filesystem import require_separate
+from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.rating_text import read_ratings
 from stratafit.sources.tables import write_table
 
@@ -20,5 +20,5 @@ def load_ratings(
     A file holds triples and a folder holds item files, unless the layout is named. The table and
     the quarantine are replaced, so running the job again changes nothing.
     """
-    require_separate(spark, input_paths, [table_path, quarantine])
+    check_outputs(spark, input_paths, [table_path, quarantine])
     return write_table(read_ratings(spark, input_paths, layout, quarantine=quarantine), table_path)

@@ -45,7 +45,7 @@ def refresh_model(
         cells = scratch.save(build_cells(ratings))
         extended = extend_model(current, rated_ids(cells), params.seed)
         start = Model(scratch.save(extended.factors), current.rank)
-        data = prepare(cells, params, scratch, n_vectors=start.factors.count())
+        data = prepare(cells, params, scratch, vectors=start.factors)
         trained = Model(scratch.save(run_epochs(data, start, params, scratch).factors), start.rank)
         before, after = squared_error(cells, start), squared_error(cells, trained)
         outcome = RefreshOutcome(before, after, is_retrained=after < before)

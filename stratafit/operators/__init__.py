@@ -1 +1 @@
-"""DataFrame operators that profile a rating matrix and score, judge or refit a model of it."""
+"""DataFrame operators that profile a rating matrix and score, assess or refit a model of it."""

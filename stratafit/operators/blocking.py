@@ -1,4 +1,4 @@
-"""Cut the matrix into blocks and strata, and judge how well a cut would spread the training."""
+"""Cut the matrix into blocks and strata, and measure how well a cut would spread the training."""
 
 from collections.abc import Sequence
 
@@ -90,7 +90,7 @@ def with_degrees(blocked: DataFrame, scope: str = "block") -> DataFrame:
 
     They are counted inside the cell's block, or over the whole matrix if ``scope`` is ``global``.
     """
-    return lookup(blocked, degree_tables(blocked, scope))
+    return lookup(blocked, degree_tables(blocked, scope), unique_on=PAIR)
 
 
 def visit_order(stratified: DataFrame, grid: Grid, epochs: int, seed: int) -> DataFrame:

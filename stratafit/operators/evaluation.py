@@ -1,4 +1,4 @@
-"""Judge a model: where it is broken, where it fits badly, and how it does on later ratings."""
+"""Assess a model: where it is broken, where it fits badly, and how it does on later ratings."""
 
 import math
 from collections.abc import Sequence
@@ -14,10 +14,10 @@ from stratafit.operators.matrix import PAIR, id_counts, rated_pairs, user_counts
 from stratafit.operators.ordering import top_per_group
 from stratafit.operators.scoring import (
     predict,
+    predict_with_means,
     root_mean_square,
     sum_of_squares,
     with_errors,
-    with_mean_ratings,
 )
 
 # A quantile estimate is off by at most one part in this many of the item's cells.
@@ -77,7 +77,7 @@ def compare_models(cells: DataFrame, **models: Model) -> DataFrame:
     """
     first, second = models
     for name, model in models.items():
-        cells = predict(cells, model, "inner").withColumnRenamed("prediction", name)
+        cells = predict(cells, model, "inner", PAIR).withColumnRenamed("prediction", name)
     return cells.groupBy("item_id").agg(
         F.count("*").alias("n_cells"),
         *(sum_of_squares(f"rating - {name}").alias(f"sse_{name}") for name in models),
@@ -92,7 +92,7 @@ def calibration(events: DataFrame, model: Model, bin_width: float, last_bin: int
     """
     bin_of = F.expr(f"int(floor(greatest(0, least({last_bin}, prediction / {bin_width}D))))")
     return (
-        with_errors(events, model)
+        with_errors(events, model, unique_on=["event_id"])
         .groupBy(bin_of.alias("bin"))
         .agg(
             F.count("*").alias("n_events"),
@@ -111,10 +111,11 @@ def error_by_activity(
     A user's activity is the highest of ``levels`` that their ratings in ``history`` reach, else 0.
     """
     steps = " ".join(f"WHEN n_ratings >= {level} THEN {level}" for level in sorted(levels)[::-1])
-    known = lookup(with_mean_ratings(events, history), {"user_id": user_counts(history)}, "left")
+    known = lookup(events, {"user_id": user_counts(history)}, "left", ["event_id"])
     baseline_error = "if(error IS NULL, NULL, rating - coalesce(item_mean, global_mean))"
     return (
-        with_errors(known, model, "left")
+        predict_with_means(known, model, history, ["event_id"])
+        .withColumn("error", F.expr("rating - prediction"))
         .groupBy(F.expr(f"CASE {steps} ELSE 0 END").alias("activity"))
         .agg(
             F.count("*").alias("n_events"),

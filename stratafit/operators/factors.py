@@ -15,22 +15,27 @@ PIECE_WIDTH = 250_000
 IDS_PER_TASK = 250_000
 
 
+def random_start(rank: int, seed: int) -> Column:
+    """The starting vector of a ``(side, id)`` row, uniform in [0, 1) and the same in any table."""
+    return uniform_vector(rank, seed, "start", "side", "id")
+
+
 def init_factors(
     spark: SparkSession, max_user_id: int, max_item_id: int, rank: int, seed: int
 ) -> Model:
-    """Starting vectors, uniform in [0, 1), for every position up to the largest ids."""
+    """Starting vectors for every position up to the largest ids."""
     ids = stack_sides(_positions(spark, max_user_id), _positions(spark, max_item_id))
     return random_model(ids, rank, seed)
 
 
 def random_model(ids: DataFrame, rank: int, seed: int) -> Model:
-    """Starting vectors for the ``(side, id)`` rows given. An id's draw ignores all other ids."""
-    return Model(ids.select("side", "id", _start(rank, seed).alias("features")), rank)
+    """Starting vectors for the ``(side, id)`` rows given."""
+    return Model(ids.select("side", "id", random_start(rank, seed).alias("features")), rank)
 
 
 def extend_model(model: Model, ids: DataFrame, seed: int) -> Model:
     """Add starting vectors for those of the distinct ``(side, id)`` rows that have no vector."""
-    features = F.coalesce("features", _start(model.rank, seed)).alias("features")
+    features = F.coalesce("features", random_start(model.rank, seed)).alias("features")
     covered = model.factors.join(ids, ["side", "id"], "full")
     return Model(covered.select("side", "id", features), model.rank)
 
@@ -61,10 +66,6 @@ def assemble_factors(model: Model, piece_width: int = PIECE_WIDTH) -> DataFrame:
     return stack_sides(users, items).withColumnRenamed("id", "line_no")
 
 
-def _start(rank: int, seed: int) -> Column:
-    return uniform_vector(rank, seed, "start", "side", "id")
-
-
 def _positions(spark: SparkSession, size: int) -> DataFrame:
     n_tasks = min(math.ceil(size / IDS_PER_TASK), shuffle_partitions(spark))
     return spark.range(1, size + 1, numPartitions=max(n_tasks, 1))

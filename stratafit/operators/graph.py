@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.functions.arrow import in_chunks
 from stratafit.functions.randomness import random_key
 from stratafit.model import ITEMS, USERS
 from stratafit.operators.joins import lookup
@@ -85,15 +86,8 @@ def _side_and_id() -> list[Column]:
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded chunk of links by one link from every node to a hub of its own."""
-    chunk, n_links = [], 0
-    for batch in batches:
-        chunk.append(np.stack([batch["node"].to_numpy(), batch["neighbor"].to_numpy()]))
-        n_links += len(batch)
-        if n_links >= LINKS_PER_CHUNK:
-            yield _hubs(np.hstack(chunk))
-            chunk, n_links = [], 0
-    if chunk:
-        yield _hubs(np.hstack(chunk))
+    for chunk in in_chunks(batches, 16 * LINKS_PER_CHUNK):
+        yield _hubs(np.stack([chunk["node"].to_numpy(), chunk["neighbor"].to_numpy()]))
 
 
 def _hubs(links: np.ndarray) -> pa.RecordBatch:

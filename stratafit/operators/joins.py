@@ -1,10 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratafit.functions.randomness import uniform
 from stratafit.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 # Hot keys are found in this share of the rows. The join itself always takes every row.
@@ -17,48 +19,62 @@ HOT_SHARE = 0.25
 Key = str | tuple[str, ...]
 
 
-def lookup(rows: DataFrame, tables: dict[Key, DataFrame], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, tables: dict[Key, DataFrame], how: str = "inner", unique_on: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` with tables that are unique on the integer columns they are filed under.
 
-    A table under the session's broadcast threshold is broadcast, and then no key is a problem. A
-    larger table needs a shuffle, which would send all ratings of a popular item to one task. So a
-    first pass finds the hot values of each key's leading column. Their rows are dealt out to as
-    many tasks as their share calls for, and their table rows are copied to those tasks.
+    A table under the session's broadcast threshold is broadcast. If instead the rows are under it,
+    their keys pick what is needed out of the table. Otherwise the join needs a shuffle, which would
+    send all ratings of a popular item to one task. So a probe finds the hot values of each key's
+    leading column; their rows are dealt out to several tasks and their table rows copied to each.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Args:
+        how: ``inner``, ``left``, ``semi`` or ``anti``.
+        unique_on: Columns that identify a row, if any. They make the probe cheaper, because Spark
+            can then draw it before the aggregation that made the rows.
     """
     limit = broadcast_threshold(rows.sparkSession)
     joins = [
         ([key] if isinstance(key, str) else list(key), table, estimated_bytes(table) > limit)
         for key, table in tables.items()
     ]
-    salts = _salt_counts(rows, sorted({on[0] for on, _, is_shuffled in joins if is_shuffled}))
-    columns = rows.columns
-    for on, table, is_shuffled in joins:
-        if not is_shuffled:
-            rows = rows.join(F.broadcast(table), on, how)
+    shuffled_on = sorted({on[0] for on, _, is_large in joins if is_large})
+    are_few = not shuffled_on or estimated_bytes(rows) <= limit
+    salts = {} if are_few else _salt_counts(_probe(rows, unique_on), shuffled_on)
+
+    joined = rows
+    for on, table, is_large in joins:
+        if not is_large:
+            joined = joined.join(F.broadcast(table), on, how)
+        elif are_few:
+            needed = table.join(F.broadcast(rows.select(*on).distinct()), on, "semi")
+            joined = joined.join(needed, on, how)
         elif on[0] in salts:
-            rows = _salted_join(rows, table, on, salts[on[0]], how)
+            joined = _salted_join(joined, table, on, salts[on[0]], how)
         else:
-            rows = rows.join(table, on, how)
-    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+            joined = joined.join(table, on, how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
 
+def _probe(rows: DataFrame, unique_on: Sequence[str]) -> DataFrame:
+    if unique_on:
+        return rows.where(uniform(0, "hot keys", *unique_on) < PROBE_FRACTION)
+    return rows.sample(PROBE_FRACTION, seed=0)
 
-def _salt_counts(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
+
+def _salt_counts(probe: DataFrame, columns: list[str]) -> dict[str, Column]:
     """For each column that has hot values, null among them, the number of salts of a row."""
-    if not columns:
-        return {}
     # The extra key with an empty column name counts the whole probe.
     keys = "".join(f", '{column}', bigint({column})" for column in columns)
     counts = (
-        rows.sample(PROBE_FRACTION, seed=0)
-        .selectExpr(f"stack({len(columns) + 1}, '', 0L{keys}) AS (name, value)")
+        probe.selectExpr(f"stack({len(columns) + 1}, '', 0L{keys}) AS (name, value)")
         .groupBy("name", "value")
         .count()
         .orderBy(F.desc("count"))
         .take(1 + MAX_HOT_KEYS * len(columns))
     )
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_tasks = shuffle_partitions(probe.sparkSession)
     hot: dict[str, dict[int | None, int]] = {}
     for column, value, count in counts:
         n_salts = math.ceil(n_tasks * count / counts[0]["count"] / HOT_SHARE)

@@ -91,7 +91,8 @@ def alternating_refit(
             side = ITEMS if half_step % 2 else USERS
             fixed = vectors[OTHER_SIDE[side]].toDF(ID_COLUMN[OTHER_SIDE[side]], "fixed")
             observations = lookup(kept, {fixed.columns[0]: fixed})
-            solved = scratch.advance(side, solve_vectors(observations, [ID_COLUMN[side]], rank, reg))
+            solved = solve_vectors(observations, [ID_COLUMN[side]], rank, reg)
+            solved = scratch.advance(side, solved)
             sse, norms[side] = solved.agg(F.zeroifnull(F.sum("sse")), norm_sum).first()
             vectors[side] = solved.drop("sse")
             losses.append((sse, reg * sum(norms.values())))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stratafit.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Store = Callable[[DataFrame], DataFrame]
 
 
 def with_position(
@@ -19,11 +20,11 @@ def with_position(
     name: str,
     order_by: Order,
     group_by: Sequence[str] = (),
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add each row's position in its group, counted from 0. ``store`` keeps the sorted runs."""
     runs = store(_sorted_runs(rows, order_by, group_by))
-    return number_runs(runs, name, ["_run"], "_row", group_by).select(*rows.columns, name)
+    return number_runs(runs, name, ["_run"], "_row", group_by, store).select(*rows.columns, name)
 
 
 def with_running_total(
@@ -33,26 +34,32 @@ def with_running_total(
     runs = materialize(_sorted_runs(rows, order_by, group_by))
     within_run = F.sum(weight).over(Window.partitionBy(*group_by, "_run").orderBy("_row"))
     total = F.col("_before_run") + within_run - F.col(weight)
-    summarized = _with_run_summary(runs, ["_run"], "_row", group_by, F.col(weight))
+    summarized = _with_run_summary(runs, ["_run"], "_row", group_by, F.col(weight), materialize)
     return summarized.select(*rows.columns, total.alias(name))
 
 
 def number_runs(
-    rows: DataFrame, name: str, run: Sequence[str], row: str, group_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    run: Sequence[str],
+    row: str,
+    group_by: Sequence[str] = (),
+    store: Store = materialize,
 ) -> DataFrame:
     """Add positions from 0 to stored rows that already lie in runs, such as the splits of a file.
 
     The ``run`` columns order the runs, and ``row`` counts up by one inside each from any start.
     """
     position = F.col("_before_run") + F.col(row) - F.col("_first_row")
-    summarized = _with_run_summary(rows, run, row, group_by, F.lit(1))
+    summarized = _with_run_summary(rows, run, row, group_by, F.lit(1), store)
     return summarized.select(*rows.columns, position.alias(name))
 
 
 def top_per_group(rows: DataFrame, k: int, order_by: Order, group_by: Sequence[str]) -> DataFrame:
     """Keep each group's first ``k`` rows and add their ``place``, counted from 1.
 
-    Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows per group.
+    For a ``k`` of up to 1000 Spark applies the limit before the shuffle too, so that a task sends
+    at most ``k`` rows of any group.
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= k)
@@ -67,7 +74,12 @@ def _sorted_runs(rows: DataFrame, order_by: Order, group_by: Sequence[str]) -> D
 
 
 def _with_run_summary(
-    rows: DataFrame, run: Sequence[str], row: str, group_by: Sequence[str], weight: Column
+    rows: DataFrame,
+    run: Sequence[str],
+    row: str,
+    group_by: Sequence[str],
+    weight: Column,
+    store: Store,
 ) -> DataFrame:
     """Add the group's weight in earlier runs and the number of its first row in this run."""
     # Joining on a struct lets a null in a group column match itself.
@@ -78,4 +90,5 @@ def _with_run_summary(
         .agg(F.sum(weight).alias("_weight"), F.min(row).alias("_first_row"))
         .select(key, "_first_row", (so_far - F.col("_weight")).alias("_before_run"))
     )
-    return rows.select("*", key).join(summary, "_key")
+    # Once stored, a small summary is known to be small, and the rows need no second shuffle.
+    return rows.select("*", key).join(store(summary), "_key", "left")

@@ -1,5 +1,7 @@
 """Predictions, loss and gradients of a fixed model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +16,35 @@ from stratafit.operators.ordering import with_position
 from stratafit.params import TrainingParams
 
 
-def with_vectors(pairs: DataFrame, model: Model, how: str = "inner") -> DataFrame:
-    """Add the user's vector ``w`` and the item's vector ``h``."""
-    return lookup(pairs, {"user_id": model.users, "item_id": model.items}, how)
+def with_vectors(
+    pairs: DataFrame, model: Model, how: str = "inner", unique_on: Sequence[str] = PAIR
+) -> DataFrame:
+    """Add the user's vector ``w`` and the item's vector ``h``. See ``lookup`` for the options."""
+    return lookup(pairs, {"user_id": model.users, "item_id": model.items}, how, unique_on)
 
 
-def scorable(pairs: DataFrame, model: Model) -> DataFrame:
-    """The rows whose user and item both have a vector."""
-    return with_vectors(pairs, model, "semi")
+def scorable(cells: DataFrame, model: Model) -> DataFrame:
+    """The cells whose user and item both have a vector."""
+    ids = {"user_id": model.users.drop("w"), "item_id": model.items.drop("h")}
+    return lookup(cells, ids, "semi", PAIR)
 
 
-def predict(pairs: DataFrame, model: Model, how: str = "left") -> DataFrame:
+def predict(
+    pairs: DataFrame, model: Model, how: str = "left", unique_on: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``prediction``, the plain dot product.
 
     It is null where a vector is missing, unless ``how`` is ``inner``, which leaves those rows out.
     """
     prediction = dot("w", "h", model.rank).alias("prediction")
-    return with_vectors(pairs, model, how).select(*pairs.columns, prediction)
+    return with_vectors(pairs, model, how, unique_on).select(*pairs.columns, prediction)
 
 
-def with_errors(ratings: DataFrame, model: Model, how: str = "inner") -> DataFrame:
+def with_errors(
+    cells: DataFrame, model: Model, how: str = "inner", unique_on: Sequence[str] = PAIR
+) -> DataFrame:
     """Add the ``prediction`` and the ``error``, which is the rating minus the prediction."""
-    return predict(ratings, model, how).withColumn("error", F.expr("rating - prediction"))
+    return predict(cells, model, how, unique_on).withColumn("error", F.expr("rating - prediction"))
 
 
 def sum_of_squares(value: str) -> Column:
@@ -161,11 +170,18 @@ def objective_gradient(cells: DataFrame, model: Model, reg: float) -> DataFrame:
     )
 
 
-def with_mean_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add ``item_mean``, which is null for an item nobody rated, and ``global_mean``."""
+def predict_with_means(
+    pairs: DataFrame, model: Model, ratings: DataFrame, unique_on: Sequence[str] = ()
+) -> DataFrame:
+    """``predict`` beside its fallbacks: ``item_mean``, null if unrated, and ``global_mean``."""
     item_means = ratings.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-    global_mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    return lookup(pairs, {"item_id": item_means}, "left").withColumn("global_mean", global_mean)
+    tables = {"user_id": model.users, "item_id": model.items, ("item_id",): item_means}
+    return lookup(pairs, tables, "left", unique_on).select(
+        *pairs.columns,
+        dot("w", "h", model.rank).alias("prediction"),
+        "item_mean",
+        ratings.agg(F.avg("rating")).scalar().alias("global_mean"),
+    )
 
 
 def rerank(requests: DataFrame, model: Model, ratings: DataFrame) -> DataFrame:
@@ -180,7 +196,7 @@ def rerank(requests: DataFrame, model: Model, ratings: DataFrame) -> DataFrame:
         .when(F.isnotnull("item_mean"), "item_mean")
         .otherwise("global_mean")
     )
-    scored = predict(with_mean_ratings(candidates, ratings), model).select(
+    scored = predict_with_means(candidates, model, ratings, candidates.columns).select(
         "request_id",
         *PAIR,
         F.coalesce("prediction", "item_mean", "global_mean").alias("score"),

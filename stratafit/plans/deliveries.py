@@ -16,7 +16,8 @@ def input_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 WITH_PARSED_LINES_SQL = r"""
 WITH
 item_texts AS (
-    SELECT file_name, pieces, if(len(digits) <= 18, nullif(try_cast(digits AS BIGINT), 0), NULL) item
+    SELECT file_name, pieces,
+           if(len(digits) <= 18, nullif(try_cast(digits AS BIGINT), 0), NULL) AS item
     FROM (
         SELECT file_name, string_split(file_text, chr(10)) AS pieces,
                regexp_extract(pieces[1], '[0-9]+') AS digits

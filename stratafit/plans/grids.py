@@ -56,7 +56,7 @@ def cell_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked = blocking.assign_blocks(inputs.pairs(), inputs.grid())
     in_block = blocking.degree_tables(blocked, "block")
     overall = blocking.degree_tables(blocked, "global", ("n_u_global", "n_i_global"))
-    counted = lookup(blocked, in_block | overall)
+    counted = lookup(blocked, in_block | overall, unique_on=PAIR)
     return counted.select(*PAIR, "n_u", "n_i", "n_u_global", "n_i_global")
 
 
@@ -101,7 +101,9 @@ blocks AS (
     JOIN axes i ON i.side = 'H' AND i.id = item_id AND i.d = u.d
     GROUP BY ALL
 ),
-strata AS (SELECT d, stratum, count(*) AS used, max(n) AS most, sum(n) AS n FROM blocks GROUP BY ALL)
+strata AS (
+    SELECT d, stratum, count(*) AS used, max(n) AS most, sum(n) AS n FROM blocks GROUP BY ALL
+)
 SELECT d AS num_blocks, (d * d - coalesce(sum(used), 0))::BIGINT AS n_empty_blocks,
        coalesce(max(most), 0) AS max_block_cells, coalesce(sum(most), 0)::BIGINT AS critical_cells,
        sum(n) / sum(most) AS speedup

@@ -13,7 +13,7 @@ LIST_LENGTH = 10
 AUDIENCE_SIZE = 20
 N_LOOK_ALIKES = 5
 # Approximate searches bound each leaf by this share of its extent.
-APPROXIMATE_REACH = 0.7
+APPROXIMATE_REACH = 0.8
 
 
 def recommend_top_items(
@@ -103,7 +103,7 @@ FROM items LEFT JOIN lists USING (item_id) GROUP BY item_id
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each user's top ten by the new items that they later rated 4 or more."""
+    """Score each user's top ten against the new items that they later rated 4 or more."""
     inputs = Inputs(spark, data_dir)
     model, ratings = inputs.model(), inputs.ratings()
     relevant = materialize(evaluation.newly_liked(inputs.events(), ratings, min_rating=4))

@@ -65,5 +65,6 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
     solved = least_squares.fold_in(build_cells(inputs.events()), inputs.model(), STORED.reg)
     new = Model(materialize(solved.factors), solved.rank)
     others = read_factor_tables(spark, data_dir).join(new.factors, ["side", "id"], "anti")
-    write_factor_tables(others.unionByName(new.factors), f"{output_folder(spark, output_dir)}/model")
+    folder = output_folder(spark, output_dir)
+    write_factor_tables(others.unionByName(new.factors), f"{folder}/model")
     return new.entries()

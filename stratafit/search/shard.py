@@ -1,16 +1,19 @@
 """The part of a search that runs inside a task: a batch of queries against one bounded shard."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stratafit.functions.arrow import to_matrix
-from stratafit.search.tree import SLACK, Cuts, Tree, lengths, row_dots
+from stratafit.functions.arrow import in_chunks, to_matrix
+from stratafit.search.tree import SAMPLES_PER_LEAF, SLACK, Cuts, Tree, lengths, row_dots
 
-LEAF_SIZE = 512
+LEAF_SIZE = 768
+QUERIES_PER_PRODUCT = 1024
+BYTES_PER_CHUNK = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,11 @@ class Shard:
     """Targets ``(target_id, features)``, sorted into the leaves of a tree."""
 
     def __init__(self, targets: pa.Table, rank: int, params: SearchParams):
+        targets = targets.sort_by("target_id")
         ids, vectors = targets["target_id"].to_numpy(), to_matrix(targets["features"], rank)
-        by_id = np.argsort(ids)
-        ids, vectors = ids[by_id], vectors[by_id]
-        cuts = Cuts.fit(ids, vectors, max(0, math.ceil(math.log2(len(ids) / LEAF_SIZE))))
+        depth = max(0, math.ceil(math.log2(len(ids) / LEAF_SIZE)))
+        stride = max(1, len(ids) // (SAMPLES_PER_LEAF * 2**depth))
+        cuts = Cuts.fit(ids[::stride], vectors[::stride], depth)
         leaves = cuts.leaf_of(ids, vectors)
         order = np.argsort(leaves, kind="stable")
         self._params = params
@@ -59,10 +63,16 @@ class Shard:
         self._starts = np.searchsorted(leaves[order], np.arange(cuts.n_leaves + 1))
 
         used = np.unique(leaves)
-        points, starts = np.column_stack([self._vectors, lengths(self._vectors)]), self._starts[used]
+        starts = self._starts[used]
+        points = np.column_stack([self._vectors, lengths(self._vectors)])
         low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
         self._tree = Tree(cuts, used, low, high, self._ids[starts], params.reach)
         self._longest = high[:, -1].max()
+        self._earlier_copies = _earlier_copies(vectors)[order]
+
+    def search_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``search`` a stream of queries, in chunks large enough to share their visits."""
+        return map(self.search, in_chunks(batches, BYTES_PER_CHUNK))
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Answer queries ``(query_id, features, excluded, floor, floor_id)``.
@@ -71,15 +81,27 @@ class Shard:
         floor, which is the last match of the query's list from other shards.
         """
         queries = to_matrix(batch["features"], self._vectors.shape[1])
-        best = _Lists(self._params, batch["floor"].to_numpy(), batch["floor_id"].to_numpy())
-        barred = self._barred(batch["excluded"])
+        floor_ids = batch["floor_id"].to_numpy()
+        best = _Lists(self._params, batch["floor"].to_numpy(), floor_ids)
+        barred = self._barred_by_leaf(batch["excluded"])
+        n_barred = pc.list_value_length(batch["excluded"]).to_numpy()
         homes = self._tree.home_leaves(queries)
+
+        def visit(leaf: int, rows: np.ndarray) -> None:
+            for first in range(0, len(rows), QUERIES_PER_PRODUCT):
+                some = rows[first : first + QUERIES_PER_PRODUCT]
+                asking = queries.take(some, axis=0)
+                scores = self._rough_scores(leaf, some, asking, barred[leaf], n_barred[some])
+                at, slots = self._shortlist(scores, asking, best.scores[some, -1])
+                slots += self._starts[leaf]
+                best.offer(some[at], row_dots(asking[at], self._vectors[slots]), self._ids[slots])
+
         for leaf in np.unique(homes):
-            self._scan(leaf, np.flatnonzero(homes == leaf), queries, barred, best)
+            visit(leaf, np.flatnonzero(homes == leaf))
         for leaf, rows in self._tree.walk(queries, best.would_take):
-            self._scan(leaf, rows[homes[rows] != leaf], queries, barred, best)
+            visit(leaf, rows[homes[rows] != leaf])
 
-        rows, places = np.nonzero(best.ids != batch["floor_id"].to_numpy()[:, None])
+        rows, places = np.nonzero(best.ids != floor_ids[:, None])
         return pa.record_batch(
             {
                 "query_id": batch["query_id"].take(rows),
@@ -89,45 +111,52 @@ class Shard:
             }
         )
 
-    def _barred(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The excluded pairs as query rows and target slots, sorted by slot."""
-        ids, rows = pc.list_flatten(excluded).to_numpy(), pc.list_parent_indices(excluded).to_numpy()
+    def _barred_by_leaf(self, excluded: pa.ListArray) -> list[np.ndarray]:
+        """For each leaf, the excluded pairs as a row of query rows over a row of target slots."""
+        ids = pc.list_flatten(excluded).to_numpy()
         at = np.searchsorted(self._sorted_ids, ids).clip(max=len(self._ids) - 1)
-        is_here = self._sorted_ids[at] == ids
-        slots = self._slots[at[is_here]]
-        order = np.argsort(slots)
-        return rows[is_here][order], slots[order]
+        pairs = np.stack([pc.list_parent_indices(excluded).to_numpy(), self._slots[at]])
+        pairs = pairs[:, self._sorted_ids[at] == ids]
+        pairs = pairs[:, np.argsort(pairs[1])]
+        return np.split(pairs, np.searchsorted(pairs[1], self._starts[1:-1]), axis=1)
 
-    def _scan(
+    def _rough_scores(
         self,
         leaf: int,
         rows: np.ndarray,
         queries: np.ndarray,
-        barred: tuple[np.ndarray, np.ndarray],
-        best: "_Lists",
-    ) -> None:
-        """Shortlist a leaf by one matrix product, then score the shortlist exactly."""
-        start, stop = self._starts[leaf : leaf + 2]
-        if start == stop or not len(rows):
-            return
-        asking = queries.take(rows, axis=0)
-        scores = asking @ self._vectors[start:stop].T
-        barred_rows, slots = (part[slice(*barred[1].searchsorted([start, stop]))] for part in barred)
-        at = np.searchsorted(rows, barred_rows).clip(max=len(rows) - 1)
-        is_asking = rows[at] == barred_rows
-        scores[at[is_asking], slots[is_asking] - start] = -np.inf
+        barred: np.ndarray,
+        n_barred: np.ndarray,
+    ) -> np.ndarray:
+        """One matrix product of some queries with a leaf, with hopeless pairs at minus infinity.
 
+        Those are the excluded ones, and copies of a vector that k earlier copies are sure to beat.
+        """
+        start, stop = self._starts[leaf : leaf + 2]
+        scores = queries @ self._vectors[start:stop].T
+        at = np.minimum(np.searchsorted(rows, barred[0]), len(rows) - 1)
+        is_asking = rows[at] == barred[0]
+        scores[at[is_asking], barred[1, is_asking] - start] = -np.inf
+        spare_copies = self._earlier_copies[start:stop] - self._params.k
+        if (spare_copies >= 0).any():
+            scores[spare_copies >= n_barred[:, None]] = -np.inf
+        return scores
+
+    def _shortlist(
+        self, scores: np.ndarray, queries: np.ndarray, cutoffs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the rough scores that could make a list once scored exactly."""
         k, decimals = self._params.k, self._params.decimals
-        slack = SLACK * self._longest * lengths(asking) + (0 if decimals is None else 10**-decimals)
-        cutoffs = best.scores[rows, -1]
-        hopeful = np.flatnonzero(scores.max(axis=1) >= cutoffs - slack)
+        slack = SLACK * self._longest * lengths(queries)
+        if decimals is not None:
+            slack += 10.0**-decimals
+        hopeful = np.flatnonzero(scores.max(axis=1, initial=-np.inf) >= cutoffs - slack)
         scores, cutoffs = scores[hopeful], cutoffs[hopeful]
-        if stop - start > k:
+        if scores.shape[1] > k:
             cutoffs = np.maximum(cutoffs, np.partition(scores, -k, axis=1)[:, -k])
         cutoffs = np.maximum(cutoffs - slack[hopeful], np.finfo(float).min)
-        at, slots = np.divmod(np.flatnonzero(scores >= cutoffs[:, None]), stop - start)
-        at, slots = hopeful[at], start + slots
-        best.offer(rows[at], row_dots(asking[at], self._vectors[slots]), self._ids[slots])
+        rows, columns = np.divmod(np.flatnonzero(scores >= cutoffs[:, None]), scores.shape[1])
+        return hopeful[rows], columns
 
 
 class _Lists:
@@ -150,3 +179,13 @@ class _Lists:
         order = np.lexsort((ids, -self._params.key(scores), rows))
         top = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[top], ids[top]
+
+
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, a number of earlier rows that are equal to it. It may count too few."""
+    order = np.argsort(row_dots(vectors, vectors), kind="stable")
+    positions = np.arange(len(order))
+    is_first = np.append(True, np.diff(vectors[order], axis=0).any(axis=1))
+    counts = np.empty_like(positions)
+    counts[order] = positions - np.maximum.accumulate(positions * is_first)
+    return counts

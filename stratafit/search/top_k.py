@@ -19,14 +19,12 @@ from stratafit.functions.randomness import uniform
 from stratafit.functions.vectors import squared_norm, vector_of
 from stratafit.operators.joins import lookup
 from stratafit.operators.ordering import top_per_group
-from stratafit.search.shard import SearchParams, Shard
-from stratafit.search.tree import NO_ID, Cuts, Tree
-from stratafit.session import shuffle_partitions
+from stratafit.search.shard import BYTES_PER_CHUNK, SearchParams, Shard
+from stratafit.search.tree import NO_ID, SAMPLES_PER_LEAF, Cuts, Tree
+from stratafit.session import estimated_bytes, shuffle_partitions
 from stratafit.sources.scratch import Scratch, materialize
 
 MATCHES = "query_id bigint, place int, target_id bigint, score double"
-SAMPLES_PER_REGION = 64
-QUERIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -86,14 +84,12 @@ def _search_broadcast(
     spark = queries.sparkSession
     # Spark broadcasts a large task function, and the shard with it.
     shard = Shard(targets.toArrow(), rank, params)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield shard.search(batch)
-
     relevant = excluded.join(F.broadcast(targets.select("target_id")), "target_id", "semi")
-    spread = queries.repartition(shuffle_partitions(spark), "query_id")
-    return _with_excluded(spread, relevant, ["query_id"]).mapInArrow(search, MATCHES)
+    # Searching costs far more per byte than Spark expects, so even small input takes every core.
+    n_chunks = (estimated_bytes(queries) + estimated_bytes(excluded)) // BYTES_PER_CHUNK
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_chunks)
+    spread = queries.repartition(min(n_tasks, shuffle_partitions(spark)), "query_id")
+    return _with_excluded(spread, relevant, ["query_id"]).mapInArrow(shard.search_all, MATCHES)
 
 
 class _Regions:
@@ -154,8 +150,7 @@ class _Regions:
             if not len(queries) or not len(targets):
                 return pa.table({})
             shard = Shard(targets, rank, params)
-            batches = queries.combine_chunks().to_batches(QUERIES_PER_BATCH)
-            return pa.Table.from_batches([shard.search(batch) for batch in batches])
+            return pa.Table.from_batches(shard.search_all(queries.to_batches()))
 
         every_part = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1)))
         shard_key = ["region", "part"]
@@ -183,7 +178,7 @@ def _sample_cuts(targets: DataFrame, n_targets: int, rank: int, limits: SizeLimi
     """Aim at half-full shards, because cuts through a sample are only roughly even."""
     n_regions = min(limits.max_regions, 2 * n_targets * rank / limits.shard_values)
     depth = max(0, math.ceil(math.log2(n_regions)))
-    n_samples = SAMPLES_PER_REGION * 2**depth
+    n_samples = SAMPLES_PER_LEAF * 2**depth
     drawn = targets.where(uniform(0, "region sample", "target_id") < n_samples / n_targets)
     sample = drawn.limit(2 * n_samples).toArrow().sort_by("target_id")
     return Cuts.fit(sample["target_id"].to_numpy(), to_matrix(sample["features"], rank), depth)

@@ -1,14 +1,19 @@
 """Metadata operations on any file system that Spark can reach. Data never passes through here."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# The names in a folder that Spark wrote: markers and checksums, part files, and partitions.
+SPARK_ENTRY = re.compile(r"_.*|\..*\.crc|\.spark-staging-.*|part-\d+.*|\w+=.*")
+
 
 class SharedPath:
     """A path or URI, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -19,6 +24,12 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def overlaps(self, other: str) -> bool:
+        """Whether the other path is this one, lies inside it, or contains it."""
+        paths = (f"{str(path).rstrip('/')}/" for path in (self, SharedPath(self._spark, other)))
+        shorter, longer = sorted(paths, key=len)
+        return longer.startswith(shorter)
+
     def glob(self) -> dict[str, bool]:
         """The paths that match this pattern, each with whether it is a folder."""
         matches = self._files.globStatus(self._path) or []
@@ -55,11 +66,20 @@ class SharedPath:
         self._files.delete(self._path, True)
 
 
-def require_separate(spark: SparkSession, inputs: list[str], outputs: list[str | None]) -> None:
-    """Refuse outputs whose replacement would destroy an input or another output."""
-    written = [f"{SharedPath(spark, path)}/" for path in outputs if path]
-    read = [f"{SharedPath(spark, path)}/" for path in inputs]
+def check_outputs(spark: SparkSession, inputs: list[str], outputs: list[str | None]) -> None:
+    """Refuse, before any work, outputs whose replacement would destroy something else."""
+    written = [path for path in outputs if path]
     for index, output in enumerate(written):
-        for other in read + written[:index]:
-            if output.startswith(other) or other.startswith(output):
+        for other in inputs + written[:index]:
+            if SharedPath(spark, output).overlaps(other):
                 raise ValueError(f"the output {output} overlaps {other}")
+        require_replaceable(spark, output)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds anything but what a finished or broken Spark write leaves."""
+    if not SharedPath(spark, path).exists():
+        return
+    for entry in SharedPath(spark, f"{path}/*").glob():
+        if not SPARK_ENTRY.fullmatch(entry.rpartition("/")[2]):
+            raise ValueError(f"{path} is not an earlier output, as it holds {entry}")

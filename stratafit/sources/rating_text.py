@@ -11,7 +11,7 @@ Parsing gives every line a ``reason``: ``ok``, ``field_count``, ``not_integer``,
 ``bad_header`` for a whole file that names no item.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidInputError
@@ -25,6 +25,7 @@ from stratafit.functions.text import (
 )
 from stratafit.session import small_table
 from stratafit.sources.filesystem import SharedPath
+from stratafit.sources.scratch import materialize
 from stratafit.sources.tables import write_table
 from stratafit.sources.text_files import Paths, in_file_order, read_records
 
@@ -91,22 +92,28 @@ def scan_item_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     records = read_records(spark, paths)
     lines = in_file_order(records)
-    splits = lines.groupBy("file_name", "split_start").agg(F.min("row").alias("row"))
-    headers = lines.join(splits.where("split_start = 0"), splits.columns, "semi").select(
-        "file_name", F.col("row").alias("header_row"), _item_in(F.col("line")).alias("item_id")
-    )
-    labelled = lines.join(
-        splits.drop("row").join(headers, "file_name"), ["file_name", "split_start"]
-    ).selectExpr("file_name", "line", "item_id", "row = header_row AS is_header")
 
     # An empty file gives no record, so it shows only in the listing, which spells URIs differently.
-    listed = [(name.replace(":///", ":/", 1),) for name in records.inputFiles()]
-    empty = (
-        small_table(spark, listed, "file_name string")
-        .join(splits, "file_name", "anti")
-        .selectExpr("file_name", "'' AS line", "bigint(NULL) AS item_id", "true AS is_header")
+    listed = [(name.replace(":///", ":/", 1), 0) for name in records.inputFiles()]
+    split = ["file_name", "split_start"]
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    splits = materialize(
+        lines.unionByName(small_table(spark, listed, "file_name string, split_start bigint"), True)
+        .groupBy(*split)
+        .agg(F.min("row").alias("row"), F.min_by(_item_in(F.col("line")), "row").alias("item_id"))
+        .select(
+            *split,
+            F.first("row").over(in_file).alias("header_row"),
+            F.first("item_id").over(in_file).alias("item_id"),
+        )
+    )
+    filled = lines.join(splits, split, "left").selectExpr(
+        "file_name", "line", "item_id", "row = header_row AS is_header"
+    )
+    empty = splits.where("header_row IS NULL").selectExpr(
+        "file_name", "'' AS line", "item_id", "true AS is_header"
     )
-    return _parse_item_lines(labelled.unionByName(empty))
+    return _parse_item_lines(filled.unionByName(empty))
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:

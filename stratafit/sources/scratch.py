@@ -51,8 +51,8 @@ class Scratch:
         SharedPath(self._spark, self._folder).remove()
 
     def save(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as read back."""
-        return write_table(table, self._new_path(), partition_by)
+        """Write a table and return it as read back by the session that owns this folder."""
+        return write_table(table, self._new_path(), partition_by, self._spark)
 
     def advance(self, name: str, table: DataFrame) -> DataFrame:
         """Save the next state of a loop, then remove the state last saved under this name."""

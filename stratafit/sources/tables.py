@@ -8,6 +8,8 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from stratafit.errors import InvalidInputError
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
+from stratafit.session import run_concurrently
+from stratafit.sources.filesystem import require_replaceable
 
 SCHEMAS = {
     "ratings": "user_id bigint, item_id bigint, rating double, rated_on date",
@@ -35,19 +37,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def factor_paths(folder: str) -> dict[str, str]:
+    """Where a model's folder keeps each side."""
+    return {side: table_path(folder, name) for side, name in FACTOR_TABLES.items()}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+) -> DataFrame:
     """Write a table in place of any earlier one, and return it as read back."""
+    require_replaceable(table.sparkSession, path)
     table.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+    written = (spark or table.sparkSession).read.schema(table.schema).parquet(path)
+    return written.select(*table.columns) if partition_by else written
 
 
 def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
-    """``(user_id, item_id, rating)`` of any table that has integer ids and a numeric rating."""
+    """Any table with integer ``user_id`` and ``item_id`` and a numeric ``rating``, widened."""
     table = spark.read.parquet(path)
     found = {field.name: field.dataType for field in table.schema}
     needed = {"user_id": IntegralType, "item_id": IntegralType, "rating": NumericType}
@@ -56,7 +67,8 @@ def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
         raise InvalidInputError(
             f"{path}: {', '.join(wrong)} missing or mistyped in {table.schema.simpleString()}"
         )
-    return table.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
+    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double"}
+    return table.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def read_factor_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +78,12 @@ def read_factor_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_factor_tables(factors: DataFrame, folder: str) -> None:
     """Store a table led by ``(side, id)`` as a user table and an item table."""
-    for side, name in FACTOR_TABLES.items():
+
+    def write(side: str) -> None:
         rows = factors.where(F.col("side") == side).drop("side")
-        write_table(rows.withColumnRenamed("id", ID_COLUMN[side]), table_path(folder, name))
+        write_table(rows.withColumnRenamed("id", ID_COLUMN[side]), factor_paths(folder)[side])
+
+    run_concurrently(factors.sparkSession, write, FACTOR_TABLES)
 
 
 def read_model(spark: SparkSession, folder: str, rank: int) -> Model:

@@ -33,7 +33,7 @@ class CellUpserts(FeedJob):
 
         The latest event has the greatest ``rated_at``, where null is oldest, then the greatest id.
         """
-        latest = {"latest_event_id": F.col("latest.event_id"), "latest_rating": F.col("latest.rating")}
+        latest = {f"latest_{name}": F.col(f"latest.{name}") for name in ("event_id", "rating")}
         return self._cells.read().withColumns(latest).drop("latest")
 
     @staticmethod

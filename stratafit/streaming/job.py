@@ -7,11 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratafit.operators.matrix import invalid_ratings, valid_ratings
+from stratafit.session import configured
 from stratafit.sources.batch_tables import AppendTable
 from stratafit.sources.commits import numbered
+from stratafit.sources.scratch import Scratch
 from stratafit.sources.tables import SCHEMAS
 from stratafit.streaming.sources import first_deliveries
 
+# The state grows with the stream, so it stays off the heap unless the session has its own choice.
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+    "spark.sql.streaming.join.stateFormatVersion": 3,
+}
+
 
 class StreamJob(ABC):
     """A job whose progress and tables all live in one folder, so any process can take it over.
@@ -32,15 +45,14 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self._folder}/progress")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self._handle).start()
+        is_chosen = self._spark.conf.get(f"{STATE_STORE}.providerClass", None)
+        with configured(self._spark, {} if is_chosen else STATE_ON_DISK):
+            return writer.foreachBatch(self._handle).start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Stateful operators commit as the batch is read, so it must be read fully, and only once.
-        batch.persist().count()
-        try:
-            self.apply(numbered(batch_id), batch)
-        finally:
-            batch.unpersist()
+        with Scratch(self._spark) as scratch:
+            self.apply(numbered(batch_id), scratch.save(batch))
 
 
 class FeedJob(StreamJob):
@@ -55,7 +67,7 @@ class FeedJob(StreamJob):
     def start(
         self, feed: DataFrame, horizon: datetime.timedelta | None = None, **trigger: object
     ) -> StreamingQuery:
-        """Start or resume. See ``first_deliveries`` for the horizon; the rest goes to the trigger."""
+        """Start or resume. See ``first_deliveries`` for the horizon; the rest sets the trigger."""
         return self._run(first_deliveries(feed, horizon), trigger)
 
     def apply(self, name: str, batch: DataFrame) -> None:

@@ -27,7 +27,8 @@ class DailyError(FeedJob):
         self._days = UpsertTable(spark, f"{folder}/days", schema, self._merge)
 
     def apply_events(self, name: str, events: DataFrame) -> None:
-        changes = with_errors(events.where("rated_at IS NOT NULL"), self._model, "left").selectExpr(
+        dated = events.where("rated_at IS NOT NULL")
+        changes = with_errors(dated, self._model, "left", ["event_id"]).selectExpr(
             "date(rated_at) AS rated_on",
             "1L AS n_events",
             "bigint(received_at > rated_at + INTERVAL 24 HOURS) AS n_late",
@@ -79,20 +80,20 @@ class RequestOutcomes(StreamJob):
         By default a row matches however late it comes, so the join keeps all rows as state. With
         ``max_lateness`` the state is bounded, and rows later than that go unmatched.
         """
-        asked = with_watermark(requests.where(has_valid_ids()), "requested_at", "asked", max_lateness)
-        dated = valid_ratings(feed).where("rated_at IS NOT NULL")
-        rated = with_watermark(dated, "rated_at", "rated", max_lateness)
-        # With the day in the key, a pair that is requested all the time is not compared in full.
-        asked = (
-            asked.select("request_id", *PAIR, "asked", F.expr("date(requested_at) AS day"))
-        ).dropDuplicates()
-        days = F.expr("explode(array(date(rated_at) - 1, date(rated_at))) AS day")
-        rated = rated.dropDuplicates(["event_id", "rated"]).select(
-            "event_id", *PAIR, "rating", "rated", days
-        )
+        asked = requests.where(has_valid_ids())
+        asked = with_watermark(asked, "requested_at", "asked", max_lateness).dropDuplicates()
+        rated = valid_ratings(feed).where("rated_at IS NOT NULL").drop("received_at")
+        rated = with_watermark(rated, "rated_at", "rated", max_lateness).dropDuplicates()
+
+        # With the day in the key, a pair that is requested all the time spreads over many tasks.
+        asked = asked.selectExpr("*", "date(requested_at) AS day")
+        rated = rated.selectExpr("*", "explode(array(date(rated_at) - 1, date(rated_at))) AS day")
+        is_within_a_day = "rated_at >= requested_at AND rated_at < requested_at + INTERVAL 24 HOURS"
+        # State expires by the instants, whose days may be 25 hours long in the session's zone.
+        is_still_kept = "rated >= asked AND rated < asked + INTERVAL 26 HOURS"
         matched = (
             asked.join(rated, [*PAIR, "day"])
-            .where("rated >= asked AND rated < asked + INTERVAL 24 HOURS")
+            .where(f"{is_within_a_day} AND {is_still_kept}")
             .select("request_id", "event_id", *PAIR, "rating", "rated")
             .dropDuplicates(["request_id", "event_id", "rated"])
         )

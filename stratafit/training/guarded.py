@@ -57,12 +57,11 @@ class GuardedRun:
         while any(sizes := [self._next_window(total, n_done) for total in totals]):
             blocks = self._pending_first(cells, stratum, n_done, sizes)
             windows = self._try_windows(blocks, first_update + n_done, sizes)
-            totals = [
-                window._replace(n_accepted=n_done + window.n_accepted, loss_before=total.loss_before)
-                if size
-                else total
-                for total, window, size in zip(totals, windows, sizes, strict=True)
-            ]
+            for block, window in enumerate(windows):
+                if sizes[block]:
+                    totals[block] = totals[block]._replace(
+                        n_accepted=n_done + window.n_accepted, loss_after=window.loss_after
+                    )
             n_done += self._window_size
         return totals
 

@@ -2,7 +2,7 @@
 
 With the item fixed, an update is an affine map of the user's vector, and maps compose. So even the
 events of one very active user need not run in one task: they are cut into segments, each segment
-is reduced to one map in parallel, and only those maps are applied in turn.
+after the first is reduced to one map in parallel, and only those maps are applied in turn.
 """
 
 from collections.abc import Iterator
@@ -42,53 +42,66 @@ def personalize(
     rank = model.rank
 
     @F.arrow_udf("array<double>")
-    def compose(segments: pa.Array, n_before: pa.Array) -> pa.Array:
-        return _compose(segments, n_before, rank, params)
+    def advance(starts: pa.Array, segments: pa.Array, n_before: pa.Array) -> pa.Array:
+        return _apply_events(to_matrix(starts, rank)[:, :, None].copy(), segments, n_before, params)
+
+    @F.arrow_udf("array<double>")
+    def as_map(segments: pa.Array, n_before: pa.Array) -> pa.Array:
+        identities = np.tile(np.eye(rank, rank + 1), (len(segments), 1, 1))
+        return _apply_events(identities, segments, n_before, params)
 
     @F.arrow_udf("array<double>")
     def follow(starts: pa.Array, chains: pa.Array) -> pa.Array:
         return _follow(starts, chains, rank)
 
-    applicable = lookup(
-        events.select("event_id", "user_id", "item_id", "rating"), {"item_id": model.items}
-    )
+    ratings = events.select("event_id", "user_id", "item_id", "rating")
+    applicable = lookup(ratings, {"item_id": model.items}, unique_on=["event_id"])
     segments = (
         with_position(applicable, "position", ["event_id"], ["user_id"], scratch.save)
-        .groupBy("user_id", F.expr(f"position div {segment_size}").alias("segment"))
+        .withColumn("segment", F.expr(f"position div {segment_size}"))
+        .groupBy("user_id", "segment")
         .agg(F.expr("sort_array(collect_list(struct(position, rating, h)))").alias("events"))
         .join(known, "user_id", "left")
         .withColumn("n_before", F.zeroifnull("n_events"))
     )
-    chains = (
-        segments.withColumn("map", compose("events", "n_before"))
-        .groupBy("user_id", "features", "n_before")
+    start = F.coalesce("features", "w", F.array_repeat(F.lit(NEUTRAL_ENTRY), rank))
+    first = lookup(segments.where("segment = 0"), {"user_id": model.users}, "left", ["user_id"])
+    later = (
+        segments.where("segment > 0")
+        .withColumn("map", as_map("events", "n_before"))
+        .groupBy("user_id")
         .agg(
             F.expr("sort_array(collect_list(struct(segment, map))).map").alias("maps"),
-            F.sum(F.size("events")).alias("n_new"),
+            F.sum(F.size("events")).alias("n_later"),
         )
     )
-    start = F.coalesce("features", "w", F.array_repeat(F.lit(NEUTRAL_ENTRY), rank))
-    return chains.join(model.users, "user_id", "left").select(
+    moved = follow(advance(start, "events", "n_before"), F.expr("coalesce(maps, array())"))
+    return first.join(later, "user_id", "left").select(
         "user_id",
-        follow(start, "maps").alias("features"),
-        F.expr("n_before + n_new").alias("n_events"),
+        moved.alias("features"),
+        F.expr("n_before + size(events) + zeroifnull(n_later)").alias("n_events"),
     )
 
 
-def _compose(segments: pa.Array, n_before: pa.Array, rank: int, params: TrainingParams) -> pa.Array:
-    """Each segment's updates as one matrix M, which takes a vector w to M (w, 1)."""
+def _apply_events(
+    states: np.ndarray, segments: pa.Array, n_before: pa.Array, params: TrainingParams
+) -> pa.Array:
+    """Take each state through its segment's updates.
+
+    A state is a vector, as a single column, or a map M that stands for the vector M (w, 1).
+    """
     events = pc.list_flatten(segments)
-    ratings, items = events.field("rating").to_numpy(), to_matrix(events.field("h"), rank)
+    ratings = events.field("rating").to_numpy()
+    items = to_matrix(events.field("h"), states.shape[1])
     t = events.field("position").to_numpy() + n_before.to_numpy()[pc.list_parent_indices(segments)]
     rates = 2 * params.step_at(t)
     shrinks = 1 - rates * params.reg / (t + 1)
-    maps = np.tile(np.eye(rank, rank + 1), (len(segments), 1, 1))
     for rows, at in _in_lockstep(segments):
-        errors = -np.einsum("nf,nfc->nc", items[at], maps[rows])
+        errors = -np.einsum("nf,nfc->nc", items[at], states[rows])
         errors[:, -1] += ratings[at]
         pulls = (rates[at, None] * items[at])[:, :, None] * errors[:, None]
-        maps[rows] = shrinks[at, None, None] * maps[rows] + pulls
-    return to_lists(maps.reshape(len(segments), -1))
+        states[rows] = shrinks[at, None, None] * states[rows] + pulls
+    return to_lists(states.reshape(len(segments), -1))
 
 
 def _follow(starts: pa.Array, chains: pa.Array, rank: int) -> pa.Array:

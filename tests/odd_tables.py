@@ -68,7 +68,8 @@ def write_odd_tables(folder: Path, *, empty: bool = False) -> str:
         ),
     }
     for name, (columns, rows) in tables.items():
-        schema = pa.schema((column, COLUMN_TYPES.get(column, pa.int64())) for column in columns.split())
+        types = {column: COLUMN_TYPES.get(column, pa.int64()) for column in columns.split()}
+        schema = pa.schema(types)
         draw.shuffle(rows)
         records = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

@@ -17,7 +17,8 @@ def text_of(folder):
 
 
 def test_positions_hold_across_files_and_gaps(spark, tmp_path):
-    rows = [("W", 4, [0.4, 2.0]), ("W", 1, [0.1, 0.5]), ("H", 3, [3.0, 0.75]), ("H", 1, [1.0, 0.25])]
+    rows = [("W", 4, [0.4, 2.0]), ("W", 1, [0.1, 0.5])]
+    rows += [("H", 3, [3.0, 0.75]), ("H", 1, [1.0, 0.25])]
     model = Model(spark.createDataFrame(rows, FACTORS), 2)
     users = factor_csv.write_user_factors(model, str(tmp_path / "W"), values_per_file=2)
     items = factor_csv.write_item_factors(model, str(tmp_path / "H"))
@@ -65,7 +66,8 @@ def test_blank_and_short_lines_of_h_keep_their_places(spark, tmp_path):
 
 
 def test_broken_vectors_are_named(spark):
-    lines = [(1, 1, "1,2"), (2, 1, "1"), (3, 1, "1,2,3"), (4, 1, "1,inf"), (5, 1, "1,2"), (5, 2, "2")]
+    lines = [(1, 1, "1,2"), (2, 1, "1"), (3, 1, "1,2,3"), (4, 1, "1,inf")]
+    lines += [(5, 1, "1,2"), (5, 2, "2")]
     pieces = spark.createDataFrame(
         [("W", *line) for line in lines], "side string, line_no long, first_col long, line string"
     )

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stratafit.functions.blocks import Axis, Grid
 from stratafit.functions.randomness import stratum_order, uniform
@@ -14,7 +13,9 @@ from stratafit.params import TrainingParams
 from tests.comparing import rows_of
 
 
-@pytest.mark.parametrize(("size", "num_blocks"), [(6, 3), (10, 3), (10, 4), (2, 4), (3, 1), (40, 7)])
+@pytest.mark.parametrize(
+    ("size", "num_blocks"), [(6, 3), (10, 3), (10, 4), (2, 4), (3, 1), (40, 7)]
+)
 def test_an_axis_has_near_equal_blocks_with_the_longer_first(spark, size, num_blocks):
     axis = Axis(size, num_blocks)
     placed = spark.range(1, size + 1).withColumn("block", axis.block_of("id"))
@@ -44,7 +45,8 @@ def test_only_complete_finite_vectors_are_usable(spark):
     broken += [[1.0, value] for value in (math.nan, math.inf, -math.inf)]
     cases = [(vector, False) for vector in broken] + [([0.0, -0.0], True), ([-1e308, 2.0], True)]
     table = spark.createDataFrame(cases, "v array<double>, expected boolean")
-    assert all(row[0] is row[1] for row in table.select(is_finite_vector("v", 2), "expected").collect())
+    verdicts = table.select(is_finite_vector("v", 2), "expected").collect()
+    assert all(actual is expected for actual, expected in verdicts)
 
 
 def test_a_dot_product_of_high_rank(spark):

@@ -70,7 +70,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
                  FROM valid)
            GROUP BY 1 ORDER BY 1""",
     )
-    for got, true in zip(rows_of(profiling.approx_matrix_profile(spark, tables)), exact, strict=True):
+    estimated = rows_of(profiling.approx_matrix_profile(spark, tables))
+    for got, true in zip(estimated, exact, strict=True):
         assert got[:2] == true[:2]
         assert got[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 

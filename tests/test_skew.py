@@ -25,6 +25,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert rows_of(joined) == rows_of(skewed.join(table, "key", how).select(*joined.columns))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_few_rows_pick_their_matches_out_of_a_large_table(spark, skewed, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    table = spark.range(0, 100_000, 2).selectExpr("id AS key", "id * 10 AS value")
+    joined = lookup(skewed, {"key": table}, how)
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", how).select(*joined.columns))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_on_two_columns(skewed):
     counts = skewed.groupBy("key", "flag").count()

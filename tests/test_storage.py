@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from stratafit.errors import InvalidInputError
 from stratafit.model import Model
 from stratafit.sources.batch_tables import AppendTable, UpsertTable
-from stratafit.sources.filesystem import require_separate
+from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.model_registry import ModelRegistry
 from stratafit.sources.scratch import Scratch, shared_folder
-from stratafit.sources.tables import read_ratings_table
+from stratafit.sources.tables import read_ratings_table, write_table
 from tests.comparing import rows_of
 
 
@@ -44,9 +44,19 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("outputs", [["/data"], ["/data/in"], ["/data/in/x"], ["/w", "file:/w/"]])
 def test_outputs_may_not_overlap_inputs_or_each_other(spark, outputs):
-    require_separate(spark, ["/data/in"], ["/data/in2", None])
+    check_outputs(spark, ["/data/in"], ["/data/in2", None])
     with pytest.raises(ValueError, match="overlaps"):
-        require_separate(spark, ["/data/in"], outputs)
+        check_outputs(spark, ["/data/in"], outputs)
+
+
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    for size in (3, 1):
+        table = write_table(spark.range(size).selectExpr("id", "id AS n"), str(tmp_path), ["n"])
+    assert rows_of(table) == [(0, 0)]
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="not an earlier output"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_ratings_table_is_checked_and_widened(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs, each made to die after a batch's writes but before its progress is saved."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -126,7 +127,9 @@ def test_cells_count_each_event_once_however_late(spark, folder, feed, horizon):
 
 
 def test_triples_files_are_read_once_and_equal_lines_all_count(spark, tmp_path, folder):
-    inbox = Inbox(spark, tmp_path / "in", None, ["1,2,3\n1,2,3\nbroken\n", "1,2,3\r\n4,2,-1\n0,1,1"])
+    # The invalid lines are made up for the test.
+    files = ["1,2,3\n1,2,3\nbroken\n", "1,2,3\r\n4,2,-1\n0,1,1"]
+    inbox = Inbox(spark, tmp_path / "in", None, files)
     job = run_through_a_crash(lambda: TripleIngest(spark, folder), inbox)
     assert rows_of(job.counts()) == [("H", 2, 4, 8.0), ("W", 1, 3, 9.0), ("W", 4, 1, -1.0)]
     assert rows_of(job.ratings.read()) == [(1, 2, 3.0)] * 3 + [(4, 2, -1.0)]
@@ -192,10 +195,10 @@ def test_user_vectors_carry_on_from_batch_to_batch(spark, folder, feed, model):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_busy_users_events_are_split_and_still_apply_in_order(spark, model):
-    draw = np.random.default_rng(8)
+    draw = random.Random(8)
     events = [
-        (int(event_id), int(draw.choice([1, 1, 1, 2, 9])), int(draw.integers(1, 5)), 5 * draw.random())
-        for event_id in draw.permutation(200)
+        (event_id, draw.choice([1, 1, 1, 2, 9]), draw.randint(1, 4), 5 * draw.random())
+        for event_id in draw.sample(range(200), 200)
     ]
     table = small_table(spark, events, "event_id long, user_id long, item_id long, rating double")
     nobody = small_table(spark, [], "user_id long, features array<double>, n_events long")

@@ -1,21 +1,19 @@
 """Factorize ratings, load them, score pairs, or run a ready-made plan."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from stratafit import plans
 from stratafit.errors import DivergenceError
 from stratafit.jobs import factorize
 from stratafit.jobs.exported_model import score_with_exported_model
 from stratafit.jobs.ingest import load_ratings
 from stratafit.params import DEGREE_SCOPES, GUARDS, TrainingParams
+from stratafit.plans.catalog import available_plans, run_plan
 from stratafit.sources.filesystem import SharedPath, check_outputs
 from stratafit.sources.rating_text import LAYOUTS
 from stratafit.sources.tables import write_table
@@ -34,17 +32,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def available_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``stratafit.plans`` that take ``(spark, data_dir)``, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name)):
-            is_own = inspect.isfunction(function) and function.__module__ == entry.name
-            if is_own and name[0] != "_" and "data_dir" in inspect.signature(function).parameters:
-                found[name] = function
-    return dict(sorted(found.items()))
-
-
 def _factorize(args: argparse.Namespace) -> None:
     params = _params(args, guard=args.guard, degree_scope=args.degree_scope)
     factorize.factorize(_session(), args.input, args.w, args.h, params, **_text_options(args))
@@ -81,8 +68,7 @@ def _plan(args: argparse.Namespace) -> None:
     spark = _session()
     if SharedPath(spark, args.output_dir).overlaps(args.data_dir):
         raise ValueError("the output folder must lie apart from the folder of tables")
-    writes = "output_dir" in inspect.signature(plan).parameters
-    result = plan(spark, args.data_dir, **({"output_dir": args.output_dir} if writes else {}))
+    result = run_plan(plan, spark, args.data_dir, args.output_dir)
     write_table(result, f"{args.output_dir}/result").show()
 
 

@@ -110,7 +110,7 @@ def visit_order(stratified: DataFrame, grid: Grid, epochs: int, seed: int) -> Da
             )
         )
     drawn = stratified.select("*", F.inline(F.array(*draws)))
-    return with_position(drawn, "cell_pos", ["turn", *PAIR], ["epoch", *BLOCK]).drop("turn")
+    return with_position(drawn, "cell_pos", ["turn"], ["epoch", *BLOCK]).drop("turn")
 
 
 def compare_grids(cells: DataFrame, grids: Sequence[Grid]) -> DataFrame:

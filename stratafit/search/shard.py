@@ -81,8 +81,8 @@ class Shard:
         floor, which is the last match of the query's list from other shards.
         """
         queries = to_matrix(batch["features"], self._vectors.shape[1])
-        floor_ids = batch["floor_id"].to_numpy()
-        best = _Lists(self._params, batch["floor"].to_numpy(), floor_ids)
+        floors, floor_ids = batch["floor"].to_numpy(), batch["floor_id"].to_numpy()
+        best = _Lists(self._params, floors, floor_ids)
         barred = self._barred_by_leaf(batch["excluded"])
         n_barred = pc.list_value_length(batch["excluded"]).to_numpy()
         homes = self._tree.home_leaves(queries)
@@ -101,7 +101,8 @@ class Shard:
         for leaf, rows in self._tree.walk(queries, best.would_take):
             visit(leaf, rows[homes[rows] != leaf])
 
-        rows, places = np.nonzero(best.ids != floor_ids[:, None])
+        is_found = self._params.beats(best.scores, best.ids, floors[:, None], floor_ids[:, None])
+        rows, places = np.nonzero(is_found)
         return pa.record_batch(
             {
                 "query_id": batch["query_id"].take(rows),

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_ID = np.iinfo(np.int64).max
-# Length decides a dot product more than any one entry does, so it is preferred for cutting.
-LENGTH_WEIGHT = 3.0
+# Only the longest vectors reach high dot products, so length is much preferred for cutting.
+LENGTH_WEIGHT = 15.0
 # Cuts fitted to this many vectors per leaf divide the rest evenly enough.
 SAMPLES_PER_LEAF = 64
 # Relative room for the floating-point error of a bound or of a matrix product.

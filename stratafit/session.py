@@ -48,6 +48,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def checkpoint_path(checkpointed: DataFrame) -> str:
+    """The folder that ``DataFrame.checkpoint`` wrote for this result."""
+    return checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, such as a training history."""
     fields = StructType.fromDDL(schema)

@@ -35,6 +35,12 @@ class SharedPath:
         matches = self._files.globStatus(self._path) or []
         return {match.getPath().toString(): match.isDirectory() for match in matches}
 
+    def children(self) -> list[str]:
+        """The names in this folder, or none if it is no folder."""
+        if not self._files.isDirectory(self._path):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)
@@ -78,8 +84,6 @@ def check_outputs(spark: SparkSession, inputs: list[str], outputs: list[str | No
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a folder that holds anything but what a finished or broken Spark write leaves."""
-    if not SharedPath(spark, path).exists():
-        return
-    for entry in SharedPath(spark, f"{path}/*").glob():
-        if not SPARK_ENTRY.fullmatch(entry.rpartition("/")[2]):
-            raise ValueError(f"{path} is not an earlier output, as it holds {entry}")
+    for name in SharedPath(spark, path).children():
+        if not SPARK_ENTRY.fullmatch(name):
+            raise ValueError(f"{path} is not an earlier output, as it holds {name}")

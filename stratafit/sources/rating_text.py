@@ -11,6 +11,8 @@ Parsing gives every line a ``reason``: ``ok``, ``field_count``, ``not_integer``,
 ``bad_header`` for a whole file that names no item.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,10 +171,15 @@ def _by_layout(spark: SparkSession, paths: Paths, layout: str) -> dict[str, list
         if not matches:
             raise InvalidInputError(f"nothing found at {pattern}")
         for path, is_folder in matches.items():
-            found.setdefault(ITEM_FILES if is_folder else TRIPLES, []).append(path)
+            found.setdefault(ITEM_FILES if is_folder else TRIPLES, []).append(_literal(path))
     return found
 
 
+def _literal(path: str) -> str:
+    """Spark reads every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _item_in(header: Column) -> Column:
     digits = F.regexp_extract(header, "[0-9]+", 0)
     return F.when(F.length(digits).between(1, 18), F.nullifzero(digits.try_cast("bigint")))

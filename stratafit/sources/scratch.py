@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafit.session import checkpoint_path
 from stratafit.sources.filesystem import SharedPath
 from stratafit.sources.tables import write_table
 
@@ -48,7 +49,8 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        SharedPath(self._spark, self._folder).remove()
+        for path in [self._folder, *self._latest.values()]:
+            SharedPath(self._spark, path).remove()
 
     def save(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back by the session that owns this folder."""
@@ -58,10 +60,22 @@ class Scratch:
         """Save the next state of a loop, then remove the state last saved under this name."""
         path = self._new_path()
         saved = write_table(table, path)
+        self._supersede(name, path)
+        return saved
+
+    def checkpoint(self, name: str, table: DataFrame) -> DataFrame:
+        """``advance`` by a reliable checkpoint, which is quicker where no join needs the size."""
+        context = self._spark.sparkContext
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(shared_folder(self._spark))
+        saved = table.checkpoint()
+        self._supersede(name, checkpoint_path(saved))
+        return saved
+
+    def _supersede(self, name: str, path: str) -> None:
         if name in self._latest:
             SharedPath(self._spark, self._latest[name]).remove()
         self._latest[name] = path
-        return saved
 
     def _new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"

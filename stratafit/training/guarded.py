@@ -5,17 +5,16 @@ lanes here. Large inputs need a large ``num_blocks``.
 """
 
 from pyspark.accumulators import AddingAccumulatorParam
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafit.functions.blocks import Grid
 from stratafit.model import Model
-from stratafit.operators.matrix import PAIR
 from stratafit.params import TrainingParams
 from stratafit.session import small_table, task_function
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training.guard import Outcome, guard_block
-from stratafit.training.layout import PACKED_SCHEMA, TrainingSet
+from stratafit.training.layout import PACKED_SCHEMA, CellOrder, TrainingSet
 from stratafit.training.strata import single_stratum
 
 # Updates tried per pass over a block. A task keeps at most the square of this many cells.
@@ -46,16 +45,16 @@ class GuardedRun:
         """The model so far, which can be read until the next stratum runs."""
         return self._data.unpack(self._packed, self._start)
 
-    def run_stratum(self, cells: DataFrame, stratum: int, first_update: int) -> list[Outcome]:
+    def run_stratum(self, stratum: int, order: CellOrder, first_update: int) -> list[Outcome]:
         """Give the blocks window after window until each has stopped or run out of cells.
 
-        ``cells`` comes from ``TrainingSet.visiting``. The outcomes are in order of user block.
+        The outcomes are in order of user block.
         """
-        blocks = self._data.gather(self._packed, cells, stratum, 0)
+        blocks = self._data.gather(self._packed, order, stratum)
         n_done = self._window_size
         totals = self._try_windows(blocks, first_update, [n_done] * self._data.grid.num_blocks)
         while any(sizes := [self._next_window(total, n_done) for total in totals]):
-            blocks = self._pending_first(cells, stratum, n_done, sizes)
+            blocks = self._pending_first(stratum, order, n_done, sizes)
             windows = self._try_windows(blocks, first_update + n_done, sizes)
             for block, window in enumerate(windows):
                 if sizes[block]:
@@ -78,23 +77,23 @@ class GuardedRun:
             window_sizes=sizes,
             outcomes=noted,
         )
-        self._packed = self._scratch.advance("vectors", blocks.mapInArrow(kernel, PACKED_SCHEMA))
+        self._packed = self._scratch.checkpoint("vectors", blocks.mapInArrow(kernel, PACKED_SCHEMA))
         outcomes = dict(noted.value)
         return [Outcome(*outcomes[block]) for block in range(len(sizes))]
 
     def _pending_first(
-        self, cells: DataFrame, stratum: int, n_done: int, sizes: list[int]
+        self, stratum: int, order: CellOrder, n_done: int, sizes: list[int]
     ) -> DataFrame:
         """Like ``gather`` for the blocks that go on, but with their first ``n_done`` cells last."""
         running = [block for block, size in enumerate(sizes) if size]
-        own = cells.where((F.col("stratum") == stratum) & F.col("lane").isin(running))
-        position = F.row_number().over(Window.partitionBy("task", "side").orderBy("turn", *PAIR))
+        own = self._data.cells.where((F.col("stratum") == stratum) & F.col("lane").isin(running))
+        position = F.row_number().over(Window.partitionBy("task", "side").orderBy(*order))
         return (
             self._packed.unionByName(own, allowMissingColumns=True)
             .withColumn("task", self._data.task_of(stratum, 0))
             .repartitionById(len(sizes), "task")
-            .withColumn("is_done", F.isnull("side") & (position <= n_done))
-            .sortWithinPartitions("is_done", "turn", *PAIR)
+            .withColumn("position", F.when(F.isnull("side"), position))
+            .sortWithinPartitions(F.col("position") <= n_done, "position")
         )
 
 
@@ -111,7 +110,7 @@ def train_stratum_guarded(
     model: Model,
     grid: Grid,
     stratum: int,
-    order: Column,
+    order: CellOrder,
     params: TrainingParams,
     first_update: int = 0,
     window_size: int = WINDOW_SIZE,
@@ -124,6 +123,6 @@ def train_stratum_guarded(
     data = single_stratum(cells, model, grid, stratum, params)
     with Scratch(spark) as scratch:
         run = GuardedRun(data, model, params, scratch, window_size)
-        outcomes = run.run_stratum(data.visiting(order), stratum, first_update)
+        outcomes = run.run_stratum(stratum, order, first_update)
         kept = Model(materialize(run.model().factors), model.rank)
     return kept, small_table(spark, block_reports(stratum, outcomes), BLOCK_REPORT_SCHEMA)

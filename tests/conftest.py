@@ -2,15 +2,23 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stratafit.session import configured
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.by_hand", "tests.comparing")
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+# Settings under which small data takes the paths of large data.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -51,21 +60,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small data take the paths of large data: no broadcasts, many tasks and many batches."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """No broadcasts, several tasks, and many Arrow batches."""
+    with configured(spark, AS_IF_LARGE):
+        yield

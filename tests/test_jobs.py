@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.cli import available_plans, main
+from stratafit.cli import main
 from stratafit.jobs.cell_store import CellStore
 from stratafit.jobs.refresh import refresh_model
 from stratafit.params import TrainingParams
+from stratafit.plans.catalog import available_plans
 from stratafit.plans.inputs import Inputs
 from stratafit.sources.commits import CommittedFolders
 from stratafit.sources.model_registry import ModelRegistry

@@ -12,7 +12,10 @@ from stratafit.plans import (
     recommending,
     refitting,
 )
-from tests.comparing import assert_matches_sql
+from stratafit.session import configured
+from tests.background import computed_ahead
+from tests.comparing import assert_same_table, run_sql
+from tests.conftest import AS_IF_LARGE
 from tests.odd_tables import write_odd_tables
 
 STATED = {
@@ -52,22 +55,24 @@ STATED = {
     refitting.bias_baseline: refitting.BIASES_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("plan", STATED)
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request, spark, data_dir, odd_dir, tmp_path_factory):
+    if request.param == "sample":
+        yield data_dir
+    elif request.param == "empty":
+        yield write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
+    else:
+        with configured(spark, AS_IF_LARGE):
+            yield odd_dir
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
-
-
-def test_on_the_sample_tables(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), data_dir, STATED[plan])
 
-
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_rows(spark, odd_dir, plan):
-    assert_matches_sql(plan(spark, odd_dir), odd_dir, STATED[plan])
+@pytest.fixture(scope="module")
+def result_of(spark, tables):
+    with computed_ahead(lambda plan: plan(spark, tables).toArrow(), STATED) as result:
+        yield result
 
 
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_matches_sql(plan(spark, empty_dir), empty_dir, STATED[plan])
+@pytest.mark.parametrize("plan", STATED)
+def test_a_plan_equals_its_sql(tables, result_of, plan):
+    assert_same_table(result_of(plan), run_sql(tables, STATED[plan]))

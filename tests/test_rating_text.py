@@ -90,7 +90,7 @@ def test_a_read_without_quarantine_is_strict(spark, tmp_path):
 
 def test_the_layout_follows_from_each_path(spark, tmp_path):
     folder = write_files(tmp_path / "items", {"a.txt": "9:\n1,2,3\nstray\n"})
-    (tmp_path / "triples.csv.gz").write_bytes(gzip.compress(b"1,2,3\n"))
+    (tmp_path / "triples[1].csv.gz").write_bytes(gzip.compress(b"1,2,3\n"))
     ratings = read_ratings(spark, [folder, str(tmp_path / "*.gz")])
     assert rows_of(ratings) == [("item_files", 1, 9, 2), ("triples", 1, 2, 3)]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidInputError
 from stratafit.model import Model
+from stratafit.session import checkpoint_path
 from stratafit.sources.batch_tables import AppendTable, UpsertTable
 from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.model_registry import ModelRegistry
@@ -32,6 +33,16 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark):
     assert not kept.exists() and not folder_of(second).exists()
 
 
+def test_a_checkpoint_is_removed_once_superseded(spark):
+    with Scratch(spark) as scratch:
+        first = scratch.checkpoint("state", spark.range(2))
+        second = scratch.checkpoint("state", first.selectExpr("id + 1 AS id"))
+        old, new = (Path(urlparse(checkpoint_path(table)).path) for table in (first, second))
+        assert rows_of(second) == [(1,), (2,)]
+        assert new.exists() and not old.exists()
+    assert not new.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -88,7 +99,7 @@ def test_snapshots_change_nothing_but_what_is_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id long, n long", add_up)
     for name, size in (("b", 2), ("c", 3)):
         table.upsert(name, spark.range(size).selectExpr("id", "1L AS n"))
-    table.compact(max_folders=1)
+    table.compact(min_batches=2)
     assert all("snapshots" in name for name in table.read().inputFiles())
     for name in ("a", "b"):
         table.upsert(name, spark.range(1).selectExpr("id", "10L AS n"))

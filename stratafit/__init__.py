@@ -4,6 +4,29 @@ import sys
 
 from pyspark import cloudpickle
 
+from stratafit.errors import DivergenceError, InvalidInputError
+from stratafit.model import Model
+from stratafit.operators.scoring import loss, predict
+from stratafit.params import TrainingParams
+from stratafit.search.recommend import recommend_items
+from stratafit.sources.rating_text import read_ratings
+from stratafit.sources.tables import read_model, write_model
+from stratafit.training.fit import fit, fit_until_converged
+
+__all__ = [
+    "DivergenceError",
+    "InvalidInputError",
+    "Model",
+    "TrainingParams",
+    "fit",
+    "fit_until_converged",
+    "loss",
+    "predict",
+    "read_model",
+    "read_ratings",
+    "recommend_items",
+    "write_model",
+]
 __version__ = "0.1.0"
 
 # Task functions travel inside the job, so executors need NumPy and Arrow but not this package.

@@ -16,7 +16,7 @@ from stratafit.functions.arrow import to_lists, to_matrix
 from stratafit.functions.vectors import squared_norm, vector_of, zero_vector
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
 from stratafit.operators.joins import lookup
-from stratafit.operators.matrix import PAIR
+from stratafit.operators.matrix import clustered_by_user
 from stratafit.operators.scoring import scorable, squared_error, with_vectors
 from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch, materialize
@@ -83,7 +83,7 @@ def alternating_refit(
     spark, rank = cells.sparkSession, model.rank
     norm_sum = F.zeroifnull(F.sum(squared_norm("features", rank)))
     with Scratch(spark) as scratch:
-        kept = _by_user(scorable(cells, model), scratch)
+        kept = scratch.save(clustered_by_user(scorable(cells, model)))
         vectors = {side: model.side(side) for side in ID_COLUMN}
         norms = dict(model.factors.groupBy("side").agg(norm_sum).collect())
         losses = [(squared_error(kept, model), reg * sum(norms.values()))]
@@ -117,7 +117,7 @@ def bias_baseline(cells: DataFrame, sweeps: int, damping: float) -> DataFrame:
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
     with Scratch(cells.sparkSession) as scratch:
-        stored = _by_user(cells, scratch)
+        stored = scratch.save(clustered_by_user(cells))
         global_mean = F.lit(stored.agg(F.avg("rating")).first()[0]).cast("double")
 
         def fit_offsets(side: str, other: DataFrame | None) -> DataFrame:
@@ -136,8 +136,3 @@ def bias_baseline(cells: DataFrame, sweeps: int, damping: float) -> DataFrame:
             items = fit_offsets(ITEMS, users)
             users = fit_offsets(USERS, items)
         return materialize(stack_sides(users, items)).withColumn("global_mean", global_mean)
-
-
-def _by_user(cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store each user's cells together, so that their sums are complete before any shuffle."""
-    return scratch.save(cells.select(*PAIR, "rating").hint("rebalance", "user_id"))

@@ -88,6 +88,14 @@ def mean_cells(ratings: DataFrame) -> DataFrame:
     return build_cells(ratings).withColumn("rating", F.expr("rating / n_ratings"))
 
 
+def clustered_by_user(cells: DataFrame) -> DataFrame:
+    """Cells to be stored for a loop of per-user sums, which then finish before any shuffle.
+
+    Spark splits an oversized partition here, so a very active user does not end up in one task.
+    """
+    return cells.select(*PAIR, "rating").hint("rebalance", "user_id")
+
+
 def dense_ids(ratings: DataFrame) -> DataFrame:
     """``(side, id, dense_id)``: each side's ids numbered from 1 in ascending order."""
     numbered = with_position(rated_ids(ratings), "position", ["id"], ["side"])

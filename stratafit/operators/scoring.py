@@ -175,13 +175,9 @@ def predict_with_means(
 ) -> DataFrame:
     """``predict`` beside its fallbacks: ``item_mean``, null if unrated, and ``global_mean``."""
     item_means = ratings.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-    tables = {"user_id": model.users, "item_id": model.items, ("item_id",): item_means}
-    return lookup(pairs, tables, "left", unique_on).select(
-        *pairs.columns,
-        dot("w", "h", model.rank).alias("prediction"),
-        "item_mean",
-        ratings.agg(F.avg("rating")).scalar().alias("global_mean"),
-    )
+    global_mean = ratings.agg(F.avg("rating")).scalar()
+    with_means = lookup(pairs, {"item_id": item_means}, "left", unique_on)
+    return predict(with_means, model, "left", unique_on).withColumn("global_mean", global_mean)
 
 
 def rerank(requests: DataFrame, model: Model, ratings: DataFrame) -> DataFrame:

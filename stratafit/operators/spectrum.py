@@ -1,4 +1,9 @@
-"""The leading singular values of the centered rating matrix, which hint at a good rank."""
+"""The leading singular values of the centered rating matrix, which hint at a good rank.
+
+This is the block Lanczos method on A'A, for the matrix A. The basis is a table with a row per item,
+a product with A is a join and a sum, and only the small projection of A'A on the basis is solved
+locally.
+"""
 
 from collections.abc import Iterator
 
@@ -11,80 +16,100 @@ from stratafit.functions.arrow import to_lists, to_matrix
 from stratafit.functions.randomness import uniform_vector
 from stratafit.functions.vectors import vector_of
 from stratafit.operators.joins import lookup
-from stratafit.operators.matrix import PAIR
+from stratafit.operators.matrix import clustered_by_user
 from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch
 
 EXTRA_DIRECTIONS = 4
-# A new direction with less than this share of the energy is numerical noise.
+# A new direction with less than this share of its block's energy is numerical noise.
 NOISE = 1e-10
 
 
 def leading_singular_values(
-    cells: DataFrame, count: int, tolerance: float = 0.01, seed: int = 42
+    cells: DataFrame, count: int, tolerance: float = 0.02, seed: int = 42
 ) -> DataFrame:
     """``(place, singular_value, total_energy)`` of the cells minus their mean, with 0 elsewhere.
 
-    This is the block Lanczos method on the item side. The basis is a table with a row per item,
-    a product with the matrix is a join and a sum, and only the small projection of the matrix on
-    the basis is solved locally. It stops once the values are settled to ``tolerance`` times the
-    largest, or the basis spans the whole matrix.
+    The basis grows until it spans the whole matrix, or until every estimate is within
+    ``tolerance`` times the largest of a true singular value and last moved by under half of that.
     """
     spark = cells.sparkSession
-    width = count + EXTRA_DIRECTIONS
     values = np.zeros(count)
     with Scratch(spark) as scratch:
-        stored = scratch.save(cells.select(*PAIR, "rating").hint("rebalance", "user_id"))
+        stored = scratch.save(clustered_by_user(cells))
         mean, energy = stored.selectExpr(
-            "zeroifnull(avg(rating))", "zeroifnull(var_pop(rating) * count(*))"
+            "avg(rating)", "zeroifnull(var_pop(rating) * count(*))"
         ).first()
-        matrix = stored.withColumn("rating", F.col("rating") - mean)
-
-        probed = matrix.withColumn("vector", uniform_vector(width, seed, "probe", "user_id"))
-        image = vector_of("sum(rating * (vector[{f}] - 0.5D))", width).alias("columns")
-        # An item's columns are its entries in the basis so far, then in the newest block's image.
-        items = scratch.advance("items", probed.groupBy("item_id").agg(image))
-        projection = np.zeros((0, 0))
-        while energy > 0:
-            size = len(projection)
-            overlap, gram = np.split(_products(items, size, width), [size])
-            leftover = gram - overlap.T @ overlap
-            if size:
-                projection[:, -width:] = overlap
-                previous, (values, doubt) = values, _ritz_values(projection, leftover, count)
-                if max(doubt / 2, np.max(values - previous)) <= tolerance * values[0]:
+        if energy > 0:
+            centered = stored.withColumn("rating", F.col("rating") - mean)
+            basis = _KrylovBasis(centered, count + EXTRA_DIRECTIONS, seed, scratch)
+            while basis.grow():
+                previous = values
+                values, error_bound = basis.estimates(count)
+                if max(error_bound, 2 * np.max(values - previous)) <= tolerance * values[0]:
                     break
-            weights, directions = np.linalg.eigh(leftover)
-            is_new = weights > NOISE * np.trace(gram)
-            if not is_new.any():
-                break
-            mix = np.vstack([-overlap, np.eye(width)]) @ directions[:, is_new]
-            width = int(is_new.sum())
-            blocks = items.select(
-                "item_id",
-                F.slice("columns", 1, size).alias("basis"),
-                _times("columns", mix / np.sqrt(weights[is_new])).alias("vector"),
-            )
-            items = _with_image(matrix, scratch.advance("blocks", blocks), width, scratch)
-            projection = np.pad(projection, (0, width))
     rows = [(place, value, energy) for place, value in enumerate(values.tolist(), start=1)]
     return small_table(spark, rows, "place int, singular_value double, total_energy double")
 
 
-def _with_image(matrix: DataFrame, blocks: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """Multiply the newest block by the matrix and by its transpose, and append both."""
+class _KrylovBasis:
+    """An orthonormal basis over the items, grown by one block of directions at a time.
 
-    def multiply(vectors: DataFrame, into: str) -> DataFrame:
-        product = vector_of("sum(rating * vector[{f}])", width).alias("vector")
-        return lookup(matrix, {vectors.columns[0]: vectors}).groupBy(into).agg(product)
+    An item's ``columns`` are its entries in the basis, then in the newest block's image under A'A.
+    """
 
-    users = scratch.advance("users", multiply(blocks.drop("basis"), "user_id"))
-    extended = blocks.join(multiply(users, "item_id").toDF("item_id", "image"), "item_id")
-    columns = F.concat("basis", "vector", "image").alias("columns")
-    return scratch.advance("items", extended.select("item_id", columns))
+    def __init__(self, matrix: DataFrame, width: int, seed: int, scratch: Scratch):
+        self._matrix, self._scratch = matrix, scratch
+        self._projection = np.zeros((0, 0))
+        probed = matrix.withColumn("probe", uniform_vector(width, seed, "probe", "user_id"))
+        image = vector_of("sum(rating * (probe[{f}] - 0.5D))", width).alias("columns")
+        self._store(probed.groupBy("item_id").agg(image), width)
+
+    def grow(self) -> bool:
+        """Add what is new in the image as the next block, or return False if nothing is."""
+        energies, directions = np.linalg.eigh(self._leftover)
+        is_new = energies > NOISE * (np.trace(self._leftover) + np.sum(self._overlap**2))
+        width = int(is_new.sum())
+        if not width:
+            return False
+        without_basis = np.vstack([-self._overlap, np.eye(len(energies))])
+        mix = without_basis @ directions[:, is_new] / np.sqrt(energies[is_new])
+        basis = F.slice("columns", 1, len(self._projection)).alias("basis")
+        items = self._scratch.advance(
+            "block", self._items.select("item_id", basis, _times("columns", mix).alias("vector"))
+        )
+        users = self._scratch.advance("users", self._product(items.drop("basis"), "user_id", width))
+        image = self._product(users, "item_id", width).toDF("item_id", "image")
+        columns = F.concat("basis", "vector", "image").alias("columns")
+        self._projection = np.pad(self._projection, (0, width))
+        self._store(items.join(image, "item_id").select("item_id", columns), width)
+        self._projection[:, -width:] = self._overlap
+        return True
+
+    def estimates(self, count: int) -> tuple[np.ndarray, float]:
+        """The largest singular values so far, and a bound on how far any is from a true one."""
+        squares, vectors = np.linalg.eigh(self._projection, UPLO="U")
+        squares = squares[::-1][:count].clip(min=0)
+        in_last_block = vectors[-len(self._leftover) :, ::-1][:, :count]
+        residuals = np.sum(in_last_block * (self._leftover @ in_last_block), axis=0).clip(min=0)
+        values = np.sqrt(squares)
+        error_bound = np.max(np.sqrt(squares + np.sqrt(residuals)) - values)
+        return np.pad(values, (0, count - len(values))), float(error_bound)
+
+    def _store(self, items: DataFrame, width: int) -> None:
+        """Save the table, and split its image into the part in the basis and the part beyond."""
+        size = len(self._projection)
+        self._items = self._scratch.advance("items", items)
+        self._overlap, gram = np.split(_inner_products(self._items, size, width), [size])
+        self._leftover = gram - self._overlap.T @ self._overlap
+
+    def _product(self, vectors: DataFrame, into: str, width: int) -> DataFrame:
+        """Multiply one side's vectors by the matrix, which gives vectors of the other side."""
+        product = vector_of("sum(rating * vector[{f}])", width).alias("vector")
+        return lookup(self._matrix, {vectors.columns[0]: vectors}).groupBy(into).agg(product)
 
 
-def _products(items: DataFrame, size: int, width: int) -> np.ndarray:
+def _inner_products(items: DataFrame, size: int, width: int) -> np.ndarray:
     """The dot products of all columns with the last ``width``, summed over the items."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +130,3 @@ def _times(vector: str, matrix: np.ndarray) -> Column:
         return to_lists(to_matrix(rows, len(matrix)) @ matrix)
 
     return multiply(vector)
-
-
-def _ritz_values(
-    projection: np.ndarray, leftover: np.ndarray, count: int
-) -> tuple[np.ndarray, float]:
-    """The estimates so far, and a bound on how far any of them is from a true singular value."""
-    squares, vectors = np.linalg.eigh(projection, UPLO="U")
-    squares, tails = squares[::-1][:count].clip(min=0), vectors[-len(leftover) :, ::-1][:, :count]
-    residuals = np.sqrt(np.sum(tails * (leftover @ tails), axis=0).clip(min=0))
-    values = np.sqrt(squares)
-    doubt = np.max(np.sqrt(squares + residuals) - values)
-    return np.pad(values, (0, count - len(values))), float(doubt)

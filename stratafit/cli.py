@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from stratafit.errors import DivergenceError
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stratafit").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (DivergenceError, ValueError) as error:
+    except (AnalysisException, DivergenceError, ValueError) as error:
         print(f"stratafit: {error}", file=sys.stderr)
         return 1 if isinstance(error, DivergenceError) else 2
     return 0
@@ -73,8 +74,8 @@ def _plan(args: argparse.Namespace) -> None:
 
 
 def _list_plans(args: argparse.Namespace) -> None:
-    for name, plan in available_plans().items():
-        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+    docs = {name: inspect.getdoc(plan) for name, plan in available_plans().items()}
+    sys.stdout.write("".join(f"{name}: {doc.splitlines()[0]}\n" for name, doc in docs.items()))
 
 
 def _session() -> SparkSession:

@@ -12,6 +12,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), width)
 
 
+def to_symmetric(triangles: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Expand a column of upper triangles, each listed row by row, into symmetric matrices."""
+    rows, columns = np.triu_indices(width)
+    matrices = np.empty((len(triangles), width, width))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = to_matrix(triangles, len(rows))
+    return matrices
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """Turn a matrix into a column with one list per row."""
     n_rows, width = matrix.shape

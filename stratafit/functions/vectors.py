@@ -37,6 +37,12 @@ def vector_of(entry: str, rank: int) -> Column:
     return F.expr(f"array({', '.join(entry.format(f=f) for f in range(rank))})")
 
 
+def sum_of_outer_products(vector: str, rank: int) -> Column:
+    """Aggregate vectors into the upper triangle, row by row, of the sum of their outer products."""
+    sums = [f"sum({vector}[{a}] * {vector}[{b}])" for a in range(rank) for b in range(a, rank)]
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def zero_vector(rank: int) -> Column:
     """A vector of zeros."""
     return F.array_repeat(F.lit(0.0), rank)

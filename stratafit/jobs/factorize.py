@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafit.model import Model
 from stratafit.operators.matrix import invalid_ratings, valid_ratings
 from stratafit.params import TrainingParams
-from stratafit.session import run_concurrently
+from stratafit.session import side_by_side
 from stratafit.sources.factor_csv import write_item_factors, write_user_factors
 from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.rating_text import read_ratings
+from stratafit.sources.scratch import Scratch
 from stratafit.sources.tables import factor_paths, read_ratings_table, write_model, write_table
 from stratafit.training.fit import ConvergedFit, fit, fit_guarded, fit_until_converged
 
@@ -33,7 +34,9 @@ def factorize(
     Invalid lines go to ``quarantine``. Without one, they fail the job.
     """
     check_outputs(spark, [input_path], [w_path, h_path, quarantine])
-    model = fit(read_ratings(spark, input_path, layout, quarantine=quarantine), params)
+    with Scratch(spark) as scratch:
+        ratings = read_ratings(spark, input_path, layout, quarantine=quarantine, store=scratch.save)
+        model = fit(ratings, params)
     export_model(model, w_path, h_path)
     return model
 
@@ -54,8 +57,9 @@ def factorize_until_converged(
     ``params.epochs`` is the most passes to make.
     """
     check_outputs(spark, [input_path], [w_path, h_path, quarantine])
-    ratings = read_ratings(spark, input_path, layout, quarantine=quarantine)
-    result = fit_until_converged(ratings, replace(params, guard="sse", degree_scope="global"))
+    with Scratch(spark) as scratch:
+        ratings = read_ratings(spark, input_path, layout, quarantine=quarantine, store=scratch.save)
+        result = fit_until_converged(ratings, replace(params, guard="sse", degree_scope="global"))
     log.info("passes before the last: %d", result.passes_before_last)
     export_model(result.model, w_path, h_path)
     return result
@@ -82,6 +86,9 @@ def factorize_table(
 
 
 def export_model(model: Model, w_path: str, h_path: str) -> None:
-    """Write both positional matrices, side by side."""
-    writes = [lambda: write_user_factors(model, w_path), lambda: write_item_factors(model, h_path)]
-    run_concurrently(model.factors.sparkSession, lambda write: write(), writes)
+    """Write both positional matrices."""
+    side_by_side(
+        model.factors.sparkSession,
+        lambda: write_user_factors(model, w_path),
+        lambda: write_item_factors(model, h_path),
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.rating_text import read_ratings
+from stratafit.sources.scratch import Scratch
 from stratafit.sources.tables import write_table
 
 
@@ -21,4 +22,6 @@ def load_ratings(
     the quarantine are replaced, so running the job again changes nothing.
     """
     check_outputs(spark, input_paths, [table_path, quarantine])
-    return write_table(read_ratings(spark, input_paths, layout, quarantine=quarantine), table_path)
+    with Scratch(spark) as scratch:
+        rows = read_ratings(spark, input_paths, layout, quarantine=quarantine, store=scratch.save)
+        return write_table(rows, table_path)

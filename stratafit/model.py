@@ -45,6 +45,11 @@ class Model:
         """One row per number in the model: ``(side, id, factor, value)``."""
         return self.factors.select("side", "id", F.posexplode("features").alias("factor", "value"))
 
+    def updated_with(self, changed: DataFrame) -> "Model":
+        """The model with the rows ``(side, id, features)`` in place of, or besides, its own."""
+        unchanged = self.factors.join(changed, ["side", "id"], "anti")
+        return Model(unchanged.unionByName(changed), self.rank)
+
     def require_finite(self) -> "Model":
         """Return the model, or raise ``DivergenceError`` if it holds a NaN or an infinity."""
         if not self.factors.where(~is_finite_vector("features", self.rank)).isEmpty():

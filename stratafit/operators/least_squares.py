@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.functions.arrow import to_lists, to_matrix
-from stratafit.functions.vectors import squared_norm, vector_of, zero_vector
+from stratafit.functions.arrow import to_lists, to_matrix, to_symmetric
+from stratafit.functions.vectors import squared_norm, sum_of_outer_products, vector_of, zero_vector
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
 from stratafit.operators.joins import lookup
 from stratafit.operators.matrix import clustered_by_user
@@ -32,19 +32,15 @@ def solve_vectors(observations: DataFrame, keys: list[str], rank: int, reg: floa
     """
     if not reg > 0:
         raise ValueError(f"reg must be above 0 for the solution to be unique, got {reg}")
-    upper = np.triu_indices(rank)
-    products = ", ".join(f"sum(fixed[{a}] * fixed[{b}])" for a, b in zip(*upper, strict=True))
     sums = observations.groupBy(*keys).agg(
-        F.expr(f"array({products})").alias("products"),
+        sum_of_outer_products("fixed", rank).alias("products"),
         vector_of("sum(rating * fixed[{f}])", rank).alias("moments"),
         F.expr("sum(rating * rating)").alias("energy"),
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = np.empty((len(batch), rank, rank))
-            grams[:, upper[0], upper[1]] = to_matrix(batch["products"], len(upper[0]))
-            grams[:, upper[1], upper[0]] = grams[:, upper[0], upper[1]]
+            grams = to_symmetric(batch["products"], rank)
             moments = to_matrix(batch["moments"], rank)
             x = np.linalg.solve(grams + reg * np.eye(rank), moments[:, :, None])[:, :, 0]
             sse = np.maximum(batch["energy"].to_numpy() - np.vecdot(x, moments + reg * x), 0.0)

@@ -4,15 +4,14 @@ A window function puts each group into one task. Here the rows are cut into sort
 which may split a group anywhere, and only one summary row per run goes through a window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafit.sources.scratch import materialize
+from stratafit.sources.scratch import Store, materialize
 
 Order = Sequence[Column | str]
-Store = Callable[[DataFrame], DataFrame]
 
 
 def with_position(

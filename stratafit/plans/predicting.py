@@ -7,6 +7,7 @@ from stratafit.operators.blocking import with_degrees
 from stratafit.operators.matrix import PAIR
 from stratafit.operators.ordering import with_position
 from stratafit.plans.inputs import STORED, WITH_INPUTS_SQL, Inputs
+from stratafit.sources.scratch import Scratch
 
 SAMPLE_FRACTION = 0.1
 
@@ -98,8 +99,10 @@ def sgd_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each cell's gradient update from the stored vectors, with steps decaying in id order."""
     inputs = Inputs(spark, data_dir)
     model = inputs.model()
-    numbered = with_position(scoring.scorable(inputs.cells().drop("n_ratings"), model), "t", PAIR)
-    return scoring.sgd_step(with_degrees(numbered, "global"), model, STORED)
+    with Scratch(spark) as scratch:
+        kept = scratch.save(scoring.scorable(inputs.cells().drop("n_ratings"), model))
+        numbered = with_position(with_degrees(kept, "global"), "t", PAIR)
+    return scoring.sgd_step(numbered, model, STORED)
 
 
 SGD_STEP_SQL = f"""{WITH_INPUTS_SQL},

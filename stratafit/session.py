@@ -78,3 +78,8 @@ def run_concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for a few different jobs."""
+    return run_concurrently(spark, lambda job: job(), jobs)

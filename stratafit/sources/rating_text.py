@@ -12,6 +12,7 @@ Parsing gives every line a ``reason``: ``ok``, ``field_count``, ``not_integer``,
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from stratafit.functions.text import (
 )
 from stratafit.session import small_table
 from stratafit.sources.filesystem import SharedPath
-from stratafit.sources.scratch import materialize
+from stratafit.sources.scratch import Store, materialize
 from stratafit.sources.tables import write_table
 from stratafit.sources.text_files import Paths, in_file_order, read_records
 
@@ -43,6 +44,7 @@ def read_ratings(
     *,
     quarantine: str | None = None,
     strict: bool = False,
+    store: Store = materialize,
 ) -> DataFrame:
     """The valid ratings of the paths as ``(layout, user_id, item_id, rating)``, repeats kept.
 
@@ -50,19 +52,16 @@ def read_ratings(
     is never dropped silently: it replaces the table at ``quarantine``, and it raises
     ``InvalidInputError`` if the read is ``strict`` or there is no quarantine to take it.
     """
-    scanners = {TRIPLES: scan_triples, ITEM_FILES: scan_item_files}
-    lines, *others = (
-        scanners[name](spark, found) for name, found in _by_layout(spark, paths, layout).items()
-    )
-    for other in others:
-        lines = lines.unionByName(other)
-
+    scans = [
+        scan_triples(spark, found) if name == TRIPLES else scan_item_files(spark, found, store)
+        for name, found in _by_layout(spark, paths, layout).items()
+    ]
+    lines = reduce(DataFrame.unionByName, scans)
     invalid = rejected_lines(lines)
     if quarantine:
         invalid = write_table(invalid, quarantine)
-    if strict or not quarantine:
-        if example := invalid.first():
-            raise InvalidInputError(f"{example.reason} in {example.file_name}: {example.line!r}")
+    if (strict or not quarantine) and (example := invalid.first()):
+        raise InvalidInputError(f"{example.reason} in {example.file_name}: {example.line!r}")
     return accepted_ratings(lines)
 
 
@@ -86,20 +85,20 @@ def scan_triples(spark: SparkSession, paths: Paths) -> DataFrame:
     return parse_triples(read_records(spark, paths))
 
 
-def scan_item_files(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_item_files(spark: SparkSession, paths: Paths, store: Store = materialize) -> DataFrame:
     """Every line of item files, parsed.
 
     A popular item's file can be far too large for one task. So files are read in splits like any
     text, and each split learns its item from the first line of the file's first split.
     """
     records = read_records(spark, paths)
-    lines = in_file_order(records)
+    lines = in_file_order(records, store)
 
     # An empty file gives no record, so it shows only in the listing, which spells URIs differently.
     listed = [(name.replace(":///", ":/", 1), 0) for name in records.inputFiles()]
     split = ["file_name", "split_start"]
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    splits = materialize(
+    splits = store(
         lines.unionByName(small_table(spark, listed, "file_name string, split_start bigint"), True)
         .groupBy(*split)
         .agg(F.min("row").alias("row"), F.min_by(_item_in(F.col("line")), "row").alias("item_id"))

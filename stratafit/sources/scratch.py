@@ -6,7 +6,7 @@ true size, which ``DataFrame.checkpoint`` does not.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,9 @@ from stratafit.session import checkpoint_path
 from stratafit.sources.filesystem import SharedPath
 from stratafit.sources.tables import write_table
 
+# How an operator keeps a table that its result reads: ``materialize``, or a scratch's ``save``.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""

@@ -27,17 +27,38 @@ class Outcome(NamedTuple):
     loss_before: float = 0.0
     loss_after: float = 0.0
 
+    @property
+    def change(self) -> float:
+        """By how much the accepted updates moved the loss."""
+        return self.loss_after - self.loss_before if self.n_accepted else 0.0
+
+    def goes_on_after(self, n_tried: int) -> bool:
+        """Whether the block has accepted that many updates and has cells left."""
+        return n_tried == self.n_accepted < self.n_cells
+
+    def extended(self, n_accepted: int, change: float) -> "Outcome":
+        """The outcome after one more window."""
+        return self._replace(
+            n_accepted=self.n_accepted + n_accepted, loss_after=self.loss_after + change
+        )
+
 
 class WindowLoss:
-    """A block's squared error, and how it responds when the vectors of a window move."""
+    """A block's squared error, and how it responds when the vectors of a window move.
+
+    ``folded`` holds forms, in order of row, for cells that were folded elsewhere and are left out
+    of ``block``.
+    """
 
-    def __init__(self, vectors: np.ndarray, window: Cells, block: Iterator[Cells]):
+    def __init__(
+        self, vectors: np.ndarray, window: Cells, block: Iterator[Cells], folded: np.ndarray | float
+    ):
         movable = np.unique(window.rows)
         width = vectors.shape[1] + 1
         self._vectors = vectors
         self._form_of = np.full(len(vectors), -1)
         self._form_of[movable] = np.arange(len(movable))
-        self._forms = np.zeros((len(movable), width, width))
+        self._forms = np.zeros((len(movable), width, width)) + folded
         self.n_cells, self.sse = 0, 0.0
 
         rows, ratings = [window.rows[:0]], [window.ratings[:0]]
@@ -95,9 +116,10 @@ def guarded_descent(
     t: np.ndarray,
     block: Iterator[Cells],
     params: TrainingParams,
+    folded: np.ndarray | float = 0.0,
 ) -> Outcome:
     """Update ``vectors`` in place up to the first update of the window that fails."""
-    errors = WindowLoss(vectors, window, block)
+    errors = WindowLoss(vectors, window, block, folded)
     reg = 0.0 if params.guard == "sse" else params.reg
     before = loss = errors.sse + reg * float(np.sum(vectors**2))
     rates, shrinks = update_weights(t, window.degrees, params)

@@ -1,8 +1,4 @@
-"""Training under the loss guard, which makes sure that no update harms its block.
-
-The guard judges a block as a whole and one update at a time, so blocks are never split into
-lanes here. Large inputs need a large ``num_blocks``.
-"""
+"""Training under the loss guard, which makes sure that no update harms its block."""
 
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, Window
@@ -15,10 +11,13 @@ from stratafit.session import small_table, task_function
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training.guard import Outcome, guard_block
 from stratafit.training.layout import PACKED_SCHEMA, CellOrder, TrainingSet
+from stratafit.training.spread_guard import SpreadGuardedRun
 from stratafit.training.strata import single_stratum
 
 # Updates tried per pass over a block. A task keeps at most the square of this many cells.
 WINDOW_SIZE = 2048
+# Beyond this many cells, spreading a block over the cluster is worth its extra stages.
+MAX_STREAMED_CELLS = 20_000_000
 
 BLOCK_REPORT_SCHEMA = (
     "user_block int, item_block int, stratum int,"
@@ -27,7 +26,7 @@ BLOCK_REPORT_SCHEMA = (
 
 
 class GuardedRun:
-    """A model under guarded training. Its vectors are saved in ``scratch`` after every stratum."""
+    """A model under guarded training, with one task per block and a save after every stratum."""
 
     def __init__(
         self,
@@ -35,7 +34,7 @@ class GuardedRun:
         start: Model,
         params: TrainingParams,
         scratch: Scratch,
-        window_size: int = WINDOW_SIZE,
+        window_size: int,
     ):
         self._data, self._start, self._params, self._scratch = data, start, params, scratch
         self._window_size = window_size
@@ -53,20 +52,15 @@ class GuardedRun:
         blocks = self._data.gather(self._packed, order, stratum)
         n_done = self._window_size
         totals = self._try_windows(blocks, first_update, [n_done] * self._data.grid.num_blocks)
-        while any(sizes := [self._next_window(total, n_done) for total in totals]):
-            blocks = self._pending_first(stratum, order, n_done, sizes)
+        while running := [n for n, total in enumerate(totals) if total.goes_on_after(n_done)]:
+            blocks = self._pending_first(stratum, order, n_done, running)
+            sizes = [min(self._window_size, max(total.n_cells - n_done, 0)) for total in totals]
             windows = self._try_windows(blocks, first_update + n_done, sizes)
-            for block, window in enumerate(windows):
-                if sizes[block]:
-                    totals[block] = totals[block]._replace(
-                        n_accepted=n_done + window.n_accepted, loss_after=window.loss_after
-                    )
+            for n in running:
+                totals[n] = totals[n].extended(windows[n].n_accepted, windows[n].change)
             n_done += self._window_size
         return totals
 
-    def _next_window(self, total: Outcome, n_done: int) -> int:
-        return min(self._window_size, total.n_cells - n_done) if total.n_accepted == n_done else 0
-
     def _try_windows(self, blocks: DataFrame, first_update: int, sizes: list[int]) -> list[Outcome]:
         # A retried task notes the same outcome again, which does no harm in a dictionary.
         noted = blocks.sparkSession.sparkContext.accumulator([], AddingAccumulatorParam([]))
@@ -82,21 +76,32 @@ class GuardedRun:
         return [Outcome(*outcomes[block]) for block in range(len(sizes))]
 
     def _pending_first(
-        self, stratum: int, order: CellOrder, n_done: int, sizes: list[int]
+        self, stratum: int, order: CellOrder, n_done: int, running: list[int]
     ) -> DataFrame:
         """Like ``gather`` for the blocks that go on, but with their first ``n_done`` cells last."""
-        running = [block for block, size in enumerate(sizes) if size]
         own = self._data.cells.where((F.col("stratum") == stratum) & F.col("lane").isin(running))
         position = F.row_number().over(Window.partitionBy("task", "side").orderBy(*order))
         return (
             self._packed.unionByName(own, allowMissingColumns=True)
             .withColumn("task", self._data.task_of(stratum, 0))
-            .repartitionById(len(sizes), "task")
+            .repartitionById(self._data.grid.num_blocks, "task")
             .withColumn("position", F.when(F.isnull("side"), position))
             .sortWithinPartitions(F.col("position") <= n_done, "position")
         )
 
 
+def guarded_run(
+    data: TrainingSet,
+    start: Model,
+    params: TrainingParams,
+    scratch: Scratch,
+    window_size: int = WINDOW_SIZE,
+) -> GuardedRun | SpreadGuardedRun:
+    """Begin guarded training on unsplit blocks, in the way that suits their size."""
+    fits = data.fullest.vectors_fit_one_task and data.fullest.n_cells <= MAX_STREAMED_CELLS
+    return (GuardedRun if fits else SpreadGuardedRun)(data, start, params, scratch, window_size)
+
+
 def block_reports(stratum: int, outcomes: list[Outcome]) -> list[tuple]:
     """A stratum's outcomes as rows of ``BLOCK_REPORT_SCHEMA``."""
     return [
@@ -122,7 +127,7 @@ def train_stratum_guarded(
     spark = cells.sparkSession
     data = single_stratum(cells, model, grid, stratum, params)
     with Scratch(spark) as scratch:
-        run = GuardedRun(data, model, params, scratch, window_size)
+        run = guarded_run(data, model, params, scratch, window_size)
         outcomes = run.run_stratum(stratum, order, first_update)
         kept = Model(materialize(run.model().factors), model.rank)
     return kept, small_table(spark, block_reports(stratum, outcomes), BLOCK_REPORT_SCHEMA)

@@ -1,0 +1,148 @@
+"""The loss guard for blocks that are too large for one task.
+
+Only a window's updates have to be made one after another. Everything that they need to know about
+the rest of the block is a sum over its cells, so Spark computes it across the cluster, and a task
+gets just the window's ids with their quadratic forms and the cells between those ids.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stratafit.functions.arrow import to_lists, to_matrix, to_symmetric
+from stratafit.functions.vectors import sum_of_outer_products, zero_vector
+from stratafit.model import ITEMS, USERS, Model, both_sides
+from stratafit.operators.joins import lookup
+from stratafit.operators.matrix import PAIR
+from stratafit.operators.ordering import with_position
+from stratafit.operators.scoring import block_loss, with_vectors
+from stratafit.params import TrainingParams
+from stratafit.sources.scratch import Scratch
+from stratafit.training.descent import Cells
+from stratafit.training.guard import Outcome, guarded_descent
+from stratafit.training.layout import CellOrder, TrainingSet
+from stratafit.training.slabs import Slab
+
+MOVED_SCHEMA = (
+    "side string, id bigint, features array<double>, block int, n_accepted bigint, change double"
+)
+
+
+class SpreadGuardedRun:
+    """Does what ``GuardedRun`` does, in more stages, with a bounded load on every task."""
+
+    def __init__(
+        self,
+        data: TrainingSet,
+        start: Model,
+        params: TrainingParams,
+        scratch: Scratch,
+        window_size: int,
+    ):
+        self._data, self._model, self._params, self._scratch = data, start, params, scratch
+        self._window_size = window_size
+
+    def model(self) -> Model:
+        """The model so far, which can be read until the next stratum runs."""
+        return self._model
+
+    def run_stratum(self, stratum: int, order: CellOrder, first_update: int) -> list[Outcome]:
+        """The outcomes of the stratum's blocks, in order of user block."""
+        own = self._data.cells.where(F.col("stratum") == stratum)
+        totals = self._before(own, stratum)
+        with Scratch(own.sparkSession) as scratch:
+            cells = with_position(own, "position", order, ["lane"], scratch.save)
+            n_done = 0
+            while running := [n for n, total in enumerate(totals) if total.goes_on_after(n_done)]:
+                blocks = cells.where(F.col("lane").isin(running))
+                moved = self._try_windows(blocks, n_done, first_update, scratch)
+                reports = moved.select("block", "n_accepted", "change").distinct()
+                for block, n_accepted, change in reports.collect():
+                    totals[block] = totals[block].extended(n_accepted, change)
+                self._adopt(moved.select("side", "id", "features"))
+                n_done += self._window_size
+        return totals
+
+    def _before(self, cells: DataFrame, stratum: int) -> list[Outcome]:
+        grid, loss = self._data.grid, self._params.guard or "objective"
+        losses = block_loss(cells, self._model, grid, self._params.reg)
+        rows = losses.where(grid.stratum() == stratum).select("user_block", "n_cells", loss)
+        return [Outcome(n_cells, 0, value, value) for _, n_cells, value in sorted(rows.collect())]
+
+    def _try_windows(
+        self, cells: DataFrame, n_done: int, first_update: int, scratch: Scratch
+    ) -> DataFrame:
+        """The vectors of each block's next window afterwards, as rows of ``MOVED_SCHEMA``."""
+        params = self._params
+        in_window = F.col("position").between(n_done, n_done + self._window_size - 1)
+        window = scratch.advance("window", cells.where(in_window).select("lane", *PAIR))
+        movable = {
+            column: window.selectExpr(column, f"true AS moves_{column}").distinct()
+            for column in PAIR
+        }
+        flagged = lookup(cells, movable, "left", PAIR)
+        between = flagged.where("moves_user_id AND moves_item_id").select(
+            "lane", *PAIR, "rating", "n_u", "n_i", "position", in_window.alias("in_window")
+        )
+        vectors = (
+            window.select(F.col("lane").alias("block"), both_sides())
+            .distinct()
+            .join(self._model.factors, ["side", "id"])
+            .join(self._forms(flagged), ["side", "id"], "left")
+            .withColumn("form", F.coalesce("form", _zero_form(params.rank)))
+        )
+
+        def decide(between: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _decide(between, vectors, params, first_update)
+
+        grouped = between.groupBy("lane").cogroup(vectors.groupBy("block"))
+        return scratch.advance("moved", grouped.applyInArrow(decide, MOVED_SCHEMA))
+
+    def _forms(self, flagged: DataFrame) -> DataFrame:
+        """Each movable id's squared error on the cells whose other vector stays fixed."""
+        one_sided = flagged.where("NOT (moves_user_id <=> moves_item_id)")
+        return (
+            with_vectors(one_sided, self._model)
+            .selectExpr(
+                f"if(moves_user_id, '{USERS}', '{ITEMS}') AS side",
+                "if(moves_user_id, user_id, item_id) AS id",
+                "array_append(if(moves_user_id, h, w), rating) AS terms",
+            )
+            .groupBy("side", "id")
+            .agg(sum_of_outer_products("terms", self._params.rank + 1).alias("form"))
+        )
+
+    def _adopt(self, moved: DataFrame) -> None:
+        factors = self._scratch.advance("vectors", self._model.updated_with(moved).factors)
+        self._model = Model(factors, self._model.rank)
+
+
+def _zero_form(rank: int) -> Column:
+    return zero_vector((rank + 1) * (rank + 2) // 2)
+
+
+def _decide(
+    between: pa.Table, vectors: pa.Table, params: TrainingParams, first_update: int
+) -> pa.Table:
+    keys = np.where(pc.equal(vectors["side"], USERS), 1, -1) * vectors["id"].to_numpy()
+    vectors = vectors.take(np.argsort(keys))
+    slab = Slab({}, np.sort(keys), to_matrix(vectors["features"], params.rank).copy())
+    window = between.filter(between["in_window"]).sort_by("position")
+    outcome = guarded_descent(
+        slab.vectors,
+        Cells.from_batch(window, slab),
+        first_update + window["position"].to_numpy(),
+        iter([Cells.from_batch(between, slab)]),
+        params,
+        to_symmetric(vectors["form"], params.rank + 1),
+    )
+    return pa.table(
+        {
+            **{name: vectors[name] for name in ("side", "id", "block")},
+            "features": to_lists(slab.vectors),
+            "n_accepted": np.full(len(vectors), outcome.n_accepted),
+            "change": np.full(len(vectors), outcome.change),
+        }
+    )

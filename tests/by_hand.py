@@ -157,6 +157,21 @@ def independent_run(
     return vectors
 
 
+def chronological_stratum(
+    data_dir: str, stratum: int, params: TrainingParams
+) -> tuple[Vectors, list[tuple]]:
+    """The stored model after one stratum, and each block with its cells, updates and last loss."""
+    vectors, cells = stored_vectors(data_dir), chronological_cells(data_dir)
+    blocks = block_map(cells, params.num_blocks)
+    grouped = by_block(scorable(cells, vectors), blocks)
+    report = []
+    for block in stratum_blocks(stratum, params.num_blocks):
+        nodes = nodes_in(block, blocks, vectors)
+        n_kept, _, loss = train_block(grouped[block], vectors, 0, params, penalized=nodes)
+        report.append((*block, len(grouped[block]), n_kept, loss))
+    return vectors, report
+
+
 def chronological_run(data_dir: str, params: TrainingParams) -> Vectors:
     """Train the stored model through ascending strata, with each block's cells in order of date."""
     vectors, cells = stored_vectors(data_dir), chronological_cells(data_dir)

@@ -6,7 +6,6 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from stratafit.errors import InvalidInputError
-from stratafit.model import Model
 from stratafit.operators.factors import extend_model
 from stratafit.operators.matrix import build_cells, rated_ids
 from stratafit.operators.scoring import squared_error
@@ -44,9 +43,9 @@ def refresh_model(
     with Scratch(ratings.sparkSession) as scratch:
         cells = scratch.save(build_cells(ratings))
         extended = extend_model(current, rated_ids(cells), params.seed)
-        start = Model(scratch.save(extended.factors), current.rank)
+        start = extended.stored_by(scratch.save)
         data = prepare(cells, params, scratch, vectors=start.factors)
-        trained = Model(scratch.save(run_epochs(data, start, params, scratch).factors), start.rank)
+        trained = run_epochs(data, start, params, scratch).stored_by(scratch.save)
         before, after = squared_error(cells, start), squared_error(cells, trained)
         outcome = RefreshOutcome(before, after, is_retrained=after < before)
         version = registry.add(trained if outcome.is_retrained else start, **asdict(outcome))

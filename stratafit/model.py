@@ -1,5 +1,6 @@
 """The factor model: one vector per user and per item, whose dot product predicts a rating."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,10 @@ class Model:
         """One row per number in the model: ``(side, id, factor, value)``."""
         return self.factors.select("side", "id", F.posexplode("features").alias("factor", "value"))
 
+    def stored_by(self, store: Callable[[DataFrame], DataFrame]) -> "Model":
+        """The model as read back after ``store`` has computed and written it."""
+        return Model(store(self.factors), self.rank)
+
     def updated_with(self, changed: DataFrame) -> "Model":
         """The model with the rows ``(side, id, features)`` in place of, or besides, its own."""
         unchanged = self.factors.join(changed, ["side", "id"], "anti")

@@ -10,14 +10,14 @@ from stratafit.operators.blocking import BLOCK
 from stratafit.plans.inputs import NEW, STORED, Inputs, output_folder
 from stratafit.sources.model_registry import ModelRegistry
 from stratafit.sources.tables import table_path, write_model
-from stratafit.training import guarded, strata
+from stratafit.training import guarded, ordered
 
 
 def train_stratum(spark: SparkSession, data_dir: str, stratum: int = 3) -> DataFrame:
     """Train the stored model on one stratum, visiting each block's cells in order of date."""
     inputs = Inputs(spark, data_dir)
-    cells, order = strata.dated_cells(inputs.ratings()), strata.chronological()
-    model = strata.train_stratum(cells, inputs.model(), inputs.grid(), stratum, order, STORED)
+    cells, order = ordered.dated_cells(inputs.ratings()), ordered.chronological()
+    model = ordered.train_stratum(cells, inputs.model(), inputs.grid(), stratum, order, STORED)
     return model.entries()
 
 
@@ -33,7 +33,7 @@ def train_stratum_guarded(
     Writes the whole ``model`` and reports on each block. The guard may also be ``sse``.
     """
     inputs = Inputs(spark, data_dir)
-    cells, order = strata.dated_cells(inputs.ratings()), strata.chronological()
+    cells, order = ordered.dated_cells(inputs.ratings()), ordered.chronological()
     model, report = guarded.train_stratum_guarded(
         cells, inputs.model(), inputs.grid(), stratum, order, replace(STORED, guard=guard)
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafit.model import Model
 from stratafit.operators import least_squares
 from stratafit.operators.matrix import build_cells
 from stratafit.plans.inputs import STORED, WITH_INPUTS_SQL, Inputs, output_folder
@@ -63,7 +62,7 @@ def fold_in_new_ids(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     inputs = Inputs(spark, data_dir)
     solved = least_squares.fold_in(build_cells(inputs.events()), inputs.model(), STORED.reg)
-    new = Model(materialize(solved.factors), solved.rank)
+    new = solved.stored_by(materialize)
     others = read_factor_tables(spark, data_dir).join(new.factors, ["side", "id"], "anti")
     folder = output_folder(spark, output_dir)
     write_factor_tables(others.unionByName(new.factors), f"{folder}/model")

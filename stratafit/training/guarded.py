@@ -9,10 +9,10 @@ from stratafit.model import Model
 from stratafit.params import TrainingParams
 from stratafit.session import small_table, task_function
 from stratafit.sources.scratch import Scratch, materialize
-from stratafit.training.guard import Outcome, guard_block
+from stratafit.training.guard_window import Outcome, guard_block
+from stratafit.training.guarded_spread import SpreadGuardedRun
 from stratafit.training.layout import PACKED_SCHEMA, CellOrder, TrainingSet
-from stratafit.training.spread_guard import SpreadGuardedRun
-from stratafit.training.strata import single_stratum
+from stratafit.training.ordered import single_stratum
 
 # Updates tried per pass over a block. A task keeps at most the square of this many cells.
 WINDOW_SIZE = 2048
@@ -73,6 +73,9 @@ class GuardedRun:
         )
         self._packed = self._scratch.checkpoint("vectors", blocks.mapInArrow(kernel, PACKED_SCHEMA))
         outcomes = dict(noted.value)
+        # Spark runs no task at all for a stage without any input.
+        if not outcomes and self._packed.isEmpty():
+            return [Outcome()] * len(sizes)
         return [Outcome(*outcomes[block]) for block in range(len(sizes))]
 
     def _pending_first(
@@ -129,5 +132,5 @@ def train_stratum_guarded(
     with Scratch(spark) as scratch:
         run = guarded_run(data, model, params, scratch, window_size)
         outcomes = run.run_stratum(stratum, order, first_update)
-        kept = Model(materialize(run.model().factors), model.rank)
+        kept = run.model().stored_by(materialize)
     return kept, small_table(spark, block_reports(stratum, outcomes), BLOCK_REPORT_SCHEMA)

@@ -21,7 +21,7 @@ from stratafit.operators.scoring import block_loss, with_vectors
 from stratafit.params import TrainingParams
 from stratafit.sources.scratch import Scratch
 from stratafit.training.descent import Cells
-from stratafit.training.guard import Outcome, guarded_descent
+from stratafit.training.guard_window import Outcome, guarded_descent
 from stratafit.training.layout import CellOrder, TrainingSet
 from stratafit.training.slabs import Slab
 

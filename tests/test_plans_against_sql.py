@@ -16,7 +16,6 @@ from stratafit.session import configured
 from tests.background import computed_ahead
 from tests.comparing import assert_same_table, run_sql
 from tests.conftest import AS_IF_LARGE
-from tests.odd_tables import write_odd_tables
 
 STATED = {
     deliveries.input_reject_report: deliveries.REJECT_REPORT_SQL,
@@ -56,15 +55,10 @@ STATED = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def tables(request, spark, data_dir, odd_dir, tmp_path_factory):
-    if request.param == "sample":
-        yield data_dir
-    elif request.param == "empty":
-        yield write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
-    else:
-        with configured(spark, AS_IF_LARGE):
-            yield odd_dir
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request, spark):
+    with configured(spark, AS_IF_LARGE if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -110,7 +110,8 @@ def test_singular_values_are_within_two_percent_of_the_largest(spark, tables):
 
 def test_approximate_recommendations_are_mostly_the_best(spark, tables):
     stored = by_hand.stored_vectors(tables)
-    items, matrix = one_side(stored, "H")
+    ids, matrix = one_side(stored, "H")
+    items = np.array(ids)
     rated = dict(by_hand.select(tables, "SELECT user_id, list(item_id) FROM cells GROUP BY 1"))
     lists, good = lists_of(recommending.approx_top_items(spark, tables)), []
     for user, vector in zip(*one_side(stored, "W"), strict=True):
@@ -118,8 +119,9 @@ def test_approximate_recommendations_are_mostly_the_best(spark, tables):
         best = np.sort(scores[is_open])[-10:]
         assert len(lists[user]) == len(best)
         for item, score in lists.pop(user):
-            at = items.index(item)
-            assert is_open[at] and math.isclose(score, scores[at], abs_tol=1e-9)
+            at = items.searchsorted(item)
+            assert items[at] == item and is_open[at]
+            assert math.isclose(score, scores[at], abs_tol=1e-9)
             good.append(score >= best[0] - 1e-9)
     assert not lists and np.mean(good) >= 0.9
 

@@ -94,12 +94,12 @@ axes AS (
     SELECT d, side, id, ntile(d) OVER (PARTITION BY d, side ORDER BY id) AS block
     FROM (SELECT side, id, unnest({list(BLOCK_COUNTS)}) AS d FROM positions)
 ),
+by_user AS MATERIALIZED (
+    SELECT d, block AS user_block, item_id AS id FROM cells JOIN axes ON side = 'W' AND id = user_id
+),
 blocks AS (
-    SELECT u.d, u.block AS user_block, (u.block - i.block + u.d) % u.d AS stratum, count(*) AS n
-    FROM cells
-    JOIN axes u ON u.side = 'W' AND u.id = user_id
-    JOIN axes i ON i.side = 'H' AND i.id = item_id AND i.d = u.d
-    GROUP BY ALL
+    SELECT d, user_block, (user_block - block + d) % d AS stratum, count(*) AS n
+    FROM by_user JOIN axes USING (d, id) WHERE side = 'H' GROUP BY ALL
 ),
 strata AS (
     SELECT d, stratum, count(*) AS used, max(n) AS most, sum(n) AS n FROM blocks GROUP BY ALL

@@ -3,74 +3,52 @@
 Inside this module a node is a user's id, or the negative of an item's.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.functions.arrow import in_chunks
-from stratafit.functions.randomness import random_key
 from stratafit.model import ITEMS, USERS
+from stratafit.operators.components import component_labels
 from stratafit.operators.joins import lookup
 from stratafit.sources.scratch import Scratch, materialize
 
-LINKS_PER_CHUNK = 2_000_000
-
 
 def dense_core(pairs: DataFrame, min_cells: int) -> DataFrame:
     """The largest part of the matrix in which every user and item has at least ``min_cells``.
 
     Returns ``(side, id, n_core_cells, n_cells)`` for distinct pairs. Weak ids are peeled off until
-    none is left. Each pass subtracts only the cells of the ids that it drops, so the cells are
-    stored once and never rewritten.
+    none is left. Each pass subtracts only the cells of the ids that it drops. The links are
+    rewritten without the dropped ids whenever that halves them, so passes get cheaper while all
+    rewrites together cost no more than one copy.
     """
     with Scratch(pairs.sparkSession) as scratch:
-        links = scratch.save(pairs).selectExpr(
-            "stack(2, user_id, -item_id, -item_id, user_id) AS (node, neighbor)"
-        )
-        degrees = links.groupBy("node").agg(F.count("*").alias("n_cells"))
+        links = pairs.selectExpr("user_id AS node", "-item_id AS neighbor")
+        cells = scratch.advance("cells", links)
+        n_stored = cells.count()
+        degrees = _both_ways(cells).groupBy("node").agg(F.count("*").alias("n_cells"))
         alive = scratch.advance("alive", degrees.withColumn("n_core_cells", F.col("n_cells")))
         is_weak = F.col("n_core_cells") < min_cells
-        while not alive.where(is_weak).isEmpty():
+        while True:
+            n_weak, n_ends = alive.agg(F.count_if(is_weak), F.sum("n_core_cells")).first()
+            if not n_weak:
+                return materialize(alive.select(*_side_and_id(), "n_core_cells", "n_cells"))
+            if n_ends <= n_stored:
+                nodes = alive.select("node")
+                ends = {"node": nodes, "neighbor": nodes.toDF("neighbor")}
+                cells, n_stored = scratch.advance("cells", lookup(cells, ends, "semi")), n_ends // 2
             lost = (
-                lookup(links, {"node": alive.where(is_weak).select("node")}, "semi")
+                lookup(_both_ways(cells), {"node": alive.where(is_weak).select("node")}, "semi")
                 .groupBy(F.col("neighbor").alias("node"))
                 .agg(F.count("*").alias("n_lost"))
             )
             remaining = alive.where(~is_weak).join(lost, "node", "left")
             n_left = F.expr("n_core_cells - zeroifnull(n_lost)").alias("n_core_cells")
             alive = scratch.advance("alive", remaining.select("node", "n_cells", n_left))
-        return materialize(alive.select(*_side_and_id(), "n_core_cells", "n_cells"))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """``(side, id, component, n_users, n_items)``, with components named by their smallest user.
-
-    Each pass merges every node into a neighbor chosen by a fresh random priority. That shrinks any
-    component by a constant share, so even a long chain needs only a logarithmic number of passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
+    """``(side, id, component, n_users, n_items)``, with components named by their smallest user."""
     with Scratch(pairs.sparkSession) as scratch:
-        links = pairs.selectExpr("user_id AS node", "-item_id AS neighbor")
-        merges = []
-        for n_passes in itertools.count():
-            stars = scratch.advance("stars", links.mapInArrow(_as_stars, links.schema.toNullable()))
-            choice = F.min_by("neighbor", random_key(n_passes, "merge", "neighbor"))
-            merged = scratch.save(stars.groupBy("node").agg(choice.alias("group")))
-            merges.append(merged)
-            ends = {"node": merged, "neighbor": merged.toDF("neighbor", "other")}
-            between = lookup(stars, ends).where("group != other").select("group", "other")
-            links = scratch.advance("links", between.distinct().toDF("node", "neighbor"))
-            if links.isEmpty():
-                break
-
-        labels = merges.pop()
-        for earlier in reversed(merges):
-            followed = lookup(earlier, {"group": labels.toDF("group", "final")}, "left")
-            labels = scratch.save(followed.selectExpr("node", "coalesce(final, group) AS group"))
+        labels = component_labels(pairs.selectExpr("user_id", "-item_id"), scratch)
         sizes = labels.groupBy("group").agg(
             F.expr("min(node) FILTER (WHERE node > 0)").alias("component"),
             F.expr("count_if(node > 0)").alias("n_users"),
@@ -80,23 +58,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         return materialize(described.select(*_side_and_id(), "component", "n_users", "n_items"))
 
 
-def _side_and_id() -> list[Column]:
-    return [F.expr(f"if(node > 0, '{USERS}', '{ITEMS}') AS side"), F.abs("node").alias("id")]
-
+def _both_ways(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("stack(2, node, neighbor, neighbor, node) AS (node, neighbor)")
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each bounded chunk of links by one link from every node to a hub of its own."""
-    for chunk in in_chunks(batches, 16 * LINKS_PER_CHUNK):
-        yield _hubs(np.stack([chunk["node"].to_numpy(), chunk["neighbor"].to_numpy()]))
 
-
-def _hubs(links: np.ndarray) -> pa.RecordBatch:
-    """Link each node to the smallest node that these links connect it with."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    hubs = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(hubs, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(hubs, hubs[hubs]):
-            hubs = hubs[hubs]
-        ends = hubs[ends]
-    return pa.record_batch({"node": nodes, "neighbor": nodes[hubs]})
+def _side_and_id() -> list[Column]:
+    return [F.expr(f"if(node > 0, '{USERS}', '{ITEMS}') AS side"), F.abs("node").alias("id")]

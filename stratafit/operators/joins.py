@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stratafit.functions.randomness import uniform
 from stratafit.session import broadcast_threshold, estimated_bytes, shuffle_partitions
@@ -22,8 +23,9 @@ Key = str | tuple[str, ...]
 def lookup(
     rows: DataFrame, tables: dict[Key, DataFrame], how: str = "inner", unique_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` with tables that are unique on the integer columns they are filed under.
+    """Join ``rows`` with tables that are unique on the columns they are filed under.
 
+    A key's leading column is an integer, and any others are integers or strings.
     A table under the session's broadcast threshold is broadcast. If instead the rows are under it,
     their keys pick what is needed out of the table. Otherwise the join needs a shuffle, which would
     send all ratings of a popular item to one task. So a probe finds the hot values of each key's
@@ -101,7 +103,9 @@ def _salted_join(
 ) -> DataFrame:
     n_tasks = shuffle_partitions(rows.sparkSession)
     n_salts = F.least(n_salts, F.lit(n_tasks))
-    home = F.hash(*(F.col(column).cast("bigint") for column in on)).cast("bigint")
+    is_text = [isinstance(rows.schema[column].dataType, StringType) for column in on]
+    keys = (F.col(column).cast("string" if text else "bigint") for column, text in zip(on, is_text))
+    home = F.hash(*keys).cast("bigint")
 
     def dealt(side: DataFrame, salt: Column) -> DataFrame:
         """Salts count on from the key's own task. Hashing them would let several collide."""

@@ -27,13 +27,18 @@ def with_position(
 
 
 def with_running_total(
-    rows: DataFrame, name: str, weight: str, order_by: Order, group_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    weight: str,
+    order_by: Order,
+    group_by: Sequence[str] = (),
+    store: Store = materialize,
 ) -> DataFrame:
     """Add the sum of ``weight`` over the earlier rows of each row's group."""
-    runs = materialize(_sorted_runs(rows, order_by, group_by))
+    runs = store(_sorted_runs(rows, order_by, group_by))
     within_run = F.sum(weight).over(Window.partitionBy(*group_by, "_run").orderBy("_row"))
     total = F.col("_before_run") + within_run - F.col(weight)
-    summarized = _with_run_summary(runs, ["_run"], "_row", group_by, F.col(weight), materialize)
+    summarized = _with_run_summary(runs, ["_run"], "_row", group_by, F.col(weight), store)
     return summarized.select(*rows.columns, total.alias(name))
 
 

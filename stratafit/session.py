@@ -8,7 +8,7 @@ from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,6 +71,19 @@ def _serialized(function: Callable) -> bytes:
     return cloudpickle.dumps(function)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object with the code of its class, which a plain broadcast only names."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task], at_once: int = 4
 ) -> list[Result]:

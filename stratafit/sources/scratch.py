@@ -4,7 +4,7 @@ A written table cuts the lineage, survives the loss of any executor, and gives t
 true size, which ``DataFrame.checkpoint`` does not.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,18 +16,22 @@ from stratafit.sources.tables import write_table
 
 # How an operator keeps a table that its result reads: ``materialize``, or a scratch's ``save``.
 Store = Callable[[DataFrame], DataFrame]
+# The environment variable that may name the folder for a local session that has none.
+LOCAL_FOLDER_VARIABLE = "STRATAFIT_LOCAL_FOLDER"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. The library never picks one by itself."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stratafit-"))
-    return context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors share,"
+            f" or {LOCAL_FOLDER_VARIABLE} for a local session"
+        )
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from stratafit.operators import graph
+from stratafit.operators import components, graph
 from stratafit.operators.clustering import cluster_vectors
 from stratafit.operators.spectrum import leading_singular_values
 from stratafit.session import small_table
@@ -22,7 +22,7 @@ def chain(ids):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_components_follow_long_chains_across_tasks(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LINKS_PER_CHUNK", 20)
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 20)
     star = [(user, 999) for user in range(500, 600)]
     same_numbers_apart = [(700, 701), (701, 700), (701, 700)]
     pairs = chain(range(1, 150)) + star + same_numbers_apart + [(2**63 - 1, 2**63 - 1)]

@@ -22,6 +22,7 @@ from stratafit.operators.joins import lookup
 from stratafit.sources.scratch import Scratch, materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+SHORT_WORD = 3
 _DOCUMENT = ("doc_id", *ROW_IDENTITY)
 
 
@@ -72,7 +73,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
             benchmark.groupBy(_words())
             .agg(F.min("item_id").alias("item_id"))
             .withColumn("n_words", F.size("words"))
-            .where(F.col("n_words") >= search.shingle_words)
+            .where(F.col("n_words") >= max(search.shingle_words, 2))
             .withColumn("item", F.monotonically_increasing_id())
         )
         passages = _candidate_passages(docs, items, search, scratch)
@@ -85,7 +86,17 @@ def _words() -> Column:
 
 
 def _hashed(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Add the ``hashes`` of all words but the last.
+
+    A short word is hashed with its successor. Otherwise a few "the" would outvote the rest of a
+    window, and unrelated windows would get near fingerprints.
+    """
+
+    def feature(word: Column, index: Column) -> Column:
+        return F.xxhash64(word, F.when(F.length(word) <= SHORT_WORD, F.get("words", index + 1)))
+
+    n_features = F.greatest(F.size("words") - 1, F.lit(0))
+    return texts.withColumn("hashes", F.slice(F.transform("words", feature), 1, n_features))
 
 
 def _window_starts(step: Column) -> Column:
@@ -99,7 +110,7 @@ def _candidate_passages(
     """The ``words`` from ``start_word`` with which a near fingerprint aligns an ``item``."""
     item_windows = (
         _hashed(items)
-        .select("item", "n_words", "hashes", simhash.width_for(F.col("n_words")).alias("width"))
+        .select("item", "n_words", "hashes", simhash.width_for(F.size("hashes")).alias("width"))
         .withColumn("start", _window_starts(F.lit(1)))
     )
     n_by_width = dict(item_windows.groupBy("width").count().collect()) or {1: 0}

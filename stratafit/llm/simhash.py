@@ -1,18 +1,19 @@
 """SimHash fingerprints of windows of words, and their multi-index, in built-in Spark functions."""
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
 # The widths that a window may have. They are odd, so that every bit has a majority.
-WIDTHS = (1, 3, 5, 7, 9, 11, 13, 15, 19, 23, 27, 31, 39, 47, 55, 63)
+WIDTHS = (1, 3, 5, 7, 11, 15, 19, 23, 29, 35, 41, 47, 55, 63)
 
 
 def stride(width: int) -> int:
     """How many words apart the windows of a document begin."""
-    return max(1, (width + 1) // 8)
+    return math.ceil(width / 5)
 
 
 def width_for(n_words: Column) -> Column:

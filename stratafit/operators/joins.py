@@ -21,7 +21,11 @@ Key = str | tuple[str, ...]
 
 
 def lookup(
-    rows: DataFrame, tables: dict[Key, DataFrame], how: str = "inner", unique_on: Sequence[str] = ()
+    rows: DataFrame,
+    tables: dict[Key, DataFrame],
+    how: str = "inner",
+    unique_on: Sequence[str] = (),
+    broadcast_up_to: int = 0,
 ) -> DataFrame:
     """Join ``rows`` with tables that are unique on the columns they are filed under.
 
@@ -35,8 +39,11 @@ def lookup(
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         unique_on: Columns that identify a row, if any. They make the probe cheaper, because Spark
             can then draw it before the aggregation that made the rows.
+        broadcast_up_to: A higher threshold in bytes, for rows that are costly to shuffle. A session
+            that forbids broadcasts still gets none.
     """
-    limit = broadcast_threshold(rows.sparkSession)
+    threshold = broadcast_threshold(rows.sparkSession)
+    limit = max(threshold, broadcast_up_to) if threshold >= 0 else threshold
     joins = [
         ([key] if isinstance(key, str) else list(key), table, estimated_bytes(table) > limit)
         for key, table in tables.items()

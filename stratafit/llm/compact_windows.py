@@ -10,38 +10,56 @@ Positions count shingles from 0, and ranges exclude their end.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from stratafit.llm.words import Tokens, mixed
+from stratafit.llm.words import Tokens, mixed, sliding
 
-WINDOWS = "array<struct<signature long, left int, center int, right int, is_first boolean>>"
+TEXT_INDEX = (
+    "windows array<struct<left int, center int, right int, signature long, is_first boolean>>,"
+    " echoes array<struct<first int, end int, lag int>>"
+)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
-def compact_windows(shingles: Tokens, span: int, n_hashes: int) -> pa.ListArray:
-    """Each text's ``WINDOWS`` under all hash functions.
+def index_texts(shingles: Tokens, span: int, n_hashes: int) -> pa.StructArray:
+    """Each text's compact windows and echoes, as ``TEXT_INDEX``.
+
+    An echo is a range of passages that each equal the one ``lag`` shingles before. Echoes need no
+    windows, which would be one per position in a text that is stuck on a single word.
+    """
+    passages = shingles.shingles(span)
+    keys = passages.hashes ^ mixed(passages.owners.astype(np.uint64))
+    order = np.argsort(keys, kind="stable")
+    same = np.flatnonzero(np.diff(keys[order]) == 0)
+    lags = np.zeros(len(keys), np.int64)
+    lags[order[same + 1]] = order[same + 1] - order[same]
+
+    edges = np.flatnonzero(np.diff(lags, prepend=0, append=0))
+    firsts, ends = (edge[lags[edges[:-1]] > 0] for edge in (edges[:-1], edges[1:]))
+    echoes = _by_text(passages, {"first": firsts, "end": ends}, lag=lags[firsts].astype(np.int32))
+    windows = compact_windows(shingles, span, n_hashes, lags == 0)
+    return pa.StructArray.from_arrays([windows, echoes], ["windows", "echoes"])
+
+
+def compact_windows(shingles: Tokens, span: int, n_hashes: int, wanted: np.ndarray) -> pa.ListArray:
+    """Each text's windows that hold one of the ``wanted`` passages, under all hash functions.
 
     A ``signature`` names a shingle and a hash function, and ``is_first`` marks its first window in
     the text. Of equal hashes the leftmost counts as the smallest.
     """
     starts = shingles.run_starts(span)
-    trees = [_wide_nodes(shingles, starts, span, number) for number in range(n_hashes)]
+    trees = [_wide_nodes(shingles, starts, wanted, span, number) for number in range(n_hashes)]
     columns = [np.concatenate(column) for column in zip(*trees, strict=True)]
     order = np.argsort(columns[2], kind="stable")
-    signatures, *positions = (column[order] for column in columns)
-    owners = shingles.owners[positions[1]]
+    signatures, left, center, right = (column[order] for column in columns)
+    keys = signatures ^ mixed(shingles.owners[center].astype(np.uint64))
     is_first = np.zeros(len(order), bool)
-    is_first[np.unique(signatures ^ mixed(owners.astype(np.uint64)), return_index=True)[1]] = True
-    in_text = [(position - shingles.bounds[owners]).astype(np.int32) for position in positions]
-    windows = pa.StructArray.from_arrays(
-        [signatures.view(np.int64), *in_text, is_first],
-        ["signature", "left", "center", "right", "is_first"],
-    )
-    offsets = np.searchsorted(positions[1], shingles.bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, windows)
+    is_first[np.unique(keys, return_index=True)[1]] = True
+    positions = {"left": left, "center": center, "right": right}
+    return _by_text(shingles, positions, signature=signatures.view(np.int64), is_first=is_first)
 
 
 def min_hash_order(hashes: np.ndarray, number: int) -> np.ndarray:
@@ -67,8 +85,37 @@ def join_intervals(
     columns = source_id[hit], (source_center - center)[hit], likely[low[hit]], likely[high[hit] - 1]
     ranges = sorted(zip(*(column.tolist() for column in columns), strict=True))
     for alignment, group in itertools.groupby(ranges, key=lambda row: row[:2]):
-        *_, first_starts, last_starts = zip(*group, strict=True)
-        yield *alignment, first_starts[0], max(last_starts) + 1
+        for first, end, _ in merged_ranges((first, last + 1, None) for *_, first, last in group):
+            yield *alignment, first, end
+
+
+def merged_ranges(ranges: Iterable[tuple[int, int, object]]) -> list[tuple[int, int, set]]:
+    """Join the ``(first, end, label)`` ranges that touch or overlap, and gather their labels."""
+    merged: list[tuple[int, int, set]] = []
+    for first, end, label in sorted(ranges, key=lambda row: row[0]):
+        labels = set()
+        if merged and first <= merged[-1][1]:
+            first, reach, labels = merged.pop()
+            end = max(end, reach)
+        labels.add(label)
+        merged.append((first, end, labels))
+    return merged
+
+
+def echoed_ranges(ranges: list[tuple], echoes: list[tuple], span: int) -> list[tuple]:
+    """The echoes of the passages that lie in ``(first, end, label)`` ranges, as more ranges."""
+    holders = np.full(echoes[-1][1] if echoes else 0, -1)
+    for index, (first, end, _) in enumerate(ranges):
+        holders[first : max(end - span + 1, 0)] = index
+    for first, end, lag in echoes:
+        inherited = np.resize(holders[first - lag : first], end - first)
+        holders[first:end] = np.maximum(holders[first:end], inherited)
+    edges = np.flatnonzero(np.diff(holders, prepend=-1, append=-1)).tolist()
+    return [
+        (first, end + span - 1, ranges[holders[first]][2])
+        for first, end in itertools.pairwise(edges)
+        if holders[first] >= 0
+    ]
 
 
 def window_similarities(own: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
@@ -78,35 +125,47 @@ def window_similarities(own: np.ndarray, other: np.ndarray, span: int) -> np.nda
     return (n_each - n_union) / n_union
 
 
-def _wide_nodes(shingles: Tokens, starts: np.ndarray, span: int, number: int) -> list[np.ndarray]:
+def _by_text(tokens: Tokens, positions: dict[str, np.ndarray], **others: np.ndarray) -> pa.Array:
+    """Rows in order of text as one list of structs per text, with positions counted within it."""
+    owners = tokens.owners[next(iter(positions.values()))]
+    fields = {name: (x - tokens.bounds[owners]).astype(np.int32) for name, x in positions.items()}
+    rows = pa.StructArray.from_arrays([*fields.values(), *others.values()], [*fields, *others])
+    offsets = np.searchsorted(owners, np.arange(len(tokens.bounds)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), rows)
+
+
+def _wide_nodes(
+    shingles: Tokens, starts: np.ndarray, wanted: np.ndarray, span: int, number: int
+) -> list[np.ndarray]:
     """The top of one Cartesian tree per text: signatures, lefts, centers and rights.
 
     A node is wide exactly if it is the least of some ``span`` shingles in a row. The ancestors of a
     wide node are wide, so the nearest smaller wide nodes on both sides delimit its subtree.
     """
-    least, reach = min_hash_order(shingles.hashes, number), 1
-    while reach < span:
-        step = min(reach, span - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    least = least[starts]
-    keys = least[np.flatnonzero(np.diff(least, prepend=~least[:1]))]
+    least = sliding(np.minimum, min_hash_order(shingles.hashes, number), span)[starts]
+    changes = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+    keys = least[changes]
     centers = (keys & _POSITION_BITS).astype(np.int64)
     owners = shingles.owners[centers]
     before = np.append(centers, -1)[_previous_smaller(keys)]
     after = np.append(centers[::-1], len(shingles.hashes))[_previous_smaller(keys[::-1])][::-1]
-    return [
+    columns = [
         shingles.hashes[centers] + np.uint64(number),
         np.maximum(before + 1, shingles.bounds[owners]),
         centers,
         np.minimum(after, shingles.bounds[owners + 1]),
     ]
+    is_wanted = np.logical_or.reduceat(wanted, changes)
+    return [column[is_wanted] for column in columns]
 
 
 def _previous_smaller(keys: np.ndarray) -> np.ndarray:
     """The index of each key's nearest smaller one to the left, or -1, by pointer jumping."""
     previous, open_ = np.arange(len(keys)) - 1, np.arange(len(keys))
+    is_tied = np.diff(keys & ~_POSITION_BITS, prepend=keys[:1]) == 0
+    first_of_tie = np.maximum.accumulate(np.where(is_tied, 0, open_))
     while len(open_ := open_[(previous[open_] >= 0) & (keys[previous[open_]] > keys[open_])]):
-        previous[open_] = previous[previous[open_]]
+        previous[open_] = previous[first_of_tie[previous[open_]]]
     return previous
 
 

@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm import compact_windows as windows
-from stratafit.llm.tables import workspace
+from stratafit.llm.tables import join_texts, workspace
 from stratafit.llm.words import WORD, Tokens, column_function, hash_words
 from stratafit.operators.joins import lookup
 from stratafit.sources.scratch import Scratch, materialize
@@ -101,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     to_cut = F.when(F.size("passages") > 0, F.struct("text", "passages"))
     n_removed = F.aggregate("passages", F.lit(0), lambda n, cut: n + cut.end_word - cut.start_word)
     return (
-        lookup(docs.select("doc_id", "text"), {"doc_id": by_document}, "left")
+        join_texts(docs.select("doc_id", "text"), "doc_id", by_document, "left")
         .withColumn("passages", passages)
         .select(
             "doc_id",
@@ -115,23 +115,28 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 def _passages(docs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     texts = _one_text_per_id(docs, scratch)
-    pairs = scratch.advance("search", _candidate_pairs(texts, search, scratch))
-    compared = scratch.advance("search", _compared(pairs, texts, search, scratch))
-    similar = compared.select("*", F.inline("similar")).selectExpr(
-        "doc_id", "text_hash", "start + first AS first", "start + end AS end", "source_id"
+    index_of = column_function(
+        lambda x: windows.index_texts(search.shingles(x), search.span, search.n_hashes),
+        windows.TEXT_INDEX,
     )
-    unexplained = compared.select("doc_id", "text_hash", "start", F.inline("unexplained"))
-    sources = unexplained.groupBy("content").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    indexed = texts.withColumns({"text_hash": F.xxhash64("text"), "index": index_of("text")})
+    index = scratch.advance("search", indexed.select("doc_id", "text_hash", "index.*"))
+    echoes = scratch.save(index.drop("windows"))
+    collisions = scratch.advance("search", _collisions(index, scratch))
+    pairs = scratch.advance("search", _candidate_pairs(collisions, search))
+    compared = scratch.advance("search", _compared(pairs, texts, search, scratch))
+    merge = column_function(
+        lambda rows: [_merged(**row, search=search) for row in rows.to_pylist()],
+        "array<struct<start_word int, end_word int, source_ids array<long>>>",
     )
-    verbatim = (
-        lookup(unexplained, {"content": scratch.save(sources.where("source_id < last_id"))})
-        .where("source_id < doc_id")
-        .selectExpr(
-            "doc_id", "text_hash", "start + first", f"start + first + {search.span}", "source_id"
-        )
+    return (
+        _repeated_ranges(compared, search, scratch)
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("first", "end", "source_id")).alias("ranges"))
+        .join(echoes, "doc_id")
+        .withColumn("passages", merge(F.struct("ranges", "echoes")))
+        .select("doc_id", "text_hash", F.inline("passages"))
     )
-    return _merged(similar.union(verbatim), search)
 
 
 def _one_text_per_id(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,14 +148,9 @@ def _one_text_per_id(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return single.union(scratch.save(several.groupBy("doc_id").agg(F.max("text").alias("text"))))
 
 
-def _candidate_pairs(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """``(doc_id, start, source_id, source_start, n_starts)``: aligned runs of passages."""
-    windows_of = column_function(
-        lambda x: windows.compact_windows(search.shingles(x), search.span, search.n_hashes),
-        windows.WINDOWS,
-    )
-    listed = texts.select("doc_id", windows_of("text").alias("windows"))
-    compact = scratch.advance("search", listed.select("doc_id", F.inline("windows")))
+def _collisions(index: DataFrame, scratch: Scratch) -> DataFrame:
+    """The windows whose signature is in several texts, each with the place of the first of them."""
+    compact = index.select("doc_id", F.inline("windows"))
     origins = scratch.advance(
         "sources",
         compact.where("is_first")
@@ -160,15 +160,19 @@ def _candidate_pairs(texts: DataFrame, search: PassageSearch, scratch: Scratch)
         .where("is_shared")
         .drop("is_shared"),
     )
+    matched = lookup(compact.drop("is_first"), {"signature": origins})
+    return matched.where("doc_id != source_id OR center != source_center").drop("signature")
+
+
+def _candidate_pairs(collisions: DataFrame, search: PassageSearch) -> DataFrame:
+    """``(doc_id, start, source_id, source_start, n_starts)``: aligned runs of passages."""
     align = column_function(
         partial(_aligned_runs, search=search),
         "array<struct<start int, source_id long, source_start int, n_starts int>>",
     )
     collision = F.struct("left", "center", "right", "source_id", "source_center")
     return (
-        lookup(compact.drop("is_first"), {"signature": origins})
-        .where("doc_id != source_id OR center != source_center")
-        .groupBy("doc_id")
+        collisions.groupBy("doc_id")
         .agg(F.collect_list(collision).alias("collisions"))
         .select("doc_id", align("collisions").alias("runs"))
         .select("doc_id", F.inline("runs"))
@@ -206,7 +210,7 @@ def _compared(
     cut = column_function(partial(_blocks, search=search), "array<struct<block long, run binary>>")
     blocks = scratch.advance(
         "sources",
-        lookup(texts, {"doc_id": needed})
+        join_texts(texts, "doc_id", needed)
         .withColumn("blocks", cut(F.struct("text", "blocks")))
         .selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS hash", "inline(blocks)"),
     )
@@ -260,23 +264,33 @@ def _compare(own: bytes, other: bytes | None, search: PassageSearch) -> tuple[li
     return similar, unexplained
 
 
-def _merged(ranges: DataFrame, search: PassageSearch) -> DataFrame:
-    """Join the ranges of a text whose words touch or overlap."""
-    in_order = Window.partitionBy("doc_id").orderBy("first", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("end", F.col("end") + search.shingle_words - 1)
-        .withColumn("after_gap", F.col("first") > reach)
-        .withColumn("passage", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "text_hash", "passage")
-        .agg(
-            F.min("first").alias("start_word"),
-            F.max("end").alias("end_word"),
-            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
-        )
-        .where(F.col("end_word") - F.col("start_word") >= search.min_words)
-        .drop("passage")
+def _repeated_ranges(compared: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """``(doc_id, first, end, source_id)``: similar ranges, and unexplained passages that recur."""
+    similar = compared.select("*", F.inline("similar")).selectExpr(
+        "doc_id", "start + first AS first", "start + end AS end", "source_id"
     )
+    unexplained = compared.select("doc_id", "start", F.inline("unexplained"))
+    sources = unexplained.groupBy("content").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    )
+    verbatim = (
+        lookup(unexplained, {"content": scratch.save(sources.where("source_id < last_id"))})
+        .where("source_id < doc_id")
+        .selectExpr("doc_id", "start + first", f"start + first + {search.span}", "source_id")
+    )
+    return similar.union(verbatim)
+
+
+def _merged(ranges: list[dict], echoes: list[dict], search: PassageSearch) -> list[tuple]:
+    """One text's ranges of shingles and their echoes, as the longest runs of words."""
+    found = [tuple(row.values()) for row in ranges]
+    found += windows.echoed_ranges(sorted(found), [tuple(x.values()) for x in echoes], search.span)
+    in_words = ((first, end + search.shingle_words - 1, source) for first, end, source in found)
+    return [
+        (first, end, sorted(sources))
+        for first, end, sources in windows.merged_ranges(in_words)
+        if end - first >= search.min_words
+    ]
 
 
 def _cut_out(rows: pa.StructArray) -> list[str | None]:

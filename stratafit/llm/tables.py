@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import Key, lookup
 from stratafit.session import configured, shuffle_partitions
 from stratafit.sources.scratch import Scratch
 from stratafit.sources.tables import table_path
@@ -20,6 +20,8 @@ SCHEMAS = {
 }
 # The columns of ``row_identity``.
 ROW_IDENTITY = ("row_hash", "row_id")
+# A stored table of at most this size is broadcast to texts or pages instead of shuffling them.
+TEXT_JOIN_BROADCAST_BYTES = 8 << 20
 
 _WORKSPACE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -48,10 +50,15 @@ def row_identity() -> list[Column]:
     return [F.xxhash64(doc_id, "text").alias("row_hash"), F.zeroifnull(doc_id).alias("row_id")]
 
 
+def join_texts(texts: DataFrame, key: Key, table: DataFrame, how: str = "inner") -> DataFrame:
+    """``lookup`` for rows that hold whole texts."""
+    return lookup(texts, {key: table}, how, broadcast_up_to=TEXT_JOIN_BROADCAST_BYTES)
+
+
 def select_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The documents whose ``row_identity`` is listed (``semi``) or is not (``anti``), unchanged."""
     packed = docs.select(*row_identity(), F.struct("*").alias("row"))
-    return lookup(packed, {ROW_IDENTITY: listed.select(*ROW_IDENTITY)}, how).select("row.*")
+    return join_texts(packed, ROW_IDENTITY, listed.select(*ROW_IDENTITY), how).select("row.*")
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:

@@ -74,10 +74,7 @@ class Tokens:
 
     def shingles(self, width: int) -> "Tokens":
         """Every run of ``width`` tokens, in order. A shorter text has none."""
-        n_runs = max(len(self.hashes) - width + 1, 0)
-        rolled = np.zeros(n_runs, np.uint64)
-        for offset in range(width):
-            rolled = mixed(rolled + self.hashes[offset : offset + n_runs])
+        rolled = sliding(lambda first, second: mixed(3 * first + second), self.hashes, width)
         counts = np.maximum(self.counts - width + 1, 0)
         return Tokens.from_counts(rolled[self.run_starts(width)], counts)
 
@@ -105,6 +102,15 @@ def hash_pieces(pieces: pa.ListArray) -> Tokens:
     return Tokens.from_counts(hashes[encoded.indices.to_numpy()], pieces.value_lengths().to_numpy())
 
 
+def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """Combine every ``width`` values in a row, from two shorter runs that may overlap."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = combine(values[:-step], values[step:]), reach + step
+    return values
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers: the finalizer of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -46,7 +46,8 @@ def assert_exactly_the_repeats(passages, docs):
 @given(st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1), st.integers(1, 9))
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_trees(texts, span):
     tokens = Tokens.from_counts(mixed(np.array(sum(texts, []), np.uint64)), [*map(len, texts)])
-    for hashes, found in zip(tokens.per_text(), compact_windows(tokens, span, 3).to_pylist()):
+    windows = compact_windows(tokens, span, 3, np.ones(len(tokens.run_starts(span)), bool))
+    for hashes, found in zip(tokens.per_text(), windows.to_pylist(), strict=True):
         trees = (cartesian_tree(min_hash_order(hashes, n), 0, len(hashes), span) for n in range(3))
         nodes = [(window["left"], window["center"], window["right"]) for window in found]
         assert sorted(nodes) == sorted(node for tree in trees for node in tree)
@@ -73,7 +74,9 @@ def test_passages_are_found_to_the_word_despite_edits(spark):
     ]
     texts = [passage, *(words(30, ("a", n)) + x + words(9, ("z", n)) for n, x in enumerate(copies))]
     found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
-    assert rows_of(found) == [(n, 30, 30 + len(copies[n - 1]), [0]) for n in (1, 2, 4, 5, 6)]
+    expected = [(n, 30, 30 + len(copies[n - 1])) for n in (1, 2, 4, 5, 6)]
+    assert rows_of(found.drop("source_ids")) == expected
+    assert all({0} <= set(row.source_ids) <= set(range(row.doc_id)) for row in found.collect())
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -86,6 +89,7 @@ def test_no_verbatim_repeat_is_missed_among_patchworks_and_a_hot_passage(spark):
     for n in range(100, 200):
         texts.append(f"{prose(n % 7, n)} {draw.choice(patchworks)} {prose(9, -n)}")
     texts += [f"{prose(n % 90, n)} {prose(60, 'hot')}" for n in range(200, 400)]
+    texts += ["la " * 60, f"{prose(9, 'stuck')} {'la ' * 5000}", f"{prose(60, 'hot')} again " * 3]
     docs = list(enumerate(texts))
     found = repeated_passages(documents(spark, docs), PassageSearch(block_size=16))
     assert_exactly_the_repeats(found.collect(), docs)

@@ -10,7 +10,7 @@ from stratafit.operators.matrix import invalid_ratings, valid_ratings
 from stratafit.params import TrainingParams
 from stratafit.session import side_by_side
 from stratafit.sources.factor_csv import write_item_factors, write_user_factors
-from stratafit.sources.filesystem import check_outputs
+from stratafit.sources.filesystem import check_outputs, replacing
 from stratafit.sources.rating_text import read_ratings
 from stratafit.sources.scratch import Scratch
 from stratafit.sources.tables import factor_paths, read_ratings_table, write_model, write_table
@@ -86,9 +86,11 @@ def factorize_table(
 
 
 def export_model(model: Model, w_path: str, h_path: str) -> None:
-    """Write both positional matrices."""
-    side_by_side(
-        model.factors.sparkSession,
-        lambda: write_user_factors(model, w_path),
-        lambda: write_item_factors(model, h_path),
-    )
+    """Write both positional matrices. If either write fails, the earlier pair stays in place."""
+    spark = model.factors.sparkSession
+    with replacing(spark, w_path, h_path) as (w_draft, h_draft):
+        side_by_side(
+            spark,
+            lambda: write_user_factors(model, w_draft),
+            lambda: write_item_factors(model, h_draft),
+        )

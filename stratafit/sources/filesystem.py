@@ -1,7 +1,12 @@
 """Metadata operations on any file system that Spark can reach. Data never passes through here."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # The names in a folder that Spark wrote: markers and checksums, part files, and partitions.
@@ -72,6 +77,43 @@ class SharedPath:
         self._files.delete(self._path, True)
 
 
+def task_path(qualified: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches ``str(SharedPath(...))``: Arrow's file system, and the path on it."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    scheme = {"s3a": "s3"}.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe=':/@')}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """Yield a new path beside each output, and swap them all in if the ``with`` block succeeds.
+
+    Otherwise the outputs stay as they were. A replaced output is not deleted, but kept beside the
+    new one as ``<name>.replaced-<run>`` for a rollback or a retention rule.
+    """
+    run = uuid.uuid4().hex[:12]
+    targets = [str(SharedPath(spark, path)) for path in paths]
+    for target in targets:
+        require_replaceable(spark, target)
+    drafts = [f"{target}.writing-{run}" for target in targets]
+    with ExitStack() as undo:
+
+        def move(source: str, destination: str) -> None:
+            SharedPath(spark, source).rename(destination)
+            undo.callback(SharedPath(spark, destination).rename, source)
+
+        for draft in drafts:
+            undo.callback(SharedPath(spark, draft).remove)
+        yield drafts
+        for draft, target in zip(drafts, targets, strict=True):
+            if SharedPath(spark, target).exists():
+                move(target, f"{target}.replaced-{run}")
+            move(draft, target)
+        undo.pop_all()
+
+
 def check_outputs(spark: SparkSession, inputs: list[str], outputs: list[str | None]) -> None:
     """Refuse, before any work, outputs whose replacement would destroy something else."""
     written = [path for path in outputs if path]

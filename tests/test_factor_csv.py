@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stratafit.jobs.factorize import export_model
 from stratafit.model import Model
+from stratafit.operators.factors import PIECE_WIDTH
 from stratafit.sources import factor_csv
 from stratafit.sources.factor_csv import ExportReport
 from tests.by_hand import assert_same_vectors, vectors_of
@@ -51,10 +54,29 @@ def test_a_round_trip_is_exact_even_when_lines_are_split(spark, tmp_path, config
 
     configure("spark.sql.files.maxPartitionBytes", 300)
     assert_same_vectors(vectors_of(factor_csv.read_entries(spark, w_path, h_path)), vectors, 0)
-    lines = [np.loadtxt(part, delimiter=",") for part in sorted((tmp_path / "H").glob("part-*"))]
+    lines = [[*map(float, line.split(","))] for line in text_of(tmp_path / "H").splitlines()]
     np.testing.assert_array_equal(np.transpose(lines), [vectors["H", n] for n in range(1, 31)])
 
 
+@pytest.mark.parametrize(("n_items", "piece_width"), [(9, 1), (9, 7), (250_001, PIECE_WIDTH)])
+def test_h_has_the_same_bytes_at_any_width(spark, tmp_path, n_items, piece_width):
+    model = Model(spark.createDataFrame([("H", n_items, [0.5] * 8)], FACTORS), 8)
+    factor_csv.write_item_factors(model, str(tmp_path / "H"), piece_width)
+    assert text_of(tmp_path / "H") == ("0.0," * (n_items - 1) + "0.5\n") * 8
+
+
+def test_a_failed_export_keeps_the_earlier_pair(spark, tmp_path):
+    factors = spark.createDataFrame([("W", 1, [1.5]), ("H", 1, [2.5])], FACTORS)
+    paths = str(tmp_path / "W"), str(tmp_path / "H")
+    export_model(Model(factors, 1), *paths)
+    failing = F.expr("if(side = 'W', array(9D), raise_error('lost on purpose'))")
+    with pytest.raises(Exception, match="lost on purpose"):
+        export_model(Model(factors.withColumn("features", failing), 1), *paths)
+    assert {path.name: text_of(path) for path in tmp_path.iterdir()} == {"W": "1.5\n", "H": "2.5\n"}
+    export_model(Model(factors.withColumn("features", F.lit([7.0])), 1), *paths)
+    assert text_of(tmp_path / "W") == text_of(tmp_path / "H") == "7.0\n"
+
+
 def test_blank_and_short_lines_of_h_keep_their_places(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"1,2,3\r\n\n,nan,6\n7\n")
     (tmp_path / "b.csv").write_bytes(b"8,9")

@@ -12,9 +12,12 @@ Parsing gives every line a ``reason``: ``ok``, ``field_count``, ``not_integer``,
 """
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafit.errors import InvalidInputError
@@ -26,15 +29,17 @@ from stratafit.functions.text import (
     integer_field,
     starts_with_fields,
 )
-from stratafit.session import small_table
+from stratafit.operators.joins import lookup
 from stratafit.sources.filesystem import SharedPath
 from stratafit.sources.scratch import Store, materialize
+from stratafit.sources.skipped_files import list_skipped, read_skipped
 from stratafit.sources.tables import write_table
-from stratafit.sources.text_files import Paths, in_file_order, read_records
+from stratafit.sources.text_files import Paths, as_records, first_splits_of_large_files, read_text
 
 TRIPLES = "triples"
 ITEM_FILES = "item_files"
 LAYOUTS = ("auto", TRIPLES, ITEM_FILES)
+_ORIGIN = ["file_name", "line"]
 
 
 def read_ratings(
@@ -44,19 +49,25 @@ def read_ratings(
     *,
     quarantine: str | None = None,
     strict: bool = False,
-    store: Store = materialize,
+    store: Store | None = None,
 ) -> DataFrame:
     """The valid ratings of the paths as ``(layout, user_id, item_id, rating)``, repeats kept.
 
-    Unless the layout is named, a file holds triples and a folder holds item files. Invalid input
-    is never dropped silently: it replaces the table at ``quarantine``, and it raises
+    Unless the layout is named, a file holds triples and a folder holds item files. Every file is
+    read whatever its name, except for the markers that Spark's writers leave. Invalid input is
+    never dropped silently: it replaces the table at ``quarantine``, and it raises
     ``InvalidInputError`` if the read is ``strict`` or there is no quarantine to take it.
+
+    With a ``store`` the text is parsed only once. Without one, the result reads it again.
     """
     scans = [
-        scan_triples(spark, found) if name == TRIPLES else scan_item_files(spark, found, store)
+        (scan_triples if name == TRIPLES else scan_item_files)(spark, found, store or materialize)
         for name, found in _by_layout(spark, paths, layout).items()
     ]
     lines = reduce(DataFrame.unionByName, scans)
+    if store:
+        if_invalid = {name: F.expr(f"if(reason = 'ok', NULL, {name})") for name in _ORIGIN}
+        lines = store(lines.withColumns(if_invalid))
     invalid = rejected_lines(lines)
     if quarantine:
         invalid = write_table(invalid, quarantine)
@@ -80,41 +91,29 @@ def read_item_files(
     return ratings.drop("layout")
 
 
-def scan_triples(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_triples(spark: SparkSession, paths: list[str], store: Store = materialize) -> DataFrame:
     """Every line of triples files, parsed."""
-    return parse_triples(read_records(spark, paths))
+    return parse_triples(_all_records(read_text(spark, paths), list_skipped(spark, paths, store)))
 
 
-def scan_item_files(spark: SparkSession, paths: Paths, store: Store = materialize) -> DataFrame:
-    """Every line of item files, parsed.
+def scan_item_files(spark: SparkSession, paths: list[str], store: Store = materialize) -> DataFrame:
+    """Every line of item files, parsed, without a shuffle.
 
-    A popular item's file can be far too large for one task. So files are read in splits like any
-    text, and each split learns its item from the first line of the file's first split.
+    The task that reads the start of a file hands its header on to the following lines. A popular
+    item's file can be far too large for one task, and its later splits look the header up in a
+    table that has a row only for the files that are large enough to be split.
     """
-    records = read_records(spark, paths)
-    lines = in_file_order(records, store)
-
-    # An empty file gives no record, so it shows only in the listing, which spells URIs differently.
-    listed = [(name.replace(":///", ":/", 1), 0) for name in records.inputFiles()]
-    split = ["file_name", "split_start"]
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    splits = store(
-        lines.unionByName(small_table(spark, listed, "file_name string, split_start bigint"), True)
-        .groupBy(*split)
-        .agg(F.min("row").alias("row"), F.min_by(_item_in(F.col("line")), "row").alias("item_id"))
-        .select(
-            *split,
-            F.first("row").over(in_file).alias("header_row"),
-            F.first("item_id").over(in_file).alias("item_id"),
-        )
-    )
-    filled = lines.join(splits, split, "left").selectExpr(
-        "file_name", "line", "item_id", "row = header_row AS is_header"
-    )
-    empty = splits.where("header_row IS NULL").selectExpr(
-        "file_name", "'' AS line", "item_id", "true AS is_header"
-    )
-    return _parse_item_lines(filled.unionByName(empty))
+    skipped, text = list_skipped(spark, paths, store), read_text(spark, paths)
+    lines = _with_headers(_all_records(text, skipped))
+    if not (starts := first_splits_of_large_files(text)).isEmpty():
+        headers = _with_headers(as_records(starts)).where("is_header")
+        headers = store(headers.selectExpr("file_name", "digits AS file_digits"))
+        lines, headers = (x.withColumn("file", F.xxhash64("file_name")) for x in (lines, headers))
+        lines = lookup(lines, {("file", "file_name"): headers}, "left")
+        lines = lines.withColumn("digits", F.coalesce("digits", "file_digits"))
+    empty = skipped.where("is_empty").selectExpr("file_name", "''", "true", "''")
+    lines = lines.select("file_name", "line", "is_header", "digits").union(empty)
+    return _parse_item_lines(lines.withColumn("item_id", _item_in(F.col("digits"))))
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:
@@ -174,6 +173,35 @@ def _by_layout(spark: SparkSession, paths: Paths, layout: str) -> dict[str, list
     return found
 
 
+def _all_records(text: DataFrame, skipped: DataFrame) -> DataFrame:
+    has_hidden_files = not skipped.where("NOT is_empty").isEmpty()
+    return as_records(text).union(read_skipped(skipped)) if has_hidden_files else as_records(text)
+
+
+def _with_headers(records: DataFrame) -> DataFrame:
+    """Mark each file's first line, and give the lines of its first split that line's ``digits``."""
+    columns = "file_name string, line string, is_header boolean, digits string"
+    return records.mapInArrow(_hand_headers_on, columns)
+
+
+def _hand_headers_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task gets the lines of each split together and in order."""
+    last_file, last_digits = pa.array([""]), pa.nulls(1, pa.string())
+    for batch in filter(len, batches):
+        in_first_split = pc.equal(batch["split_start"], 0)
+        files = pc.if_else(in_first_split, batch["file_name"], "")
+        is_new = pc.not_equal(files, pa.concat_arrays([last_file, files[:-1]]))
+        is_header = pc.and_(in_first_split, is_new)
+        # One digit more than an item may have is enough to tell that there are too many.
+        found = pc.extract_regex(batch["line"].filter(is_header), "^[^0-9]*(?P<x>[0-9]{0,19})")
+        known = pa.concat_arrays([last_digits, found.field("x")])
+        digits = known.take(pc.cumulative_sum(is_header.cast(pa.int32())))
+        digits = pc.if_else(in_first_split, digits, None)
+        columns = [*batch.select(_ORIGIN).columns, is_header, digits]
+        yield pa.record_batch(columns, names=[*_ORIGIN, "is_header", "digits"])
+        last_file, last_digits = files[-1:], known[-1:]
+
+
 def _literal(path: str) -> str:
     """Spark reads every path as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

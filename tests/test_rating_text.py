@@ -68,6 +68,24 @@ def test_a_large_item_file_is_read_in_splits(spark, tmp_path, configure):
     assert rows_of(read_item_files(spark, folder, strict=True)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_first_of_equal_lines_is_the_header(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.txt": "4,5,x\n" * 20, "b.txt": "4,5,x"})
+    assert rows_of(read_item_files(spark, folder)) == [(4, 4, 5)] * 19
+
+
+def test_files_are_read_whatever_their_names_except_for_markers(spark, tmp_path):
+    texts = {"a.txt": "1:\n1,1,1", "_b.txt": "2:\r\n2,2,2\r\n", ".c": "3:\n3,x,3", "_d": ""}
+    folder = write_files(tmp_path / "in put", texts | {"_SUCCESS": "", ".a.bin.crc": "junk"})
+    write_files(tmp_path / "in put" / "_more", {"e.txt": "\ufeff5,5,5\n6,6,6"})
+    ratings = read_item_files(spark, folder, quarantine=str(tmp_path / "bad"))
+    assert rows_of(ratings) == [(1, 1, 1), (2, 2, 2), (6, 5, 6)]
+    rejected = [(".c", "3,x,3", "not_integer"), ("_d", "", "bad_header")]
+    assert quarantined(spark, tmp_path / "bad") == rejected
+    (tmp_path / "_alone.gz").write_bytes(gzip.compress("\ufeff7,8,9\n".encode()))
+    assert rows_of(read_ratings(spark, str(tmp_path / "_alone.gz"))) == [("triples", 7, 8, 9)]
+
+
 @pytest.mark.parametrize(
     ("read", "text", "reason"),
     [

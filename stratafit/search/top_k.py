@@ -1,8 +1,9 @@
 """Each query vector's best targets by dot product, without pairing every query with every target.
 
-Targets that are few enough are broadcast as one shard. More are cut into regions of factor space.
-Each query then searches its most promising region, and goes on only to those regions whose bound
-beats the last match that it found there. Both ways are exact.
+The targets are cut into regions of factor space. Each query searches its most promising region, and
+goes on only to those regions whose bound beats the last match that it found there. Few targets are
+broadcast to the queries, and more meet them in a shuffle. That is a matter of transport only: the
+regions and the pruning, and so the matches of an approximate search too, are the same either way.
 """
 
 import math
@@ -14,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.functions.arrow import to_matrix
+from stratafit.functions.arrow import in_chunks, to_matrix
 from stratafit.functions.randomness import uniform
 from stratafit.functions.vectors import squared_norm, vector_of
 from stratafit.operators.joins import lookup
 from stratafit.operators.ordering import top_per_group
 from stratafit.search.shard import BYTES_PER_CHUNK, SearchParams, Shard
 from stratafit.search.tree import NO_ID, SAMPLES_PER_LEAF, Cuts, Tree
-from stratafit.session import estimated_bytes, shuffle_partitions
+from stratafit.session import cluster_width, estimated_bytes, shuffle_partitions
 from stratafit.sources.scratch import Scratch, materialize
 
 MATCHES = "query_id bigint, place int, target_id bigint, score double"
+SHARD_KEY = ("region", "part")
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ def top_k(
     n_targets = targets.count()
     if not n_targets:
         return spark.createDataFrame([], MATCHES)
-    if n_targets * rank <= limits.broadcast_values:
-        return _search_broadcast(queries, targets, excluded, rank, params)
+    if n_targets * rank <= min(limits.broadcast_values, limits.shard_values / 2):
+        return _search_only_region(queries, targets, excluded, rank, params)
     with Scratch(spark) as scratch:
         regions = _Regions(targets, n_targets, excluded, rank, params, limits, scratch)
         found = scratch.save(_best(regions.search(regions.home_visits(queries)), params))
@@ -78,20 +80,24 @@ def top_k(
         return materialize(_best(found.unionByName(others), params))
 
 
-def _search_broadcast(
+def _search_only_region(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame, rank: int, params: SearchParams
 ) -> DataFrame:
-    spark = queries.sparkSession
+    """Targets that make up a single region need no routing and no merging."""
     # Spark broadcasts a large task function, and the shard with it.
     shard = Shard(targets.toArrow(), rank, params)
     relevant = excluded.join(F.broadcast(targets.select("target_id")), "target_id", "semi")
-    # Searching costs far more per byte than Spark expects, so even small input takes every core.
-    n_chunks = (estimated_bytes(queries) + estimated_bytes(excluded)) // BYTES_PER_CHUNK
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_chunks)
-    spread = queries.repartition(min(n_tasks, shuffle_partitions(spark)), "query_id")
+    spread = _over_all_cores(queries, estimated_bytes(queries) + estimated_bytes(excluded))
     return _with_excluded(spread, relevant, ["query_id"]).mapInArrow(shard.search_all, MATCHES)
 
 
+def _over_all_cores(queries: DataFrame, n_bytes: int) -> DataFrame:
+    """Searching costs far more per byte than Spark expects, so small input is spread too."""
+    spark = queries.sparkSession
+    n_tasks = max(cluster_width(spark), n_bytes // BYTES_PER_CHUNK)
+    return queries.repartition(min(n_tasks, shuffle_partitions(spark)), "query_id")
+
+
 class _Regions:
     """Targets cut into regions, and each region into equal parts that fit in a task."""
 
@@ -115,12 +121,17 @@ class _Regions:
         placed = scratch.save(targets.withColumn("region", region_of("target_id", "features")))
         boxes = _boxes(placed, rank).toArrow()
         low, high = (to_matrix(boxes[name], rank + 1) for name in ("low", "high"))
-        self._tree = Tree(cuts, boxes["region"].to_numpy(), low, high, boxes["first_id"].to_numpy())
+        regions, first_ids = boxes["region"].to_numpy(), boxes["first_id"].to_numpy()
+        self._tree = Tree(cuts, regions, low, high, first_ids, params.reach)
         self._n_parts = math.ceil(boxes["size"].to_numpy().max() * rank / limits.shard_values)
         self._targets = placed.withColumn("part", _bucket("target_id", F.lit(self._n_parts)))
         self._excluded = scratch.save(
             lookup(excluded, {"target_id": self._targets.drop("features")})
         )
+        self._shards = {}
+        if n_targets * rank <= limits.broadcast_values:
+            parts = _by_shard(self._targets.toArrow())
+            self._shards = {key: Shard(part, rank, params) for key, part in parts}
 
     def home_visits(self, queries: DataFrame) -> DataFrame:
         """Each query with the ``region`` that it searches first."""
@@ -143,7 +154,26 @@ class _Regions:
         return queries.mapInArrow(route, queries.withColumn("region", F.lit(0)).schema.toNullable())
 
     def search(self, visits: DataFrame) -> DataFrame:
-        """Search the visited regions. A popular region is copied to as many tasks as it needs."""
+        """The matches of each visit in every part of its region."""
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1)))
+        visits = self._scratch.save(
+            _with_excluded(
+                visits.withColumn("part", every_part), self._excluded, ["query_id", *SHARD_KEY]
+            )
+        )
+        return self._search_broadcast(visits) if self._shards else self._search_shuffled(visits)
+
+    def _search_broadcast(self, visits: DataFrame) -> DataFrame:
+        shards = self._shards
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in in_chunks(batches, BYTES_PER_CHUNK):
+                yield from (shards[key].search(queries) for key, queries in _by_shard(chunk))
+
+        return _over_all_cores(visits, estimated_bytes(visits)).mapInArrow(search, MATCHES)
+
+    def _search_shuffled(self, visits: DataFrame) -> DataFrame:
+        """A popular region is copied to as many tasks as it needs."""
         rank, params = self._rank, self._params
 
         def search_part(queries: pa.Table, targets: pa.Table) -> pa.Table:
@@ -152,21 +182,14 @@ class _Regions:
             shard = Shard(targets, rank, params)
             return pa.Table.from_batches(shard.search_all(queries.to_batches()))
 
-        every_part = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1)))
-        shard_key = ["region", "part"]
-        visits = self._scratch.save(
-            _with_excluded(
-                visits.withColumn("part", every_part), self._excluded, ["query_id", *shard_key]
-            )
-        )
         load = F.sum(rank + F.size("excluded")) / self._limits.query_values
-        copies = visits.groupBy(*shard_key).agg(F.ceil(load).cast("int").alias("n_copies"))
-        by_shard = {tuple(shard_key): self._scratch.save(copies)}
+        copies = visits.groupBy(*SHARD_KEY).agg(F.ceil(load).cast("int").alias("n_copies"))
+        by_shard = {SHARD_KEY: self._scratch.save(copies)}
         asking = lookup(visits, by_shard).withColumn("copy", _bucket("query_id", F.col("n_copies")))
         offered = lookup(self._targets, by_shard).withColumn(
             "copy", F.expr("explode(sequence(0, n_copies - 1))")
         )
-        n_tasks, task = shuffle_partitions(visits.sparkSession), [*shard_key, "copy"]
+        n_tasks, task = shuffle_partitions(visits.sparkSession), [*SHARD_KEY, "copy"]
         left, right = (
             side.drop("n_copies").repartition(n_tasks, *task).groupBy(*task)
             for side in (asking, offered)
@@ -174,6 +197,12 @@ class _Regions:
         return left.cogroup(right).applyInArrow(search_part, MATCHES)
 
 
+def _by_shard(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[tuple, pa.Table | pa.RecordBatch]]:
+    keys = np.column_stack([rows[name].to_numpy() for name in SHARD_KEY])
+    for key in np.unique(keys, axis=0):
+        yield tuple(key.tolist()), rows.filter((keys == key).all(axis=1))
+
+
 def _sample_cuts(targets: DataFrame, n_targets: int, rank: int, limits: SizeLimits) -> Cuts:
     """Aim at half-full shards, because cuts through a sample are only roughly even."""
     n_regions = min(limits.max_regions, 2 * n_targets * rank / limits.shard_values)

@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks can run at once just now."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -83,9 +83,8 @@ def _session() -> SparkSession:
 
 
 def _params(args: argparse.Namespace, **others: str | None) -> TrainingParams:
-    return TrainingParams(
-        args.rank, args.blocks, args.epochs, args.beta, args.reg, seed=args.seed, **others
-    )
+    leading = args.rank, args.blocks, args.epochs, args.beta, args.reg
+    return TrainingParams(*leading, seed=args.seed, max_id=args.max_id, **others)
 
 
 def _text_options(args: argparse.Namespace) -> dict[str, str | None]:
@@ -147,6 +146,7 @@ def _add_training(parser: argparse.ArgumentParser, epochs_help: str) -> None:
     parser.add_argument("beta", type=float, help="decay of the step")
     parser.add_argument("reg", type=float, metavar="lambda", help="weight of the L2 penalty")
     parser.add_argument("--seed", type=int, default=TrainingParams.seed)
+    parser.add_argument("--max-id", type=int, help="refuse input with a larger user or item id")
 
 
 def _add_text_job(parser: argparse.ArgumentParser) -> None:

@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratafit.functions.vectors import vector_of
+from stratafit.model import ID_COLUMN
+
+DRAW_BITS = 63
 
 
 def random_key(seed: int, purpose: str, *keys: str) -> Column:
@@ -32,9 +35,20 @@ def stratum_order(num_blocks: int, seed: int, epoch: int) -> list[int]:
     return random.Random(f"{seed}:{epoch}").sample(range(num_blocks), num_blocks)
 
 
+def id_draw(seed: int, epoch: int, side: str, id_column: str) -> str:
+    """SQL for an id's draw of ``DRAW_BITS`` bits in one epoch; ``side`` is a SQL expression too."""
+    draw = _hash_sql(seed, f"cells of epoch {epoch}", (side, f"bigint({id_column})"))
+    return f"shiftrightunsigned({draw}, {64 - DRAW_BITS})"
+
+
 def cell_order(seed: int, epoch: int) -> Column:
-    """The key by which an epoch sorts the cells of each block."""
-    return random_key(seed, f"cells of epoch {epoch}", "user_id", "item_id")
+    """The key by which an epoch sorts the cells of each block: the XOR of their ids' draws.
+
+    Cells whose keys share their first bits pair each group of users, by the first bits of their
+    draws, with a different group of items. So this one order can run in any power of two of tasks.
+    """
+    user, item = (id_draw(seed, epoch, f"'{side}'", name) for side, name in ID_COLUMN.items())
+    return F.expr(f"{user} ^ {item}")
 
 
 def _hash_sql(seed: int, purpose: str, keys: tuple[str, ...]) -> str:

@@ -22,13 +22,28 @@ from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch, materialize
 
 OTHER_SIDE = {USERS: ITEMS, ITEMS: USERS}
-
-
-def solve_vectors(observations: DataFrame, keys: list[str], rank: int, reg: float) -> DataFrame:
+COORDINATE_SWEEPS = 30
+
+
+def solve_vectors(
+    observations: DataFrame,
+    keys: list[str],
+    rank: int,
+    reg: float,
+    *,
+    prior: float = 0.0,
+    shared_gram: np.ndarray | float = 0.0,
+    nonnegative: bool = False,
+) -> DataFrame:
     """Per key, the ``features`` x that minimize the squared error plus ``reg`` times ``|x|^2``.
 
     Each observation has a ``rating`` to be matched by the dot product of x with its vector
     ``fixed``. The result also has the ``sse`` that x leaves.
+
+    Args:
+        prior: The penalty is on the distance of x's entries from this value, not from 0.
+        shared_gram: A matrix G for the further penalty ``x' G x`` on every key.
+        nonnegative: Whether x must have no negative entry.
     """
     if not reg > 0:
         raise ValueError(f"reg must be above 0 for the solution to be unique, got {reg}")
@@ -42,8 +57,12 @@ def solve_vectors(observations: DataFrame, keys: list[str], rank: int, reg: floa
         for batch in batches:
             grams = to_symmetric(batch["products"], rank)
             moments = to_matrix(batch["moments"], rank)
-            x = np.linalg.solve(grams + reg * np.eye(rank), moments[:, :, None])[:, :, 0]
-            sse = np.maximum(batch["energy"].to_numpy() - np.vecdot(x, moments + reg * x), 0.0)
+            systems, targets = grams + shared_gram + reg * np.eye(rank), moments + reg * prior
+            x = np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
+            if nonnegative:
+                x = _nonnegative(systems, targets, x)
+            gain = np.vecdot(x, 2 * moments - np.vecdot(grams, x[:, None]))
+            sse = np.maximum(batch["energy"].to_numpy() - gain, 0.0)
             solved = batch.select(keys).append_column("features", to_lists(x))
             yield solved.append_column("sse", pa.array(sse))
 
@@ -51,6 +70,12 @@ def solve_vectors(observations: DataFrame, keys: list[str], rank: int, reg: floa
     return sums.mapInArrow(solve, f"{key_schema.toDDL()}, features array<double>, sse double")
 
 
+def gram_matrix(vectors: DataFrame, column: str, rank: int) -> np.ndarray:
+    """The sum of the outer products of a column of vectors."""
+    (sums,) = vectors.agg(sum_of_outer_products(column, rank)).first()
+    return to_symmetric(pa.array([[value or 0.0 for value in sums]]), rank)[0]
+
+
 def fold_in(cells: DataFrame, model: Model, reg: float) -> Model:
     """Vectors for the ids that have none but share a cell with an id that has one."""
     is_new_user = F.isnull("w")
@@ -132,3 +157,12 @@ def bias_baseline(cells: DataFrame, sweeps: int, damping: float) -> DataFrame:
             items = fit_offsets(ITEMS, users)
             users = fit_offsets(USERS, items)
         return materialize(stack_sides(users, items)).withColumn("global_mean", global_mean)
+
+
+def _nonnegative(systems: np.ndarray, targets: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Coordinate descent on all systems at once, from their clipped free solutions."""
+    x = np.maximum(free, 0.0)
+    for f in list(range(x.shape[1])) * COORDINATE_SWEEPS:
+        step = (targets[:, f] - (systems[:, f] * x).sum(axis=1)) / systems[:, f, f]
+        x[:, f] = np.maximum(x[:, f] + step, 0.0)
+    return x

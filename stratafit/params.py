@@ -9,7 +9,6 @@ Count = TypeVar("Count")
 
 GUARDS = ("objective", "sse")
 DEGREE_SCOPES = ("block", "global")
-CONSTRAINTS = ("nonnegative", "biases")
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,8 @@ class TrainingParams:
             regularized once per block that it occurs in, with ``global`` once per epoch.
         guard: The block loss that every update must lower, ``objective`` or ``sse``. The first
             update that does not is undone and ends the block's turn. ``None`` keeps all updates.
-        constraint: ``nonnegative`` keeps entries at or above 0. ``biases`` holds the last entry
-            of ``w`` and the last but one of ``h`` at 1, so the entries opposite act as offsets.
+        max_id: If set, input with a larger id is refused. Positional output has a vector for every
+            id up to the largest, so one stray id can make it endless.
     """
 
     rank: int = 4
@@ -49,7 +48,7 @@ class TrainingParams:
     seed: int = 42
     degree_scope: str = "block"
     guard: str | None = None
-    constraint: str | None = None
+    max_id: int | None = None
 
     def __post_init__(self) -> None:
         rules = {
@@ -63,7 +62,7 @@ class TrainingParams:
             "gain": (_is_finite(self.gain) and self.gain > 0, "finite and above 0"),
             "degree_scope": (self.degree_scope in DEGREE_SCOPES, f"one of {DEGREE_SCOPES}"),
             "guard": (self.guard in (None, *GUARDS), f"None or one of {GUARDS}"),
-            "constraint": (self.constraint in (None, *CONSTRAINTS), f"None or in {CONSTRAINTS}"),
+            "max_id": (self.max_id is None or _is_whole(self.max_id, 1), "None or at least 1"),
         }
         problems = [
             f"{name} must be {expected}, got {getattr(self, name)!r}"

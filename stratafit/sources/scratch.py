@@ -61,12 +61,12 @@ class Scratch:
 
     def save(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back by the session that owns this folder."""
-        return write_table(table, self._new_path(), partition_by, self._spark)
+        return write_table(table, self.new_path(), partition_by, self._spark)
 
-    def advance(self, name: str, table: DataFrame) -> DataFrame:
+    def advance(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save the next state of a loop, then remove the state last saved under this name."""
-        path = self._new_path()
-        saved = write_table(table, path)
+        path = self.new_path()
+        saved = write_table(table, path, partition_by)
         self._supersede(name, path)
         return saved
 
@@ -79,10 +79,11 @@ class Scratch:
         self._supersede(name, checkpoint_path(saved))
         return saved
 
+    def new_path(self) -> str:
+        """A path in this folder that nothing has used."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def _supersede(self, name: str, path: str) -> None:
         if name in self._latest:
             SharedPath(self._spark, self._latest[name]).remove()
         self._latest[name] = path
-
-    def _new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"

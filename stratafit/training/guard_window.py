@@ -1,9 +1,9 @@
 """The loss guard inside a task: a block's updates for as long as each one lowers its loss.
 
-An update changes the error of every cell of its user and its item, yet a task must not hold the
-block. So a call tries a bounded window of the next cells. While the block streams past once, the
-cells with one id in the window are folded into that id's loss as a quadratic form, and only the
-cells with both ids in it are kept. That is enough to tell each update's exact effect.
+An update changes the error of every cell of its user and its item. To know that effect without a
+pass over the block per update, a bounded window of the next cells is tried at a time. The cells
+with one id in the window are folded into that id's loss as a quadratic form, and only the cells
+with both ids in it are kept. That is enough to tell each update's exact effect.
 """
 
 import itertools
@@ -11,12 +11,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Accumulator, TaskContext
 
 from stratafit.params import TrainingParams
 from stratafit.training.descent import Cells, update_weights, updated
-from stratafit.training.slabs import Slab
 
 
 class Outcome(NamedTuple):
@@ -93,21 +90,20 @@ class WindowLoss:
 
 
 def guard_block(
-    batches: Iterator[pa.RecordBatch],
-    params: TrainingParams,
-    first_update: int,
-    window_sizes: list[int],
-    outcomes: Accumulator,
-) -> Iterator[pa.RecordBatch]:
-    """Try the block's leading cells, note the outcome, and return all vectors."""
-    block = TaskContext.get().partitionId()
-    slab, cell_batches = Slab.read(batches, params.rank)
-    cells = (Cells.from_batch(batch, slab) for batch in cell_batches)
-    window, cells = _peek(cells, window_sizes[block])
-    t = first_update + np.arange(len(window.ratings))
-    with np.errstate(over="ignore", invalid="ignore"):
-        outcomes.add([(block, tuple(guarded_descent(slab.vectors, window, t, cells, params)))])
-    yield from slab.packed()
+    vectors: np.ndarray, cells: Cells, first_update: int, params: TrainingParams, window_size: int
+) -> Outcome:
+    """Try window after window of a block that is in memory, until an update fails."""
+
+    def try_window(start: int) -> Outcome:
+        window = Cells(*(column[start : start + window_size] for column in cells))
+        t = first_update + start + np.arange(len(window.ratings))
+        return guarded_descent(vectors, window, t, iter([cells]), params)
+
+    outcome, n_tried = try_window(0), window_size
+    while outcome.goes_on_after(n_tried):
+        latest = try_window(n_tried)
+        outcome, n_tried = outcome.extended(latest.n_accepted, latest.change), n_tried + window_size
+    return outcome
 
 
 def guarded_descent(
@@ -126,7 +122,7 @@ def guarded_descent(
     n_accepted = 0
     for pair, rating, rate, shrink in zip(window.rows, window.ratings, rates, shrinks, strict=True):
         old = vectors[pair]
-        new = updated(old[None], rating, rate, shrink, params.constraint)[0]
+        new = updated(old[None], rating, rate, shrink)[0]
         change = errors.change(pair, new) + reg * float(np.sum((new - old) * (new + old)))
         if not (change < 0 and np.isfinite(loss + change)):
             break
@@ -138,12 +134,3 @@ def guarded_descent(
 
 def _errors(pairs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
     return ratings - np.vecdot(pairs[:, 0], pairs[:, 1])
-
-
-def _peek(stream: Iterator[Cells], count: int) -> tuple[Cells, Iterator[Cells]]:
-    """The first ``count`` cells, and the whole stream again."""
-    head = [Cells(np.empty((0, 2), int), np.empty((0, 2), int), np.empty(0))]
-    while sum(len(cells.ratings) for cells in head) < count and (more := next(stream, None)):
-        head.append(more)
-    window = Cells(*(np.concatenate(column)[:count] for column in zip(*head, strict=True)))
-    return window, itertools.chain(head[1:], stream)

@@ -1,23 +1,34 @@
 """Training under the loss guard, which makes sure that no update harms its block."""
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator, TaskContext
 from pyspark.accumulators import AddingAccumulatorParam
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stratafit.functions.blocks import Grid
 from stratafit.model import Model
 from stratafit.params import TrainingParams
 from stratafit.session import small_table, task_function
-from stratafit.sources.scratch import Scratch, materialize
+from stratafit.sources.scratch import Scratch, Store, materialize
+from stratafit.training.descent import Cells
 from stratafit.training.guard_window import Outcome, guard_block
 from stratafit.training.guarded_spread import SpreadGuardedRun
 from stratafit.training.layout import PACKED_SCHEMA, CellOrder, TrainingSet
 from stratafit.training.ordered import single_stratum
+from stratafit.training.slabs import PACKED, Slab
+from stratafit.training.strata import STEPS_PER_SAVE
 
-# Updates tried per pass over a block. A task keeps at most the square of this many cells.
+# Updates tried per pass over a block. At most the square of this many cells link their ids.
 WINDOW_SIZE = 2048
-# Beyond this many cells, spreading a block over the cluster is worth its extra stages.
-MAX_STREAMED_CELLS = 20_000_000
+# A task holds a block of up to this many cells. A larger one is spread over the cluster.
+MAX_HELD_CELLS = 2_000_000
+# The side of the packed rows that tell the next stratum's blocks how many updates were accepted.
+TALLY = "tally"
 
 BLOCK_REPORT_SCHEMA = (
     "user_block int, item_block int, stratum int,"
@@ -25,91 +36,42 @@ BLOCK_REPORT_SCHEMA = (
 )
 
 
-class GuardedRun:
-    """A model under guarded training, with one task per block and a save after every stratum."""
-
-    def __init__(
-        self,
-        data: TrainingSet,
-        start: Model,
-        params: TrainingParams,
-        scratch: Scratch,
-        window_size: int,
-    ):
-        self._data, self._start, self._params, self._scratch = data, start, params, scratch
-        self._window_size = window_size
-        self._packed = data.pack(start)
-
-    def model(self) -> Model:
-        """The model so far, which can be read until the next stratum runs."""
-        return self._data.unpack(self._packed, self._start)
-
-    def run_stratum(self, stratum: int, order: CellOrder, first_update: int) -> list[Outcome]:
-        """Give the blocks window after window until each has stopped or run out of cells.
-
-        The outcomes are in order of user block.
-        """
-        blocks = self._data.gather(self._packed, order, stratum)
-        n_done = self._window_size
-        totals = self._try_windows(blocks, first_update, [n_done] * self._data.grid.num_blocks)
-        while running := [n for n, total in enumerate(totals) if total.goes_on_after(n_done)]:
-            blocks = self._pending_first(stratum, order, n_done, running)
-            sizes = [min(self._window_size, max(total.n_cells - n_done, 0)) for total in totals]
-            windows = self._try_windows(blocks, first_update + n_done, sizes)
-            for n in running:
-                totals[n] = totals[n].extended(windows[n].n_accepted, windows[n].change)
-            n_done += self._window_size
-        return totals
-
-    def _try_windows(self, blocks: DataFrame, first_update: int, sizes: list[int]) -> list[Outcome]:
-        # A retried task notes the same outcome again, which does no harm in a dictionary.
-        noted = blocks.sparkSession.sparkContext.accumulator([], AddingAccumulatorParam([]))
-        kernel = task_function(
-            guard_block,
-            params=self._params,
-            first_update=first_update,
-            window_sizes=sizes,
-            outcomes=noted,
-        )
-        self._packed = self._scratch.checkpoint("vectors", blocks.mapInArrow(kernel, PACKED_SCHEMA))
-        outcomes = dict(noted.value)
-        # Spark runs no task at all for a stage without any input.
-        if not outcomes and self._packed.isEmpty():
-            return [Outcome()] * len(sizes)
-        return [Outcome(*outcomes[block]) for block in range(len(sizes))]
-
-    def _pending_first(
-        self, stratum: int, order: CellOrder, n_done: int, running: list[int]
-    ) -> DataFrame:
-        """Like ``gather`` for the blocks that go on, but with their first ``n_done`` cells last."""
-        own = self._data.cells.where((F.col("stratum") == stratum) & F.col("lane").isin(running))
-        position = F.row_number().over(Window.partitionBy("task", "side").orderBy(*order))
-        return (
-            self._packed.unionByName(own, allowMissingColumns=True)
-            .withColumn("task", self._data.task_of(stratum, 0))
-            .repartitionById(self._data.grid.num_blocks, "task")
-            .withColumn("position", F.when(F.isnull("side"), position))
-            .sortWithinPartitions(F.col("position") <= n_done, "position")
-        )
-
-
-def guarded_run(
-    data: TrainingSet,
-    start: Model,
-    params: TrainingParams,
-    scratch: Scratch,
-    window_size: int = WINDOW_SIZE,
-) -> GuardedRun | SpreadGuardedRun:
-    """Begin guarded training on unsplit blocks, in the way that suits their size."""
-    fits = data.fullest.vectors_fit_one_task and data.fullest.n_cells <= MAX_STREAMED_CELLS
-    return (GuardedRun if fits else SpreadGuardedRun)(data, start, params, scratch, window_size)
+class GuardedTour(NamedTuple):
+    """Strata to run in turn, with the keys that order each block's cells.
 
+    Every block starts at a ``t`` of ``first_update``. With ``counts_on``, the updates accepted in
+    the tour's earlier strata are added to it, and the blocks' losses need not be computed.
+    """
 
-def block_reports(stratum: int, outcomes: list[Outcome]) -> list[tuple]:
-    """A stratum's outcomes as rows of ``BLOCK_REPORT_SCHEMA``."""
+    strata: Sequence[int]
+    order: CellOrder
+    first_update: int = 0
+    counts_on: bool = False
+    window_size: int = WINDOW_SIZE
+
+
+def run_guarded(
+    data: TrainingSet, start: Model, tour: GuardedTour, params: TrainingParams, store: Store
+) -> tuple[Model, dict[int, list[Outcome]]]:
+    """The stored model after a tour, and each stratum's outcomes in order of user block."""
+    fits = data.fullest.vectors_fit_one_task and data.fullest.n_cells <= MAX_HELD_CELLS
+    with Scratch(data.cells.sparkSession) as scratch:
+        if fits:
+            return _run_in_tasks(data, start, tour, params, store, scratch)
+        run = SpreadGuardedRun(data, start, params, scratch, tour.window_size)
+        outcomes, t = {}, tour.first_update
+        for stratum in tour.strata:
+            outcomes[stratum] = run.run_stratum(stratum, tour.order, t, not tour.counts_on)
+            t += tour.counts_on * sum(outcome.n_accepted for outcome in outcomes[stratum])
+        return run.model().stored_by(store), outcomes
+
+
+def block_reports(outcomes: dict[int, list[Outcome]]) -> list[tuple]:
+    """A tour's outcomes as rows of ``BLOCK_REPORT_SCHEMA``."""
     return [
-        (block, (block - stratum) % len(outcomes), stratum, *outcome)
-        for block, outcome in enumerate(outcomes)
+        (block, (block - stratum) % len(blocks), stratum, *outcome)
+        for stratum, blocks in outcomes.items()
+        for block, outcome in enumerate(blocks)
     ]
 
 
@@ -128,9 +90,71 @@ def train_stratum_guarded(
     The guard watches the objective, or the squared error alone if ``params.guard`` is ``sse``.
     """
     spark = cells.sparkSession
-    data = single_stratum(cells, model, grid, stratum, params)
+    tour = GuardedTour([stratum], order, first_update, window_size=window_size)
     with Scratch(spark) as scratch:
-        run = guarded_run(data, model, params, scratch, window_size)
-        outcomes = run.run_stratum(stratum, order, first_update)
-        kept = run.model().stored_by(materialize)
-    return kept, small_table(spark, block_reports(stratum, outcomes), BLOCK_REPORT_SCHEMA)
+        data = single_stratum(cells, model, grid, stratum, params, scratch)
+        kept, outcomes = run_guarded(data, model, tour, params, materialize)
+    return kept, small_table(spark, block_reports(outcomes), BLOCK_REPORT_SCHEMA)
+
+
+def _run_in_tasks(
+    data: TrainingSet,
+    start: Model,
+    tour: GuardedTour,
+    params: TrainingParams,
+    store: Store,
+    scratch: Scratch,
+) -> tuple[Model, dict[int, list[Outcome]]]:
+    """One stage per stratum and one task per block, with no stop in between."""
+    noted = data.cells.sparkSession.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    blocks, packed = range(data.grid.num_blocks), data.pack(start)
+    for n_done, stratum in enumerate(tour.strata):
+        if n_done and n_done % STEPS_PER_SAVE == 0:
+            packed = scratch.checkpoint("vectors", packed)
+        kernel = task_function(
+            _guard_task,
+            params=params,
+            stratum=stratum,
+            first_update=tour.first_update,
+            window_size=tour.window_size,
+            next_blocks=blocks if tour.counts_on and stratum != tour.strata[-1] else (),
+            outcomes=noted,
+        )
+        packed = data.gather(packed, tour.order, stratum).mapInArrow(kernel, PACKED_SCHEMA)
+    model = data.unpack(packed, start).stored_by(store)
+    # A retried task notes the same outcome again, and a stage without any input runs no task.
+    found = dict(noted.value)
+    return model, {s: [Outcome(*found.get((s, b), ())) for b in blocks] for s in tour.strata}
+
+
+def _guard_task(
+    batches: Iterator[pa.RecordBatch],
+    params: TrainingParams,
+    stratum: int,
+    first_update: int,
+    window_size: int,
+    next_blocks: Sequence[int],
+    outcomes: Accumulator,
+) -> Iterator[pa.RecordBatch]:
+    """Train a block, note the outcome, and return its vectors and a tally for each next block."""
+    block, tallies = TaskContext.get().partitionId(), []
+
+    def without_tallies() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_tally = pc.equal(batch["side"], TALLY).fill_null(False)
+            tallies.extend(map(int, batch["ids"].filter(is_tally).to_pylist()))
+            yield batch.filter(pc.invert(is_tally))
+
+    slab, cell_batches = Slab.read(without_tallies(), params.rank)
+    no_cells = Cells(np.empty((0, 2), int), np.empty((0, 2), int), np.empty(0))
+    parts = [no_cells, *(Cells.from_batch(batch, slab) for batch in cell_batches)]
+    cells = Cells(*map(np.concatenate, zip(*parts, strict=True)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        outcome = guard_block(slab.vectors, cells, first_update + sum(tallies), params, window_size)
+    outcomes.add([((stratum, block), tuple(outcome))])
+    yield from slab.packed()
+
+    # The first block passes the earlier strata's tallies on with its own.
+    tally = b"%d" % (outcome.n_accepted + (sum(tallies) if block == 0 else 0))
+    rows = [{"side": TALLY, "lane": other, "ids": tally} for other in next_blocks]
+    yield pa.RecordBatch.from_pylist(rows, PACKED)

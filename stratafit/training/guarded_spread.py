@@ -2,7 +2,8 @@
 
 Only a window's updates have to be made one after another. Everything that they need to know about
 the rest of the block is a sum over its cells, so Spark computes it across the cluster, and a task
-gets just the window's ids with their quadratic forms and the cells between those ids.
+gets just the window's ids with their quadratic forms and the cells between those ids. The
+vectors that have moved are kept as a small table of their own, and the model is never rewritten.
 """
 
 import numpy as np
@@ -31,7 +32,7 @@ MOVED_SCHEMA = (
 
 
 class SpreadGuardedRun:
-    """Does what ``GuardedRun`` does, in more stages, with a bounded load on every task."""
+    """A model under guarded training, with a bounded load on every task."""
 
     def __init__(
         self,
@@ -41,17 +42,20 @@ class SpreadGuardedRun:
         scratch: Scratch,
         window_size: int,
     ):
-        self._data, self._model, self._params, self._scratch = data, start, params, scratch
+        self._data, self._start, self._params, self._scratch = data, start, params, scratch
         self._window_size = window_size
+        self._moved = Model(start.factors.limit(0), start.rank)
 
     def model(self) -> Model:
         """The model so far, which can be read until the next stratum runs."""
-        return self._model
+        return self._start.updated_with(self._moved.factors)
 
-    def run_stratum(self, stratum: int, order: CellOrder, first_update: int) -> list[Outcome]:
-        """The outcomes of the stratum's blocks, in order of user block."""
+    def run_stratum(
+        self, stratum: int, order: CellOrder, first_update: int, with_losses: bool
+    ) -> list[Outcome]:
+        """The outcomes of the stratum's blocks by user block. Losses count from 0 unless wanted."""
         own = self._data.cells.where(F.col("stratum") == stratum)
-        totals = self._before(own, stratum)
+        totals = self._before(own, stratum) if with_losses else self._sizes(own)
         with Scratch(own.sparkSession) as scratch:
             cells = with_position(own, "position", order, ["lane"], scratch.save)
             n_done = 0
@@ -65,9 +69,13 @@ class SpreadGuardedRun:
                 n_done += self._window_size
         return totals
 
+    def _sizes(self, cells: DataFrame) -> list[Outcome]:
+        sizes = dict(cells.groupBy("lane").count().collect())
+        return [Outcome(sizes.get(block, 0)) for block in range(self._data.grid.num_blocks)]
+
     def _before(self, cells: DataFrame, stratum: int) -> list[Outcome]:
         grid, loss = self._data.grid, self._params.guard or "objective"
-        losses = block_loss(cells, self._model, grid, self._params.reg)
+        losses = block_loss(cells, self.model(), grid, self._params.reg)
         rows = losses.where(grid.stratum() == stratum).select("user_block", "n_cells", loss)
         return [Outcome(n_cells, 0, value, value) for _, n_cells, value in sorted(rows.collect())]
 
@@ -89,7 +97,7 @@ class SpreadGuardedRun:
         vectors = (
             window.select(F.col("lane").alias("block"), both_sides())
             .distinct()
-            .join(self._model.factors, ["side", "id"])
+            .join(self.model().factors, ["side", "id"])
             .join(self._forms(flagged), ["side", "id"], "left")
             .withColumn("form", F.coalesce("form", _zero_form(params.rank)))
         )
@@ -104,7 +112,7 @@ class SpreadGuardedRun:
         """Each movable id's squared error on the cells whose other vector stays fixed."""
         one_sided = flagged.where("NOT (moves_user_id <=> moves_item_id)")
         return (
-            with_vectors(one_sided, self._model)
+            with_vectors(one_sided, self.model())
             .selectExpr(
                 f"if(moves_user_id, '{USERS}', '{ITEMS}') AS side",
                 "if(moves_user_id, user_id, item_id) AS id",
@@ -115,8 +123,8 @@ class SpreadGuardedRun:
         )
 
     def _adopt(self, moved: DataFrame) -> None:
-        factors = self._scratch.advance("vectors", self._model.updated_with(moved).factors)
-        self._model = Model(factors, self._model.rank)
+        factors = self._scratch.advance("vectors", self._moved.updated_with(moved).factors)
+        self._moved = Model(factors, self._moved.rank)
 
 
 def _zero_form(rank: int) -> Column:

@@ -1,6 +1,8 @@
 """Whole jobs and the command line, from files to files. The broken lines are made up."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from stratafit.plans.catalog import available_plans
 from stratafit.plans.inputs import Inputs
 from stratafit.sources.commits import CommittedFolders
 from stratafit.sources.model_registry import ModelRegistry
+from stratafit.sources.scratch import shared_folder
 from stratafit.sources.tables import read_model
 from tests import by_hand
 from tests.by_hand import assert_same_vectors, vectors_of
@@ -55,6 +58,21 @@ def test_factorize_recovers_a_planted_matrix_and_its_export_scores(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(scores))) == expected
 
 
+def test_an_item_folder_gives_the_model_of_the_same_triples(spark, tmp_path, paths):
+    (tmp_path / "items").mkdir()
+    for item, observed in enumerate(OBSERVED.T):
+        lines = (f"{user + 1},{PLANTED[user, item]:.0f},x\n" for user in np.flatnonzero(observed))
+        (tmp_path / "items" / f"{item}.txt").write_text(f"{item + 1}:\n{''.join(lines)}")
+    from_folder = tmp_path / "items", tmp_path / "W2", tmp_path / "H2"
+    kept_tables = Path(urlparse(shared_folder(spark)).path) / "stratafit"
+    before = set(kept_tables.glob("*"))
+    for arguments in (paths, from_folder):
+        assert run("factorize", 2, 2, 1, 0.7, 0.01, *arguments) == 0
+    for first, second in zip(paths[1:], from_folder[1:], strict=True):
+        np.testing.assert_array_equal(read_matrix(first), read_matrix(second))
+    assert len(set(kept_tables.glob("*")) - before) == 2, "only the returned models may stay"
+
+
 def test_converge_prints_the_passes_before_the_last(paths, capsys):
     assert run("converge", 2, 1, 2, 0.7, 0.01, *paths) == 0
     assert capsys.readouterr().out == "1\n"

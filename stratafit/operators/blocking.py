@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratafit.functions.blocks import Grid
@@ -75,13 +75,11 @@ def block_grid(blocked: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def degree_tables(
-    blocked: DataFrame, scope: str, names: tuple[str, str] = ("n_u", "n_i")
-) -> dict[tuple[str, ...], DataFrame]:
+def degree_tables(blocked: DataFrame, scope: str) -> dict[tuple[str, ...], DataFrame]:
     """The number of cells of each user and of each item, filed by their keys for ``lookup``."""
     return {
         keys: blocked.groupBy(*keys).agg(F.count("*").alias(name))
-        for keys, name in zip(DEGREE_KEYS[scope], names, strict=True)
+        for keys, name in zip(DEGREE_KEYS[scope], ("n_u", "n_i"), strict=True)
     }
 
 
@@ -93,6 +91,19 @@ def with_degrees(blocked: DataFrame, scope: str = "block") -> DataFrame:
     return lookup(blocked, degree_tables(blocked, scope), unique_on=PAIR)
 
 
+def with_both_degrees(blocked: DataFrame) -> DataFrame:
+    """``with_degrees`` in the block, and over the matrix as ``n_u_global`` and ``n_i_global``.
+
+    An id's overall degree is the sum of at most one row per block, so each side takes one join.
+    """
+    tables = {}
+    for keys, table in degree_tables(blocked, "block").items():
+        name = table.columns[-1]
+        overall = F.sum(name).over(Window.partitionBy(keys[0]))
+        tables[keys] = table.withColumn(f"{name}_global", overall)
+    return lookup(blocked, tables, unique_on=PAIR)
+
+
 def visit_order(stratified: DataFrame, grid: Grid, epochs: int, seed: int) -> DataFrame:
     """The training schedule, with one row per ``epoch`` and cell.
 
@@ -110,7 +121,7 @@ def visit_order(stratified: DataFrame, grid: Grid, epochs: int, seed: int) -> Da
             )
         )
     drawn = stratified.select("*", F.inline(F.array(*draws)))
-    return with_position(drawn, "cell_pos", ["turn"], ["epoch", *BLOCK]).drop("turn")
+    return with_position(drawn, "cell_pos", ["turn", *PAIR], ["epoch", *BLOCK]).drop("turn")
 
 
 def compare_grids(cells: DataFrame, grids: Sequence[Grid]) -> DataFrame:

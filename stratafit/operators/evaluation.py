@@ -19,6 +19,7 @@ from stratafit.operators.scoring import (
     sum_of_squares,
     with_errors,
 )
+from stratafit.sources.scratch import Scratch, materialize
 
 # A quantile estimate is off by at most one part in this many of the item's cells.
 QUANTILE_ACCURACY = 1000
@@ -48,10 +49,12 @@ def audit_vectors(factors: DataFrame, ratings: DataFrame, rank: int) -> DataFram
 
 def worst_fit_cells(cells: DataFrame, model: Model, k: int) -> DataFrame:
     """Each item's ``k`` cells of largest absolute error, with their share of its squared error."""
-    scored = with_errors(cells, model)
-    totals = scored.groupBy("item_id").agg(sum_of_squares("error").alias("sse"))
-    worst = top_per_group(scored, k, [F.abs("error").desc(), "user_id"], ["item_id"])
-    return worst.join(totals, "item_id").selectExpr(
+    with Scratch(cells.sparkSession) as scratch:
+        scored = scratch.save(with_errors(cells, model).drop("prediction"))
+        totals = scored.groupBy("item_id").agg(sum_of_squares("error").alias("sse"))
+        worst = top_per_group(scored, k, [F.abs("error").desc(), "user_id"], ["item_id"])
+        kept = materialize(worst.join(totals, "item_id"))
+    return kept.selectExpr(
         "item_id",
         "place",
         "user_id",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafit.functions.blocks import Grid
@@ -180,11 +180,14 @@ def predict_with_means(
     return predict(with_means, model, "left", unique_on).withColumn("global_mean", global_mean)
 
 
-def rerank(requests: DataFrame, model: Model, ratings: DataFrame) -> DataFrame:
+def rerank(
+    requests: DataFrame, model: Model, ratings: DataFrame, rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Order the distinct candidates of each request and user, best first.
 
     Where the model lacks a vector, the item's mean rating stands in, or else the mean of all
-    ratings; ``basis`` names the one used. Ties go to the smaller item.
+    ratings; ``basis`` names the one used. Ties go to the smaller item. A window ranks the requests,
+    unless one has more than ``rows_per_task`` rows and needs a sort that can split it.
     """
     candidates = requests.where("item_id > 0").select("request_id", *PAIR).distinct()
     basis = (
@@ -198,5 +201,9 @@ def rerank(requests: DataFrame, model: Model, ratings: DataFrame) -> DataFrame:
         F.coalesce("prediction", "item_mean", "global_mean").alias("score"),
         basis.alias("basis"),
     )
-    ranked = with_position(scored, "place", [F.desc("score"), "item_id"], ["request_id", "user_id"])
+    group, order = ["request_id", "user_id"], [F.desc("score"), "item_id"]
+    if requests.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty():
+        in_request = Window.partitionBy(*group).orderBy(*order)
+        return scored.withColumn("place", F.row_number().over(in_request))
+    ranked = with_position(scored, "place", order, group)
     return ranked.withColumn("place", F.expr("int(place + 1)"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.operators import blocking
 from stratafit.operators.blocking import BLOCK
-from stratafit.operators.joins import lookup
 from stratafit.operators.matrix import PAIR
 from stratafit.plans.inputs import NEW, WITH_INPUTS_SQL, Inputs, output_folder
 from stratafit.sources.tables import write_table
@@ -54,9 +53,7 @@ def cell_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cell the counts that divide its L2 weight, within its block and overall."""
     inputs = Inputs(spark, data_dir)
     blocked = blocking.assign_blocks(inputs.pairs(), inputs.grid())
-    in_block = blocking.degree_tables(blocked, "block")
-    overall = blocking.degree_tables(blocked, "global", ("n_u_global", "n_i_global"))
-    counted = lookup(blocked, in_block | overall, unique_on=PAIR)
+    counted = blocking.with_both_degrees(blocked)
     return counted.select(*PAIR, "n_u", "n_i", "n_u_global", "n_i_global")
 
 

@@ -48,6 +48,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables. ``TEST_DATA_SIZE`` picks a larger set for a slower, more thorough run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SIZE", "sf0.001"))
 
 

@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from stratafit.operators.scoring import rerank
 from stratafit.plans import grids, models, predicting, profiling, recommending
+from stratafit.plans.inputs import Inputs
 from tests import by_hand
 from tests.comparing import rows_of
 
@@ -50,6 +52,18 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, capsys):
     assert "GreaterThan(user_id,0)" in plan and "rated_on" not in plan
 
 
+def test_cell_degrees_take_few_shuffles(spark, odd_dir, capsys):
+    grids.cell_degrees(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 2 and plan.count("Exchange hashpartitioning") <= 7
+
+
+def test_a_huge_request_is_ranked_like_any_other(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    arguments = inputs.table("score_requests"), inputs.model(), inputs.ratings()
+    assert rows_of(rerank(*arguments, rows_per_task=1)) == rows_of(rerank(*arguments))
+
+
 def test_the_loss_sample_is_drawn_before_the_cells_are_shuffled(spark, odd_dir, capsys):
     plan = explained(predicting.sampled_loss(spark, odd_dir), capsys)
     assert plan.index("loss sample") < plan.index("partial_sum(rating")

@@ -13,7 +13,7 @@ from stratafit.session import checkpoint_path
 from stratafit.sources.batch_tables import AppendTable, UpsertTable
 from stratafit.sources.filesystem import check_outputs
 from stratafit.sources.model_registry import ModelRegistry
-from stratafit.sources.scratch import Scratch, shared_folder
+from stratafit.sources.scratch import LOCAL_FOLDER_VARIABLE, Scratch, shared_folder
 from stratafit.sources.tables import read_ratings_table, write_table
 from tests.comparing import rows_of
 
@@ -53,6 +53,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///checkpoints"
 
 
+def test_a_local_session_gets_no_folder_that_its_caller_did_not_name(monkeypatch):
+    local = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    )
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/named")
+    assert shared_folder(local) == "/named"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    with pytest.raises(RuntimeError, match=LOCAL_FOLDER_VARIABLE):
+        shared_folder(local)
+
+
 @pytest.mark.parametrize("outputs", [["/data"], ["/data/in"], ["/data/in/x"], ["/w", "file:/w/"]])
 def test_outputs_may_not_overlap_inputs_or_each_other(spark, outputs):
     check_outputs(spark, ["/data/in"], ["/data/in2", None])

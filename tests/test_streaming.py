@@ -145,14 +145,19 @@ def test_late_events_revise_their_day(spark, folder, feed, model):
     ]
 
 
-def test_a_request_may_span_batches(spark, tmp_path, folder, model):
+@pytest.mark.parametrize("max_lateness", [None, timedelta(hours=1)])
+def test_a_request_may_span_batches(
+    spark, tmp_path, folder, model, max_lateness
+):
     batches = [
         [(1, 1, 2), (1, 1, 3), (1, 1, 2), (2, None, 1), (3, 2, None)],
         [(1, 1, 1), (1, 1, 3), (1, 1, 9), (2, None, 1), (2, None, 2), (3, 2, -1)],
     ]
     timed = [[(*row, at(0)) for row in batch] for batch in batches]
     requests = Inbox(spark, tmp_path / "in", "score_requests", timed)
-    job = run_through_a_crash(lambda: BestCandidates(spark, folder, model), requests)
+    job = run_through_a_crash(
+        lambda: BestCandidates(spark, folder, model), requests, max_lateness=max_lateness
+    )
     expected = [(1, 1, 4, 3, 1, 2.5), (2, None, 2, 0, None, None), (3, 2, 0, 0, None, None)]
     assert rows_of(job.answers()) == expected
 

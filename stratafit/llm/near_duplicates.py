@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafit.llm.metric_join import MetricJoin, join_regions
-from stratafit.llm.tables import ROW_IDENTITY, row_identity, select_rows, workspace
+from stratafit.llm.tables import ROW_IDENTITY, join_texts, row_identity, select_rows, workspace
 from stratafit.llm.words import Tokens, column_function, hash_words
 from stratafit.operators.components import component_labels
 from stratafit.operators.joins import lookup
@@ -153,7 +153,7 @@ def _with_elements(
     """``(set_id, n_copies, elements)``, from the text of each set's first row."""
     wanted = scratch.save(sets.select("first.row_hash", "first.row_id", "set_id", "n_copies"))
     elements = column_function(lambda x: shingle_sets(x, shingle_words).to_lists(), "array<long>")
-    found = lookup(texts, {ROW_IDENTITY: wanted}).withColumn("elements", elements("text"))
+    found = join_texts(texts, ROW_IDENTITY, wanted).withColumn("elements", elements("text"))
     found = scratch.save(found.select("set_id", "n_copies", "elements"))
     has_repeated_rows = found.count() > wanted.count()
     return scratch.save(found.dropDuplicates(["set_id"])) if has_repeated_rows else found

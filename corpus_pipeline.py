@@ -8,7 +8,7 @@ an empty one, which every stage keeps; the operators' docstrings define the othe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.llm.bpe import decode_tokens, encode_texts
+from stratafit.llm.bpe import round_trip
 from stratafit.llm.decontamination import drop_leaks
 from stratafit.llm.near_duplicates import drop_near_duplicates
 from stratafit.llm.plans import default_tokenizer, trained_lexicon
@@ -43,8 +43,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` tells that decoding the ids gave back the bytes of the text.
     """
-    tokenizer = default_tokenizer()
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).select(
+    return round_trip(docs, default_tokenizer()).select(
         "doc_id",
         "lang",
         "source",

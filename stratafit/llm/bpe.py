@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratafit.llm.words import column_function
 from stratafit.session import broadcast_object
@@ -111,10 +112,21 @@ def decode_tokens(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map."""
+def round_trip(docs: DataFrame, tokenizer: ByteTokenizer, packed: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task instead of two.
 
-    def pack(lists: pa.Array) -> list[bytes]:
-        return [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists.fill_null([])]
+    With ``packed``, ``token_ids`` is binary: little-endian unsigned 32-bit integers, the layout
+    that training loaders map into memory.
+    """
+    shared = broadcast_object(docs.sparkSession, tokenizer)
+
+    def both_ways(text: str | None) -> tuple:
+        ids = shared.value.encode(text or "")
+        return ids.astype("<u4").tobytes() if packed else ids, shared.value.decode(ids.tolist())
 
-    return column_function(pack, "binary")(token_ids)
+    convert = column_function(
+        lambda texts: [*map(both_ways, texts.to_pylist())],
+        f"ids {'binary' if packed else 'array<int>'}, bytes binary",
+    )
+    parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.bytes")}
+    return docs.withColumn("token_ids", convert("text")).withColumns(parts)

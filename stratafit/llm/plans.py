@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafit.llm.bpe import ByteTokenizer, decode_tokens, encode_texts, packed_ids
+from stratafit.llm.bpe import ByteTokenizer, round_trip
 from stratafit.llm.decontamination import find_leaks
 from stratafit.llm.extraction import extract_main_text
 from stratafit.llm.lexicon import Lexicon
@@ -61,12 +61,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and checksums of its ids and of their decoded bytes."""
-    tokenizer = default_tokenizer()
-    encoded = encode_texts(_documents(spark, data_dir), tokenizer)
-    return decode_tokens(encoded, tokenizer).select(
+    return round_trip(_documents(spark, data_dir), default_tokenizer(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -33,6 +33,8 @@ def column_function(
             for values in _slices(batch):
                 result = function(values)
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        # Spark keeps the worker for later tasks, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
 
     # The results are repeatable. The flag keeps Spark from copying the call into later filters.
     return F.arrow_udf(in_slices, spark_type).asNondeterministic()

@@ -21,7 +21,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +33,7 @@ from stratafit.llm.words import SLICE_BYTES, column_function
 from stratafit.operators.joins import lookup
 from stratafit.operators.ordering import with_running_total
 from stratafit.session import broadcast_object
-from stratafit.sources.filesystem import SharedPath
+from stratafit.sources.filesystem import SharedPath, task_path
 from stratafit.sources.scratch import Scratch
 
 MANIFEST = "manifest"
@@ -182,7 +181,7 @@ def _map_rows(table: DataFrame, function: Callable, columns: str) -> DataFrame:
 def _write_shards(
     rows: Iterator[dict], folder: str, staging: str, layout: WarcLayout
 ) -> Iterator[dict]:
-    (files, final_folder), (_, staging_folder) = _resolve(folder), _resolve(staging)
+    (files, final_folder), (_, staging_folder) = task_path(folder), task_path(staging)
     for shard, shard_rows in groupby(rows, key=itemgetter("shard")):
         rolled = _with_file_names(_members(shard_rows, layout.date), shard, layout)
         for name, members in groupby(rolled, key=itemgetter(0)):
@@ -228,7 +227,7 @@ def _with_file_names(
 
 
 def _read_files(entries: Iterator[dict], folder: str) -> Iterator[dict]:
-    files, path = _resolve(folder)
+    files, path = task_path(folder)
     for entry in entries:
         name, n_pages = entry["file_name"], 0
         with files.open_input_stream(f"{path}/{name}", None, SLICE_BYTES) as packed:
@@ -238,11 +237,3 @@ def _read_files(entries: Iterator[dict], folder: str) -> Iterator[dict]:
                     yield records.describe_page(fields, block) | {"file_name": name}
         if n_pages != entry["n_pages"]:
             raise InvalidInputError(f"{name} has {n_pages} pages, not {entry['n_pages']}")
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)

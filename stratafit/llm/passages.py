@@ -249,16 +249,21 @@ def _compare(own: bytes, other: bytes | None, search: PassageSearch) -> tuple[li
     if own == other:
         return [(0, len(shingles))], []
     is_similar, similar = np.zeros(len(shingles) - span + 1, bool), []
+    theirs, distinct = np.frombuffer(other or b"", np.uint64), set(shingles.tolist())
+    # Most candidates share one short line, which is too little for any of their passages.
+    smallest_set = max(span - (len(shingles) - len(distinct)), 1)
+    has_hope = len(distinct.intersection(theirs.tolist())) / smallest_set >= search.min_similarity
     # The source may end before the last passage does.
-    if len(theirs := np.frombuffer(other or b"", np.uint64)) >= span:
+    if has_hope and len(theirs) >= span:
         similarities = windows.window_similarities(shingles[: len(theirs)], theirs, span)
         is_similar[: len(similarities)] = similarities >= search.min_similarity
         for first, end in np.flatnonzero(np.diff(is_similar, prepend=0, append=0)).reshape(-1, 2):
             covered = slice(first, end + span - 1)
             shared = first + np.flatnonzero(np.isin(shingles[covered], theirs[covered]))
             similar.append((shared[0], shared[-1] + 1))
+    size = _HASH_BYTES
     unexplained = [
-        (first, xxhash.xxh3_64_intdigest(shingles[first : first + span]) >> 1)
+        (first, xxhash.xxh3_64_intdigest(own[first * size : (first + span) * size]) >> 1)
         for first in np.flatnonzero(~is_similar).tolist()
     ]
     return similar, unexplained

@@ -43,6 +43,7 @@ CLOSED_BY = {
 }
 # Deeper elements share their ancestor's node, and further siblings one node per tag.
 MAX_DEPTH, MAX_SIBLINGS = 60, 100
+_TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -90,7 +91,7 @@ def parse_page(html: str | None) -> Element:
 class _OpenElement:
     tag: str
     element: Element | None
-    seen: Counter = field(default_factory=Counter)
+    seen: dict[str, int] = field(default_factory=dict)
 
 
 class _TreeBuilder(HTMLParser):
@@ -161,7 +162,7 @@ class _TreeBuilder(HTMLParser):
         if len(self._stack) > MAX_DEPTH and (parent.chrome or not chrome):
             return parent
         is_crowded = len(parent.children) >= MAX_SIBLINGS
-        seen[label] += label in ("div", "ol", "td", "ul")
+        seen[label] = seen.get(label, 0) + (label in ("div", "ol", "td", "ul"))
         key = (parent, chrome, *((tag, 0) if is_crowded else (label, seen[label])))
         if key in self._folded:
             self._folded[key].n_instances += 1
@@ -192,7 +193,9 @@ class _TreeBuilder(HTMLParser):
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, frozenset[str], bool]:
     """An element's label, the marks that make it chrome, and whether it is hidden."""
-    # Ids of running text and long ids are mostly made from the text, and say nothing of its role.
+    if _TELLING_ATTRIBUTES.isdisjoint(attributes) and tag not in CHROME_TAGS:
+        return tag, frozenset(), False
+    # Ids of headings and long ids are mostly made from the text, and say nothing of its role.
     names = [attributes.get("class"), attributes.get("role")]
     if tag not in HEADINGS and (attributes.get("id") or "").count("-") < 2:
         names.append(attributes.get("id"))

@@ -76,19 +76,14 @@ def read_ratings(
     return accepted_ratings(lines)
 
 
-def read_triples(
-    spark: SparkSession, paths: Paths, *, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """``read_ratings`` for files, or folders of files, of triples."""
-    return read_ratings(spark, paths, TRIPLES, quarantine=quarantine, strict=strict).drop("layout")
+def read_triples(spark: SparkSession, paths: Paths, **options: object) -> DataFrame:
+    """``read_ratings``, with its options, for files or folders of files of triples."""
+    return read_ratings(spark, paths, TRIPLES, **options).drop("layout")
 
 
-def read_item_files(
-    spark: SparkSession, paths: Paths, *, quarantine: str | None = None, strict: bool = False
-) -> DataFrame:
-    """``read_ratings`` for folders with one file per item."""
-    ratings = read_ratings(spark, paths, ITEM_FILES, quarantine=quarantine, strict=strict)
-    return ratings.drop("layout")
+def read_item_files(spark: SparkSession, paths: Paths, **options: object) -> DataFrame:
+    """``read_ratings``, with its options, for folders with one file per item."""
+    return read_ratings(spark, paths, ITEM_FILES, **options).drop("layout")
 
 
 def scan_triples(spark: SparkSession, paths: list[str], store: Store = materialize) -> DataFrame:

@@ -244,11 +244,14 @@ def _blocks(rows: pa.StructArray, search: PassageSearch) -> list[list[tuple[int,
 
 
 def _compare(own: bytes, other: bytes | None, search: PassageSearch) -> tuple[list, list]:
-    """Similar ranges are trimmed to shared shingles, so the words around a quotation stay."""
+    """Similar ranges are trimmed to shared shingles, so the words around a quotation stay.
+
+    A passage that sticks out of them is unexplained, as another text may have all of it.
+    """
     shingles, span = np.frombuffer(own, np.uint64), search.span
     if own == other:
         return [(0, len(shingles))], []
-    is_similar, similar = np.zeros(len(shingles) - span + 1, bool), []
+    is_explained, similar = np.zeros(len(shingles) - span + 1, bool), []
     theirs, distinct = np.frombuffer(other or b"", np.uint64), set(shingles.tolist())
     # Most candidates share one short line, which is too little for any of their passages.
     smallest_set = max(span - (len(shingles) - len(distinct)), 1)
@@ -256,15 +259,16 @@ def _compare(own: bytes, other: bytes | None, search: PassageSearch) -> tuple[li
     # The source may end before the last passage does.
     if has_hope and len(theirs) >= span:
         similarities = windows.window_similarities(shingles[: len(theirs)], theirs, span)
-        is_similar[: len(similarities)] = similarities >= search.min_similarity
+        is_similar = similarities >= search.min_similarity
         for first, end in np.flatnonzero(np.diff(is_similar, prepend=0, append=0)).reshape(-1, 2):
             covered = slice(first, end + span - 1)
             shared = first + np.flatnonzero(np.isin(shingles[covered], theirs[covered]))
             similar.append((shared[0], shared[-1] + 1))
+            is_explained[shared[0] : max(shared[-1] + 2 - span, 0)] = True
     size = _HASH_BYTES
     unexplained = [
         (first, xxhash.xxh3_64_intdigest(own[first * size : (first + span) * size]) >> 1)
-        for first in np.flatnonzero(~is_similar).tolist()
+        for first in np.flatnonzero(~is_explained).tolist()
     ]
     return similar, unexplained
 

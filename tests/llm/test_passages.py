@@ -79,6 +79,13 @@ def test_passages_are_found_to_the_word_despite_edits(spark):
     assert all({0} <= set(row.source_ids) <= set(range(row.doc_id)) for row in found.collect())
 
 
+def test_a_copy_of_a_quotation_is_cut_with_the_words_around_it(spark):
+    passage = prose(60, "passage")
+    texts = [f"{prose(9, 'a')} {passage} {prose(9, 'z')}", *[f"they said {passage} today"] * 2]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert rows_of(found.drop("source_ids")) == [(1, 2, 62), (2, 0, 63)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_verbatim_repeat_is_missed_among_patchworks_and_a_hot_passage(spark):
     draw = random.Random(0)

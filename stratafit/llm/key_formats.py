@@ -4,6 +4,8 @@ Public keys and certificates are well formed too, but they are no secrets and ar
 """
 
 import json
+import re
+from collections.abc import Iterator
 
 # ASN.1 tags, and the bit that marks a value made of further values.
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -12,6 +14,16 @@ ENCRYPTION_IDS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d
 CONTENT_ID = bytes.fromhex("2a864886f70d0107")
 MAX_DER_DEPTH = 16
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The tags of OpenPGP packets that make up a secret key, and the types of signature that certify it.
+SIGNATURE_PACKET, KEY_PACKETS = 2, (2, 5, 7, 12, 13, 14, 17)
+CERTIFICATIONS = (0x10, 0x11, 0x12, 0x13, 0x1F)
+# How keys begin: with a sequence whose first value is a version or an algorithm, with the magic of
+# OpenSSH, or with the header and version of an OpenPGP secret key packet.
+KEY_OPENING = re.compile(
+    rb"(?s)(?P<der>\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...)(?:\x02\x01|\x30\x81?.\x06))"
+    rb"|(?P<openssh>openssh-key-v1\x00)"
+    rb"|(?P<openpgp>[\x94\x95\xc5]..?[\x04-\x06])"
+)
 # The signature lengths in bytes that each JSON Web Signature algorithm can give.
 SIGNATURE_LENGTHS = {
     **{f"HS{bits}": (bits // 8,) for bits in (256, 384, 512)},
@@ -22,15 +34,18 @@ SIGNATURE_LENGTHS = {
 DerValue = tuple[int, "bytes | list[DerValue]"]
 
 
-def key_format(data: bytes) -> str | None:
-    """The name of the private key encoding that fills exactly these bytes, if any."""
-    try:
-        if data.startswith(OPENSSH_MAGIC):
-            return _openssh_format(data[len(OPENSSH_MAGIC) :])
-        ((tag, fields),) = parse_der(data)
-        return _der_format(fields) if tag == SEQUENCE else None
-    except ValueError:
-        return None
+def find_keys(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """``(format, start, end)`` of each private key. A key's own lengths tell where it ends."""
+    readers = {"der": _der_key, "openssh": _openssh_key, "openpgp": _openpgp_key}
+    position = 0
+    while opening := KEY_OPENING.search(data, position):
+        try:
+            kind, end = readers[opening.lastgroup](data, opening.start())
+        except ValueError:
+            kind = None
+        if kind:
+            yield kind, opening.start(), end
+        position = end if kind else opening.start() + 1
 
 
 def is_signed_token(header: bytes, signature: bytes) -> bool:
@@ -43,23 +58,31 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
     return isinstance(algorithm, str) and len(signature) in SIGNATURE_LENGTHS.get(algorithm, ())
 
 
-def parse_der(data: bytes, depth: int = 0) -> list[DerValue]:
-    """DER values as ``(tag, content)``. Raises ``ValueError`` unless all nested lengths add up."""
-    values, position = [], 0
-    while position < len(data):
-        tag, length = data[position : position + 2]
-        position += 2
-        if length & 0x80:
-            width = length & 0x7F
-            if not 1 <= width <= 4:
-                raise ValueError("not a definite length")
-            length = int.from_bytes(data[position : position + width])
-            position += width
-        content, position = data[position : position + length], position + length
-        if position > len(data) or depth > MAX_DER_DEPTH:
-            raise ValueError("a value overruns its parent")
-        values.append((tag, parse_der(content, depth + 1) if tag & CONSTRUCTED else content))
-    return values
+def parse_der(data: bytes, start: int, limit: int, depth: int = 0) -> tuple[DerValue, int]:
+    """A value as ``(tag, content)``, and its end. Raises ``ValueError`` unless lengths add up."""
+    tag, length = data[start : start + 2]
+    position = start + 2
+    if length & 0x80:
+        width = length & 0x7F
+        if not 1 <= width <= 4:
+            raise ValueError("not a definite length")
+        length = int.from_bytes(data[position : position + width])
+        position += width
+    end = position + length
+    if end > limit or depth > MAX_DER_DEPTH:
+        raise ValueError("a value overruns its parent")
+    if not tag & CONSTRUCTED:
+        return (tag, data[position:end]), end
+    values = []
+    while position < end:
+        value, position = parse_der(data, position, end, depth + 1)
+        values.append(value)
+    return (tag, values), end
+
+
+def _der_key(data: bytes, start: int) -> tuple[str | None, int]:
+    (_, fields), end = parse_der(data, start, len(data))
+    return _der_format(fields), end
 
 
 def _der_format(fields: list[DerValue]) -> str | None:
@@ -86,7 +109,7 @@ def _leading_id(sequence: DerValue) -> bytes:
     return values[0][1] if values and values[0][0] == OBJECT_ID else b""
 
 
-def _openssh_format(data: bytes) -> str | None:
+def _openssh_key(data: bytes, start: int) -> tuple[str | None, int]:
     """Three strings, a number of public keys, those keys, and the private section."""
 
     def after_strings(position: int, n_strings: int) -> int:
@@ -96,7 +119,33 @@ def _openssh_format(data: bytes) -> str | None:
                 raise ValueError("a string overruns the key")
         return position
 
-    count_at = after_strings(0, 3)
+    count_at = after_strings(start + len(OPENSSH_MAGIC), 3)
     n_keys = int.from_bytes(data[count_at : count_at + 4])
-    end = after_strings(count_at + 4, n_keys + 1)
-    return "openssh_key" if n_keys and end == len(data) else None
+    return "openssh_key" if n_keys else None, after_strings(count_at + 4, n_keys + 1)
+
+
+def _openpgp_key(data: bytes, start: int) -> tuple[str | None, int]:
+    """A secret key packet and those after it, of which one certifies it by its own algorithm."""
+    (_, key, _), *rest = packets = list(_key_packets(data, start))
+    headers = tuple(key[:1] + bytes([purpose]) + key[5:6] for purpose in CERTIFICATIONS)
+    is_certified = any(tag == SIGNATURE_PACKET and body[:3] in headers for tag, body, _ in rest)
+    return "openpgp_key" if is_certified else None, packets[-1][2]
+
+
+def _key_packets(data: bytes, position: int) -> Iterator[tuple[int, bytes, int]]:
+    """``(tag, body, end)`` for as long as whole packets of a key follow (RFC 9580, section 4.2)."""
+    while len(header := data[position : position + 6]) == 6 and header[0] & 0x80:
+        tag = header[0] & 0x3F
+        if not header[0] & 0x40:
+            tag, width = tag >> 2, 1 << (tag & 3)
+            length = int.from_bytes(header[1 : 1 + width])
+        elif header[1] < 192:
+            width, length = 1, header[1]
+        elif header[1] < 224:
+            width, length = 2, (header[1] - 192) * 256 + header[2] + 192
+        else:
+            width, length = 5, int.from_bytes(header[2:])
+        position += 1 + width + length
+        if tag not in KEY_PACKETS or position > len(data):
+            return
+        yield tag, data[position - length : position], position

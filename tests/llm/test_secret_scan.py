@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratafit.llm import plans, secret_scan
-from stratafit.llm.key_formats import OPENSSH_MAGIC, key_format
+from stratafit.llm.key_formats import OPENSSH_MAGIC, find_keys
 from stratafit.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing_columns
@@ -53,6 +53,18 @@ def strings(*parts: bytes) -> bytes:
     return b"".join(len(part).to_bytes(4) + part for part in parts)
 
 
+def packet(tag: int, body: bytes) -> bytes:
+    """An OpenPGP packet, with the old kind of header if it is long."""
+    if len(body) < 192:
+        return bytes([0xC0 | tag, len(body)]) + body
+    return bytes([0x81 | tag << 2]) + len(body).to_bytes(2) + body
+
+
+def openpgp_key(key_tag: int, signed_by: bytes = b"\1") -> bytes:
+    key, signature = b"\4" + noise(4) + b"\1" + noise(300), b"\4\x13" + signed_by + noise(90)
+    return packet(key_tag, key) + packet(13, b"Nobody") + packet(2, signature)
+
+
 def token(header: object, n_signature_bytes: int) -> str:
     parts = json.dumps(header).encode(), b'{"sub": "nobody"}', noise(n_signature_bytes)
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -71,6 +83,20 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, b"*\x86H\x86\xf7\r\1\5\r")), der(4, noise(90))),
     "openssh_key": OPENSSH_HEADER + strings(noise(51), noise(136)),
+    "openpgp_key": openpgp_key(5),
+}
+LINE_BREAKS = {
+    "none": "",
+    "blank": " ",
+    "trailing blank": " \n",
+    "quoted mail": "\n> > ",
+    "comment": "\n  // ",
+    "added lines": "\n+",
+    "removed lines": "\r\n-",
+    "string literals": '\\n" +\n    "',
+    "escaped twice": "\\\\n",
+    "markup": "<br />\n",
+    "character reference": "&#10;",
 }
 
 
@@ -84,6 +110,40 @@ def test_keys_are_confirmed_in_every_encoding(kind):
             assert found == [(kind, len(before), len(before) + len(form))]
 
 
+def confirmed_parts(text: str) -> list[tuple[str, str]]:
+    (spans,) = secret_scan._find_in_all(pa.array([text]))
+    return [(kind, text[start:end]) for kind, start, end in spans if kind != "hex"]
+
+
+@pytest.mark.parametrize("line_break", LINE_BREAKS.values(), ids=LINE_BREAKS)
+def test_armored_keys_are_confirmed_whatever_stands_between_their_lines(line_break):
+    for kind, key in KEYS.items():
+        body = wrapped(key, line_break)
+        armored = line_break.join(["-----BEGIN MADE-UP KEY-----", body, "-----END MADE-UP KEY-----"])
+        assert confirmed_parts(f"é😀 {armored} and again {armored}") == [(kind, body)] * 2
+
+
+@pytest.mark.parametrize("kind", KEYS)
+def test_keys_are_confirmed_as_byte_lists_and_next_to_other_digits(kind):
+    key = KEYS[kind]
+    forms = {
+        "key:\n  ": key.hex(":"),
+        "{0x": key.hex(" ").replace(" ", ", 0x"),
+        'b"\\x': key.hex(" ").replace(" ", "\\x"),
+        "a_long_name_on_the_line_above\n": wrapped(key),
+        '{"key": "': wrapped(key, "\\n").replace("/", "\\/"),
+        "https://host.example/import/": base64.urlsafe_b64encode(key).decode(),
+    }
+    for before, form in forms.items():
+        assert confirmed_parts(f"{before}{form} and so on") == [(kind, form)]
+
+
+def test_the_start_of_a_key_is_not_filled_up_with_prose():
+    for start in (wrapped(KEYS["pkcs8_key"])[:24], KEYS["pkcs8_key"].hex(":")[:50]):
+        for n_letters in range(8):
+            assert confirmed_parts(f"{start}... {'a' * n_letters} {'and a faded page ' * 30}") == []
+
+
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_whose_lengths_do_not_add_up_is_not_reported(kind):
     for broken in (KEYS[kind][:-1], KEYS[kind] + b"\1"):
@@ -94,6 +154,8 @@ def test_public_keys_noise_and_false_tokens_are_not_reported():
     public_key = der(0x30, ALGORITHM, der(3, noise(33)))
     overrun_inside = der(0x30, der(2, b"\0"), b"\x30\x03\x06\x7f\x2b", der(4, noise(34)))
     texts = [wrapped(data) for data in (public_key, overrun_inside, noise(900), b"plain text " * 9)]
+    texts += [wrapped(openpgp_key(6)), wrapped(openpgp_key(5, signed_by=b"\x11"))]
+    texts += [wrapped(noise(1_000_000))]
     texts += [token({"alg": "HS256"}, 33), token({"typ": "JWT"}, 32), token({"alg": ["HS256"]}, 32)]
     assert find_secrets(" ".join(texts)) == []
 
@@ -103,11 +165,13 @@ def test_signed_tokens_and_nested_encodings_are_confirmed():
     twice = wrapped(f"-----\n{wrapped(KEYS['rsa_key'])}\n-----".encode())
     assert find_secrets(f"Bearer {signed}") == [("signed_token", 7, 7 + len(signed))]
     assert find_secrets(twice) == [("encoded", 0, len(twice))]
+    settings = wrapped("# für später\npassword = letmein".encode())
+    assert find_secrets(settings) == [("encoded", 0, len(settings))]
 
 
-@given(st.binary(), st.sampled_from([b"", b"\x30", b"\x30\x06\x02", OPENSSH_MAGIC]))
+@given(st.binary(), st.sampled_from([b"", b"\x30", b"\x30\6\2\1", b"\x94\1\4", OPENSSH_MAGIC]))
 def test_no_bytes_break_the_key_parser(data, start):
-    assert key_format(start + data) in (None, *KEYS)
+    assert all(kind in KEYS for kind, _, _ in find_keys(start + data))
 
 
 @settings(max_examples=500, deadline=None)

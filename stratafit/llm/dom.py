@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks of running text, and blocks that lay a page out. All other elements are inline.
@@ -33,6 +34,10 @@ CHROME_WORDS = frozenset(
     " replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
+# Class names that tell an article's topic or what stands around it, not what the element is.
+DESCRIBING_NAME = re.compile(
+    r"(?:category|format|has|no|tag|topic|with|without)[-_A-Z]|comments-(?:closed|open)$"
+)
 # The open elements that a start tag closes, since their end tags may be omitted.
 CLOSED_BY = {
     **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
@@ -106,6 +111,7 @@ class _TreeBuilder(HTMLParser):
         self._text: list[str] = []
         self._n_blocks = 0
         self._link_depth = 0
+        self._in_code = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -120,7 +126,10 @@ class _TreeBuilder(HTMLParser):
         while is_block and self._stack[-1].tag in ("p", *CLOSED_BY.get(tag, ())):
             self._pop()
         label, chrome, is_hidden = _describe(tag, dict(attrs))
-        if not self._stack[-1].element or tag in SILENT or is_hidden or (chrome and not is_block):
+        # In a listing, a class like "comment" is syntax highlighting.
+        self._in_code |= tag == "code"
+        is_inline_chrome = chrome and not (is_block or self._in_code or self._open_tags["pre"])
+        if not self._stack[-1].element or tag in SILENT or is_hidden or is_inline_chrome:
             self._push(tag, None)
         elif is_block:
             self._end_block()
@@ -129,6 +138,7 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = len(self._stack)
 
     def handle_endtag(self, tag: str) -> None:
+        self._in_code &= tag != "code" and not self._open_tags[tag]
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
@@ -196,7 +206,8 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, frozens
     if _TELLING_ATTRIBUTES.isdisjoint(attributes) and tag not in CHROME_TAGS:
         return tag, frozenset(), False
     # Ids of headings and long ids are mostly made from the text, and say nothing of its role.
-    names = [attributes.get("class"), attributes.get("role")]
+    classes = (attributes.get("class") or "").split()
+    names = [*filterfalse(DESCRIBING_NAME.match, classes), attributes.get("role")]
     if tag not in HEADINGS and (attributes.get("id") or "").count("-") < 2:
         names.append(attributes.get("id"))
     words = re.findall("[A-Z]?[a-z]+", " ".join(filter(None, names)))
@@ -220,7 +231,7 @@ def _drop_chrome(element: Element, page_chars: int, in_article: bool) -> None:
 
 
 def _wraps_article(element: Element, page_chars: int) -> bool:
-    """A form around the whole page, a class like ``has-sidebar``, or a menu left unclosed."""
+    """A form around the whole page, a class like ``sidebar-left``, or a menu left unclosed."""
     if element.find("main") or any(article.find("h1") for article in element.find("article")):
         return True
     could_wrap = element.tag in (*LAYOUT, "form") and "header" not in element.chrome

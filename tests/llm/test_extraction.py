@@ -71,6 +71,23 @@ def test_marked_surroundings_go_even_from_a_single_page():
     assert extracted([page]) == [blocks]
 
 
+@pytest.mark.parametrize("names", ["category-social tag-cookies", "has-comments", "withSidebar"])
+def test_an_article_stays_when_its_classes_name_its_topic_or_surroundings(names):
+    page = f'<div class="post {names}"><p>{"<p>".join(article(1))}</div><div class="ad">Buy</div>'
+    assert extracted([page]) == [article(1)]
+
+
+def test_articles_on_different_topics_share_their_template():
+    pages = [unmarked_page(n).replace('"a"', f'"a tag-{"k" * (n + 1)}"') for n in range(8)]
+    assert extracted(pages) == [article(n) for n in range(8)]
+
+
+def test_highlighted_comments_in_code_are_not_reader_comments():
+    remark, button = '<span class="token comment"># why</span>', '<a class="share">Share</a>'
+    page = f"<article><pre>x = 1 {remark}</pre><p>Or <code>y {remark}</code>{button}</article>"
+    assert extracted([page]) == [["x = 1 # why", "Or y # why"]]
+
+
 def test_near_copies_of_one_article_are_not_taken_for_a_template():
     bodies = [[*article(2), prose(5, n)] for n in range(6)]
     assert extracted([f"<article><p>{'<p>'.join(body)}</article>" for body in bodies]) == bodies

@@ -7,7 +7,8 @@ and Samet, "Metric space similarity joins", TODS 2008).
 
 A tight cluster has no boundary worth cutting. It falls into rings around its center instead, one
 radius wide, and by the same inequality only neighboring rings need to meet. They meet in blocks of
-bounded size, so no group ever lies in one task, and no task returns pairs.
+bounded size, so no group ever lies in one task, and no task returns pairs. The cluster's kernel,
+the sets within half a radius of its consensus, all link with each other and are only counted.
 
 A copied set carries a mark. Two sets with a mark in common are joined elsewhere, and so every link
 is found exactly once.
@@ -33,6 +34,9 @@ MEMBER = ("region", "set_id", "n_copies", "elements", "marks")
 WORTHWHILE = 0.8
 # Distances are rounded numbers, so windows are this much wider. Links are decided in integers.
 SLACK = 1e-9
+# The two innermost rings. Together they hold the sets that link with the center for certain.
+KERNEL, CORE = -1, 0
+_PIVOT = ("set_id", "elements", "marks")
 _TILE = ("region", "low_block", "high_block")
 
 
@@ -42,9 +46,9 @@ class MetricJoin:
 
     Attributes:
         threshold: The least Jaccard similarity of a link.
-        count_links: Whether to count every link. That takes a comparison for each, and so time
-            quadratic in the size of a tight cluster. Otherwise the sets that link with a cluster's
-            center are not compared with each other, as they are connected anyway.
+        count_links: Whether to count every link. Outside the kernels that takes a comparison for
+            each. Otherwise the sets that link with a cluster's center are not compared with each
+            other, as they are connected anyway.
         leaf_size: A region with at most this many sets is not split further.
         block_sets, block_elements: About the most sets, and elements, in a block.
     """
@@ -88,9 +92,9 @@ def join_regions(members: DataFrame, join: MetricJoin, scratch: Scratch) -> Data
         measured = scratch.save(_with_distances(members, large, join, scratch))
         cells = _voronoi_cells(measured, join)
         split = {"region": scratch.save(_worth_splitting(cells, large))}
-        clusters = _with_rings(lookup(measured, split, "anti"), join)
-        tiles.append(_ring_tiles(clusters, join, scratch))
-        cores.append(clusters.where("ring = 0").selectExpr("set_id", "center", "0L"))
+        clusters = _with_rings(lookup(measured, split, "anti"), join, scratch)
+        tiles.append(_ring_tiles(clusters, join))
+        cores.append(_certain_links(clusters))
         if split["region"].isEmpty():
             break
         members = lookup(cells, split, "semi").withColumn("region", F.col("cell"))
@@ -128,13 +132,16 @@ def _with_distances(
 
     The pivots are drawn at random and ordered from the most central. One that lies too close to an
     earlier one is left out, because the window between them would hold both of their cells.
+
+    The consensus holds the elements that most drawn sets have. A set ``is_typical`` if it lies
+    within half a radius of that, and its first mark, if any, is the center's.
     """
 
     def with_remoteness(pivot: Column) -> Column:
         total = F.aggregate(
             "drawn", F.lit(0.0), lambda total, to: total + _distance(pivot.elements, to.elements)
         )
-        return F.struct(total, pivot.set_id.alias("set_id"), pivot.elements.alias("elements"))
+        return F.struct(total, *(pivot[name].alias(name) for name in _PIVOT))
 
     def stands_apart(pivot: Column, n_earlier: Column) -> Column:
         return F.forall(
@@ -142,19 +149,27 @@ def _with_distances(
             lambda other: _distance(pivot.elements, other.elements) > 3 * join.radius,
         )
 
-    draw = F.min_by(F.struct("set_id", "elements"), F.xxhash64("set_id", "region"))
+    draw = F.min_by(F.struct(*_PIVOT), F.xxhash64("set_id", "region"))
+    in_most = F.expr("filter(pooled, (x, index) -> get(pooled, int(index + n_drawn div 2)) = x)")
     pivots = scratch.save(
         lookup(members, {"region": large.select("region")}, "semi")
         .groupBy("region", F.pmod(F.xxhash64("region", "set_id"), join.n_pivots))
         .agg(draw.alias("pivot"))
         .groupBy("region")
-        .agg(F.collect_list("pivot").alias("drawn"))
-        .select("region", F.sort_array(F.transform("drawn", with_remoteness)).alias("ranked"))
-        .select("region", F.filter("ranked", stands_apart).alias("pivots"))
+        .agg(F.collect_list("pivot").alias("drawn"), F.count("*").alias("n_drawn"))
+        .withColumn("ranked", F.sort_array(F.transform("drawn", with_remoteness)))
+        .withColumn("pooled", F.sort_array(F.flatten("drawn.elements")))
+        .select("region", F.filter("ranked", stands_apart), F.array_distinct(in_most))
+        .toDF("region", "pivots", "consensus")
     )
     distances = F.transform("pivots", lambda pivot: _distance(F.col("elements"), pivot.elements))
+    is_near = _distance(F.col("elements"), F.col("consensus")) < join.radius / 2 - SLACK
+    is_typical = F.expr("get(marks, 0) <=> get(pivots[0].marks, 0)") & is_near
     return lookup(members, {"region": pivots}).select(
-        *MEMBER, distances.alias("distances"), F.col("pivots")[0].set_id.alias("center")
+        *MEMBER,
+        distances.alias("distances"),
+        F.col("pivots")[0].set_id.alias("center"),
+        (F.lit(join.count_links) & is_typical).alias("is_typical"),
     )
 
 
@@ -179,26 +194,38 @@ def _worth_splitting(cells: DataFrame, large: DataFrame) -> DataFrame:
     return pairs.join(large, "region").where(shrinks).select("region")
 
 
-def _with_rings(measured: DataFrame, join: MetricJoin) -> DataFrame:
-    """The sets of ``ring`` 0 link with the center for certain."""
+def _with_rings(measured: DataFrame, join: MetricJoin, scratch: Scratch) -> DataFrame:
+    """Add each set's ``ring``, and its region's ``n_blocks`` by ring and ``kernel_copies``."""
     distance = F.col("distances")[0]
+    inner_ring = F.when(F.col("is_typical"), KERNEL).otherwise(CORE)
     outer_ring = F.greatest(F.floor(distance / (join.radius + SLACK)), F.lit(1))
-    is_core = distance < join.radius - SLACK
-    return measured.withColumn("ring", F.when(is_core, 0).otherwise(outer_ring))
-
-
-def _ring_tiles(clusters: DataFrame, join: MetricJoin, scratch: Scratch) -> DataFrame:
+    ring = F.when(distance < join.radius - SLACK, inner_ring).otherwise(outer_ring)
+    clusters = measured.withColumn("ring", ring)
     n_blocks = F.least(F.ceil(F.sum(_load(join))), F.count("*"))
     counts = scratch.save(
         clusters.groupBy("region", "ring")
-        .agg(n_blocks.alias("n"))
+        .agg(n_blocks.alias("n"), F.sum("n_copies").alias("n_copies"))
         .groupBy("region")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ring", "n"))).alias("n_blocks"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("ring", "n"))).alias("n_blocks"),
+            F.sum(F.when(F.col("ring") == KERNEL, F.col("n_copies"))).alias("kernel_copies"),
+        )
     )
+    return lookup(clusters, {"region": counts})
+
+
+def _certain_links(clusters: DataFrame) -> DataFrame:
+    """The sets of a marked kernel have a mark in common, so their links are counted elsewhere."""
+    in_kernel = f"if(ring = {KERNEL} AND size(marks) = 0, kernel_copies - n_copies, 0L)"
+    return clusters.where(F.col("ring") <= CORE).selectExpr("set_id", "center", in_kernel)
+
+
+def _ring_tiles(clusters: DataFrame, join: MetricJoin) -> DataFrame:
+    settled = KERNEL if join.count_links else CORE
     meetings = (
-        lookup(clusters, {"region": counts})
-        .selectExpr("*", "explode(sequence(ring - 1, ring + 1)) AS other_ring")
-        .where(F.lit(join.count_links) | F.expr("ring + other_ring > 0"))
+        clusters.selectExpr("*", "explode(sequence(ring - 2, ring + 2)) AS other_ring")
+        .where(f"abs(greatest(ring, {CORE}) - greatest(other_ring, {CORE})) <= 1")
+        .where(F.greatest("ring", "other_ring") > settled)
         .selectExpr("*", "explode(sequence(0, try_element_at(n_blocks, other_ring) - 1)) AS other")
     )
     own = F.expr("shiftleft(ring, 32) + pmod(xxhash64(set_id), n_blocks[ring])")

@@ -66,6 +66,35 @@ def test_skipping_the_core_of_a_cluster_keeps_every_group_whole(spark):
     assert rows_of(kept) == [docs[doc_id] for doc_id in sorted({x[2] for x in brute_force(docs)})]
 
 
+def test_the_links_among_filled_in_forms_are_counted_with_linear_work(spark, monkeypatch):
+    def counted(*arguments, ring_tiles=metric_join._ring_tiles):
+        tiles = ring_tiles(*arguments)
+        n_tile_rows.append(tiles.count())
+        return tiles
+
+    n_tile_rows, form = [], words(200, "form")
+    monkeypatch.setattr(metric_join, "_ring_tiles", counted)
+    texts = [edited(form, [n % 200], n % 500) for n in range(600)]
+    texts += [edited(form, range(10, 10 + 10 * n, 10), "far") for n in (2, 3, 4, 5)]
+    docs = list(enumerate(map(" ".join, texts)))
+    found = near_duplicate_groups(documents(spark, docs), MetricJoin(block_sets=8))
+    assert rows_of(found) == brute_force(docs)
+    assert 0 < sum(n_tile_rows) < 10 * len(docs)
+
+
+def test_a_kernel_that_lies_in_two_regions_is_counted_once(spark):
+    rows = [
+        (region, n, 2, [*range(100), 100 + n], marks)
+        for region, marks in [(0, []), (1, [0])]
+        for n in range(30)
+    ]
+    rows.append((1, 30, 1, [*range(100)], []))
+    with Scratch(spark) as scratch:
+        links = join_regions(small_table(spark, rows, MEMBERS), TINY, scratch)
+        n_links = rows_of(links.groupBy("set_id").sum("n_links"))
+    assert n_links == [*((n, 59) for n in range(30)), (30, 60)]
+
+
 def test_one_region_splits_recursively_into_bounded_tiles_and_finds_each_link_once(
     spark, monkeypatch
 ):

@@ -119,7 +119,7 @@ def confirmed_parts(text: str) -> list[tuple[str, str]]:
 def test_armored_keys_are_confirmed_whatever_stands_between_their_lines(line_break):
     for kind, key in KEYS.items():
         body = wrapped(key, line_break)
-        armored = line_break.join(["-----BEGIN MADE-UP KEY-----", body, "-----END MADE-UP KEY-----"])
+        armored = line_break.join(["-----BEGIN TEST KEY-----", body, "-----END TEST KEY-----"])
         assert confirmed_parts(f"é😀 {armored} and again {armored}") == [(kind, body)] * 2
 
 

@@ -49,6 +49,8 @@ CLOSED_BY = {
 # Deeper elements share their ancestor's node, and further siblings one node per tag.
 MAX_DEPTH, MAX_SIBLINGS = 60, 100
 _TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
+# A character reference with more digits than Python agrees to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +88,7 @@ class Element:
 def parse_page(html: str | None) -> Element:
     """The body of a page, with character references decoded and white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     builder.close()
     _drop_chrome(builder.root, builder.root.total_chars(), in_article=False)
     return builder.root

@@ -66,7 +66,7 @@ def _host() -> Column:
 
 
 def _page_trees(pages: pa.Array) -> list[str]:
-    return [Slot.of_page(parse_page(html)).to_json() for html in pages.to_pylist()]
+    return [Slot.of_page(parse_page(html)).bounded().to_json() for html in pages.to_pylist()]
 
 
 def _merged(trees: DataFrame, bucket: Column, min_pages: int) -> DataFrame:
@@ -88,7 +88,6 @@ def _merge_groups(batches: Iterator[pa.RecordBatch], min_pages: int) -> Iterator
 def _extract(pages: pa.StructArray) -> list[str]:
     load, texts = cache(Slot.from_json), []
     for row in pages.to_pylist():
-        page = parse_page(row["html"])
-        wrapper = load(row["wrapper"]) if row["wrapper"] else Slot.of_page(page)
-        texts.append("\n\n".join(apply_wrapper(page, wrapper)))
+        wrapper = row["wrapper"] and load(row["wrapper"])
+        texts.append("\n\n".join(apply_wrapper(parse_page(row["html"]), wrapper)))
     return texts

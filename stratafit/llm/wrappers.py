@@ -79,6 +79,10 @@ class Slot:
                 else:
                     own.children.insert(position, child)
                 position += 1
+        return self.bounded()
+
+    def bounded(self) -> "Slot":
+        """Forget the rarest nodes of a wrapper that has too many, which keeps matching quick."""
         if len(slots := list(self.walk())) > MAX_SLOTS:
             kept = set(sorted(slots, key=lambda slot: -slot.n_pages)[: MAX_SLOTS // 2])
             for slot in kept:
@@ -136,9 +140,10 @@ def match_trees(first: Element | Slot, second: Slot) -> list[tuple]:
     return matching
 
 
-def apply_wrapper(page: Element, wrapper: Slot) -> list[str]:
+def apply_wrapper(page: Element, wrapper: Slot | None) -> list[str]:
     """The content blocks of a page, in order: what varies in and around its main slot."""
-    slots = dict(zip(page.walk(), Slot.of_page(page).walk())) | dict(match_trees(page, wrapper))
+    slots = dict(zip(page.walk(), Slot.of_page(page).walk()))
+    slots.update(match_trees(page, wrapper) if wrapper else ())
     content = {element for root in _content_roots(page, slots) for element in _without_menus(root)}
     # Where even the bulk of the text recurs, the pages are copies of one article, not a template.
     bulk = max((slots[e] for e in page.walk() if e in content), key=lambda slot: slot.n_chars)

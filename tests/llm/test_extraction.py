@@ -3,6 +3,7 @@
 import html
 import re
 from functools import reduce
+from itertools import batched
 
 import pytest
 from hypothesis import given
@@ -108,6 +109,23 @@ def test_very_long_deep_and_wide_pages_come_out_whole(markup):
     assert extracted([page, "<article><p>other"])[0] == blocks
 
 
+def test_pages_with_huge_grids_of_boxes_come_out_whole(spark):
+    def cells(n: int) -> list[str]:
+        return [f"{n}/{k}" for k in range(8100)]
+
+    def grid(n: int) -> str:
+        rows = ("".join(f"<div>{cell}</div>" for cell in row) for row in batched(cells(n), 90))
+        return "<article>" + "".join(f"<div>{row}</div>" for row in rows)
+
+    pages = [(n, url, grid(n)) for n, url in enumerate(["//a.example", "//a.example", None])]
+    texts = extract_main_text(small_table(spark, pages, PAGES)).select("page_id", "text")
+    assert rows_of(texts) == [(n, "\n\n".join(cells(n))) for n in range(3)]
+
+
+def test_an_endless_character_reference_is_an_unknown_character():
+    assert extracted([f"<p>a&#{'1' * 5000};b"]) == [["a\N{REPLACEMENT CHARACTER}b"]]
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken_to_parse(pieces):
     (blocks,) = extracted(["<article><p>Kept</p>" + "".join(pieces)])

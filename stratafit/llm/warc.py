@@ -75,6 +75,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
     Of equal payloads, the one with the smallest ``page_id`` is a response and the others revisit
     it. Null ids come last, ties go by URL, and a repeated row revisits its first occurrence. Null
     HTML is an empty payload, an empty table gives an empty manifest, and other columns are ignored.
+    Bytes that are not UTF-8 stay as they are in a payload, and become U+FFFD in a URL.
     A folder that already has a manifest is refused; one left by a failed run can be used again.
     """
     spark = pages.sparkSession
@@ -85,8 +86,9 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page_id = F.col("page_id").cast("bigint")
+    url = F.make_valid_utf8("url")
     keyed = pages.select(
-        page_id, "url", _sort_key(page_id), F.sha2(payload, 256).alias("content"), payload
+        page_id, url, _sort_key(url, page_id), F.sha2(payload, 256).alias("content"), payload
     ).toDF("page_id", "url", "sort_key", "content", "payload")
     with workspace(spark) as scratch:
         index = scratch.save(keyed.withColumn("size", F.length("payload")).drop("payload"))
@@ -120,9 +122,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return _map_rows(files, read, RECORD_COLUMNS)
 
 
-def _sort_key(page_id: Column) -> Column:
-    url = F.substring(F.coalesce("url", F.lit("")), 1, SORTED_URL_CHARS)
-    return F.concat_ws(" ", url, F.lpad(F.hex(page_id), 16, "0")).cast("binary")
+def _sort_key(url: Column, page_id: Column) -> Column:
+    sorted_part = F.substring(F.coalesce(url, F.lit("")), 1, SORTED_URL_CHARS)
+    return F.concat_ws(" ", sorted_part, F.lpad(F.hex(page_id), 16, "0")).cast("binary")
 
 
 def _shard_cuts(index: DataFrame, layout: WarcLayout, scratch: Scratch) -> list[bytes]:

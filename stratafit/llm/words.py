@@ -4,6 +4,7 @@ A word is a run of anything but ASCII white space. A null text has no words.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,13 +25,16 @@ SLICE_BYTES = 1 << 20
 def column_function(
     function: Callable[[pa.Array], pa.Array | list], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that hands ``function`` bounded slices, and takes an array or a list back."""
+    """An Arrow UDF that hands ``function`` bounded slices, and takes an array or a list back.
+
+    Spark lets any bytes into a string. ``function`` sees U+FFFD for those that are not UTF-8.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in _slices(batch):
+            for values in _slices(_as_valid_utf8(batch)):
                 result = function(values)
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
         # Spark keeps the worker for later tasks, and Arrow would keep all that it ever allocated.
@@ -120,6 +124,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _as_valid_utf8(values: pa.Array) -> pa.Array:
+    with suppress(pa.ArrowInvalid):
+        values.validate(full=True)
+        return values
+    if pa.types.is_struct(values.type):
+        fields = [*map(_as_valid_utf8, values.flatten())]
+        return pa.StructArray.from_arrays(fields, fields=list(values.type), mask=values.is_null())
+    texts = values.cast(pa.binary()).to_pylist()
+    return pa.array([text and text.decode(errors="replace") for text in texts], values.type)
+
+
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
     if len(values) > 1 and values.nbytes > SLICE_BYTES:
         middle = len(values) // 2

@@ -46,4 +46,4 @@ def test_pages_are_extracted_with_replacement_characters(pages):
 def test_archives_keep_the_bytes_of_a_payload(spark, pages, tmp_path):
     write_warc(pages, str(tmp_path))
     payloads = read_warc(spark, str(tmp_path)).where("page_id = 1").select("url", "payload")
-    assert rows_of(payloads) == [(quote(f"//a{READABLE}"), BROKEN)]
+    assert rows_of(payloads) == [(quote(f"//a{READABLE}", safe="/="), BROKEN)]

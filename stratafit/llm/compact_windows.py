@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stratafit.llm.words import Tokens, mixed, sliding
 
@@ -21,6 +22,9 @@ TEXT_INDEX = (
     "windows array<struct<left int, center int, right int, signature long, is_first boolean>>,"
     " echoes array<struct<first int, end int, lag int>>"
 )
+VERDICT = (
+    "similar array<struct<first int, end int>>, unexplained array<struct<first int, content long>>"
+)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -31,15 +35,10 @@ def index_texts(shingles: Tokens, span: int, n_hashes: int) -> pa.StructArray:
     windows, which would be one per position in a text that is stuck on a single word.
     """
     passages = shingles.shingles(span)
-    keys = passages.hashes ^ mixed(passages.owners.astype(np.uint64))
-    order = np.argsort(keys, kind="stable")
-    same = np.flatnonzero(np.diff(keys[order]) == 0)
-    lags = np.zeros(len(keys), np.int64)
-    lags[order[same + 1]] = order[same + 1] - order[same]
-
-    edges = np.flatnonzero(np.diff(lags, prepend=0, append=0))
+    lags = passages.lags()
+    edges = np.flatnonzero(np.diff(lags, prepend=0, append=0) != 0)
     firsts, ends = (edge[lags[edges[:-1]] > 0] for edge in (edges[:-1], edges[1:]))
-    echoes = _by_text(passages, {"first": firsts, "end": ends}, lag=lags[firsts].astype(np.int32))
+    echoes = _by_text(passages, {"first": firsts, "end": ends}, lag=lags[firsts])
     windows = compact_windows(shingles, span, n_hashes, lags == 0)
     return pa.StructArray.from_arrays([windows, echoes], ["windows", "echoes"])
 
@@ -55,9 +54,7 @@ def compact_windows(shingles: Tokens, span: int, n_hashes: int, wanted: np.ndarr
     columns = [np.concatenate(column) for column in zip(*trees, strict=True)]
     order = np.argsort(columns[2], kind="stable")
     signatures, left, center, right = (column[order] for column in columns)
-    keys = signatures ^ mixed(shingles.owners[center].astype(np.uint64))
-    is_first = np.zeros(len(order), bool)
-    is_first[np.unique(keys, return_index=True)[1]] = True
+    is_first = Tokens(signatures, np.searchsorted(center, shingles.bounds)).lags() == 0
     positions = {"left": left, "center": center, "right": right}
     return _by_text(shingles, positions, signature=signatures.view(np.int64), is_first=is_first)
 
@@ -65,28 +62,33 @@ def compact_windows(shingles: Tokens, span: int, n_hashes: int, wanted: np.ndarr
 def min_hash_order(hashes: np.ndarray, number: int) -> np.ndarray:
     """Distinct keys that sort shingles by the hash function with this number, then by position."""
     multiplier = mixed(np.array([number + 1], np.uint64)) | np.uint64(1)
-    return hashes * multiplier & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    keys = hashes * multiplier
+    keys &= ~_POSITION_BITS
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    return keys
 
 
 def join_intervals(
-    collisions: pa.StructArray, span: int, min_collisions: int
-) -> Iterator[tuple[int, int, int, int]]:
-    """Find the passages of one text that have a known min-hash under enough hash functions.
-
-    ``collisions`` are the text's windows whose signature occurred before, each with that place, as
-    ``(left, center, right, source_id, source_center)``. Yields ``(source_id, shift, first, end)``:
-    passages that start in this range may equal those that start ``shift`` later in the source.
+    collisions: pa.ListArray, span: int, min_collisions: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Find the passages of each text that have a known min-hash under enough hash functions.
+
+    ``collisions`` lists each text's windows whose signature occurred before, with that place, as
+    ``(left, center, right, source_id, source_center)``. Yields ``(text, source_id, shift, first,
+    end)``: passages that start in this range may equal those that start ``shift`` later in the
+    source. One sweep over the intervals' ends serves all texts, however long they are.
     """
-    left, center, right, source_id, source_center = (x.to_numpy() for x in collisions.flatten())
-    firsts, ends = np.maximum(left, center - span + 1), np.minimum(center, right - span) + 1
-    likely = np.flatnonzero(_coverage(firsts, ends, ends.max()) >= min_collisions)
+    left, center, right, source_id, source_center = map(np.asarray, collisions.flatten().flatten())
+    text = np.repeat(np.arange(len(collisions)), collisions.value_lengths().to_numpy())
+    edges = np.stack([np.maximum(left, center - span + 1), np.minimum(center, right - span) + 1])
+    points, places = np.unique((text << 32) + edges, return_inverse=True)
+    firsts, ends = places.reshape(edges.shape)
+    likely = np.flatnonzero(_coverage(firsts, ends, len(points)) >= min_collisions)
     low, high = np.searchsorted(likely, firsts), np.searchsorted(likely, ends)
     hit = low < high
-    columns = source_id[hit], (source_center - center)[hit], likely[low[hit]], likely[high[hit] - 1]
-    ranges = sorted(zip(*(column.tolist() for column in columns), strict=True))
-    for alignment, group in itertools.groupby(ranges, key=lambda row: row[:2]):
-        for first, end, _ in merged_ranges((first, last + 1, None) for *_, first, last in group):
-            yield *alignment, first, end
+    alignments = np.stack([text, source_id, source_center - center])[:, hit]
+    alignments, *runs = _merged_by_key(alignments, likely[low[hit]], likely[high[hit] - 1] + 1)
+    return zip(*alignments.tolist(), *(points[np.stack(runs)] % 2**32).tolist(), strict=True)
 
 
 def merged_ranges(ranges: Iterable[tuple[int, int, object]]) -> list[tuple[int, int, set]]:
@@ -118,6 +120,25 @@ def echoed_ranges(ranges: list[tuple], echoes: list[tuple], span: int) -> list[t
     ]
 
 
+def compare_runs(own: Tokens, other: Tokens, span: int, min_similarity: float) -> pa.StructArray:
+    """The ``VERDICT`` on each pair of aligned runs of shingles. The other run may end early.
+
+    Similar ranges are trimmed to shared shingles, so the words around a quotation stay. A passage
+    that sticks out of them is unexplained, as another text may have all of it.
+    """
+    passages = own.shingles(span)
+    is_open, similar = np.ones(len(passages.hashes), bool), [[] for _ in own.counts]
+    for run in _promising_runs(own, other, span, min_similarity):
+        pair = (side.hashes[side.bounds[run] : side.bounds[run + 1]] for side in (own, other))
+        similar[run] = _similar_ranges(*pair, span, min_similarity)
+        for first, end in similar[run]:
+            is_open[passages.bounds[run] :][first : max(end - span + 1, 0)] = False
+    contents = passages.hashes[is_open].view(np.int64)
+    unexplained = _by_text(passages, {"first": np.flatnonzero(is_open)}, content=contents)
+    ranges = pa.array(similar, pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32()})))
+    return pa.StructArray.from_arrays([ranges, unexplained], ["similar", "unexplained"])
+
+
 def window_similarities(own: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
     """The exact Jaccard similarity of the sets of ``span`` shingles at each start of two runs."""
     n_union = _distinct_in_windows(np.stack([own, other], axis=1), span)
@@ -125,6 +146,48 @@ def window_similarities(own: np.ndarray, other: np.ndarray, span: int) -> np.nda
     return (n_each - n_union) / n_union
 
 
+def _merged_by_key(keys: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Join the ranges that touch or overlap and have the same column of ``keys``."""
+    order = np.lexsort([firsts, *keys[::-1]])
+    keys, firsts, ends = keys[:, order], firsts[order], ends[order]
+    # Each key's ranges are moved past all earlier ones, so that one running maximum serves all.
+    moves = np.cumsum(np.diff(keys, prepend=keys[:, :1]).any(axis=0)) * (ends.max(initial=0) + 1)
+    reached = np.append(-1, np.maximum.accumulate(ends + moves))[:-1]
+    heads = np.flatnonzero(firsts + moves > reached)
+    return [keys[:, heads], firsts[heads], np.maximum.reduceat(ends, heads)]
+
+
+def _promising_runs(own: Tokens, other: Tokens, span: int, min_similarity: float) -> np.ndarray:
+    """The runs with a passage of which enough shingles occur anywhere in the other run.
+
+    That bounds its similarity from above. Most candidates share only one short line.
+    """
+    is_shared = pc.is_in(own.keys, pa.array(other.keys)).to_numpy(zero_copy_only=False)
+    shared, foreign = (
+        np.append(0, np.cumsum(chosen)) for chosen in (is_shared, ~is_shared & (own.lags() == 0))
+    )
+    starts = own.run_starts(span)
+    n_shared, n_foreign = (total[starts + span] - total[starts] for total in (shared, foreign))
+    at_best = n_shared / np.maximum(n_shared + n_foreign, 1)
+    return np.unique(own.owners[starts[at_best >= min_similarity]])
+
+
+def _similar_ranges(
+    own: np.ndarray, other: np.ndarray, span: int, min_similarity: float
+) -> list[tuple[int, int]]:
+    if np.array_equal(own, other):
+        return [(0, len(own))]
+    if len(other) < span:
+        return []
+    is_similar, ranges = window_similarities(own[: len(other)], other, span) >= min_similarity, []
+    for first, end in np.flatnonzero(np.diff(is_similar, prepend=0, append=0)).reshape(-1, 2):
+        covered = slice(first, end + span - 1)
+        theirs = set(other[covered].tolist())
+        shared = [at for at, x in enumerate(own[covered].tolist(), first) if x in theirs]
+        ranges.append((shared[0], shared[-1] + 1))
+    return ranges
+
+
 def _by_text(tokens: Tokens, positions: dict[str, np.ndarray], **others: np.ndarray) -> pa.Array:
     """Rows in order of text as one list of structs per text, with positions counted within it."""
     owners = tokens.owners[next(iter(positions.values()))]
@@ -143,7 +206,7 @@ def _wide_nodes(
     wide node are wide, so the nearest smaller wide nodes on both sides delimit its subtree.
     """
     least = sliding(np.minimum, min_hash_order(shingles.hashes, number), span)[starts]
-    changes = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+    changes = np.flatnonzero(np.append(len(least) > 0, least[1:] != least[:-1]))
     keys = least[changes]
     centers = (keys & _POSITION_BITS).astype(np.int64)
     owners = shingles.owners[centers]

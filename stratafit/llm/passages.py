@@ -11,20 +11,18 @@ ever missed. A near repeat is found with the chance that ``PassageSearch`` descr
 """
 
 import itertools
-import re
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm import compact_windows as windows
 from stratafit.llm.tables import join_texts, workspace
-from stratafit.llm.words import WORD, Tokens, column_function, hash_words
+from stratafit.llm.words import Tokens, column_function, hash_words, word_spans
 from stratafit.operators.joins import lookup
 from stratafit.sources.scratch import Scratch, materialize
 
@@ -181,18 +179,15 @@ def _candidate_pairs(collisions: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _aligned_runs(collisions: pa.ListArray, search: PassageSearch) -> list[list[tuple]]:
     """The candidates of each text, cut so that each lies in one block on both sides."""
-
-    def in_blocks(source_id: int, shift: int, start: int, end: int) -> list[tuple]:
-        runs = []
+    runs: list[list[tuple]] = [[] for _ in range(len(collisions))]
+    hits = windows.join_intervals(collisions, search.span, search.min_collisions)
+    for text, source_id, shift, start, end in hits:
         while start < end:
             into_block = max(start % search.block_size, (start + shift) % search.block_size)
             n_starts = min(end - start, search.block_size - into_block)
-            runs.append((start, source_id, start + shift, n_starts))
+            runs[text].append((start, source_id, start + shift, n_starts))
             start += n_starts
-        return runs
-
-    join = partial(windows.join_intervals, span=search.span, min_collisions=search.min_collisions)
-    return [[run for hit in join(own.values) for run in in_blocks(*hit)] for own in collisions]
+    return runs
 
 
 def _compared(
@@ -222,11 +217,7 @@ def _compared(
         pairs = fetched.selectExpr(*pairs.columns, f"{part} AS {name}", f"hash AS {name}_hash")
         if name == "own":
             pairs = scratch.advance("search", pairs)
-    compare = column_function(
-        lambda rows: [_compare(**row, search=search) for row in rows.to_pylist()],
-        "similar array<struct<first int, end int>>,"
-        " unexplained array<struct<first int, content long>>",
-    )
+    compare = column_function(partial(_compare, search=search), windows.VERDICT)
     other = F.expr("if(source_id != doc_id AND source_start >= 0, other, null) AS other")
     return pairs.withColumn("verdict", compare(F.struct("own", other))).selectExpr(
         "doc_id", "own_hash AS text_hash", "start", "source_id", "verdict.*"
@@ -243,34 +234,9 @@ def _blocks(rows: pa.StructArray, search: PassageSearch) -> list[list[tuple[int,
     ]
 
 
-def _compare(own: bytes, other: bytes | None, search: PassageSearch) -> tuple[list, list]:
-    """Similar ranges are trimmed to shared shingles, so the words around a quotation stay.
-
-    A passage that sticks out of them is unexplained, as another text may have all of it.
-    """
-    shingles, span = np.frombuffer(own, np.uint64), search.span
-    if own == other:
-        return [(0, len(shingles))], []
-    is_explained, similar = np.zeros(len(shingles) - span + 1, bool), []
-    theirs, distinct = np.frombuffer(other or b"", np.uint64), set(shingles.tolist())
-    # Most candidates share one short line, which is too little for any of their passages.
-    smallest_set = max(span - (len(shingles) - len(distinct)), 1)
-    has_hope = len(distinct.intersection(theirs.tolist())) / smallest_set >= search.min_similarity
-    # The source may end before the last passage does.
-    if has_hope and len(theirs) >= span:
-        similarities = windows.window_similarities(shingles[: len(theirs)], theirs, span)
-        is_similar = similarities >= search.min_similarity
-        for first, end in np.flatnonzero(np.diff(is_similar, prepend=0, append=0)).reshape(-1, 2):
-            covered = slice(first, end + span - 1)
-            shared = first + np.flatnonzero(np.isin(shingles[covered], theirs[covered]))
-            similar.append((shared[0], shared[-1] + 1))
-            is_explained[shared[0] : max(shared[-1] + 2 - span, 0)] = True
-    size = _HASH_BYTES
-    unexplained = [
-        (first, xxhash.xxh3_64_intdigest(own[first * size : (first + span) * size]) >> 1)
-        for first in np.flatnonzero(~is_explained).tolist()
-    ]
-    return similar, unexplained
+def _compare(pairs: pa.StructArray, search: PassageSearch) -> pa.StructArray:
+    own, other = map(Tokens.from_bytes, pairs.flatten())
+    return windows.compare_runs(own, other, search.span, search.min_similarity)
 
 
 def _repeated_ranges(compared: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
@@ -306,9 +272,10 @@ def _cut_out(rows: pa.StructArray) -> list[str | None]:
     """A passage goes with the white space after it, or at the end of a text with that before it."""
 
     def remainder(text: str, passages: list[dict]) -> str:
-        starts = [word.start() for word in re.finditer(WORD, text)] + [len(text)]
+        encoded = text.encode()
+        starts = np.append(word_spans(encoded)[0], len(encoded))
         cuts = [starts[cut[edge]] for cut in passages for edge in ("start_word", "end_word")]
-        kept = "".join(text[a:b] for a, b in itertools.batched([0, *cuts, len(text)], 2))
-        return kept.rstrip(" \t\n\v\f\r") if cuts[-1] == len(text) else kept
+        kept = b"".join(encoded[a:b] for a, b in itertools.batched([0, *cuts, len(encoded)], 2))
+        return (kept.rstrip() if cuts[-1] == len(encoded) else kept).decode()
 
     return [row and remainder(**row) for row in rows.to_pylist()]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-WORD = r"[^\x20\x09-\x0D]+"
 # A task works on about this many bytes of a column at a time, or on one larger value.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 def column_function(
@@ -56,6 +56,13 @@ class Tokens:
         """Tokens given with the number that each text has."""
         return cls(hashes, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
 
+    @classmethod
+    def from_bytes(cls, packed: pa.Array) -> "Tokens":
+        """Tokens given as one binary value of hashes per text. A null has none."""
+        values = packed.fill_null(b"")
+        hashes = np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint64)
+        return cls.from_counts(hashes, pc.binary_length(values).to_numpy() // hashes.itemsize)
+
     @cached_property
     def counts(self) -> np.ndarray:
         """The number of tokens of each text."""
@@ -66,8 +73,27 @@ class Tokens:
         """The text of each token."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Hashes that agree only for equal tokens of the same text."""
+        salts = mixed(np.arange(len(self.counts), dtype=np.uint64))
+        return self.hashes ^ np.repeat(salts, self.counts)
+
+    def lags(self) -> np.ndarray:
+        """How far back each token last occurred in its text, or 0. Only repeats are ranked."""
+        ordered = np.sort(self.keys)
+        is_repeated = pc.is_in(self.keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+        places = np.flatnonzero(is_repeated.to_numpy(zero_copy_only=False))
+        places = places[np.argsort(self.keys[places], kind="stable")]
+        same = np.flatnonzero(np.diff(self.keys[places]) == 0)
+        lags = np.zeros(len(self.keys), np.int32)
+        lags[places[same + 1]] = places[same + 1] - places[same]
+        return lags
+
     def count_where(self, chosen: np.ndarray) -> np.ndarray:
-        """The number of chosen tokens in each text."""
+        """The number of tokens in each text that a mask, or a list of positions, chooses."""
+        if chosen.dtype == bool:
+            return np.diff(np.searchsorted(np.flatnonzero(chosen), self.bounds))
         return np.bincount(self.owners[chosen], minlength=len(self.counts))
 
     def where(self, chosen: np.ndarray) -> "Tokens":
@@ -76,7 +102,10 @@ class Tokens:
 
     def run_starts(self, width: int) -> np.ndarray:
         """The positions from which ``width`` tokens lie within one text."""
-        return np.flatnonzero(np.arange(len(self.hashes)) + width <= self.bounds[1:][self.owners])
+        counts = np.maximum(self.counts - width + 1, 0)
+        starts = np.repeat(self.bounds[:-1] - (np.cumsum(counts) - counts), counts)
+        starts += np.arange(len(starts))
+        return starts
 
     def shingles(self, width: int) -> "Tokens":
         """Every run of ``width`` tokens, in order. A shorter text has none."""
@@ -93,11 +122,32 @@ class Tokens:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.hashes.view(np.int64))
 
 
+def word_spans(encoded: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words of a text start, and those at which they have ended."""
+    data = np.frombuffer(encoded, np.uint8)
+    in_word = np.pad((data != 0x20) & ((data < 0x09) | (data > 0x0D)), 1)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return edges[::2], edges[1::2]
+
+
 def hash_words(texts: pa.Array) -> Tokens:
-    """The words of each text."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    return hash_pieces(pieces).where(is_word)
+    """The words of each text.
+
+    A word of up to 16 bytes is known by its length and its first and last eight bytes, which are
+    read as numbers. Python sees only longer ones.
+    """
+    encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
+    data = b" ".join([*encoded, b" " * 8])
+    starts, ends = word_spans(data)
+    sizes, eights = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = mixed(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = mixed(hashes[longer]) ^ eights[ends[longer] - 8]
+    longest = longer[sizes[longer] > 16]
+    spans = map(slice, starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(data[at]) for at in spans), np.uint64)
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in encoded)])
+    return Tokens(mixed(hashes), np.searchsorted(starts, text_starts))
 
 
 def hash_pieces(pieces: pa.ListArray) -> Tokens:
@@ -119,9 +169,12 @@ def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers: the finalizer of the SplitMix64 generator."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def _as_valid_utf8(values: pa.Array) -> pa.Array:

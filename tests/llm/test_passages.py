@@ -1,20 +1,32 @@
 """Compact windows and repeated passages, against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stratafit.llm import plans
-from stratafit.llm.compact_windows import compact_windows, min_hash_order, window_similarities
+from stratafit.llm.compact_windows import (
+    compact_windows,
+    compare_runs,
+    join_intervals,
+    min_hash_order,
+    window_similarities,
+)
 from stratafit.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from stratafit.llm.words import Tokens, mixed
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, edited, prose, stored_rows, with_clashing_columns, words
 
 
+def as_tokens(texts: list[list[int]]) -> Tokens:
+    return Tokens.from_counts(mixed(np.array(sum(texts, []), np.uint64)), [*map(len, texts)])
+
+
 def cartesian_tree(keys: list[int], left: int, right: int, span: int):
     if right - left >= span:
         center = min(range(left, right), key=keys.__getitem__)
@@ -45,7 +57,7 @@ def assert_exactly_the_repeats(passages, docs):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1), st.integers(1, 9))
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_trees(texts, span):
-    tokens = Tokens.from_counts(mixed(np.array(sum(texts, []), np.uint64)), [*map(len, texts)])
+    tokens = as_tokens(texts)
     windows = compact_windows(tokens, span, 3, np.ones(len(tokens.run_starts(span)), bool))
     for hashes, found in zip(tokens.per_text(), windows.to_pylist(), strict=True):
         trees = (cartesian_tree(min_hash_order(hashes, n), 0, len(hashes), span) for n in range(3))
@@ -61,6 +73,54 @@ def test_window_similarities_are_those_of_sets(pairs, span):
     assert window_similarities(own, other, span).tolist() == expected
 
 
+@pytest.mark.parametrize("min_collisions", [1, 3, 99])
+def test_the_interval_join_trims_each_window_to_where_enough_overlap(min_collisions):
+    draw, span, texts, expected = random.Random(min_collisions), 4, [], []
+    for text in range(60):
+        centers = draw.choices(range(5, 30), k=text % 20)
+        rows = [(x - draw.randrange(6), x, x + draw.randrange(4, 9)) for x in centers]
+        texts.append([(*row, draw.choice([-1, 2**62]), row[1] - draw.randrange(2)) for row in rows])
+        held = [
+            [start for start in range(left, right - span + 1) if start <= center < start + span]
+            for left, center, right in rows
+        ]
+        n_holding, candidates = Counter(sum(held, [])), set()
+        for starts, (_, center, _, source_id, source_center) in zip(held, texts[-1], strict=True):
+            if likely := [start for start in starts if n_holding[start] >= min_collisions]:
+                trimmed = range(likely[0], likely[-1] + 1)
+                candidates |= {(text, source_id, source_center - center, at) for at in trimmed}
+        expected += sorted(candidates)
+    names = ["left", "center", "right", "source_id", "source_center"]
+    collisions = pa.array(texts, pa.list_(pa.struct(dict.fromkeys(names, pa.int64()))))
+    runs = join_intervals(collisions, span, min_collisions)
+    assert [(*key, start) for *key, first, end in runs for start in range(first, end)] == expected
+
+
+@pytest.mark.parametrize("n_shingles", [3, 8, 1000])
+def test_a_batch_of_runs_loses_no_similar_or_unexplained_passage(n_shingles):
+    draw, span, contents = random.Random(n_shingles), 10, set()
+    owns = [draw.choices(range(1, n_shingles + 1), k=draw.randrange(span, 40)) for _ in range(200)]
+    others = [[x + (draw.random() < 0.1) for x in own][: draw.randrange(80)] for own in owns]
+    verdicts = compare_runs(as_tokens(owns), as_tokens(others), span, 0.8).to_pylist()
+    for own, other, verdict in zip(owns, others, verdicts, strict=True):
+        ranges = [set(range(*found.values())) for found in verdict["similar"]]
+        similar, shared = set(), set()
+        for places in (range(start, start + span) for start in range(len(other) - span + 1)):
+            mine, theirs = ({side[at] for at in places} for side in (own, other))
+            if len(mine & theirs) / len(mine | theirs) >= 0.8:
+                similar.update(places)
+                shared.update(at for at in places if own[at] in theirs)
+        assert shared <= set().union(*ranges) <= similar
+        assert [row["first"] for row in verdict["unexplained"]] == [
+            start
+            for start in range(len(own) - span + 1)
+            if not any({start, start + span - 1} <= covered for covered in ranges)
+        ]
+        for first, content in map(dict.values, verdict["unexplained"]):
+            contents.add((content, tuple(own[first : first + span])))
+    assert len(contents) == len(dict(contents)) == len({passage for _, passage in contents})
+
+
 def test_passages_are_found_to_the_word_despite_edits(spark):
     passage = words(150, "passage")
     copies = [

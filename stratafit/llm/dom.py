@@ -48,10 +48,20 @@ CLOSED_BY = {
 }
 # Deeper elements share their ancestor's node, and further siblings one node per tag.
 MAX_DEPTH, MAX_SIBLINGS = 60, 100
+MAX_KNOWN_LABELS = 4096
 _TELLING_ATTRIBUTES = frozenset("class hidden id role style".split())
 # A character reference with more digits than Python agrees to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+# Tags that every parser reads alike: lower case, double quotes, no references, no raw text inside.
+_PLAIN_START_TAG = re.compile(
+    r"<(?!iframe|no|plaintext|script|style|textarea|title|xmp)"
+    r'([a-z][a-z0-9]*)((?: [a-z-]+="[^"&<>]*")*)>'
+)
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+_PLAIN_END_TAG = re.compile(r"</([a-z][a-z0-9]*)>")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Tasks receive this module by value, which rules out ``functools.lru_cache``.
+_known_labels: dict[tuple, tuple[str, frozenset[str]]] = {}
 
 
 @dataclass(eq=False)
@@ -155,6 +165,23 @@ class _TreeBuilder(HTMLParser):
             if self._link_depth:
                 element.n_link_chars += len(" ".join(data.split()))
 
+    def parse_starttag(self, position: int) -> int:
+        """Most tags are plain, and need none of the base class's care."""
+        if plain := _PLAIN_START_TAG.match(self.rawdata, position):
+            self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]))
+            return plain.end()
+        return super().parse_starttag(position)
+
+    def parse_endtag(self, position: int) -> int:
+        if not self.cdata_elem and (plain := _PLAIN_END_TAG.match(self.rawdata, position)):
+            self.handle_endtag(plain[1])
+            return plain.end()
+        return super().parse_endtag(position)
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Nothing asks for line numbers, so they are not counted."""
+        return end
+
     def parse_marked_section(self, position: int, report: int = 1) -> int:
         """Browsers read ``<![...`` as a comment, where the base class would raise an error."""
         return self.parse_bogus_comment(position, report)
@@ -208,17 +235,26 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[str, frozens
     if _TELLING_ATTRIBUTES.isdisjoint(attributes) and tag not in CHROME_TAGS:
         return tag, frozenset(), False
     # Ids of headings and long ids are mostly made from the text, and say nothing of its role.
-    classes = (attributes.get("class") or "").split()
-    names = [*filterfalse(DESCRIBING_NAME.match, classes), attributes.get("role")]
-    if tag not in HEADINGS and (attributes.get("id") or "").count("-") < 2:
-        names.append(attributes.get("id"))
+    own_id = attributes.get("id") or ""
+    telling_id = own_id if tag not in HEADINGS and own_id.count("-") < 2 else ""
+    label, chrome = _label(tag, attributes.get("class") or "", attributes.get("role"), telling_id)
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return label, chrome, is_hidden
+
+
+def _label(tag: str, classes: str, role: str | None, own_id: str) -> tuple[str, frozenset[str]]:
+    """A template uses the same few names on every page, so their labels are remembered."""
+    if known := _known_labels.get(key := (tag, classes, role, own_id)):
+        return known
+    names = [*filterfalse(DESCRIBING_NAME.match, classes.split()), role, own_id]
     words = re.findall("[A-Z]?[a-z]+", " ".join(filter(None, names)))
     words = sorted(set(map(str.lower, words)))
     chrome = CHROME_TAGS.intersection([tag]) | CHROME_WORDS.intersection(words)
     if tag in HEADINGS:
         chrome -= {"header"}
-    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    return ".".join([tag, *words]), chrome, is_hidden
+    if len(_known_labels) >= MAX_KNOWN_LABELS:
+        _known_labels.clear()
+    return _known_labels.setdefault(key, (".".join([tag, *words]), chrome))
 
 
 def _drop_chrome(element: Element, page_chars: int, in_article: bool) -> None:

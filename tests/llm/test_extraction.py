@@ -19,6 +19,8 @@ from tests.llm.corpus import prose, stored_rows, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 SCRAPS = "< > </ <p> </p> <div> <nav> <![ <!-- &# &amp <a href=' x".split()
+TAGS = "a /a br div /div h1 /h1 nav /nav noscript /noscript p /p script /script title xmp".split()
+ATTRIBUTES = ["", ' href="/"', ' class="a b" id="c"', ' class="&#97;d"', ' hidden=""', ' x="a>b"']
 
 
 def extracted(pages: list[str]) -> list[list[str]]:
@@ -126,6 +128,15 @@ def test_an_endless_character_reference_is_an_unknown_character():
     assert extracted([f"<p>a&#{'1' * 5000};b"]) == [["a\N{REPLACEMENT CHARACTER}b"]]
 
 
+@given(st.lists(st.tuples(st.sampled_from(TAGS), st.sampled_from(ATTRIBUTES)), max_size=30))
+def test_the_spelling_of_tags_does_not_change_the_tree(tags):
+    def tree(spell) -> list[tuple]:
+        page = "".join(f"<{spell(tag)}{rest * ('/' not in tag)}>a &lt; b" for tag, rest in tags)
+        return [(node.label, node.blocks, node.n_link_chars) for node in parse_page(page).walk()]
+
+    assert tree(str.lower) == tree(str.upper)
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken_to_parse(pieces):
     (blocks,) = extracted(["<article><p>Kept</p>" + "".join(pieces)])

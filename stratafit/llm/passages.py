@@ -1,13 +1,15 @@
 """Find and remove passages that an earlier document already has, verbatim or nearly so.
 
 Every text is reduced to compact windows. Each window is matched with the first window of the same
-signature, never with all of them, so a passage in a third of the corpus costs linear work. Where a
+signature before any other, so a passage in a third of the corpus costs linear work. Where a
 text's matched windows overlap under enough hash functions, its passages are compared exactly with
 the passages at those first places.
 
 A passage pieced together from bits of many earlier texts resembles none of those places. So the
 passages that fail the comparison are also grouped by their exact content, and no verbatim repeat is
-ever missed. A near repeat is found with the chance that ``PassageSearch`` describes.
+ever missed. What is still open may resemble a later holder of its signatures, as the variants of a
+form do. Such a holder is a candidate itself, so an exact join among all candidates finds it. A near
+repeat is thus found with the chance that ``PassageSearch`` describes.
 """
 
 import itertools
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafit.llm import compact_windows as windows
+from stratafit.llm.passage_join import further_ranges
 from stratafit.llm.tables import join_texts, workspace
 from stratafit.llm.words import Tokens, column_function, hash_words, word_spans
 from stratafit.operators.joins import lookup
 from stratafit.sources.scratch import Scratch, materialize
 
 _HASH_BYTES = 8
+_SIDES = {"own": ("doc_id", "start"), "other": ("source_id", "source_start")}
 
 
 @dataclass(frozen=True)
@@ -122,13 +126,18 @@ def _passages(docs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataF
     echoes = scratch.save(index.drop("windows"))
     collisions = scratch.advance("search", _collisions(index, scratch))
     pairs = scratch.advance("search", _candidate_pairs(collisions, search))
-    compared = scratch.advance("search", _compared(pairs, texts, search, scratch))
+    blocks = scratch.advance("sources", _needed_blocks(pairs, texts, search, scratch))
+    compared = scratch.advance("search", _compared(pairs, blocks, search, scratch))
+    known = scratch.save(_repeated_ranges(compared, search, scratch))
+    extents = scratch.advance("search", _extents(compared, known, search))
+    runs = scratch.advance("sources", _candidate_runs(extents, blocks, search))
     merge = column_function(
         lambda rows: [_merged(**row, search=search) for row in rows.to_pylist()],
         "array<struct<start_word int, end_word int, source_ids array<long>>>",
     )
     return (
-        _repeated_ranges(compared, search, scratch)
+        known.drop("start")
+        .union(further_ranges(runs, search.span, search.min_similarity, scratch))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "end", "source_id")).alias("ranges"))
         .join(echoes, "doc_id")
@@ -190,26 +199,31 @@ def _aligned_runs(collisions: pa.ListArray, search: PassageSearch) -> list[list[
     return runs
 
 
-def _compared(
+def _needed_blocks(
     pairs: DataFrame, texts: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
-    """Each pair with its ``similar`` ranges and ``unexplained`` passages, relative to ``start``."""
+    """``(id, hash, block, run)``: the shingles of the blocks in which a side of a pair lies."""
     size = search.block_size
-    sides = {"own": ("doc_id", "start"), "other": ("source_id", "source_start")}
-    places = ", ".join(f"bigint({doc}), {start} div {size}" for doc, start in sides.values())
+    places = ", ".join(f"bigint({doc}), {start} div {size}" for doc, start in _SIDES.values())
     needed = scratch.save(
         pairs.selectExpr(f"stack(2, {places}) AS (doc_id, block)")
         .groupBy("doc_id")
         .agg(F.collect_set("block").alias("blocks"))
     )
     cut = column_function(partial(_blocks, search=search), "array<struct<block long, run binary>>")
-    blocks = scratch.advance(
-        "sources",
+    return (
         join_texts(texts, "doc_id", needed)
         .withColumn("blocks", cut(F.struct("text", "blocks")))
-        .selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS hash", "inline(blocks)"),
+        .selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS hash", "inline(blocks)")
     )
-    for name, (doc, start) in sides.items():
+
+
+def _compared(
+    pairs: DataFrame, blocks: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """Each pair with its ``similar`` ranges and ``unexplained`` passages, relative to ``start``."""
+    size = search.block_size
+    for name, (doc, start) in _SIDES.items():
         first_byte = f"{start} % {size} * {_HASH_BYTES} + 1"
         part = f"substring(run, {first_byte}, (n_starts + {search.span - 1}) * {_HASH_BYTES})"
         keyed = pairs.selectExpr("*", f"bigint({doc}) AS id", f"{start} div {size} AS block")
@@ -220,7 +234,7 @@ def _compared(
     compare = column_function(partial(_compare, search=search), windows.VERDICT)
     other = F.expr("if(source_id != doc_id AND source_start >= 0, other, null) AS other")
     return pairs.withColumn("verdict", compare(F.struct("own", other))).selectExpr(
-        "doc_id", "own_hash AS text_hash", "start", "source_id", "verdict.*"
+        "doc_id", "own_hash AS text_hash", "start", "n_starts", "source_id", "verdict.*"
     )
 
 
@@ -240,9 +254,9 @@ def _compare(pairs: pa.StructArray, search: PassageSearch) -> pa.StructArray:
 
 
 def _repeated_ranges(compared: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """``(doc_id, first, end, source_id)``: similar ranges, and unexplained passages that recur."""
+    """``(doc_id, start, first, end, source_id)``: similar ranges, and open passages that recur."""
     similar = compared.select("*", F.inline("similar")).selectExpr(
-        "doc_id", "start + first AS first", "start + end AS end", "source_id"
+        "doc_id", "start", "start + first AS first", "start + end AS end", "source_id"
     )
     unexplained = compared.select("doc_id", "start", F.inline("unexplained"))
     sources = unexplained.groupBy("content").agg(
@@ -251,11 +265,50 @@ def _repeated_ranges(compared: DataFrame, search: PassageSearch, scratch: Scratc
     verbatim = (
         lookup(unexplained, {"content": scratch.save(sources.where("source_id < last_id"))})
         .where("source_id < doc_id")
-        .selectExpr("doc_id", "start + first", f"start + first + {search.span}", "source_id")
+        .withColumn("first", F.expr("start + first"))
+        .selectExpr("doc_id", "start", "first", f"first + {search.span}", "source_id")
     )
     return similar.union(verbatim)
 
 
+def _extents(compared: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each block, the ranges of its candidates and those that are known to be repeats."""
+    end = f"start + n_starts + {search.span - 1}"
+    return (
+        known.selectExpr("doc_id", "start", "first", "end", "true AS is_known")
+        .union(compared.selectExpr("doc_id", "start", "start AS first", end, "false"))
+        .groupBy("doc_id", F.expr(f"start div {search.block_size}").alias("block"))
+        .agg(F.collect_set(F.struct("first", "end", "is_known")).alias("extents"))
+    )
+
+
+def _candidate_runs(extents: DataFrame, blocks: DataFrame, search: PassageSearch) -> DataFrame:
+    """The longest runs of candidates in each block, as ``further_ranges`` takes them."""
+
+    def runs_of(rows: list[dict]) -> list[tuple]:
+        ranges = [tuple(row.values()) for row in rows]
+        return [
+            (start, stop, [(first - start, end - start) for first, end, known in parts if known])
+            for start, stop, parts in windows.merged_ranges((*x[:2], x) for x in ranges)
+        ]
+
+    merge = column_function(
+        lambda lists: [*map(runs_of, lists.to_pylist())],
+        "array<struct<start int, stop int, known array<struct<first int, end int>>>>",
+    )
+    unpack = column_function(lambda runs: Tokens.from_bytes(runs).to_lists(), "array<long>")
+    first_byte = f"int(start - block * {search.block_size}) * {_HASH_BYTES} + 1"
+    part = F.expr(f"substring(run, {first_byte}, (stop - start) * {_HASH_BYTES})")
+    return (
+        extents.withColumn("id", F.col("doc_id").cast("bigint"))
+        .select("doc_id", "id", "block", merge("extents").alias("runs"))
+        .join(blocks, ["id", "block"])
+        .select("doc_id", "block", "run", F.inline("runs"))
+        .select("doc_id", "start", "known", part.alias("part"))
+        .select("doc_id", "start", unpack("part").alias("shingles"), "known")
+    )
+
+
 def _merged(ranges: list[dict], echoes: list[dict], search: PassageSearch) -> list[tuple]:
     """One text's ranges of shingles and their echoes, as the longest runs of words."""
     found = [tuple(row.values()) for row in ranges]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stratafit.llm import plans
+from stratafit.llm import passage_join, plans
 from stratafit.llm.compact_windows import (
     compact_windows,
     compare_runs,
@@ -19,6 +19,8 @@ from stratafit.llm.compact_windows import (
 )
 from stratafit.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
 from stratafit.llm.words import Tokens, mixed
+from stratafit.session import small_table
+from stratafit.sources.scratch import Scratch
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, edited, prose, stored_rows, with_clashing_columns, words
 
@@ -46,6 +48,20 @@ def repeated_words(docs, n_words: int) -> set[tuple[int, int]]:
     return repeated
 
 
+def similar_places(texts: list[list], span: int) -> set[tuple[int, int]]:
+    """The shingles of all passages that resemble an earlier text's, trimmed to shared ones."""
+    earlier, places = set(), set()
+    for doc_id, text in enumerate(texts):
+        own = [frozenset(text[at : at + span]) for at in range(len(text) - span + 1)]
+        for start, mine in enumerate(own):
+            for theirs in earlier:
+                if (n := len(mine & theirs)) / (len(mine) + len(theirs) - n) >= 0.8:
+                    shared = [at for at in range(start, start + span) if text[at] in theirs]
+                    places.update((doc_id, at) for at in range(shared[0], shared[-1] + 1))
+        earlier.update(own)
+    return places
+
+
 def assert_exactly_the_repeats(passages, docs):
     """All verbatim repeats are covered, and what is covered is almost all repeated shingles."""
     spans = [{(doc_id, word) for word in range(start, end)} for doc_id, start, end, *_ in passages]
@@ -162,6 +178,34 @@ def test_no_verbatim_repeat_is_missed_among_patchworks_and_a_hot_passage(spark):
     assert_exactly_the_repeats(found.collect(), docs)
 
 
+def test_variants_of_a_form_are_found_whichever_came_first(spark):
+    draw, texts = random.Random(0), [words(60, "form") for _ in range(250)]
+    for text in texts:
+        for field in (15, 30, 45):
+            text[field] = f"field{field}value{draw.randrange(12)}"
+    shingles = [[" ".join(text[at : at + 5]) for at in range(56)] for text in texts]
+    expected = similar_places(shingles, 46)
+    rows = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    found = {(doc_id, at) for doc_id, start, end, _ in rows for at in range(start, end - 4)}
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected) > 150 * 56
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_join_of_passages_is_exact_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passage_join, "TILE_SIDE", 8)
+    draw, span = random.Random(0), 12
+    forms = [draw.sample(range(1, 99), 20), draw.choices(range(1, 15), k=20)] * 30
+    texts = [[draw.randrange(1, 400) if draw.random() < 0.15 else x for x in f] for f in forms]
+    rows = [(n, 0, run, []) for n, run in enumerate(as_tokens(texts).to_lists().to_pylist())]
+    known = "known array<struct<first int, end int>>"
+    runs = small_table(spark, rows, f"doc_id long, start int, shingles array<long>, {known}")
+    with Scratch(spark) as scratch:
+        ranges = passage_join.further_ranges(runs, span, 0.8, scratch).collect()
+    found = {(doc_id, at) for doc_id, first, end, _ in ranges for at in range(first, end)}
+    assert found == similar_places(texts, span)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_removal_on_odd_rows(spark):
     passage, long = prose(60, "passage"), prose(150_000, "long")

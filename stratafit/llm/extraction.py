@@ -2,25 +2,33 @@
 
 The pages of a host share a template. Aligning their trees shows which nodes stay the same, and so
 are template, and which slots vary and hold the content.
+
+Tasks align only *layouts*, which are trees of labels. What the slots hold is counted by Spark over
+all pages and joined back, so no task holds the texts of a host. All of that works on *outlines*,
+which have a length and a checksum in place of each text.
 """
 
+import json
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import reduce
 from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.llm.dom import parse_page
-from stratafit.llm.tables import spread, workspace
+from stratafit.llm.dom import Element, parse_page
+from stratafit.llm.tables import join_texts, spread, workspace
 from stratafit.llm.words import column_function
-from stratafit.llm.wrappers import Slot, apply_wrapper
+from stratafit.llm.wrappers import TOTALS, Digest, Slot, checksum, content_blocks, match_trees
 from stratafit.operators.joins import lookup
-from stratafit.sources.scratch import materialize
+from stratafit.sources.scratch import Scratch, materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_TREES = "host string, bucket long, wrapper string"
+N_BUCKETS = 1024
+_TREES = "host string, bucket long, layout string"
+_OUTLINE = "layout string, outline string, totals array<array<long>>, texts array<array<long>>"
+_PAGE, _LAYOUT, _COUNT = ("page_hash", "host"), ("layout_hash", "host"), ("key", "host")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -31,63 +39,200 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     page of its host, is judged by its own markup alone. Null or empty HTML gives an empty text,
     repeated rows give repeated results, and other columns are ignored.
     """
-    if wrappers is None:
-        with workspace(pages.sparkSession):
-            wrappers = materialize(induce_wrappers(pages))
-    hosted = pages.select("page_id", "url", "html", _host())
-    hosted, wrappers = (t.withColumn("host_hash", F.xxhash64("host")) for t in (hosted, wrappers))
-    text = column_function(_extract, "string")(F.struct("html", "wrapper"))
+    with workspace(pages.sparkSession) as scratch:
+        outlines = scratch.advance("pages", _outlines(pages))
+        if wrappers is None:
+            layouts = _host_layouts(outlines, N_BUCKETS, scratch)
+        else:
+            layouts = wrappers.where("layout IS NOT NULL").select("host", "layout")
+        aligned = scratch.advance("pages", _aligned(outlines, layouts, N_BUCKETS, scratch))
+        if wrappers is None:
+            counts = scratch.save(_counts(aligned, scratch))
+        else:
+            counts = wrappers.where("key IS NOT NULL").drop("layout")
+        chosen = materialize(_chosen_places(aligned, counts))
+    hosted = pages.select("page_id", "url", "html", *_page_key())
+    text = column_function(_extract, "string")(F.struct("html", "places"))
     return (
-        lookup(hosted, {("host_hash", "host"): wrappers}, "left")
+        join_texts(hosted, _PAGE, chosen, "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
 
 
-def induce_wrappers(pages: DataFrame, n_buckets: int = 1024) -> DataFrame:
-    """``(host, wrapper)``, learned from all pages. Pages with the same content count once.
+def induce_wrappers(pages: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """``(host, layout, key, counts)``, learned from all pages. Those of equal content count once.
 
-    A host's trees are merged in ``n_buckets`` groups first, so a huge host is spread over tasks.
-    Each task streams its trees in sorted order and holds one wrapper of bounded size at a time,
-    which also makes the result independent of the partitioning.
+    A host has one row with its merged layout, and one with the counts of each slot and of each text
+    that recurs in a slot. Its layouts are merged and aligned in ``n_buckets`` groups, so a huge
+    host is spread over tasks. Each task streams its trees in sorted order, which makes the result
+    independent of the partitioning.
     """
-    trees = (
-        pages.select(_host(), "html")
-        .where(F.col("host") != "")
-        .select("host", column_function(_page_trees, "string")("html").alias("wrapper"))
-        .distinct()
-    )
-    partial_wrappers = _merged(trees, F.pmod(F.xxhash64("wrapper"), n_buckets), min_pages=1)
-    return _merged(partial_wrappers, F.lit(0), min_pages=2).drop("bucket")
+    with workspace(pages.sparkSession) as scratch:
+        outlines = scratch.advance("pages", _outlines(pages))
+        layouts = _host_layouts(outlines, n_buckets, scratch)
+        aligned = scratch.advance("pages", _aligned(outlines, layouts, n_buckets, scratch))
+        return materialize(layouts.unionByName(_counts(aligned, scratch), allowMissingColumns=True))
+
+
+def _page_key() -> list[Column]:
+    host = F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
+    return [F.xxhash64(host, "html").alias("page_hash"), host.alias("host")]
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """One ``_OUTLINE`` for each distinct page of a host. Its lists follow the nodes in order."""
+    outline = column_function(_outline_pages, _OUTLINE)("html").alias("page")
+    outlines = pages.select(*_page_key(), outline).select(*_PAGE, "page.*").distinct()
+    return outlines.withColumn("layout_hash", F.xxhash64("host", "layout"))
+
+
+def _outline_pages(pages: pa.Array) -> list[tuple]:
+    def layout(element: Element) -> Slot:
+        return Slot(element.label, children=[*map(layout, element.children)])
+
+    def fields(element: Element) -> list:
+        blocks = [(place, len(text), checksum(text)) for place, text in element.blocks]
+        totals = (element.n_instances, element.n_link_chars)
+        return [element.tag, element.label, element.children, blocks, *totals]
+
+    def outline(page: Element) -> tuple:
+        slots = list(Slot.of_page(page).walk())
+        return (
+            layout(page).to_json(),
+            json.dumps(page, default=fields, separators=(",", ":")),
+            [[getattr(slot, total) for total in TOTALS] for slot in slots],
+            [list(slot.texts) for slot in slots],
+        )
 
+    return [outline(parse_page(html)) for html in pages.to_pylist()]
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract("url", HOST, 1)).alias("host")
 
+def _from_outline(fields: list) -> Element:
+    tag, label, children, blocks, *totals = fields
+    digests = [(place, Digest(*text)) for place, *text in blocks]
+    return Element(tag, label, frozenset(), [*map(_from_outline, children)], digests, *totals)
 
-def _page_trees(pages: pa.Array) -> list[str]:
-    return [Slot.of_page(parse_page(html)).bounded().to_json() for html in pages.to_pylist()]
 
+def _host_layouts(outlines: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
+    """``(host, layout)``: the merged layouts of each host's pages."""
+    layouts = outlines.where("host != ''").select("host", "layout").distinct()
+    partial_layouts = _merged(layouts, F.pmod(F.xxhash64("layout"), n_buckets))
+    return scratch.save(_merged(partial_layouts, F.lit(0)).drop("bucket"))
 
-def _merged(trees: DataFrame, bucket: Column, min_pages: int) -> DataFrame:
-    keyed = trees.select("host", bucket.cast("bigint").alias("bucket"), "wrapper")
+
+def _merged(trees: DataFrame, bucket: Column) -> DataFrame:
+    keyed = trees.select("host", bucket.cast("bigint").alias("bucket"), "layout")
     ordered = spread(keyed, "host", "bucket").sortWithinPartitions(*keyed.columns)
-    return ordered.mapInArrow(partial(_merge_groups, min_pages=min_pages), _TREES)
+    return ordered.mapInArrow(_merge_groups, _TREES)
 
 
-def _merge_groups(batches: Iterator[pa.RecordBatch], min_pages: int) -> Iterator[pa.RecordBatch]:
+def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merge(group: Iterator[tuple]) -> str:
-        return reduce(Slot.absorb, (Slot.from_json(row[2]) for row in group)).to_json(min_pages)
+        return reduce(Slot.absorb, (Slot.from_json(row[2]).bounded() for row in group)).to_json()
 
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    merged = ((*key, merge(group)) for key, group in groupby(rows, key=lambda row: row[:2]))
+    merged = ((*key, merge(group)) for key, group in _buckets(batches))
     for chunk in batched(merged, 256):
-        yield pa.record_batch([*zip(*chunk, strict=True)], names=["host", "bucket", "wrapper"])
+        yield pa.record_batch([*zip(*chunk, strict=True)], names=["host", "bucket", "layout"])
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    return groupby(rows, key=lambda row: row[:2])
+
+
+def _aligned(outlines: DataFrame, merged: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
+    """Add ``slots``: the number of each node's counterpart in its host's layout, or null."""
+    bucket = F.pmod("layout_hash", F.lit(n_buckets)).alias("bucket")
+    own = scratch.save(outlines.select("host", bucket, "layout_hash", "layout").distinct())
+    leading = own.select("host", "bucket").distinct().join(merged, "host")
+    rows = own.unionByName(leading, allowMissingColumns=True)
+    ordered = spread(rows, "host", "bucket").sortWithinPartitions("host", "bucket", "layout_hash")
+    slots = ordered.mapInArrow(_align_groups, "layout_hash long, host string, slots array<int>")
+    return lookup(outlines.drop("layout"), {_LAYOUT: scratch.save(slots)}, "left")
+
+
+def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The merged layout, if a host has one, leads each of its groups, as it has no hash."""
+
+    def align(group: Iterator[tuple]) -> Iterator[tuple]:
+        host, _, first_hash, first = next(group)
+        if first_hash is None:
+            merged = Slot.from_json(first)
+            numbers = {slot: number for number, slot in enumerate(merged.walk())}
+            for _, _, layout_hash, layout in group:
+                pairs = dict(match_trees(tree := Slot.from_json(layout), merged))
+                yield layout_hash, host, [numbers.get(pairs.get(node)) for node in tree.walk()]
+
+    types = {"layout_hash": pa.int64(), "host": pa.string(), "slots": pa.list_(pa.int32())}
+    for chunk in batched((row for _, group in _buckets(batches) for row in align(group)), 256):
+        yield pa.record_batch([*zip(*chunk, strict=True)], schema=pa.schema(types))
+
+
+def _nodes(aligned: DataFrame) -> DataFrame:
+    """A row for each node that has a slot, with the ``key`` of the slot."""
+    zipped = F.posexplode(F.arrays_zip("slots", "totals", "texts")).alias("node", "fields")
+    return (
+        aligned.select(*_PAGE, zipped)
+        .where("fields.slots IS NOT NULL")
+        .selectExpr(*_PAGE, "node", "xxhash64(host, fields.slots) AS key", "fields.*")
+    )
+
+
+def _counts(aligned: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(host, key, counts)``: the totals of each slot, and the pages of each recurring text."""
+    content = aligned.selectExpr("xxhash64(outline) page_hash", "host", "slots", "totals", "texts")
+    nodes = _nodes(content.distinct())
+    recurring = scratch.save(
+        nodes.select("host", "key", F.explode("texts").alias("text"))
+        .groupBy("host", "key", "text")
+        .count()
+        .where("count > 1")
+    )
+    sums = [F.sum(F.col("totals")[n]) for n in range(len(TOTALS))]
+    return (
+        nodes.select("host", "key", "totals")
+        .unionByName(recurring.drop("text"), allowMissingColumns=True)
+        .groupBy("host", "key")
+        .agg(F.array(*sums, F.zeroifnull(F.sum("count"))).alias("counts"))
+        .union(recurring.select("host", F.xxhash64("key", "text"), F.array("count")))
+    )
+
+
+def _chosen_places(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(page_hash, host, places)``: the content blocks, by the counts that concern each page."""
+    of_texts = "transform(texts, text -> named_struct('key', xxhash64(key, text), 'text', text))"
+    of_slot = "named_struct('key', key, 'text', bigint(null))"
+    needed = _nodes(aligned).selectExpr(
+        *_PAGE, "node", f"inline(concat(array({of_slot}), {of_texts}))"
+    )
+    found = (
+        lookup(needed, {_COUNT: counts})
+        .groupBy(*_PAGE)
+        .agg(F.collect_list(F.struct("node", "text", "counts")).alias("found"))
+    )
+    places = column_function(_choose, "array<int>")(F.struct("outline", F.to_json("found")))
+    pages = aligned.select(*_PAGE, "outline").join(found.hint("merge"), list(_PAGE), "left")
+    return pages.select(*_PAGE, places.alias("places"))
+
+
+def _choose(pages: pa.StructArray) -> list[list[int]]:
+    def places(outline: str, found: str | None) -> list[int]:
+        page = _from_outline(json.loads(outline))
+        own = list(Slot.of_page(page).walk())
+        for row in json.loads(found or "[]"):
+            if row.get("text") is not None:
+                own[row["node"]].texts[row["text"]] = row["counts"][0]
+            else:
+                vars(own[row["node"]]).update(zip((*TOTALS, "n_recurring"), row["counts"]))
+        return [place for place, _ in content_blocks(page, dict(zip(page.walk(), own)))]
+
+    return [places(*row.values()) for row in pages.to_pylist()]
 
 
 def _extract(pages: pa.StructArray) -> list[str]:
-    load, texts = cache(Slot.from_json), []
-    for row in pages.to_pylist():
-        wrapper = row["wrapper"] and load(row["wrapper"])
-        texts.append("\n\n".join(apply_wrapper(parse_page(row["html"]), wrapper)))
-    return texts
+    def text(html: str | None, places: list[int]) -> str:
+        blocks = dict(block for element in parse_page(html).walk() for block in element.blocks)
+        return "\n\n".join(blocks[place] for place in places)
+
+    return [text(**row) for row in pages.to_pylist()]

@@ -1,16 +1,16 @@
 """A wrapper: the merged trees of a host's pages, which knows what recurs and what varies."""
 
 import json
-import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+import xxhash
 
 from stratafit.llm.dom import FLOW, HEADINGS, Element
 
-# A wrapper remembers its commonest nodes and, for each, its commonest texts. What it has forgotten
-# counts as varying, so these bounds cost no page any of its content.
-MAX_SLOTS, MAX_TEXTS = 1000, 64
+# A wrapper remembers its commonest nodes.
+MAX_SLOTS = 1000
 # A node is template if this share of its texts recur, and a menu if this share of them is links.
 MOSTLY = 0.8
 # A text among varying ones, such as a closing paragraph, is template only from this many pages on.
@@ -19,28 +19,46 @@ MIN_PAGES_FOR_FIXED_LINE = 4
 RECURRING_WEIGHT, LANDMARK_WEIGHT = 0.1, 10
 # A like sibling of the main slot belongs to the content if it has this share of the slot's weight.
 SIBLING_SHARE = 0.2
+# The fields of a slot that add up over pages.
+TOTALS = ("n_pages", "n_instances", "n_chars", "n_link_chars", "n_texts")
+
+
+@dataclass(frozen=True)
+class Digest:
+    """Stands for the text of a block where only its length and its checksum matter."""
+
+    n_chars: int
+    checksum: int
+
+    def __len__(self) -> int:
+        return self.n_chars
 
 
 @dataclass(eq=False)
 class Slot:
-    """A node of a wrapper. ``texts`` counts the pages that have each text here, by its checksum."""
+    """A node of a wrapper. ``texts`` counts the pages that have each text here, by its checksum.
+
+    ``n_texts`` sums those counts and ``n_recurring`` the ones above 1. Both cover all pages, also
+    where ``texts`` lists only those of the page at hand.
+    """
 
     label: str
-    n_pages: int
-    n_instances: int
-    n_chars: int
-    n_link_chars: int
-    n_texts: int
-    texts: Counter
-    children: list["Slot"]
+    n_pages: int = 0
+    n_instances: int = 0
+    n_chars: int = 0
+    n_link_chars: int = 0
+    n_texts: int = 0
+    n_recurring: int = 0
+    texts: Counter = field(default_factory=Counter)
+    children: list["Slot"] = field(default_factory=list)
 
     @classmethod
     def of_page(cls, element: Element) -> "Slot":
         """The wrapper of a single page, in which everything varies."""
-        texts = Counter({_checksum(text): 1 for _, text in element.blocks})
+        texts = Counter({checksum(text): 1 for _, text in element.blocks})
         n_chars = sum(len(text) for _, text in element.blocks)
         totals = (1, element.n_instances, n_chars, min(element.n_link_chars, n_chars), len(texts))
-        return cls(element.label, *totals, texts, [*map(cls.of_page, element.children)])
+        return cls(element.label, *totals, 0, texts, [*map(cls.of_page, element.children)])
 
     @classmethod
     def from_json(cls, text: str) -> "Slot":
@@ -91,11 +109,11 @@ class Slot:
 
     def recurring_share(self) -> float:
         """The share of this slot's texts that also occur on another page."""
-        return sum(n for n in self.texts.values() if n > 1) / max(self.n_texts, 1)
+        return self.n_recurring / max(self.n_texts, 1)
 
     def is_template(self, text: str) -> bool:
         """Whether a text is constant here, or one of a few that take turns."""
-        n_pages = self.texts[_checksum(text)]
+        n_pages = self.texts[checksum(text)]
         is_fixed_line = n_pages >= max(MIN_PAGES_FOR_FIXED_LINE, MOSTLY * self.n_pages)
         return is_fixed_line or (n_pages > 1 and self.recurring_share() >= MOSTLY)
 
@@ -106,12 +124,12 @@ class Slot:
         return worth * (self.n_chars - self.n_link_chars) + sum(map(Slot.varying_chars, flow))
 
     def _add_counts(self, other: "Slot") -> None:
-        for total in ("n_pages", "n_instances", "n_chars", "n_link_chars", "n_texts"):
+        for total in TOTALS:
             setattr(self, total, getattr(self, total) + getattr(other, total))
-        self.texts.update(other.texts)
-        if len(self.texts) > 2 * MAX_TEXTS:
-            newest_first = Counter(dict(reversed(self.texts.items())))
-            self.texts = Counter(dict(newest_first.most_common(MAX_TEXTS)))
+        for text, n_added in other.texts.items():
+            before = self.texts[text]
+            self.texts[text] = after = before + n_added
+            self.n_recurring += after * (after > 1) - before * (before > 1)
 
 
 def match_trees(first: Element | Slot, second: Slot) -> list[tuple]:
@@ -141,9 +159,14 @@ def match_trees(first: Element | Slot, second: Slot) -> list[tuple]:
 
 
 def apply_wrapper(page: Element, wrapper: Slot | None) -> list[str]:
-    """The content blocks of a page, in order: what varies in and around its main slot."""
+    """The texts of a page's ``content_blocks``, under a wrapper that holds its own counts."""
     slots = dict(zip(page.walk(), Slot.of_page(page).walk()))
     slots.update(match_trees(page, wrapper) if wrapper else ())
+    return [text for _, text in content_blocks(page, slots)]
+
+
+def content_blocks(page: Element, slots: dict[Element, Slot]) -> list[tuple]:
+    """The content blocks of a page, in order: what varies in and around its main slot."""
     content = {element for root in _content_roots(page, slots) for element in _without_menus(root)}
     # Where even the bulk of the text recurs, the pages are copies of one article, not a template.
     bulk = max((slots[e] for e in page.walk() if e in content), key=lambda slot: slot.n_chars)
@@ -154,7 +177,14 @@ def apply_wrapper(page: Element, wrapper: Slot | None) -> list[str]:
         for place, text in element.blocks
         if are_copies or element.tag == "h1" or not slots[element].is_template(text)
     ]
-    return [text for _, text in sorted(blocks)]
+    return sorted(blocks)
+
+
+def checksum(text: str | Digest) -> int:
+    """A hash of a text that fits a ``bigint``."""
+    if isinstance(text, str):
+        return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+    return text.checksum
 
 
 def _content_roots(page: Element, slots: dict[Element, Slot]) -> list[Element]:
@@ -196,7 +226,3 @@ def _without_menus(element: Element) -> Iterator[Element]:
         is_menu = child.tag in ("div", "ol", "section", "ul") and child.link_share() >= MOSTLY
         if child.tag != "article" and not is_menu:
             yield from _without_menus(child)
-
-
-def _checksum(text: str) -> int:
-    return zlib.crc32(text.encode())

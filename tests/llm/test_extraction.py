@@ -30,6 +30,12 @@ def extracted(pages: list[str]) -> list[list[str]]:
     return [apply_wrapper(tree, Slot.from_json(wrapper)) for tree in trees]
 
 
+def extracted_by_spark(spark, pages: list[str]) -> list[list[str]]:
+    """``extracted``, with the counts made by Spark."""
+    table = small_table(spark, [(n, "//a.example", page) for n, page in enumerate(pages)], PAGES)
+    return [text.split("\n\n") for _, _, text, _ in rows_of(extract_main_text(table))]
+
+
 def article(n: int) -> list[str]:
     return [prose(4, ("title", n)), *(prose(25, (n, k)) for k in range(2 + n % 3))]
 
@@ -96,6 +102,20 @@ def test_near_copies_of_one_article_are_not_taken_for_a_template():
     assert extracted([f"<article><p>{'<p>'.join(body)}</article>" for body in bodies]) == bodies
 
 
+def test_near_copies_of_a_long_article_keep_every_paragraph(spark):
+    bodies = [[*(prose(9, ("long", k)) for k in range(200)), prose(5, n)] for n in range(6)]
+    pages = [f"<article><p>{'<p>'.join(body)}</article>" for body in bodies]
+    assert extracted(pages) == bodies
+    assert extracted_by_spark(spark, pages) == bodies
+
+
+def test_a_box_that_rotates_among_hundreds_of_texts_is_template(spark):
+    boxes = [f'<div class="c">{prose(6, ("box", n % 300))}</div>' for n in range(900)]
+    pages = [f"<article><p>{'<p>'.join(article(n))}{box}</article>" for n, box in enumerate(boxes)]
+    assert extracted(pages) == [article(n) for n in range(900)]
+    assert extracted_by_spark(spark, pages) == [article(n) for n in range(900)]
+
+
 def test_a_wrapper_stays_bounded_and_loses_no_content(monkeypatch):
     monkeypatch.setattr(wrappers, "MAX_SLOTS", 10)
     pages = [f'<article><p class="{"k" * n}">{prose(9, n)}</article>' for n in range(1, 60)]

@@ -115,12 +115,49 @@ def _from_outline(fields: list) -> Element:
 
 
 def _host_layouts(outlines: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
-    """``(host, layout)``: the merged layouts of each host's pages."""
-    layouts = outlines.where("host != ''").select("host", "layout").distinct()
+    """``(host, layout)``: the merged layouts of each host's pages, however large or rare.
+
+    A node whose path of labels no other page has can match nothing, and its page has all its
+    counts. It needs no slot, so a merged layout grows only with the structure that recurs.
+    """
+    own = outlines.where("host != ''").groupBy(*_LAYOUT, "layout").count()
+    list_paths = column_function(
+        lambda trees: [[*{*_paths(Slot.from_json(x)).values()}] for x in trees.to_pylist()],
+        "array<long>",
+    )
+    own = scratch.save(own.withColumn("paths", list_paths("layout")))
+    paths = own.select(*_LAYOUT, "count", F.explode("paths").alias("path"))
+    lone = (
+        paths.groupBy("host", "path")
+        .agg(F.sum("count").alias("n_pages"), F.min("layout_hash").alias("layout_hash"))
+        .where("n_pages = 1")
+        .groupBy(*_LAYOUT)
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    shared = column_function(_shared_layouts, "string")(F.struct("layout", "lone")).alias("layout")
+    layouts = own.join(lone, list(_LAYOUT), "left").select("host", shared).distinct()
     partial_layouts = _merged(layouts, F.pmod(F.xxhash64("layout"), n_buckets))
     return scratch.save(_merged(partial_layouts, F.lit(0)).drop("bucket"))
 
 
+def _paths(tree: Slot) -> dict[Slot, int]:
+    """A checksum of the labels from the root down to each node."""
+    paths = {tree: checksum(tree.label)}
+    for node in tree.walk():
+        paths.update((child, checksum(f"{paths[node]} {child.label}")) for child in node.children)
+    return paths
+
+
+def _shared_layouts(rows: pa.StructArray) -> list[str]:
+    def without(layout: str, lone: set[int]) -> str:
+        paths = _paths(tree := Slot.from_json(layout))
+        for node in paths:
+            node.children = [child for child in node.children if paths[child] not in lone]
+        return tree.to_json()
+
+    return [without(row["layout"], set(row["lone"] or ())) for row in rows.to_pylist()]
+
+
 def _merged(trees: DataFrame, bucket: Column) -> DataFrame:
     keyed = trees.select("host", bucket.cast("bigint").alias("bucket"), "layout")
     ordered = spread(keyed, "host", "bucket").sortWithinPartitions(*keyed.columns)
@@ -129,7 +166,7 @@ def _merged(trees: DataFrame, bucket: Column) -> DataFrame:
 
 def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merge(group: Iterator[tuple]) -> str:
-        return reduce(Slot.absorb, (Slot.from_json(row[2]).bounded() for row in group)).to_json()
+        return reduce(Slot.absorb, (Slot.from_json(row[2]) for row in group)).to_json()
 
     merged = ((*key, merge(group)) for key, group in _buckets(batches))
     for chunk in batched(merged, 256):

@@ -9,8 +9,6 @@ import xxhash
 
 from stratafit.llm.dom import FLOW, HEADINGS, Element
 
-# A wrapper remembers its commonest nodes.
-MAX_SLOTS = 1000
 # A node is template if this share of its texts recur, and a menu if this share of them is links.
 MOSTLY = 0.8
 # A text among varying ones, such as a closing paragraph, is template only from this many pages on.
@@ -97,14 +95,6 @@ class Slot:
                 else:
                     own.children.insert(position, child)
                 position += 1
-        return self.bounded()
-
-    def bounded(self) -> "Slot":
-        """Forget the rarest nodes of a wrapper that has too many, which keeps matching quick."""
-        if len(slots := list(self.walk())) > MAX_SLOTS:
-            kept = set(sorted(slots, key=lambda slot: -slot.n_pages)[: MAX_SLOTS // 2])
-            for slot in kept:
-                slot.children = [child for child in slot.children if child in kept]
         return self
 
     def recurring_share(self) -> float:
@@ -136,26 +126,50 @@ def match_trees(first: Element | Slot, second: Slot) -> list[tuple]:
     """The largest top-down, order-preserving pairing of nodes with equal labels.
 
     This is simple tree matching (Yang, "Identifying syntactic differences between two programs",
-    1991): a longest common subsequence of the children, weighted by their own matchings.
+    1991): a longest common subsequence of the children, weighted by their own matchings. It is
+    worked out once for each pair of distinct shapes, so the like rows of a grid add little.
     """
+    shapes: dict[Element | Slot, int] = {}
+    numbers: dict[tuple, int] = {}
+    solved: dict[tuple[int, int], tuple] = {}
+
+    def shape(node: Element | Slot, labels: set[str]) -> int:
+        below = [shape(child, labels) if child.label in labels else -1 for child in node.children]
+        shapes[node] = numbers.setdefault((node.label, *below), len(numbers))
+        return shapes[node]
+
+    def solve(own: Element | Slot, other: Slot) -> tuple:
+        """The size of the best matching, and the positions of its children as a linked list."""
+        if (key := (shapes[own], shapes[other])) in solved:
+            return solved[key]
+        labels = {child.label for child in own.children}
+        columns = [pair for pair in enumerate(other.children) if pair[1].label in labels]
+        above = [(1, None)] * (len(columns) + 1)
+        for position, child in enumerate(own.children):
+            row = [(1, None)]
+            for column, (other_position, candidate) in enumerate(columns):
+                best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
+                if child.label == candidate.label:
+                    size, parts = above[column]
+                    if (size := size + solve(child, candidate)[0]) > best[0]:
+                        best = (size, (position, other_position, parts))
+                row.append(best)
+            above = row
+        return solved.setdefault(key, above[-1])
+
+    def pairs(own: Element | Slot, other: Slot) -> Iterator[tuple]:
+        yield own, other
+        _, parts = solve(own, other)
+        while parts:
+            position, other_position, parts = parts
+            yield from pairs(own.children[position], other.children[other_position])
+
     if first.label != second.label:
         return []
-    # Each cell holds the size of the best matching so far and its parts, as a linked list.
-    above = [(0, None)] * (len(second.children) + 1)
-    for child in first.children:
-        row = [(0, None)]
-        for column, other in enumerate(second.children):
-            best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
-            size, parts = above[column]
-            if (pairs := match_trees(child, other)) and size + len(pairs) > best[0]:
-                best = (size + len(pairs), (pairs, parts))
-            row.append(best)
-        above = row
-    matching, parts = [(first, second)], above[-1][1]
-    while parts:
-        pairs, parts = parts
-        matching += pairs
-    return matching
+    first_labels = {node.label for node in first.walk()}
+    for tree in (first, second):
+        shape(tree, first_labels)
+    return list(pairs(first, second))
 
 
 def apply_wrapper(page: Element, wrapper: Slot | None) -> list[str]:

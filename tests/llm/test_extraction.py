@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stratafit.llm import plans, wrappers
+from stratafit.llm import plans
 from stratafit.llm.dom import parse_page
 from stratafit.llm.extraction import extract_main_text, induce_wrappers
 from stratafit.llm.wrappers import Slot, apply_wrapper, match_trees
@@ -116,12 +116,29 @@ def test_a_box_that_rotates_among_hundreds_of_texts_is_template(spark):
     assert extracted_by_spark(spark, pages) == [article(n) for n in range(900)]
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_content(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_SLOTS", 10)
+def test_a_wrapper_stays_bounded_and_loses_no_content(spark):
     pages = [f'<article><p class="{"k" * n}">{prose(9, n)}</article>' for n in range(1, 60)]
-    wrapper = reduce(Slot.absorb, (Slot.of_page(parse_page(page)) for page in pages))
+    table = small_table(spark, [(n, "//a.example", page) for n, page in enumerate(pages)], PAGES)
+    wrapper = Slot.from_json(induce_wrappers(table).where("layout IS NOT NULL").first().layout)
     assert len(list(wrapper.walk())) <= 10
     assert extracted(pages) == [[prose(9, n)] for n in range(1, 60)]
+    assert extracted_by_spark(spark, pages) == extracted(pages)
+
+
+def empty_boxes(name: str) -> str:
+    """Over a thousand nodes without any text."""
+    return f'<div class="{name}">{f"<div>{"<div></div>" * 35}</div>" * 35}</div>'
+
+
+def test_a_template_is_known_behind_a_thousand_nodes(spark):
+    pages = [empty_boxes("grid") + unmarked_page(n) for n in range(8)]
+    assert extracted(pages) == [article(n) for n in range(8)]
+    assert extracted_by_spark(spark, pages) == [article(n) for n in range(8)]
+
+
+def test_a_host_with_many_layouts_keeps_the_rare_ones(spark):
+    pages = [f'<div class="{"k" * (1 + n // 4)}">{unmarked_page(n)}</div>' for n in range(600)]
+    assert extracted_by_spark(spark, pages) == [article(n) for n in range(600)]
 
 
 @pytest.mark.parametrize("markup", ["<p>{}", "<div>{}", "<div>{}</div>", "<ul><li>{}"])

@@ -44,8 +44,6 @@ RECORD_COLUMNS = (
 )
 # About the size of a record's headers, which also gives empty pages their weight in a shard.
 HEADER_BYTES = 500
-# Records are sorted by this much of their URL, and then by page id.
-SORTED_URL_CHARS = 200
 _SHARD_ORDER = ["shard", "sort_key", "content"]
 
 
@@ -123,8 +121,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sort_key(url: Column, page_id: Column) -> Column:
-    sorted_part = F.substring(F.coalesce(url, F.lit("")), 1, SORTED_URL_CHARS)
-    return F.concat_ws(" ", sorted_part, F.lpad(F.hex(page_id), 16, "0")).cast("binary")
+    """Bytes that sort by the whole URL and then by page id. Two zero bytes end the URL."""
+    escaped = F.replace(F.coalesce(url, F.lit("")), F.lit("\0"), F.lit("\0\1"))
+    unsigned_id = page_id.bitwiseXOR(F.lit(-(2**63)))
+    return F.concat_ws("\0\0", escaped, F.lpad(F.hex(unsigned_id), 16, "0")).cast("binary")
 
 
 def _shard_cuts(index: DataFrame, layout: WarcLayout, scratch: Scratch) -> list[bytes]:

@@ -66,6 +66,16 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     assert listed(read_warc(spark, str(tmp_path / "a b"))) == expected_records(PAGES)
 
 
+def test_records_are_sorted_by_the_whole_url_and_then_by_id(spark, tmp_path):
+    endings = ["", " ", " 0", "\0", "\t", *map(str, range(25))]
+    urls = [f"https://a.example/{'p' * 300}{ending}" for ending in endings]
+    rows = [(30 - n, url, prose(80, n)) for n, url in enumerate(urls * 2)]
+    write_warc(pages(spark, rows), str(tmp_path), SMALL)
+    text = gzip.decompress(b"".join(files_in(tmp_path).values())).decode()
+    in_order = sorted(rows, key=lambda row: (row[1], row[0]))
+    assert re.findall(r"Page-ID: (\S+)", text) == [str(page_id) for page_id, _, _ in in_order]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_make_the_round_trip(spark, tmp_path):
     forged = "é😀\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"

@@ -6,8 +6,10 @@ Tasks list and read them through ``pyarrow.fs``, so no list of files reaches the
 import codecs
 import io
 import itertools
+import os
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,13 +26,22 @@ MARKER = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\..*\.crc|\.spark-staging-.*"
 )
 LINES_PER_BATCH = 10_000
+ENTRIES_PER_BATCH = 10_000
+_ENTRIES = "file_name string, is_folder boolean, is_hidden boolean, is_empty boolean"
 
 
 def list_skipped(spark: SparkSession, patterns: list[str], store: Store) -> DataFrame:
-    """``(file_name, is_empty)`` for the skipped files at or under the patterns."""
-    roots = [(path,) for pattern in patterns for path in SharedPath(spark, pattern).glob()]
-    listed = small_table(spark, roots, "root string")
-    return store(listed.mapInArrow(_list, "file_name string, is_empty boolean"))
+    """``(file_name, is_empty)`` for the skipped files at or under the patterns.
+
+    Folders are listed one level at a time, and those of a level are dealt over the tasks.
+    """
+    roots = [(path, False) for pattern in patterns for path in SharedPath(spark, pattern).glob()]
+    pending, levels = small_table(spark, roots, "file_name string, is_hidden boolean"), []
+    while not levels or not pending.isEmpty():
+        spread = pending.repartition(shuffle_partitions(spark), "file_name")
+        levels.append(store(spread.mapInArrow(_list, _ENTRIES)))
+        pending = levels[-1].where("is_folder").select("file_name", "is_hidden")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select("file_name", "is_empty")
 
 
 def read_skipped(skipped: DataFrame) -> DataFrame:
@@ -41,20 +52,37 @@ def read_skipped(skipped: DataFrame) -> DataFrame:
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for root in (root for batch in batches for root in batch["root"].to_pylist()):
-        files, path = task_path(root)
-        found = [files.get_file_info(path)]
-        if not found[0].is_file:
-            found = files.get_file_info(fs.FileSelector(path, recursive=True))
-        rows = []
-        for info in (info for info in found if info.is_file):
-            below = info.path.removeprefix(path)
-            names = below.split("/") if below else [info.base_name]
-            is_skipped = info.size == 0 or any(map(HIDDEN.fullmatch, names))
-            if is_skipped and not any(map(MARKER.fullmatch, names)):
-                rows.append({"file_name": root + below, "is_empty": info.size == 0})
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    """The subfolders and the skipped files directly in each path."""
+
+    def wanted(file_name: str, is_hidden: bool) -> Iterator[tuple]:
+        for path, name, is_folder, is_empty in _entries(file_name):
+            hides = is_hidden or bool(HIDDEN.fullmatch(name))
+            if (is_folder or hides or is_empty) and not MARKER.fullmatch(name):
+                yield path, is_folder, hides, is_empty
+
+    rows = (entry for batch in batches for row in batch.to_pylist() for entry in wanted(**row))
+    for chunk in itertools.batched(rows, ENTRIES_PER_BATCH):
+        columns = [*zip(*chunk, strict=True)]
+        yield pa.record_batch(columns, names=["file_name", "is_folder", "is_hidden", "is_empty"])
+
+
+def _entries(root: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """``(path, name, is_folder, is_empty)`` for a file itself, or for each entry of a folder.
+
+    Arrow returns a folder's entries only all at once, so a mounted one is streamed without it.
+    """
+    files, path = task_path(root)
+    if (own := files.get_file_info(path)).is_file:
+        yield root, own.base_name, False, own.size == 0
+    elif isinstance(files, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in (entry for entry in entries if entry.is_file() or entry.is_dir()):
+                is_empty = entry.is_file() and entry.stat().st_size == 0
+                yield f"{root}/{entry.name}", entry.name, entry.is_dir(), is_empty
+    else:
+        for info in files.get_file_info(fs.FileSelector(path)):
+            if info.is_file or info.type == fs.FileType.Directory:
+                yield f"{root}/{info.base_name}", info.base_name, not info.is_file, info.size == 0
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ import pytest
 
 from stratafit.errors import InvalidInputError
 from stratafit.sources.rating_text import read_item_files, read_ratings, read_triples
+from stratafit.sources.scratch import materialize
+from stratafit.sources.skipped_files import list_skipped
 from tests.comparing import rows_of
 from tests.odd_tables import ITEM_FILES, TRIPLE_LINES
 
@@ -118,3 +120,14 @@ def test_unknown_layouts_and_missing_paths_are_refused(spark, tmp_path):
         read_ratings(spark, str(tmp_path), "json")
     with pytest.raises(InvalidInputError, match="nothing found"):
         read_ratings(spark, str(tmp_path / "missing"))
+
+
+def test_the_subfolders_of_one_root_are_listed_by_several_tasks(spark, tmp_path):
+    for name in [*map(str, range(20)), "_late", "_temporary", "_late/deeper"]:
+        write_files(tmp_path / name, {"empty": "", "plain": "1:", "_SUCCESS": ""})
+    skipped = list_skipped(spark, [str(tmp_path)], materialize)
+    hidden = ["_late", "_late/deeper"]
+    expected = [(f"file:{tmp_path}/{name}/empty", True) for name in [*range(20), *hidden]]
+    expected += [(f"file:{tmp_path}/{name}/plain", False) for name in hidden]
+    assert rows_of(skipped) == sorted(expected)
+    assert skipped.where("is_empty").rdd.glom().filter(len).count() > 3

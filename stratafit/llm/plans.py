@@ -72,7 +72,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a checksum of the base kinds.
 
-    The span of an assignment is that of the assigned value.
+    The span of an assignment runs from its name to the end of the assigned value.
     """
 
     def of_kinds(*kinds: str) -> Column:

@@ -31,7 +31,7 @@ def base_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -206,3 +206,8 @@ def test_the_findings_of_the_sample(spark, data_dir):
     rows = stored_rows(data_dir, "documents")
     found = set(map(tuple, plans.secret_findings(spark, data_dir).collect()))
     assert found == {(row["doc_id"], *expected(row["text"] or "")) for row in rows}
+
+
+def test_an_assignment_is_found_with_its_name_and_judged_by_its_value():
+    text = f'é😀 API_KEY": "{"ab12" * 6}" password = short'
+    assert find_secrets(text) == [("assign", 3, 38), ("hex", 14, 38)]

@@ -1,6 +1,7 @@
 """What loops over the cells shuffle, and what they leave on disk."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
 from stratafit.session import SHUFFLE_CLEANUP
 from stratafit.sources.scratch import Scratch, materialize
+from stratafit.training import selection
 from tests.comparing import rows_of
 
 N_USERS, N_ITEMS = 300, 200
@@ -83,3 +85,13 @@ def test_a_very_active_user_is_not_held_by_one_task(spark, cells):
     skewed = cells.withColumn("user_id", F.expr("if(user_id % 3 = 0, 3, user_id)"))
     with Scratch(spark) as scratch:
         assert "user_id" in shuffled_columns(held_by_user(skewed, scratch).groupBy("user_id").sum())
+
+
+def test_a_sweep_keeps_only_its_leading_model_on_disk(spark):
+    errors = {5: float("nan"), 4: 2.0, 3: 1.0, 1: 1.0, 2: 1.0}
+    with Scratch(spark) as scratch:
+        leader = selection._Leader(scratch)
+        for config_id, rmse in errors.items():
+            leader.offer(init_factors(spark, 1, 1, config_id, 0), rmse, config_id)
+        assert (leader.model.rank, leader.model.factors.count()) == (1, 2)
+        assert len(list(Path(urlparse(scratch.new_path()).path).parent.iterdir())) == 1

@@ -1,5 +1,7 @@
 """Trace recommendations back to the ratings that they rest on."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,12 +10,21 @@ from pyspark.sql import functions as F
 from stratafit.functions.arrow import to_lists, to_matrix, to_symmetric
 from stratafit.functions.vectors import dot, sum_of_outer_products
 from stratafit.model import Model
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import can_broadcast, lookup
 from stratafit.operators.matrix import PAIR
+from stratafit.session import shuffle_partitions, task_function
 from stratafit.sources.scratch import Scratch, materialize
 
 # Contributions this close to the greatest are tied with it.
 TIE = 1e-9
+# A task explains a user with up to this many contributions. Spark's sums spread the others.
+MAX_HELD_SHARES = 200_000
+# Few enough for a task to sort them in memory together with their vectors.
+ROWS_PER_TASK = 1_000_000
+EXPLAINED = (
+    "user_id bigint, item_id bigint,"
+    " refit_score double, because_item_id bigint, contribution double"
+)
 
 
 def explain(lists: DataFrame, cells: DataFrame, model: Model, reg: float) -> DataFrame:
@@ -24,6 +35,98 @@ def explain(lists: DataFrame, cells: DataFrame, model: Model, reg: float) -> Dat
     2008). The greatest is the reason, with ties to the smaller item. A user without a cell whose
     item has a vector gets nulls.
     """
+    with Scratch(cells.sparkSession) as scratch:
+        listed = scratch.save(lists.select(*PAIR))
+        cells = scratch.save(cells.select(*PAIR, "rating"))
+        rows = cells.withColumn("is_listed", F.lit(False)).unionByName(
+            listed.withColumn("is_listed", F.lit(True)), allowMissingColumns=True
+        )
+        load = F.expr("count_if(NOT is_listed) * greatest(count_if(is_listed), 1) AS load")
+        loads = rows.groupBy("user_id").agg(load)
+        busy = scratch.save(loads.where(F.col("load") > MAX_HELD_SHARES).select("user_id"))
+        if busy.isEmpty():
+            return materialize(_explain_in_tasks(rows, model, reg))
+        usual = _explain_in_tasks(lookup(rows, {"user_id": busy}, "anti"), model, reg)
+        listed, cells = (lookup(table, {"user_id": busy}, "semi") for table in (listed, cells))
+        spread = _explain_by_sums(scratch.save(listed), cells, model, reg, scratch)
+        return materialize(usual.unionByName(spread))
+
+
+def _explain_in_tasks(rows: DataFrame, model: Model, reg: float) -> DataFrame:
+    """One shuffle brings each user's cells and list together, if possible still without vectors."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_TASK)
+    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double"}
+    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    if can_broadcast(model.items, model.rank):
+        rows = rows.repartition(n_tasks, "user_id")
+        rows = rows.join(F.broadcast(model.items), "item_id", "left")
+    else:
+        rows = lookup(rows, {"item_id": model.items}, "left").repartition(n_tasks, "user_id")
+    rows = rows.where("is_listed OR h IS NOT NULL").sortWithinPartitions("user_id")
+    return rows.mapInArrow(task_function(_explain_sorted, rank=model.rank, reg=reg), EXPLAINED)
+
+
+def _explain_sorted(
+    batches: Iterator[pa.RecordBatch], rank: int, reg: float
+) -> Iterator[pa.RecordBatch]:
+    """Explain rows sorted by user. A batch's last user waits for the rest of their rows."""
+    waiting = []
+    for batch in filter(len, batches):
+        users = batch["user_id"].to_numpy()
+        if n_whole := int(np.searchsorted(users, users[-1])):
+            yield _explain_users(pa.concat_batches([*waiting, batch[:n_whole]]), rank, reg)
+            waiting = []
+        waiting.append(batch[n_whole:])
+    if waiting:
+        yield _explain_users(pa.concat_batches(waiting), rank, reg)
+
+
+def _explain_users(rows: pa.RecordBatch, rank: int, reg: float) -> pa.RecordBatch:
+    is_listed = rows["is_listed"].to_numpy(zero_copy_only=False)
+    listed, history = rows.filter(is_listed), rows.filter(~is_listed)
+    users, firsts, sizes = np.unique(history["user_id"], return_index=True, return_counts=True)
+    askers = listed["user_id"].to_numpy()
+    has_reason = np.isin(askers, users) & listed["h"].is_valid().to_numpy(zero_copy_only=False)
+    owners = np.searchsorted(users, askers[has_reason])
+
+    h = to_matrix(history["h"], rank).astype(np.float64, copy=False)
+    grams = np.stack([np.add.reduceat(h * h[:, [f]], firsts) for f in range(rank)], axis=1)
+    wanted = to_matrix(listed["h"].filter(has_reason), rank)
+    directions = _solve_by_owner(grams + reg * np.eye(rank), owners, wanted)
+
+    # Each listed item has a stretch of shares, one for every cell of its user.
+    counts = sizes[owners]
+    starts = np.cumsum(counts) - counts
+    cell = np.arange(counts.sum()) + np.repeat(firsts[owners] - starts, counts)
+    products = np.einsum("nf,nf->n", np.repeat(directions, counts, axis=0), h.take(cell, axis=0))
+    shares = history["rating"].to_numpy()[cell] * products
+    greatest = np.maximum.reduceat(shares, starts)
+    is_beaten = shares < np.repeat(greatest - TIE, counts)
+    tied = np.where(is_beaten, np.iinfo(np.int64).max, history["item_id"].to_numpy()[cell])
+    found = {
+        "refit_score": np.add.reduceat(shares, starts),
+        "because_item_id": np.minimum.reduceat(tied, starts),
+        "contribution": greatest,
+    }
+    places = pa.array(np.cumsum(has_reason) - 1, mask=~has_reason)
+    reasons = {name: pa.array(values).take(places) for name, values in found.items()}
+    return pa.record_batch({name: listed[name] for name in PAIR} | reasons)
+
+
+def _solve_by_owner(systems: np.ndarray, owners: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve for each target in the system of its owner. They are sorted, and factored only once."""
+    solutions = np.empty(targets.shape)
+    distinct, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+    for size in np.unique(sizes):
+        rows = firsts[sizes == size, None] + np.arange(size)
+        solutions[rows] = np.linalg.solve(systems[distinct[sizes == size]], targets[rows].mT).mT
+    return solutions
+
+
+def _explain_by_sums(
+    listed: DataFrame, cells: DataFrame, model: Model, reg: float, scratch: Scratch
+) -> DataFrame:
+    """The same by joins and sums, which spread the cells of one user over any number of tasks."""
     rank = model.rank
 
     @F.arrow_udf("array<double>")
@@ -31,35 +134,32 @@ def explain(lists: DataFrame, cells: DataFrame, model: Model, reg: float) -> Dat
         systems = to_symmetric(products, rank) + reg * np.eye(rank)
         return to_lists(np.linalg.solve(systems, to_matrix(vectors, rank)[:, :, None])[:, :, 0])
 
-    with Scratch(cells.sparkSession) as scratch:
-        listed = scratch.save(lists.select(*PAIR))
-        history = lookup(cells.select(*PAIR, "rating"), {"item_id": model.items}, unique_on=PAIR)
-        history = scratch.save(history.withColumnRenamed("item_id", "rated_id"))
-
-        def contributions(directions: DataFrame) -> DataFrame:
-            entry = F.struct(*directions.drop("user_id").columns)
-            by_user = directions.groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
-            paired = lookup(history, {"user_id": scratch.save(by_user)})
-            rows = paired.select(*history.columns, F.inline("entries"))
-            return rows.withColumn("share", F.col("rating") * dot("direction", "h", rank))
-
-        grams = history.groupBy("user_id").agg(sum_of_outer_products("h", rank).alias("products"))
-        directions = scratch.save(
-            lookup(listed, {"item_id": model.items})
-            .join(grams, "user_id")
-            .select(*PAIR, solved("products", "h").alias("direction"))
-        )
-        totals = scratch.save(
-            contributions(directions)
-            .groupBy(*PAIR)
-            .agg(F.sum("share").alias("refit_score"), F.max("share").alias("contribution"))
-        )
-        reasons = (
-            contributions(directions.join(totals.drop("refit_score"), PAIR))
-            .where(F.col("share") >= F.col("contribution") - TIE)
-            .groupBy(*PAIR)
-            .agg(F.min("rated_id").alias("because_item_id"))
-        )
-        explained = listed.join(totals, PAIR, "left").join(reasons, PAIR, "left")
-        columns = [*PAIR, "refit_score", "because_item_id", "contribution"]
-        return materialize(explained.select(*columns))
+    history = lookup(cells.select(*PAIR, "rating"), {"item_id": model.items}, unique_on=PAIR)
+    history = scratch.save(history.withColumnRenamed("item_id", "rated_id"))
+
+    def contributions(directions: DataFrame) -> DataFrame:
+        entry = F.struct(*directions.drop("user_id").columns)
+        by_user = directions.groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
+        paired = lookup(history, {"user_id": scratch.save(by_user)})
+        rows = paired.select(*history.columns, F.inline("entries"))
+        return rows.withColumn("share", F.col("rating") * dot("direction", "h", rank))
+
+    grams = history.groupBy("user_id").agg(sum_of_outer_products("h", rank).alias("products"))
+    directions = scratch.save(
+        lookup(listed, {"item_id": model.items})
+        .join(grams, "user_id")
+        .select(*PAIR, solved("products", "h").alias("direction"))
+    )
+    totals = scratch.save(
+        contributions(directions)
+        .groupBy(*PAIR)
+        .agg(F.sum("share").alias("refit_score"), F.max("share").alias("contribution"))
+    )
+    reasons = (
+        contributions(directions.join(totals.drop("refit_score"), PAIR))
+        .where(F.col("share") >= F.col("contribution") - TIE)
+        .groupBy(*PAIR)
+        .agg(F.min("rated_id").alias("because_item_id"))
+    )
+    explained = listed.join(totals, PAIR, "left").join(reasons, PAIR, "left")
+    return explained.select(*PAIR, "refit_score", "because_item_id", "contribution")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.operators import joins
+from stratafit.operators import explanations, joins
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
@@ -95,3 +95,16 @@ def test_a_sweep_keeps_only_its_leading_model_on_disk(spark):
             leader.offer(init_factors(spark, 1, 1, config_id, 0), rmse, config_id)
         assert (leader.model.rank, leader.model.factors.count()) == (1, 2)
         assert len(list(Path(urlparse(scratch.new_path()).path).parent.iterdir())) == 1
+
+
+def test_explaining_in_tasks_equals_spreading_the_busy_users(cells, model, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    history = cells.where("user_id < 9 AND item_id < 3 * user_id")
+    lists = cells.where(f"user_id < 11 AND item_id > {N_ITEMS} - 2 - user_id % 3")
+    lists = lists.withColumn("item_id", F.col("item_id") + 1)
+    usual = rows_of(explanations.explain(lists, history, model, 0.1))
+    monkeypatch.setattr(explanations, "MAX_HELD_SHARES", 10)
+    spread = rows_of(explanations.explain(lists, history, model, 0.1))
+    assert [row[:2] for row in usual] == rows_of(lists.select("user_id", "item_id"))
+    assert all((score is None) == (user > 8 or item > N_ITEMS) for user, item, score, *_ in usual)
+    np.testing.assert_allclose(np.array(usual, float), np.array(spread, float), atol=1e-10)

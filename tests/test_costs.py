@@ -7,17 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.operators import explanations, joins
+from stratafit.operators import explanations, joins, scoring
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
+from stratafit.params import TrainingParams
 from stratafit.session import SHUFFLE_CLEANUP
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training import selection
+from stratafit.training.fit import fit_until_converged
 from tests.comparing import rows_of
 
 N_USERS, N_ITEMS = 300, 200
 N_CELLS = N_USERS * N_ITEMS
+ONE_PASS = TrainingParams(rank=2, num_blocks=1, epochs=1)
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +111,26 @@ def test_explaining_in_tasks_equals_spreading_the_busy_users(cells, model, confi
     assert [row[:2] for row in usual] == rows_of(lists.select("user_id", "item_id"))
     assert all((score is None) == (user > 8 or item > N_ITEMS) for user, item, score, *_ in usual)
     np.testing.assert_allclose(np.array(usual, float), np.array(spread, float), atol=1e-10)
+
+
+@pytest.fixture
+def shuffled_by(monkeypatch):
+    """Note, for each table that a module's function returns, the columns that it shuffles."""
+
+    def watch(module, name):
+        def watched(*arguments, function=getattr(module, name), **options):
+            table = function(*arguments, **options)
+            calls.append(shuffled_columns(table))
+            return table
+
+        calls = []
+        monkeypatch.setattr(module, name, watched)
+        return calls
+
+    return watch
+
+
+def test_passes_are_judged_without_shuffling_the_cells(cells, shuffled_by):
+    calls = shuffled_by(scoring, "with_errors")
+    fit_until_converged(cells, ONE_PASS)
+    assert ["rating" in columns for columns in calls] == [False] * 2

@@ -7,7 +7,7 @@ with both ids in it are kept. That is enough to tell each update's exact effect.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -90,19 +90,29 @@ class WindowLoss:
 
 
 def guard_block(
-    vectors: np.ndarray, cells: Cells, first_update: int, params: TrainingParams, window_size: int
+    vectors: np.ndarray,
+    parts: Sequence[Cells],
+    first_update: int,
+    params: TrainingParams,
+    window_size: int,
 ) -> Outcome:
-    """Try window after window of a block that is in memory, until an update fails."""
-
-    def try_window(start: int) -> Outcome:
-        window = Cells(*(column[start : start + window_size] for column in cells))
-        t = first_update + start + np.arange(len(window.ratings))
-        return guarded_descent(vectors, window, t, iter([cells]), params)
-
-    outcome, n_tried = try_window(0), window_size
+    """Try window after window of a block that is in memory in parts, until an update fails."""
+    windows = (
+        Cells(*(column[start : start + window_size] for column in part))
+        for part in parts
+        for start in range(0, len(part.ratings), window_size)
+    )
+
+    def try_window(window: Cells, start: int) -> tuple[Outcome, int]:
+        stop = start + len(window.ratings)
+        t = first_update + np.arange(start, stop)
+        return guarded_descent(vectors, window, t, iter(parts), params), stop
+
+    no_cells = Cells(np.empty((0, 2), int), np.empty((0, 2), int), np.empty(0))
+    outcome, n_tried = try_window(next(windows, no_cells), 0)
     while outcome.goes_on_after(n_tried):
-        latest = try_window(n_tried)
-        outcome, n_tried = outcome.extended(latest.n_accepted, latest.change), n_tried + window_size
+        latest, n_tried = try_window(next(windows), n_tried)
+        outcome = outcome.extended(latest.n_accepted, latest.change)
     return outcome
 
 

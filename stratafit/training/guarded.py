@@ -10,6 +10,7 @@ from pyspark import Accumulator, TaskContext
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 
+from stratafit.functions.arrow import in_chunks
 from stratafit.functions.blocks import Grid
 from stratafit.model import Model
 from stratafit.params import TrainingParams
@@ -25,8 +26,10 @@ from stratafit.training.strata import STEPS_PER_SAVE
 
 # Updates tried per pass over a block. At most the square of this many cells link their ids.
 WINDOW_SIZE = 2048
-# A task holds a block of up to this many cells. A larger one is spread over the cluster.
-MAX_HELD_CELLS = 2_000_000
+# A task holds a block of up to this many cells, in 24 bytes each at most, and works on one part of
+# it at a time. A larger block is spread over the cluster.
+MAX_HELD_CELLS = 14_000_000
+BYTES_PER_PART = 4 * 2**20
 # The side of the packed rows that tell the next stratum's blocks how many updates were accepted.
 TALLY = "tally"
 
@@ -146,11 +149,10 @@ def _guard_task(
             yield batch.filter(pc.invert(is_tally))
 
     slab, cell_batches = Slab.read(without_tallies(), params.rank)
-    no_cells = Cells(np.empty((0, 2), int), np.empty((0, 2), int), np.empty(0))
-    parts = [no_cells, *(Cells.from_batch(batch, slab) for batch in cell_batches)]
-    cells = Cells(*map(np.concatenate, zip(*parts, strict=True)))
+    chunks = in_chunks(cell_batches, BYTES_PER_PART)
+    parts = [_narrowed(Cells.from_batch(chunk, slab)) for chunk in chunks]
     with np.errstate(over="ignore", invalid="ignore"):
-        outcome = guard_block(slab.vectors, cells, first_update + sum(tallies), params, window_size)
+        outcome = guard_block(slab.vectors, parts, first_update + sum(tallies), params, window_size)
     outcomes.add([((stratum, block), tuple(outcome))])
     yield from slab.packed()
 
@@ -158,3 +160,9 @@ def _guard_task(
     tally = b"%d" % (outcome.n_accepted + (sum(tallies) if block == 0 else 0))
     rows = [{"side": TALLY, "lane": other, "ids": tally} for other in next_blocks]
     yield pa.RecordBatch.from_pylist(rows, PACKED)
+
+
+def _narrowed(cells: Cells) -> Cells:
+    """A copy in the least memory, which does not keep the batch that it came from alive."""
+    degrees = cells.degrees.astype(np.min_scalar_type(cells.degrees.max(initial=0)))
+    return Cells(cells.rows.astype(np.int32), degrees, cells.ratings.copy())

@@ -21,7 +21,7 @@ from stratafit.functions.vectors import dot, vector_of
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
 from stratafit.operators.joins import lookup
 from stratafit.operators.least_squares import OTHER_SIDE, gram_matrix, solve_vectors
-from stratafit.operators.matrix import clustered_by_user, is_valid_rating
+from stratafit.operators.matrix import PAIR, held_by_user, is_valid_rating
 from stratafit.operators.scoring import with_vectors
 from stratafit.sources.scratch import Scratch, materialize
 
@@ -155,7 +155,7 @@ def fit_implicit(pairs: DataFrame, params: AlternatingParams, weight: float = 10
 
 def _checked(cells: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
     """The stored cells, their mean and their standard deviation."""
-    stored = scratch.save(clustered_by_user(cells))
+    stored = held_by_user(scratch.save(cells.select(*PAIR, "rating")), scratch)
     mean, spread, n_invalid = stored.agg(
         F.avg("rating"), F.stddev_pop("rating"), F.count_if(~is_valid_rating())
     ).first()
@@ -193,7 +193,7 @@ def _alternate(
     for side in [USERS, ITEMS] * params.sweeps:
         key = ID_COLUMN[OTHER_SIDE[side]]
         others = vectors[OTHER_SIDE[side]].select(key, on_grid.alias("fixed"))
-        solved = solve(side, lookup(cells, {key: others}), others)
+        solved = solve(side, lookup(cells, {key: others}, widths={"item_id": width}), others)
         vectors[side] = scratch.advance(side, solved.select(ID_COLUMN[side], "features"))
     return stack_sides(vectors[USERS], vectors[ITEMS])
 

@@ -14,13 +14,14 @@ from stratafit.operators.scoring import with_errors
 from stratafit.params import TrainingParams
 from stratafit.session import SHUFFLE_CLEANUP
 from stratafit.sources.scratch import Scratch, materialize
-from stratafit.training import selection
+from stratafit.training import alternating, selection
 from stratafit.training.fit import fit_until_converged
 from tests.comparing import rows_of
 
 N_USERS, N_ITEMS = 300, 200
 N_CELLS = N_USERS * N_ITEMS
 ONE_PASS = TrainingParams(rank=2, num_blocks=1, epochs=1)
+ONE_SWEEP = alternating.AlternatingParams(rank=2, sweeps=1)
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +135,16 @@ def test_passes_are_judged_without_shuffling_the_cells(cells, shuffled_by):
     calls = shuffled_by(scoring, "with_errors")
     fit_until_converged(cells, ONE_PASS)
     assert ["rating" in columns for columns in calls] == [False] * 2
+
+
+def assert_cells_stay_in_place(half_steps):
+    """The users' sums need no shuffle at all, and the items' sums none of the cells."""
+    users, items = half_steps
+    assert not users
+    assert "rating" not in items
+
+
+def test_implicit_feedback_sweeps_without_shuffling_the_cells(cells, shuffled_by):
+    calls = shuffled_by(alternating, "solve_vectors")
+    alternating.fit_implicit(cells.select("user_id", "item_id"), ONE_SWEEP)
+    assert_cells_stay_in_place(calls)

@@ -16,7 +16,7 @@ from stratafit.functions.arrow import to_lists, to_matrix, to_symmetric
 from stratafit.functions.vectors import squared_norm, sum_of_outer_products, vector_of, zero_vector
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
 from stratafit.operators.joins import lookup
-from stratafit.operators.matrix import clustered_by_user
+from stratafit.operators.matrix import PAIR, clustered_by_user, held_by_user
 from stratafit.operators.scoring import scorable, squared_error, with_vectors
 from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch, materialize
@@ -104,14 +104,15 @@ def alternating_refit(
     spark, rank = cells.sparkSession, model.rank
     norm_sum = F.zeroifnull(F.sum(squared_norm("features", rank)))
     with Scratch(spark) as scratch:
-        kept = scratch.save(clustered_by_user(scorable(cells, model)))
+        kept = scratch.save(scorable(cells.select(*PAIR, "rating"), model))
+        kept = held_by_user(kept, scratch)
         vectors = {side: model.side(side) for side in ID_COLUMN}
         norms = dict(model.factors.groupBy("side").agg(norm_sum).collect())
         losses = [(squared_error(kept, model), reg * sum(norms.values()))]
         for half_step in range(half_steps):
             side = ITEMS if half_step % 2 else USERS
             fixed = vectors[OTHER_SIDE[side]].toDF(ID_COLUMN[OTHER_SIDE[side]], "fixed")
-            observations = lookup(kept, {fixed.columns[0]: fixed})
+            observations = lookup(kept, {fixed.columns[0]: fixed}, widths={"item_id": rank})
             solved = solve_vectors(observations, [ID_COLUMN[side]], rank, reg)
             solved = scratch.advance(side, solved)
             sse, norms[side] = solved.agg(F.zeroifnull(F.sum("sse")), norm_sum).first()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.operators import explanations, joins, scoring
+from stratafit.operators import explanations, joins, least_squares, scoring
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
@@ -148,3 +148,9 @@ def test_implicit_feedback_sweeps_without_shuffling_the_cells(cells, shuffled_by
     calls = shuffled_by(alternating, "solve_vectors")
     alternating.fit_implicit(cells.select("user_id", "item_id"), ONE_SWEEP)
     assert_cells_stay_in_place(calls)
+
+
+def test_a_refit_does_not_shuffle_the_cells_at_every_half_step(cells, model, shuffled_by):
+    calls = shuffled_by(least_squares, "solve_vectors")
+    least_squares.alternating_refit(cells, model, 0.1, 2)
+    assert_cells_stay_in_place(calls)

@@ -14,7 +14,7 @@ from stratafit.operators.scoring import with_errors
 from stratafit.params import TrainingParams
 from stratafit.session import SHUFFLE_CLEANUP
 from stratafit.sources.scratch import Scratch, materialize
-from stratafit.training import alternating, selection
+from stratafit.training import alternating, selection, variants
 from stratafit.training.fit import fit_until_converged
 from tests.comparing import rows_of
 
@@ -154,3 +154,9 @@ def test_a_refit_does_not_shuffle_the_cells_at_every_half_step(cells, model, shu
     calls = shuffled_by(least_squares, "solve_vectors")
     least_squares.alternating_refit(cells, model, 0.1, 2)
     assert_cells_stay_in_place(calls)
+
+
+def test_the_adaptive_step_is_judged_without_shuffling_the_cells(cells, shuffled_by):
+    calls = shuffled_by(scoring, "with_errors")
+    variants.fit_adaptive_step(cells, ONE_PASS)
+    assert ["rating" in columns for columns in calls] == [False] * 2

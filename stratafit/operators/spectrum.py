@@ -16,7 +16,7 @@ from stratafit.functions.arrow import to_lists, to_matrix
 from stratafit.functions.randomness import uniform_vector
 from stratafit.functions.vectors import vector_of
 from stratafit.operators.joins import lookup
-from stratafit.operators.matrix import clustered_by_user
+from stratafit.operators.matrix import PAIR, held_by_user
 from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch
 
@@ -36,7 +36,7 @@ def leading_singular_values(
     spark = cells.sparkSession
     values = np.zeros(count)
     with Scratch(spark) as scratch:
-        stored = scratch.save(clustered_by_user(cells))
+        stored = held_by_user(scratch.save(cells.select(*PAIR, "rating")), scratch)
         mean, energy = stored.selectExpr(
             "avg(rating)", "zeroifnull(var_pop(rating) * count(*))"
         ).first()
@@ -78,7 +78,8 @@ class _KrylovBasis:
         items = self._scratch.advance(
             "block", self._items.select("item_id", basis, _times("columns", mix).alias("vector"))
         )
-        users = self._scratch.advance("users", self._product(items.drop("basis"), "user_id", width))
+        # Unless they are stored, the users' vectors stay with their cells for the way back.
+        users = self._product(items.drop("basis"), "user_id", width)
         image = self._product(users, "item_id", width).toDF("item_id", "image")
         columns = F.concat("basis", "vector", "image").alias("columns")
         self._projection = np.pad(self._projection, (0, width))
@@ -106,7 +107,8 @@ class _KrylovBasis:
     def _product(self, vectors: DataFrame, into: str, width: int) -> DataFrame:
         """Multiply one side's vectors by the matrix, which gives vectors of the other side."""
         product = vector_of("sum(rating * vector[{f}])", width).alias("vector")
-        return lookup(self._matrix, {vectors.columns[0]: vectors}).groupBy(into).agg(product)
+        paired = lookup(self._matrix, {vectors.columns[0]: vectors}, widths={"item_id": width})
+        return paired.groupBy(into).agg(product)
 
 
 def _inner_products(items: DataFrame, size: int, width: int) -> np.ndarray:

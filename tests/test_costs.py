@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.operators import explanations, joins, least_squares, scoring
+from stratafit.operators import explanations, joins, least_squares, scoring, spectrum
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
@@ -160,3 +160,9 @@ def test_the_adaptive_step_is_judged_without_shuffling_the_cells(cells, shuffled
     calls = shuffled_by(scoring, "with_errors")
     variants.fit_adaptive_step(cells, ONE_PASS)
     assert ["rating" in columns for columns in calls] == [False] * 2
+
+
+def test_matrix_products_shuffle_only_the_sums_of_items(cells, shuffled_by):
+    calls = shuffled_by(spectrum._KrylovBasis, "_product")
+    spectrum.leading_singular_values(cells, 1)
+    assert calls and not set().union(*calls) & {"user_id", "rating"}

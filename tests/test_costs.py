@@ -166,3 +166,9 @@ def test_matrix_products_shuffle_only_the_sums_of_items(cells, shuffled_by):
     calls = shuffled_by(spectrum._KrylovBasis, "_product")
     spectrum.leading_singular_values(cells, 1)
     assert calls and not set().union(*calls) & {"user_id", "rating"}
+
+
+def test_biases_are_learned_without_shuffling_the_cells(cells, shuffled_by):
+    calls = shuffled_by(alternating, "solve_vectors")
+    alternating.fit_with_biases(cells, ONE_SWEEP)
+    assert_cells_stay_in_place(calls)

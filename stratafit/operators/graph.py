@@ -33,14 +33,17 @@ def dense_core(pairs: DataFrame, min_cells: int) -> DataFrame:
                 return materialize(alive.select(*_side_and_id(), "n_core_cells", "n_cells"))
             if n_ends <= n_stored:
                 nodes = alive.select("node")
-                ends = {"node": nodes, "neighbor": nodes.toDF("neighbor")}
-                cells, n_stored = scratch.advance("cells", lookup(cells, ends, "semi")), n_ends // 2
+                ends = {"node": nodes, "neighbor": nodes.where("node < 0").toDF("neighbor")}
+                kept = lookup(cells, ends, "semi", widths={"neighbor": 0})
+                cells, n_stored = scratch.advance("cells", kept), n_ends // 2
+            weak = {"node": alive.where(is_weak).select("node")}
             lost = (
-                lookup(_both_ways(cells), {"node": alive.where(is_weak).select("node")}, "semi")
+                lookup(_both_ways(cells), weak, "semi", widths={"node": 0})
                 .groupBy(F.col("neighbor").alias("node"))
                 .agg(F.count("*").alias("n_lost"))
             )
-            remaining = alive.where(~is_weak).join(lost, "node", "left")
+            losses = {"node": scratch.advance("lost", lost)}
+            remaining = lookup(alive.where(~is_weak), losses, "left", widths={"node": 1})
             n_left = F.expr("n_core_cells - zeroifnull(n_lost)").alias("n_core_cells")
             alive = scratch.advance("alive", remaining.select("node", "n_cells", n_left))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratafit.operators import explanations, joins, least_squares, scoring, spectrum
+from stratafit.operators import explanations, graph, joins, least_squares, scoring, spectrum
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
@@ -172,3 +172,10 @@ def test_biases_are_learned_without_shuffling_the_cells(cells, shuffled_by):
     calls = shuffled_by(alternating, "solve_vectors")
     alternating.fit_with_biases(cells, ONE_SWEEP)
     assert_cells_stay_in_place(calls)
+
+
+def test_peeling_a_few_ids_shuffles_neither_the_cells_nor_the_other_ids(cells, shuffled_by):
+    calls = shuffled_by(graph, "lookup")
+    core = graph.dense_core(cells.where("user_id > 1 OR item_id < 3"), 5)
+    assert core.count() == N_USERS + N_ITEMS - 1
+    assert calls == [set(), set()]

@@ -179,3 +179,9 @@ def test_peeling_a_few_ids_shuffles_neither_the_cells_nor_the_other_ids(cells, s
     core = graph.dense_core(cells.where("user_id > 1 OR item_id < 3"), 5)
     assert core.count() == N_USERS + N_ITEMS - 1
     assert calls == [set(), set()]
+
+
+def test_nonnegative_factors_are_learned_without_shuffling_the_cells(cells, shuffled_by):
+    calls = shuffled_by(alternating, "solve_vectors")
+    alternating.fit_least_squares(cells, ONE_SWEEP, nonnegative=True)
+    assert_cells_stay_in_place(calls)

@@ -16,6 +16,7 @@ from stratafit.session import SHUFFLE_CLEANUP
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training import alternating, selection, variants
 from stratafit.training.fit import fit_until_converged
+from stratafit.training.holdout import Holdout
 from tests.comparing import rows_of
 
 N_USERS, N_ITEMS = 300, 200
@@ -185,3 +186,10 @@ def test_nonnegative_factors_are_learned_without_shuffling_the_cells(cells, shuf
     calls = shuffled_by(alternating, "solve_vectors")
     alternating.fit_least_squares(cells, ONE_SWEEP, nonnegative=True)
     assert_cells_stay_in_place(calls)
+
+
+def test_a_holdout_is_learned_in_place_and_predicted_without_shuffling_items(cells, shuffled_by):
+    calls, holdout = shuffled_by(alternating, "solve_vectors"), Holdout(cells)
+    trained = alternating.fit_least_squares(holdout.train, ONE_SWEEP)
+    assert_cells_stay_in_place(calls)
+    assert "h" not in shuffled_columns(scoring.predict(holdout.test, trained, "inner"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratafit.functions.arrow import in_chunks, to_matrix
 from stratafit.functions.randomness import uniform
 from stratafit.functions.vectors import squared_norm, vector_of
-from stratafit.operators.joins import lookup
+from stratafit.operators.joins import can_broadcast, lookup
 from stratafit.operators.ordering import top_per_group
 from stratafit.search.shard import BYTES_PER_CHUNK, SearchParams, Shard
 from stratafit.search.tree import NO_ID, SAMPLES_PER_LEAF, Cuts, Tree
@@ -27,6 +27,7 @@ from stratafit.sources.scratch import Scratch, materialize
 
 MATCHES = "query_id bigint, place int, target_id bigint, score double"
 SHARD_KEY = ("region", "part")
+VISIT_KEY = ["query_id", *SHARD_KEY]
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,9 @@ def top_k(
         return _search_only_region(queries, targets, excluded, rank, params)
     with Scratch(spark) as scratch:
         regions = _Regions(targets, n_targets, excluded, rank, params, limits, scratch)
-        found = scratch.save(_best(regions.search(regions.home_visits(queries)), params))
+        found = regions.search(regions.home_visits(queries))
+        # A query has one home, so its matches there need merging only if that comes in parts.
+        found = scratch.save(_best(found, params) if regions.n_parts > 1 else found)
         floors = found.where(F.col("place") == params.k).selectExpr(
             "query_id", "score AS floor", "target_id AS floor_id"
         )
@@ -76,8 +79,17 @@ def top_k(
             .join(floors, "query_id", "left")
             .fillna({"floor": -math.inf, "floor_id": NO_ID})
         )
-        others = regions.search(regions.other_visits(informed))
-        return materialize(_best(found.unionByName(others), params))
+        others = scratch.save(regions.search(regions.other_visits(informed)))
+        return materialize(_merged(found, others, params))
+
+
+def _merged(found: DataFrame, others: DataFrame, params: SearchParams) -> DataFrame:
+    """If few queries found better matches away from home, only their lists are ranked again."""
+    improved = others.select("query_id").distinct()
+    if not can_broadcast(improved, 0):
+        return _best(found.unionByName(others), params)
+    final, beaten = (found.join(F.broadcast(improved), "query_id", how) for how in ("anti", "semi"))
+    return final.unionByName(_best(beaten.unionByName(others), params))
 
 
 def _search_only_region(
@@ -123,11 +135,10 @@ class _Regions:
         low, high = (to_matrix(boxes[name], rank + 1) for name in ("low", "high"))
         regions, first_ids = boxes["region"].to_numpy(), boxes["first_id"].to_numpy()
         self._tree = Tree(cuts, regions, low, high, first_ids, params.reach)
-        self._n_parts = math.ceil(boxes["size"].to_numpy().max() * rank / limits.shard_values)
-        self._targets = placed.withColumn("part", _bucket("target_id", F.lit(self._n_parts)))
-        self._excluded = scratch.save(
-            lookup(excluded, {"target_id": self._targets.drop("features")})
-        )
+        self.n_parts = math.ceil(boxes["size"].to_numpy().max() * rank / limits.shard_values)
+        self._targets = placed.withColumn("part", _bucket("target_id", F.lit(self.n_parts)))
+        places = {"target_id": self._targets.drop("features")}
+        self._excluded = scratch.save(lookup(excluded, places, widths={"target_id": 2}))
         self._shards = {}
         if n_targets * rank <= limits.broadcast_values:
             parts = _by_shard(self._targets.toArrow())
@@ -155,13 +166,12 @@ class _Regions:
 
     def search(self, visits: DataFrame) -> DataFrame:
         """The matches of each visit in every part of its region."""
-        every_part = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1)))
-        visits = self._scratch.save(
-            _with_excluded(
-                visits.withColumn("part", every_part), self._excluded, ["query_id", *SHARD_KEY]
-            )
-        )
-        return self._search_broadcast(visits) if self._shards else self._search_shuffled(visits)
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(self.n_parts - 1)))
+        visits = visits.withColumn("part", every_part)
+        if self._shards:
+            return self._search_broadcast(visits)
+        visits = self._scratch.save(_with_excluded(visits, self._excluded, VISIT_KEY))
+        return self._search_shuffled(visits)
 
     def _search_broadcast(self, visits: DataFrame) -> DataFrame:
         shards = self._shards
@@ -170,7 +180,11 @@ class _Regions:
             for chunk in in_chunks(batches, BYTES_PER_CHUNK):
                 yield from (shards[key].search(queries) for key, queries in _by_shard(chunk))
 
-        return _over_all_cores(visits, estimated_bytes(visits)).mapInArrow(search, MATCHES)
+        # The one shuffle that spreads the visits over the cores also brings them their exclusions.
+        n_tasks = shuffle_partitions(visits.sparkSession)
+        asking = visits.repartition(n_tasks, *VISIT_KEY)
+        barred = self._excluded.repartition(n_tasks, *VISIT_KEY)
+        return _with_excluded(asking, barred, VISIT_KEY).mapInArrow(search, MATCHES)
 
     def _search_shuffled(self, visits: DataFrame) -> DataFrame:
         """A popular region is copied to as many tasks as it needs."""

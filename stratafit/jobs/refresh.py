@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stratafit.errors import InvalidInputError
 from stratafit.operators.factors import extend_model
-from stratafit.operators.matrix import build_cells, rated_ids
+from stratafit.operators.matrix import build_cells, held_by_user, rated_ids
 from stratafit.operators.scoring import squared_error
 from stratafit.params import TrainingParams
 from stratafit.sources.model_registry import ModelRegistry
@@ -41,7 +41,7 @@ def refresh_model(
     current = registry.load(version)
     params = replace(params, rank=current.rank)
     with Scratch(ratings.sparkSession) as scratch:
-        cells = scratch.save(build_cells(ratings))
+        cells = held_by_user(scratch.save(build_cells(ratings)), scratch)
         extended = extend_model(current, rated_ids(cells), params.seed)
         start = extended.stored_by(scratch.save)
         data = prepare(cells, params, scratch, vectors=start.factors)

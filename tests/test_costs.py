@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stratafit.jobs.refresh import refresh_model
 from stratafit.operators import explanations, graph, joins, least_squares, scoring, spectrum
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
 from stratafit.params import TrainingParams
 from stratafit.session import SHUFFLE_CLEANUP
+from stratafit.sources.model_registry import ModelRegistry
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training import alternating, selection, variants
 from stratafit.training.fit import fit_until_converged
@@ -193,3 +195,10 @@ def test_a_holdout_is_learned_in_place_and_predicted_without_shuffling_items(cel
     trained = alternating.fit_least_squares(holdout.train, ONE_SWEEP)
     assert_cells_stay_in_place(calls)
     assert "h" not in shuffled_columns(scoring.predict(holdout.test, trained, "inner"))
+
+
+def test_a_refresh_is_judged_without_shuffling_cells(spark, cells, model, shuffled_by, tmp_path):
+    calls, registry = shuffled_by(scoring, "with_errors"), ModelRegistry(spark, str(tmp_path))
+    registry.publish(registry.add(model))
+    refresh_model(registry, cells, ONE_PASS)
+    assert ["rating" in columns for columns in calls] == [False] * 2

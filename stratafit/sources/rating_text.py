@@ -30,6 +30,7 @@ from stratafit.functions.text import (
     starts_with_fields,
 )
 from stratafit.operators.joins import lookup
+from stratafit.session import cluster_width, estimated_bytes
 from stratafit.sources.filesystem import SharedPath
 from stratafit.sources.scratch import Store, materialize
 from stratafit.sources.skipped_files import list_skipped, read_skipped
@@ -40,6 +41,7 @@ TRIPLES = "triples"
 ITEM_FILES = "item_files"
 LAYOUTS = ("auto", TRIPLES, ITEM_FILES)
 _ORIGIN = ["file_name", "line"]
+MIN_BYTES_PER_TASK = 8 * 2**20
 
 
 def read_ratings(
@@ -169,8 +171,11 @@ def _by_layout(spark: SparkSession, paths: Paths, layout: str) -> dict[str, list
 
 
 def _all_records(text: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen files however small, so its tasks are joined by size."""
+    n_tasks = max(2 * cluster_width(text.sparkSession), estimated_bytes(text) // MIN_BYTES_PER_TASK)
+    records = as_records(text).coalesce(n_tasks)
     has_hidden_files = not skipped.where("NOT is_empty").isEmpty()
-    return as_records(text).union(read_skipped(skipped)) if has_hidden_files else as_records(text)
+    return records.union(read_skipped(skipped)) if has_hidden_files else records
 
 
 def _with_headers(records: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
 from stratafit.params import TrainingParams
-from stratafit.session import SHUFFLE_CLEANUP
+from stratafit.session import SHUFFLE_CLEANUP, cluster_width
 from stratafit.sources.model_registry import ModelRegistry
+from stratafit.sources.rating_text import read_item_files
 from stratafit.sources.scratch import Scratch, materialize
 from stratafit.training import alternating, selection, variants
 from stratafit.training.fit import fit_until_converged
@@ -202,3 +203,13 @@ def test_a_refresh_is_judged_without_shuffling_cells(spark, cells, model, shuffl
     registry.publish(registry.add(model))
     refresh_model(registry, cells, ONE_PASS)
     assert ["rating" in columns for columns in calls] == [False] * 2
+
+
+def test_small_files_share_their_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.openCostInBytes", "128m")
+    items = range(1, 4 * cluster_width(spark))
+    for item in items:
+        (tmp_path / f"{item}.txt").write_text(f"{item}:\n{item + 1},4,2024-01-01\n")
+    ratings = read_item_files(spark, str(tmp_path))
+    assert ratings.rdd.getNumPartitions() <= 2 * cluster_width(spark)
+    assert rows_of(ratings) == [(item + 1, item, 4.0) for item in items]

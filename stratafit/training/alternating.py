@@ -19,17 +19,18 @@ from stratafit.errors import DivergenceError, InvalidInputError
 from stratafit.functions.randomness import uniform_vector
 from stratafit.functions.vectors import dot, vector_of
 from stratafit.model import ID_COLUMN, ITEMS, USERS, Model, stack_sides
-from stratafit.operators.joins import lookup
 from stratafit.operators.least_squares import OTHER_SIDE, gram_matrix, solve_vectors
-from stratafit.operators.matrix import PAIR, held_by_user, is_valid_rating
+from stratafit.operators.matrix import PAIR, is_valid_rating
 from stratafit.operators.scoring import with_vectors
+from stratafit.operators.user_parts import UserParts
 from stratafit.sources.scratch import Scratch, materialize
 
 # The steps of the grid per unit, and those for implicit feedback, whose vectors are far shorter.
 GRID_STEPS, FINE_STEPS = 2**12, 2**18
 
-# Given a side, its cells with their ``fixed`` vectors, and all of those: that side's solutions.
-Solver = Callable[[str, DataFrame, DataFrame], DataFrame]
+# Given a side, the columns that group its cells, the cells with their ``fixed`` vectors, and all of
+# those: that side's solutions.
+Solver = Callable[[str, list[str], DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -95,17 +96,17 @@ def fit_least_squares(
     """
     rank = params.rank
     with Scratch(cells.sparkSession) as scratch:
-        scaled, unit, mean = _scaled(cells, scratch)
+        held, unit, mean = _with_unit(cells, scratch)
         level = math.sqrt(abs(mean) / rank)
         priors = {USERS: math.copysign(level, mean), ITEMS: level}
 
-        def solve(side: str, rows: DataFrame, _: DataFrame) -> DataFrame:
-            rows = rows.withColumn("rating", _on_grid(F.col("rating")))
+        def solve(side: str, keys: list[str], rows: DataFrame, _: DataFrame) -> DataFrame:
+            rows = rows.withColumn("rating", _on_grid(F.col("rating") / unit))
             options = {"prior": priors[side], "nonnegative": nonnegative}
-            return solve_vectors(rows, [ID_COLUMN[side]], rank, params.reg, **options)
+            return solve_vectors(rows, keys, rank, params.reg, **options)
 
         start = vector_of(f"{level}D + draws[{{f}}] - 0.5D", rank)
-        factors = _alternate(scaled, start, rank, solve, params, scratch)
+        factors = _alternate(held, start, rank, solve, params, scratch)
         return _kept(factors, vector_of(f"features[{{f}}] * {math.sqrt(unit)}D", rank), rank)
 
 
@@ -113,17 +114,17 @@ def fit_with_biases(cells: DataFrame, params: AlternatingParams) -> BiasedModel:
     """Learn offsets along with the vectors, which helps most for ids with few ratings."""
     rank = params.rank
     with Scratch(cells.sparkSession) as scratch:
-        scaled, unit, mean = _scaled(cells, scratch)
+        held, unit, mean = _with_unit(cells, scratch)
 
-        def solve(side: str, rows: DataFrame, _: DataFrame) -> DataFrame:
+        def solve(side: str, keys: list[str], rows: DataFrame, _: DataFrame) -> DataFrame:
             """While they are trained, the vectors of both sides end in their bias."""
-            rest = _on_grid(F.col("rating") - mean) - F.col("fixed")[rank]
+            rest = _on_grid(F.col("rating") / unit - mean) - F.col("fixed")[rank]
             fixed = F.array_append(F.slice("fixed", 1, rank), 1.0)
             rows = rows.withColumns({"rating": rest, "fixed": fixed})
-            return solve_vectors(rows, [ID_COLUMN[side]], rank + 1, params.reg)
+            return solve_vectors(rows, keys, rank + 1, params.reg)
 
         start = F.array_append(vector_of("(draws[{f}] - 0.5D) / 2", rank), 0.0)
-        factors = _alternate(scaled, start, rank + 1, solve, params, scratch)
+        factors = _alternate(held, start, rank + 1, solve, params, scratch)
         bias = f"features[{rank}] * {unit}D"
         ending = F.expr(f"if(side = '{USERS}', array({bias}, 1D), array(1D, {bias}))")
         extended = F.concat(vector_of(f"features[{{f}}] * {math.sqrt(unit)}D", rank), ending)
@@ -141,9 +142,9 @@ def fit_implicit(pairs: DataFrame, params: AlternatingParams, weight: float = 10
         raise ValueError(f"weight must be above 1, got {weight}")
     rank, extra = params.rank, weight - 1
 
-    def solve(side: str, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def solve(side: str, keys: list[str], rows: DataFrame, others: DataFrame) -> DataFrame:
         gram = gram_matrix(others, "fixed", rank) / extra
-        solved = solve_vectors(rows, [ID_COLUMN[side]], rank, params.reg / extra, shared_gram=gram)
+        solved = solve_vectors(rows, keys, rank, params.reg / extra, shared_gram=gram)
         stretched = vector_of(f"features[{{f}}] * {weight / extra}D", rank)
         return solved.withColumn("features", stretched)
 
@@ -153,10 +154,10 @@ def fit_implicit(pairs: DataFrame, params: AlternatingParams, weight: float = 10
         return _kept(factors, F.col("features"), rank)
 
 
-def _checked(cells: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
-    """The stored cells, their mean and their standard deviation."""
-    stored = held_by_user(scratch.save(cells.select(*PAIR, "rating")), scratch)
-    mean, spread, n_invalid = stored.agg(
+def _checked(cells: DataFrame, scratch: Scratch) -> tuple[UserParts, float, float]:
+    """The held cells, their mean and their standard deviation."""
+    held = UserParts(cells.select(*PAIR, "rating"), scratch)
+    mean, spread, n_invalid = held.rows.agg(
         F.avg("rating"), F.stddev_pop("rating"), F.count_if(~is_valid_rating())
     ).first()
     if n_invalid:
@@ -166,18 +167,18 @@ def _checked(cells: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, floa
     if not math.isfinite(spread):
         raise DivergenceError("the ratings are too large to square")
     # The last digits of a parallel sum vary from run to run, and must not reach the model.
-    return stored, float(f"{mean:.12g}"), float(f"{spread:.6g}")
+    return held, float(f"{mean:.12g}"), float(f"{spread:.6g}")
 
 
-def _scaled(cells: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
-    """The stored cells in units of a power of 4, that unit, and their mean in it."""
-    stored, mean, spread = _checked(cells, scratch)
+def _with_unit(cells: DataFrame, scratch: Scratch) -> tuple[UserParts, float, float]:
+    """The held cells, the power of 4 that serves as their unit, and their mean in it."""
+    held, mean, spread = _checked(cells, scratch)
     unit = 4.0 ** round(math.log(max(spread, abs(mean) / 100) or 1, 4))
-    return stored.withColumn("rating", F.col("rating") / unit), unit, mean / unit
+    return held, unit, mean / unit
 
 
 def _alternate(
-    cells: DataFrame,
+    cells: UserParts,
     item_start: Column,
     width: int,
     solve: Solver,
@@ -188,12 +189,12 @@ def _alternate(
     """``(side, id, features)``. The items' start is an expression of their uniform ``draws``."""
     on_grid = vector_of(f"rint(features[{{f}}] * {grid_steps}) / {grid_steps}", width)
     draws = uniform_vector(params.rank, params.seed, "start", "item_id")
-    items = cells.select("item_id").distinct().withColumn("draws", draws)
+    items = cells.rows.select("item_id").distinct().withColumn("draws", draws)
     vectors = {ITEMS: scratch.advance(ITEMS, items.select("item_id", item_start.alias("features")))}
     for side in [USERS, ITEMS] * params.sweeps:
         key = ID_COLUMN[OTHER_SIDE[side]]
         others = vectors[OTHER_SIDE[side]].select(key, on_grid.alias("fixed"))
-        solved = solve(side, lookup(cells, {key: others}, widths={"item_id": width}), others)
+        solved = solve(side, cells.group(ID_COLUMN[side]), cells.joined(key, others, width), others)
         vectors[side] = scratch.advance(side, solved.select(ID_COLUMN[side], "features"))
     return stack_sides(vectors[USERS], vectors[ITEMS])
 

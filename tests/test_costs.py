@@ -213,3 +213,14 @@ def test_small_files_share_their_tasks(spark, configure, tmp_path):
     ratings = read_item_files(spark, str(tmp_path))
     assert ratings.rdd.getNumPartitions() <= 2 * cluster_width(spark)
     assert rows_of(ratings) == [(item + 1, item, 4.0) for item in items]
+
+
+def test_cells_stay_in_place_when_items_are_too_many_to_broadcast(cells, shuffled_by, monkeypatch):
+    broadcast = alternating.fit_with_biases(cells, ONE_SWEEP)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    calls = shuffled_by(alternating, "solve_vectors")
+    routed = alternating.fit_with_biases(cells, ONE_SWEEP)
+    users, items = calls
+    assert users == {"item_id", "part", "fixed"}
+    assert "rating" not in items
+    assert rows_of(routed.extended.entries()) == rows_of(broadcast.extended.entries())

@@ -8,6 +8,7 @@ error, and one seed gives one model in whatever order Spark adds them. Only a su
 millions of terms outgrows the grid, and then just its last digits can vary.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -190,11 +191,15 @@ def _alternate(
     on_grid = vector_of(f"rint(features[{{f}}] * {grid_steps}) / {grid_steps}", width)
     draws = uniform_vector(params.rank, params.seed, "start", "item_id")
     items = cells.rows.select("item_id").distinct().withColumn("draws", draws)
-    vectors = {ITEMS: scratch.advance(ITEMS, items.select("item_id", item_start.alias("features")))}
-    for side in [USERS, ITEMS] * params.sweeps:
+    items = items.select("item_id", item_start.alias("features")).withColumn("features", on_grid)
+    vectors = {ITEMS: scratch.advance(ITEMS, items)}
+    for sweep, side in itertools.product(range(1, params.sweeps + 1), [USERS, ITEMS]):
         key = ID_COLUMN[OTHER_SIDE[side]]
         others = vectors[OTHER_SIDE[side]].select(key, on_grid.alias("fixed"))
         solved = solve(side, cells.group(ID_COLUMN[side]), cells.joined(key, others, width), others)
+        if sweep < params.sweeps:
+            # These are only ever read on the grid, whose few values Parquet stores far smaller.
+            solved = solved.withColumn("features", on_grid)
         vectors[side] = scratch.advance(side, solved.select(ID_COLUMN[side], "features"))
     return stack_sides(vectors[USERS], vectors[ITEMS])
 

@@ -224,3 +224,16 @@ def test_cells_stay_in_place_when_items_are_too_many_to_broadcast(cells, shuffle
     assert users == {"item_id", "part", "fixed"}
     assert "rating" not in items
     assert rows_of(routed.extended.entries()) == rows_of(broadcast.extended.entries())
+
+
+def test_only_the_last_sweep_stores_its_vectors_in_full_precision(cells, monkeypatch):
+    def watched(scratch, name, table, advance=Scratch.advance):
+        stored = advance(scratch, name, table)
+        steps = np.array([row.features for row in stored.collect()]) * alternating.GRID_STEPS
+        is_on_grid.append((steps == np.rint(steps)).all())
+        return stored
+
+    is_on_grid = []
+    monkeypatch.setattr(Scratch, "advance", watched)
+    alternating.fit_least_squares(cells, alternating.AlternatingParams(2, 2), nonnegative=True)
+    assert is_on_grid == [True, True, True, False, False]

@@ -1,5 +1,6 @@
 """What loops over the cells shuffle, and what they leave on disk."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,7 +18,7 @@ from stratafit.session import SHUFFLE_CLEANUP, cluster_width
 from stratafit.sources.model_registry import ModelRegistry
 from stratafit.sources.rating_text import read_item_files
 from stratafit.sources.scratch import Scratch, materialize
-from stratafit.training import alternating, selection, variants
+from stratafit.training import alternating, descent, resumable, selection, variants
 from stratafit.training.fit import fit_until_converged
 from stratafit.training.holdout import Holdout
 from tests.comparing import rows_of
@@ -237,3 +238,39 @@ def test_only_the_last_sweep_stores_its_vectors_in_full_precision(cells, monkeyp
     monkeypatch.setattr(Scratch, "advance", watched)
     alternating.fit_least_squares(cells, alternating.AlternatingParams(2, 2), nonnegative=True)
     assert is_on_grid == [True, True, True, False, False]
+
+
+def test_a_resumable_run_sorts_its_cells_only_once(cells, model, monkeypatch, tmp_path):
+    def watched(table, path, *arguments, write=resumable.write_table):
+        if "/saves/" in path:
+            shuffles.append(bool(shuffled_columns(table)))
+            assert table.rdd.getNumPartitions() == params.num_blocks
+        return write(table, path, *arguments)
+
+    def trained(name):
+        run = resumable.ResumableRun.create(ratings, start, params, str(tmp_path / name))
+        run.advance()
+        return rows_of(run.model().entries())
+
+    shuffles, params = [], TrainingParams(rank=2, num_blocks=2, epochs=1)
+    ratings = cells.withColumn("rated_on", F.expr("date_from_unix_date(hash(rating, user_id) % 9)"))
+    start = model.stored_by(lambda factors: factors.where("id % 11 > 0"))
+    monkeypatch.setattr(resumable, "write_table", watched)
+    replayed = trained("replayed")
+    monkeypatch.setattr(resumable, "can_replay", lambda fullest: False)
+    sorted_anew = trained("sorted anew")
+    assert shuffles == [False, False, True, True]
+    assert [row[:3] for row in replayed] == [row[:3] for row in sorted_anew]
+    values = [[row[3] for row in rows] for rows in (replayed, sorted_anew)]
+    np.testing.assert_allclose(*values, rtol=0, atol=1e-12)
+
+
+def test_a_batch_of_updates_takes_no_memory_for_the_vectors_that_it_does_not_touch():
+    vectors = np.ones((2_000_000, 2))
+    batch = descent.Cells(np.array([[len(vectors) - 1, 0]]), np.ones((1, 2)), np.array([3.0]))
+    descent.descend(vectors, batch, np.arange(1), ONE_PASS)
+    tracemalloc.start()
+    descent.descend(vectors, batch, np.arange(1), ONE_PASS)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(vectors)

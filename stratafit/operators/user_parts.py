@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafit.operators.joins import can_broadcast, has_hot_values, lookup
-from stratafit.operators.matrix import clustered_by_user, held_partitions
+from stratafit.operators.joins import can_broadcast, lookup, size_and_skew
+from stratafit.operators.matrix import PAIR, clustered_by_user, held_partitions
 from stratafit.session import broadcast_threshold, estimated_bytes
 from stratafit.sources.scratch import Scratch
 
@@ -20,15 +20,17 @@ class UserParts:
     """
 
     def __init__(self, cells: DataFrame, scratch: Scratch):
-        spark, stored = cells.sparkSession, scratch.save(cells)
+        spark = cells.sparkSession
         self._scratch, self._n_parts = scratch, 0
-        if estimated_bytes(stored) <= broadcast_threshold(spark):
-            self.rows = stored
-        elif has_hot_values(stored, "user_id"):
-            self.rows = scratch.save(clustered_by_user(stored))
+        if estimated_bytes(cells) <= broadcast_threshold(spark):
+            self.rows = scratch.save(cells)
+            return
+        n_cells, has_hot_users = size_and_skew(cells, "user_id", PAIR, scratch.save)
+        if has_hot_users:
+            self.rows = scratch.save(clustered_by_user(cells))
         else:
-            self._n_parts = held_partitions(spark, stored.count())
-            self.rows = scratch.cache(self._by_user(stored).sortWithinPartitions("user_id", "part"))
+            self._n_parts = held_partitions(spark, n_cells)
+            self.rows = scratch.cache(self._by_user(cells).sortWithinPartitions("user_id", "part"))
 
     def group(self, key: str) -> list[str]:
         """What to group by for sums per ``user_id`` or ``item_id``. The users' need no shuffle."""

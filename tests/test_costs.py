@@ -274,3 +274,22 @@ def test_a_batch_of_updates_takes_no_memory_for_the_vectors_that_it_does_not_tou
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < len(vectors)
+
+
+def test_training_cells_reach_their_parts_without_being_written_first(cells, monkeypatch):
+    def watched(scratch, table, save=Scratch.save):
+        stored = save(scratch, table)
+        n_saved.append(stored.count())
+        return stored
+
+    n_saved = []
+    monkeypatch.setattr(Scratch, "save", watched)
+    alternating.fit_least_squares(Holdout(cells).train, ONE_SWEEP)
+    assert sum(n_saved) < N_CELLS / 50
+
+
+def test_a_very_active_user_is_not_trained_by_one_task(cells, shuffled_by):
+    calls = shuffled_by(alternating, "solve_vectors")
+    busy = cells.selectExpr("1000L", f"user_id * {N_ITEMS} + item_id", "rating", "n_ratings")
+    alternating.fit_least_squares(cells.union(busy), ONE_SWEEP)
+    assert "user_id" in calls[0]

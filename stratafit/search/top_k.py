@@ -8,6 +8,7 @@ regions and the pruning, and so the matches of an approximate search too, are th
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from stratafit.operators.joins import can_broadcast, lookup
 from stratafit.operators.ordering import top_per_group
 from stratafit.search.shard import BYTES_PER_CHUNK, SearchParams, Shard
 from stratafit.search.tree import NO_ID, SAMPLES_PER_LEAF, Cuts, Tree
-from stratafit.session import cluster_width, estimated_bytes, shuffle_partitions
+from stratafit.session import broadcast_object, cluster_width, estimated_bytes, shuffle_partitions
 from stratafit.sources.scratch import Scratch, materialize
 
 MATCHES = "query_id bigint, place int, target_id bigint, score double"
@@ -66,8 +67,10 @@ def top_k(
         return spark.createDataFrame([], MATCHES)
     if n_targets * rank <= min(limits.broadcast_values, limits.shard_values / 2):
         return _search_only_region(queries, targets, excluded, rank, params)
-    with Scratch(spark) as scratch:
-        regions = _Regions(targets, n_targets, excluded, rank, params, limits, scratch)
+    with (
+        Scratch(spark) as scratch,
+        closing(_Regions(targets, n_targets, excluded, rank, params, limits, scratch)) as regions,
+    ):
         found = regions.search(regions.home_visits(queries))
         # A query has one home, so its matches there need merging only if that comes in parts.
         found = scratch.save(_best(found, params) if regions.n_parts > 1 else found)
@@ -141,8 +144,16 @@ class _Regions:
         self._excluded = scratch.save(lookup(excluded, places, widths={"target_id": 2}))
         self._shards = {}
         if n_targets * rank <= limits.broadcast_values:
-            parts = _by_shard(self._targets.toArrow())
-            self._shards = {key: Shard(part, rank, params) for key, part in parts}
+            # A worker loads a broadcast when it first needs it, and keeps it for its later tasks.
+            self._shards = {
+                key: broadcast_object(targets.sparkSession, Shard(part, rank, params))
+                for key, part in _by_shard(self._targets.toArrow())
+            }
+
+    def close(self) -> None:
+        """Free the broadcast regions. The matches must have been stored by now."""
+        for shard in self._shards.values():
+            shard.destroy()
 
     def home_visits(self, queries: DataFrame) -> DataFrame:
         """Each query with the ``region`` that it searches first."""
@@ -178,7 +189,7 @@ class _Regions:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, BYTES_PER_CHUNK):
-                yield from (shards[key].search(queries) for key, queries in _by_shard(chunk))
+                yield from (shards[key].value.search(queries) for key, queries in _by_shard(chunk))
 
         # The one shuffle that spreads the visits over the cores also brings them their exclusions.
         n_tasks = shuffle_partitions(visits.sparkSession)

@@ -131,17 +131,21 @@ def error_by_activity(
 
 
 def item_exposure(lists: DataFrame, ratings: DataFrame, model: Model) -> DataFrame:
-    """Per item of the model, its ``n_raters`` beside how many recommendation lists hold it."""
+    """Per item of the model, its ``n_raters`` beside how many recommendation lists hold it.
+
+    The lists are read once, so they need not be stored.
+    """
     raters = rated_pairs(ratings).groupBy("item_id").agg(F.count("*").alias("n_raters"))
     shown = lists.groupBy("item_id").agg(
         F.count("*").alias("n_lists"), F.count_if(F.col("place") == 1).alias("n_first")
     )
+    shown = materialize(shown)
     return (
         model.items.select("item_id")
         .join(raters, "item_id", "left")
         .join(shown, "item_id", "left")
         .fillna(0)
-        .withColumn("share", F.try_divide("n_lists", lists.agg(F.count("*")).scalar()))
+        .withColumn("share", F.try_divide("n_lists", shown.agg(F.sum("n_lists")).scalar()))
     )
 
 

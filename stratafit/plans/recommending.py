@@ -90,7 +90,7 @@ def item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often each item is recommended with how many rated it, to reveal bias."""
     inputs = Inputs(spark, data_dir)
     model, ratings = inputs.model(), inputs.ratings()
-    lists = materialize(recommend_items(model, ratings, LIST_LENGTH).select("item_id", "place"))
+    lists = recommend_items(model, ratings, LIST_LENGTH)
     return evaluation.item_exposure(lists, ratings, model)
 
 

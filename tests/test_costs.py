@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratafit.jobs.refresh import refresh_model
 from stratafit.operators import explanations, graph, joins, least_squares, scoring, spectrum
+from stratafit.operators.evaluation import item_exposure
 from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
@@ -293,3 +294,17 @@ def test_a_very_active_user_is_not_trained_by_one_task(cells, shuffled_by):
     busy = cells.selectExpr("1000L", f"user_id * {N_ITEMS} + item_id", "rating", "n_ratings")
     alternating.fit_least_squares(cells.union(busy), ONE_SWEEP)
     assert "user_id" in calls[0]
+
+
+def test_exposure_reads_the_lists_only_once(spark, cells, model):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    lists = cells.where("item_id < 3").selectExpr("item_id", "int(item_id) AS place")
+    exposure = rows_of(item_exposure(lists.mapInArrow(counted, lists.schema), cells, model))
+    shown = [(1, N_USERS, N_USERS, N_USERS, 0.5), (2, N_USERS, N_USERS, 0, 0.5)]
+    assert exposure == shown + [(item, N_USERS, 0, 0, 0.0) for item in range(3, N_ITEMS + 1)]
+    assert n_read.value == 2 * N_USERS

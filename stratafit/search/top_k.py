@@ -71,9 +71,9 @@ def top_k(
         Scratch(spark) as scratch,
         closing(_Regions(targets, n_targets, excluded, rank, params, limits, scratch)) as regions,
     ):
-        found = regions.search(regions.home_visits(queries))
+        found = regions.search_homes(queries)
         # A query has one home, so its matches there need merging only if that comes in parts.
-        found = scratch.save(_best(found, params) if regions.n_parts > 1 else found)
+        found = materialize(_best(found, params) if regions.n_parts > 1 else found)
         floors = found.where(F.col("place") == params.k).selectExpr(
             "query_id", "score AS floor", "target_id AS floor_id"
         )
@@ -82,17 +82,25 @@ def top_k(
             .join(floors, "query_id", "left")
             .fillna({"floor": -math.inf, "floor_id": NO_ID})
         )
-        others = scratch.save(regions.search(regions.other_visits(informed)))
-        return materialize(_merged(found, others, params))
+        visits, barred = regions.other_visits(informed), regions.excluded
+        if estimated_bytes(excluded) > estimated_bytes(queries):
+            # Most lists are final by now, and only the other queries' exclusions need to move.
+            visits = scratch.save(visits)
+            visitors = scratch.save(visits.select("query_id").distinct())
+            if can_broadcast(visitors, 0):
+                barred = barred.join(F.broadcast(visitors), "query_id", "semi")
+        return _merged(found, scratch.save(regions.search(visits, barred)), params)
 
 
 def _merged(found: DataFrame, others: DataFrame, params: SearchParams) -> DataFrame:
-    """If few queries found better matches away from home, only their lists are ranked again."""
+    """If few queries found better matches away from home, only their lists are written again."""
     improved = others.select("query_id").distinct()
     if not can_broadcast(improved, 0):
-        return _best(found.unionByName(others), params)
-    final, beaten = (found.join(F.broadcast(improved), "query_id", how) for how in ("anti", "semi"))
-    return final.unionByName(_best(beaten.unionByName(others), params))
+        return materialize(_best(found.unionByName(others), params))
+    beaten = found.join(F.broadcast(improved), "query_id", "semi")
+    mended = materialize(_best(beaten.unionByName(others), params))
+    replaced = F.broadcast(mended.where("place = 1").select("query_id"))
+    return found.join(replaced, "query_id", "anti").unionByName(mended)
 
 
 def _search_only_region(
@@ -140,10 +148,13 @@ class _Regions:
         self._tree = Tree(cuts, regions, low, high, first_ids, params.reach)
         self.n_parts = math.ceil(boxes["size"].to_numpy().max() * rank / limits.shard_values)
         self._targets = placed.withColumn("part", _bucket("target_id", F.lit(self.n_parts)))
-        places = {"target_id": self._targets.drop("features")}
-        self._excluded = scratch.save(lookup(excluded, places, widths={"target_id": 2}))
         self._shards = {}
-        if n_targets * rank <= limits.broadcast_values:
+        if n_targets * rank > limits.broadcast_values:
+            places = {"target_id": self._targets.drop("features")}
+            self.excluded = scratch.save(lookup(excluded, places, widths={"target_id": 2}))
+        else:
+            ids = F.broadcast(placed.select("target_id"))
+            self.excluded = excluded.join(ids, "target_id", "semi")
             # A worker loads a broadcast when it first needs it, and keeps it for its later tasks.
             self._shards = {
                 key: broadcast_object(targets.sparkSession, Shard(part, rank, params))
@@ -155,15 +166,17 @@ class _Regions:
         for shard in self._shards.values():
             shard.destroy()
 
-    def home_visits(self, queries: DataFrame) -> DataFrame:
-        """Each query with the ``region`` that it searches first."""
+    def search_homes(self, queries: DataFrame) -> DataFrame:
+        """The matches of each query in the region that it searches first."""
+        if self._shards:
+            return self._search_broadcast(queries, self.excluded, at_home=True)
         tree, rank = self._tree, self._rank
 
         @F.arrow_udf("int")
         def home_of(features: pa.Array) -> pa.Array:
             return pa.array(tree.home_leaves(to_matrix(features, rank)))
 
-        return queries.withColumn("region", home_of("features"))
+        return self.search(queries.withColumn("region", home_of("features")), self.excluded)
 
     def other_visits(self, queries: DataFrame) -> DataFrame:
         """Each query once for every other ``region`` that might hold a match above its floor."""
@@ -175,27 +188,28 @@ class _Regions:
 
         return queries.mapInArrow(route, queries.withColumn("region", F.lit(0)).schema.toNullable())
 
-    def search(self, visits: DataFrame) -> DataFrame:
-        """The matches of each visit in every part of its region."""
-        every_part = F.explode(F.sequence(F.lit(0), F.lit(self.n_parts - 1)))
-        visits = visits.withColumn("part", every_part)
+    def search(self, visits: DataFrame, barred: DataFrame) -> DataFrame:
+        """Each visit's matches in every part of its region, given its rows of ``excluded``."""
         if self._shards:
-            return self._search_broadcast(visits)
-        visits = self._scratch.save(_with_excluded(visits, self._excluded, VISIT_KEY))
-        return self._search_shuffled(visits)
+            return self._search_broadcast(visits, barred, at_home=False)
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(self.n_parts - 1)))
+        visits = _with_excluded(visits.withColumn("part", every_part), barred, VISIT_KEY)
+        return self._search_shuffled(self._scratch.save(visits))
 
-    def _search_broadcast(self, visits: DataFrame) -> DataFrame:
-        shards = self._shards
+    def _search_broadcast(self, visits: DataFrame, barred: DataFrame, at_home: bool) -> DataFrame:
+        shards, tree, rank = self._shards, self._tree, self._rank
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, BYTES_PER_CHUNK):
-                yield from (shards[key].value.search(queries) for key, queries in _by_shard(chunk))
+                queries = to_matrix(chunk["features"], rank)
+                regions = tree.home_leaves(queries) if at_home else chunk["region"].to_numpy()
+                for (region, _), shard in shards.items():
+                    if (is_visiting := regions == region).any():
+                        yield shard.value.search(chunk.filter(is_visiting))
 
         # The one shuffle that spreads the visits over the cores also brings them their exclusions.
-        n_tasks = shuffle_partitions(visits.sparkSession)
-        asking = visits.repartition(n_tasks, *VISIT_KEY)
-        barred = self._excluded.repartition(n_tasks, *VISIT_KEY)
-        return _with_excluded(asking, barred, VISIT_KEY).mapInArrow(search, MATCHES)
+        asking = visits.repartition(shuffle_partitions(visits.sparkSession), "query_id")
+        return _with_excluded(asking, barred, ["query_id"]).mapInArrow(search, MATCHES)
 
     def _search_shuffled(self, visits: DataFrame) -> DataFrame:
         """A popular region is copied to as many tasks as it needs."""
@@ -268,7 +282,7 @@ def _route(
 
 
 def _with_excluded(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each query's excluded ids. They all lie in one shard, whose size bounds the list."""
+    """Add each query's excluded ids. The targets that a task may hold bound the list."""
     lists = excluded.groupBy(*keys).agg(F.collect_set("target_id").alias("excluded"))
     return queries.join(lists, keys, "left").withColumn(
         "excluded", F.expr("coalesce(excluded, array())")

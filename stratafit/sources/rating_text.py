@@ -33,15 +33,24 @@ from stratafit.operators.joins import lookup
 from stratafit.session import cluster_width, estimated_bytes
 from stratafit.sources.filesystem import SharedPath
 from stratafit.sources.scratch import Store, materialize
-from stratafit.sources.skipped_files import list_skipped, read_skipped
+from stratafit.sources.skipped_files import list_files, list_skipped, read_files, read_skipped
 from stratafit.sources.tables import write_table
-from stratafit.sources.text_files import Paths, as_records, first_splits_of_large_files, read_text
+from stratafit.sources.text_files import (
+    Paths,
+    as_records,
+    first_splits_of_large_files,
+    least_split,
+    read_text,
+)
 
 TRIPLES = "triples"
 ITEM_FILES = "item_files"
 LAYOUTS = ("auto", TRIPLES, ITEM_FILES)
 _ORIGIN = ["file_name", "line"]
 MIN_BYTES_PER_TASK = 8 * 2**20
+# Up to this many files are given to Spark's reader by name. For more, it lists the folders itself.
+MAX_NAMED_FILES = 10_000
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|snappy|lz4|lzo|lzo_deflate|zst|zstd|br|xz)$"
 
 
 def read_ratings(
@@ -94,21 +103,26 @@ def scan_triples(spark: SparkSession, paths: list[str], store: Store = materiali
 
 
 def scan_item_files(spark: SparkSession, paths: list[str], store: Store = materialize) -> DataFrame:
-    """Every line of item files, parsed, without a shuffle.
+    """Every line of item files, parsed, without a shuffle of the lines.
 
+    Small files are dealt to tasks by name, and only large or compressed ones go to Spark's reader.
     The task that reads the start of a file hands its header on to the following lines. A popular
     item's file can be far too large for one task, and its later splits look the header up in a
     table that has a row only for the files that are large enough to be split.
     """
-    skipped, text = list_skipped(spark, paths, store), read_text(spark, paths)
-    lines = _with_headers(_all_records(text, skipped))
-    if not (starts := first_splits_of_large_files(text)).isEmpty():
+    for pattern in paths:
+        if not SharedPath(spark, pattern).glob():
+            raise InvalidInputError(f"nothing found at {pattern}")
+    files = list_files(spark, paths, store)
+    records, text = _item_records(files, paths)
+    lines = _with_headers(records)
+    if text is not None and not (starts := first_splits_of_large_files(text)).isEmpty():
         headers = _with_headers(as_records(starts)).where("is_header")
         headers = store(headers.selectExpr("file_name", "digits AS file_digits"))
         lines, headers = (x.withColumn("file", F.xxhash64("file_name")) for x in (lines, headers))
         lines = lookup(lines, {("file", "file_name"): headers}, "left")
         lines = lines.withColumn("digits", F.coalesce("digits", "file_digits"))
-    empty = skipped.where("is_empty").selectExpr("file_name", "''", "true", "''")
+    empty = files.where("size = 0").selectExpr("file_name", "''", "true", "''")
     lines = lines.select("file_name", "line", "is_header", "digits").union(empty)
     return _parse_item_lines(lines.withColumn("item_id", _item_in(F.col("digits"))))
 
@@ -170,10 +184,34 @@ def _by_layout(spark: SparkSession, paths: Paths, layout: str) -> dict[str, list
     return found
 
 
-def _all_records(text: DataFrame, skipped: DataFrame) -> DataFrame:
+def _item_records(files: DataFrame, paths: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The records of all listed files, and Spark's scan of those that it has to split or unpack."""
+    spark, files = files.sparkSession, files.where("size > 0")
+    is_large, is_visible = F.col("size") > least_split(spark), ~F.col("is_hidden")
+    is_scanned = is_visible & (is_large | F.col("file_name").rlike(_COMPRESSED))
+    names = [_literal(row.file_name) for row in files.where(is_scanned).take(MAX_NAMED_FILES + 1)]
+    if len(names) > MAX_NAMED_FILES:
+        names, is_scanned = paths, is_visible
+    rest = files.where(~is_scanned)
+    n_tasks = _n_tasks(spark, rest.agg(F.zeroifnull(F.sum("size"))).first()[0])
+    records = read_files(rest, n_tasks)
+    if not names:
+        return records, None
+    text = read_text(spark, names)
+    return records.union(_scanned_records(text)), text
+
+
+def _n_tasks(spark: SparkSession, n_bytes: int) -> int:
+    return max(2 * cluster_width(spark), n_bytes // MIN_BYTES_PER_TASK)
+
+
+def _scanned_records(text: DataFrame) -> DataFrame:
     """Spark gives a task only a few dozen files however small, so its tasks are joined by size."""
-    n_tasks = max(2 * cluster_width(text.sparkSession), estimated_bytes(text) // MIN_BYTES_PER_TASK)
-    records = as_records(text).coalesce(n_tasks)
+    return as_records(text).coalesce(_n_tasks(text.sparkSession, estimated_bytes(text)))
+
+
+def _all_records(text: DataFrame, skipped: DataFrame) -> DataFrame:
+    records = _scanned_records(text)
     has_hidden_files = not skipped.where("NOT is_empty").isEmpty()
     return records.union(read_skipped(skipped)) if has_hidden_files else records
 

@@ -1,6 +1,7 @@
 """The files that Spark's reader passes over: empty ones, and those named like ``_a`` or ``.a``.
 
-Tasks list and read them through ``pyarrow.fs``, so no list of files reaches the application.
+Tasks list and read them through ``pyarrow.fs``, so no list of files reaches the application. The
+same serves for very many small files, which cost Spark's reader far more to list and to open.
 """
 
 import codecs
@@ -9,7 +10,8 @@ import itertools
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, partial, reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,11 +29,22 @@ MARKER = re.compile(
 )
 LINES_PER_BATCH = 10_000
 ENTRIES_PER_BATCH = 10_000
-_ENTRIES = "file_name string, is_folder boolean, is_hidden boolean, is_empty boolean"
+_ENTRIES = "file_name string, is_folder boolean, is_hidden boolean, size bigint"
+# What Spark escapes when it names a file, and how a file is named while Hadoop uploads it.
+_ESCAPED = re.compile(r'[][\x00-\x1f\x7f-\x9f\s"#%<>?\\^`{|}]')
+_UPLOADING = "._COPYING_"
 
 
 def list_skipped(spark: SparkSession, patterns: list[str], store: Store) -> DataFrame:
-    """``(file_name, is_empty)`` for the skipped files at or under the patterns.
+    """``(file_name, is_empty)`` for the skipped files at or under the patterns."""
+    files = list_files(spark, patterns, store, only_skipped=True)
+    return files.selectExpr("file_name", "size = 0 AS is_empty")
+
+
+def list_files(
+    spark: SparkSession, patterns: list[str], store: Store, only_skipped: bool = False
+) -> DataFrame:
+    """``(file_name, is_hidden, size)`` for the files at or under the patterns, without markers.
 
     Folders are listed one level at a time, and those of a level are dealt over the tasks.
     """
@@ -39,59 +52,74 @@ def list_skipped(spark: SparkSession, patterns: list[str], store: Store) -> Data
     pending, levels = small_table(spark, roots, "file_name string, is_hidden boolean"), []
     while not levels or not pending.isEmpty():
         spread = pending.repartition(shuffle_partitions(spark), "file_name")
-        levels.append(store(spread.mapInArrow(_list, _ENTRIES)))
+        levels.append(store(spread.mapInArrow(partial(_list, only_skipped=only_skipped), _ENTRIES)))
         pending = levels[-1].where("is_folder").select("file_name", "is_hidden")
-    return reduce(DataFrame.union, levels).where("NOT is_folder").select("file_name", "is_empty")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
 def read_skipped(skipped: DataFrame) -> DataFrame:
-    """Their lines as ``read_records`` gives them. Each file streams through one task."""
-    files = skipped.where(~F.col("is_empty")).select("file_name")
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_name")
+    """``read_files`` for the result of ``list_skipped``."""
+    hidden = skipped.where(~F.col("is_empty")).withColumn("is_hidden", F.lit(True))
+    return read_files(hidden, shuffle_partitions(hidden.sparkSession))
+
+
+def read_files(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Listed files' lines as ``read_records`` gives them. Each file streams through one task."""
+    spread = files.select("file_name", "is_hidden").repartition(n_tasks, "file_name").distinct()
     return spread.mapInArrow(_read, "file_name string, split_start bigint, line string")
 
 
-def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The subfolders and the skipped files directly in each path."""
+def _list(batches: Iterator[pa.RecordBatch], only_skipped: bool) -> Iterator[pa.RecordBatch]:
+    """The subfolders and the files directly in each path."""
 
     def wanted(file_name: str, is_hidden: bool) -> Iterator[tuple]:
-        for path, name, is_folder, is_empty in _entries(file_name):
+        for path, name, is_folder, size in _entries(file_name):
             hides = is_hidden or bool(HIDDEN.fullmatch(name))
-            if (is_folder or hides or is_empty) and not MARKER.fullmatch(name):
-                yield path, is_folder, hides, is_empty
+            is_asked_for = not only_skipped and not name.endswith(_UPLOADING)
+            if (is_folder or hides or not size or is_asked_for) and not MARKER.fullmatch(name):
+                yield path, is_folder, hides, size
 
     rows = (entry for batch in batches for row in batch.to_pylist() for entry in wanted(**row))
     for chunk in itertools.batched(rows, ENTRIES_PER_BATCH):
         columns = [*zip(*chunk, strict=True)]
-        yield pa.record_batch(columns, names=["file_name", "is_folder", "is_hidden", "is_empty"])
+        yield pa.record_batch(columns, names=["file_name", "is_folder", "is_hidden", "size"])
 
 
-def _entries(root: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """``(path, name, is_folder, is_empty)`` for a file itself, or for each entry of a folder.
+def _entries(root: str) -> Iterator[tuple[str, str, bool, int]]:
+    """``(path, name, is_folder, size)`` for a file itself, or for each entry of a folder.
 
     Arrow returns a folder's entries only all at once, so a mounted one is streamed without it.
     """
     files, path = task_path(root)
     if (own := files.get_file_info(path)).is_file:
-        yield root, own.base_name, False, own.size == 0
+        yield root, own.base_name, False, own.size
     elif isinstance(files, fs.LocalFileSystem):
         with os.scandir(path) as entries:
             for entry in (entry for entry in entries if entry.is_file() or entry.is_dir()):
-                is_empty = entry.is_file() and entry.stat().st_size == 0
-                yield f"{root}/{entry.name}", entry.name, entry.is_dir(), is_empty
+                size = entry.stat().st_size if entry.is_file() else 0
+                yield f"{root}/{entry.name}", entry.name, entry.is_dir(), size
     else:
         for info in files.get_file_info(fs.FileSelector(path)):
             if info.is_file or info.type == fs.FileType.Directory:
-                yield f"{root}/{info.base_name}", info.base_name, not info.is_file, info.size == 0
+                yield f"{root}/{info.base_name}", info.base_name, not info.is_file, info.size or 0
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-        files, path = task_path(name)
-        with io.BufferedReader(files.open_input_stream(path)) as stream:
+    connect = cache(task_path)
+
+    def records(file_name: str, is_hidden: bool) -> Iterator[tuple[str, str]]:
+        folder, _, name = file_name.rpartition("/")
+        files, path = connect(f"{folder}/")
+        if not is_hidden:
+            file_name = _ESCAPED.sub(lambda match: quote(match[0]), file_name)
+        with io.BufferedReader(files.open_input_stream(f"{path.rstrip('/')}/{name}")) as stream:
             if stream.peek(3).startswith(codecs.BOM_UTF8):
                 stream.read(3)
-            for chunk in itertools.batched(stream, LINES_PER_BATCH):
-                lines = [line.removesuffix(b"\n").decode(errors="replace") for line in chunk]
-                columns = [pa.repeat(name, len(lines)), pa.repeat(0, len(lines)), lines]
-                yield pa.record_batch(columns, names=["file_name", "split_start", "line"])
+            for line in stream:
+                yield file_name, line.removesuffix(b"\n").decode(errors="replace")
+
+    rows = (record for batch in batches for row in batch.to_pylist() for record in records(**row))
+    for chunk in itertools.batched(rows, LINES_PER_BATCH):
+        names, lines = zip(*chunk, strict=True)
+        columns = [names, pa.repeat(0, len(lines)), lines]
+        yield pa.record_batch(columns, names=["file_name", "split_start", "line"])

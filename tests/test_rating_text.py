@@ -7,6 +7,8 @@ from urllib.parse import unquote
 import pytest
 
 from stratafit.errors import InvalidInputError
+from stratafit.session import cluster_width
+from stratafit.sources import rating_text
 from stratafit.sources.rating_text import read_item_files, read_ratings, read_triples
 from stratafit.sources.scratch import materialize
 from stratafit.sources.skipped_files import list_skipped
@@ -131,3 +133,30 @@ def test_the_subfolders_of_one_root_are_listed_by_several_tasks(spark, tmp_path)
     expected += [(f"file:{tmp_path}/{name}/plain", False) for name in hidden]
     assert rows_of(skipped) == sorted(expected)
     assert skipped.where("is_empty").rdd.glom().filter(len).count() > 3
+
+
+def test_spark_scans_only_large_and_compressed_item_files(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    texts = {
+        "large [1].txt": "1:\n" + "2,3,x\n" * 200,
+        "small 100% [\u00e9].txt": "\ufeff2:\r\n3,4,x\r\n\n4,y,x",
+        "3.txt._COPYING_": "3:\n1,1,x\n",
+    }
+    folder = write_files(tmp_path / "in put", texts)
+    (tmp_path / "in put" / "4.gz").write_bytes(gzip.compress(b"4:\n5,1,x\n"))
+    lines = rating_text.scan_item_files(spark, [folder, folder])
+    scanned = {unquote(name).partition("in put/")[2] for name in lines.inputFiles()}
+    assert scanned - {""} == {"large [1].txt", "4.gz"}
+    ratings = rating_text.accepted_ratings(lines).drop("layout")
+    assert rows_of(ratings) == [(2, 1, 3)] * 200 + [(3, 2, 4), (5, 4, 1)]
+    monkeypatch.setattr(rating_text, "MAX_NAMED_FILES", 1)
+    all_by_spark = rating_text.scan_item_files(spark, [folder, folder])
+    assert Counter(lines.collect()) == Counter(all_by_spark.collect())
+    with pytest.raises(InvalidInputError, match="nothing found"):
+        read_item_files(spark, [folder, str(tmp_path / "missing")])
+
+
+def test_small_item_files_are_read_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2 * cluster_width(spark))
+    folder = write_files(tmp_path / "in", {f"{n}.txt": f"{n}:\n1,2,x" for n in range(1, 200)})
+    assert read_item_files(spark, folder).rdd.getNumPartitions() == 2 * cluster_width(spark)

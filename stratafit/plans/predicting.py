@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafit.operators import scoring
 from stratafit.operators.blocking import with_degrees
-from stratafit.operators.matrix import PAIR
+from stratafit.operators.matrix import PAIR, build_cells, together_by_user
 from stratafit.operators.ordering import with_position
 from stratafit.plans.inputs import STORED, WITH_INPUTS_SQL, Inputs
-from stratafit.sources.scratch import Scratch
+from stratafit.sources.scratch import materialize_sorted
 
 SAMPLE_FRACTION = 0.1
 
@@ -99,10 +99,10 @@ def sgd_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each cell's gradient update from the stored vectors, with steps decaying in id order."""
     inputs = Inputs(spark, data_dir)
     model = inputs.model()
-    with Scratch(spark) as scratch:
-        kept = scratch.save(scoring.scorable(inputs.cells().drop("n_ratings"), model))
-        numbered = with_position(with_degrees(kept, "global"), "t", PAIR)
-    return scoring.sgd_step(numbered, model, STORED)
+    cells = build_cells(together_by_user(inputs.ratings())).drop("n_ratings")
+    numbered = with_position(scoring.scorable(cells, model), "t", PAIR, store=materialize_sorted)
+    # Joined last, the degrees share the vectors' shuffle and widen neither it nor the sort.
+    return scoring.sgd_step(with_degrees(numbered, "global", materialize_sorted), model, STORED)
 
 
 SGD_STEP_SQL = f"""{WITH_INPUTS_SQL},

@@ -15,10 +15,12 @@ from stratafit.operators.factors import init_factors
 from stratafit.operators.matrix import held_by_user
 from stratafit.operators.scoring import with_errors
 from stratafit.params import TrainingParams
+from stratafit.plans import predicting
 from stratafit.session import SHUFFLE_CLEANUP, cluster_width
 from stratafit.sources.model_registry import ModelRegistry
 from stratafit.sources.rating_text import read_item_files
 from stratafit.sources.scratch import Scratch, materialize
+from stratafit.sources.tables import write_model, write_table
 from stratafit.training import alternating, descent, resumable, selection, variants
 from stratafit.training.fit import fit_until_converged
 from stratafit.training.holdout import Holdout
@@ -308,3 +310,18 @@ def test_exposure_reads_the_lists_only_once(spark, cells, model):
     shown = [(1, N_USERS, N_USERS, N_USERS, 0.5), (2, N_USERS, N_USERS, 0, 0.5)]
     assert exposure == shown + [(item, N_USERS, 0, 0, 0.0) for item in range(3, N_ITEMS + 1)]
     assert n_read.value == 2 * N_USERS
+
+
+def test_single_steps_store_the_cells_once_and_narrow(spark, cells, monkeypatch, tmp_path):
+    def watched(table, *arguments, **options):
+        if "rating" in table.columns:
+            stored.append(set(table.columns))
+        return write_table(table, *arguments, **options)
+
+    stored = []
+    write_table(cells, str(tmp_path / "ratings.parquet"))
+    write_model(init_factors(spark, N_USERS, N_ITEMS, 8, 0), str(tmp_path))
+    monkeypatch.setattr("stratafit.sources.scratch.write_table", watched)
+    steps = predicting.sgd_step(spark, str(tmp_path)).orderBy("user_id", "item_id").toArrow()
+    np.testing.assert_allclose(steps["step"], (100.0 + np.arange(N_CELLS)) ** -0.8, rtol=1e-12)
+    assert len(stored) == 1 and not stored[0] & {"n_u", "n_i"}

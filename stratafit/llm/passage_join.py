@@ -56,7 +56,9 @@ def further_ranges(
         return alike.agg(F.expr(f"bigint({doc_id}) AS doc_id"))
 
     probes = scratch.save(passages(counted, as_probes=True))
-    holders = passages(_with_wanted_keys(counted, probes, scratch), as_probes=False)
+    # Storing these frees the shuffles that found them before their far larger passages are made.
+    asked_for = scratch.advance("sources", _with_wanted_keys(counted, probes, scratch))
+    holders = passages(asked_for, as_probes=False)
     sides = scratch.advance(
         "sources",
         distinct(probes, "max(doc_id)")

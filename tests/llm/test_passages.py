@@ -13,11 +13,17 @@ from stratafit.llm import passage_join, plans
 from stratafit.llm.compact_windows import (
     compact_windows,
     compare_runs,
+    index_texts,
     join_intervals,
     min_hash_order,
     window_similarities,
 )
-from stratafit.llm.passages import PassageSearch, remove_repeated_passages, repeated_passages
+from stratafit.llm.passages import (
+    PassageSearch,
+    _positions,
+    remove_repeated_passages,
+    repeated_passages,
+)
 from stratafit.llm.words import Tokens, mixed
 from stratafit.session import small_table
 from stratafit.sources.scratch import Scratch
@@ -231,3 +237,33 @@ def test_the_passages_of_the_sample(spark, data_dir):
     assert_exactly_the_repeats([(row.doc_id, *cut) for row in result for cut in row.passages], docs)
     n_words = {row.doc_id: len((row.text or "").split()) + row.n_words_removed for row in result}
     assert n_words == {doc_id: len((text or "").split()) for doc_id, text in docs}
+
+
+@pytest.mark.parametrize("min_words", [5, 7, 50])
+def test_one_number_stands_for_all_passages_of_a_window(spark, min_words):
+    def passages_of(left, center, right, signature, **_):
+        return signature, center, max(left, center - span + 1), min(center, right - span)
+
+    search, tokens = PassageSearch(min_words), as_tokens([list(range(400))])
+    span, wanted = search.span, np.ones(400 - search.span + 1, bool)
+    (plain,) = compact_windows(tokens, span, 2, wanted).to_pylist()
+    (packed,) = index_texts(tokens, span, 2).field("windows").to_pylist()
+    assert {tuple(window) for window in packed} == {("place", "signature", "is_first")}
+    stored = small_table(spark, map(dict.values, packed), "place long, signature long, x boolean")
+    unpacked = [row.asDict() for row in stored.withColumns(_positions(search)).collect()]
+    assert sorted(passages_of(**x) for x in unpacked) == sorted(passages_of(**x) for x in plain)
+
+
+def test_passages_are_made_from_stored_runs_so_that_no_join_holds_disk_meanwhile(spark):
+    def watched(name, table):
+        if "members" in table.columns:
+            has_join.append("Join" in table._jdf.queryExecution().analyzed().toString())
+        return Scratch.advance(scratch, name, table)
+
+    has_join, rows = [], [(doc_id, 0, list(range(4, 44, 4)), []) for doc_id in (1, 2)]
+    known = "known array<struct<first int, end int>>"
+    runs = small_table(spark, rows, f"doc_id long, start int, shingles array<long>, {known}")
+    with Scratch(spark) as scratch:
+        scratch.advance = watched
+        assert rows_of(passage_join.further_ranges(runs, 10, 0.8, scratch)) == [(2, 0, 10, 1)]
+    assert has_join == [False]
